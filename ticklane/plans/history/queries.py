@@ -87,6 +87,20 @@ def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.trading_gaps(_history(spark, data_dir))
 
 
+def index_sizes(spark: SparkSession, data_dir: str, pattern: str = "trades*") -> DataFrame:
+    """The indexes that a pattern resolves to, with their sizes and the times that they span."""
+    indexes = scan_history_pattern(spark, data_dir, pattern).groupBy("index_name")
+    span = (F.min("original_time").alias("first_ms"), F.max("original_time").alias("last_ms"))
+    return indexes.agg(F.count("*").alias("record_count"), *span)
+
+
+def exported_display_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the records as charts see them, and return what the JSON files hold."""
+    path, displayed = scratch_path(spark, "export"), displayed_trades(spark, data_dir)
+    exports.write_json(displayed, path)
+    return exports.read_json(spark, path, displayed.schema)
+
+
 def trades_in_range(spark: SparkSession, data_dir: str, start: str = RANGE_START, end: str = RANGE_END) -> DataFrame:
     """The records of a time range, from a history that is not divided by date."""
     return in_time_range(_history(spark, data_dir), parse_instant(start), parse_instant(end))

@@ -63,6 +63,10 @@ SELECT is_market, symbol, lag(end_ms) OVER (PARTITION BY is_market, symbol ORDER
     end_ms - start_ms AS gap_ms
 FROM times QUALIFY gap_ms > 600000"""
 
+INDEX_SIZES = f"""
+SELECT index_name, count(*) AS record_count, min(original_time) AS first_ms, max(original_time) AS last_ms
+FROM ({SCAN_HISTORY_PATTERN}) GROUP BY index_name"""
+
 TRADES_IN_RANGE = f"SELECT * FROM trade_history WHERE {_IN_RANGE}"
 
 TRADES_IN_TIME_ORDER = f"""
@@ -74,6 +78,8 @@ SELECT record_id, trade_id, price, quantity, symbol, side, is_block_trade, reduc
     {ISO_TIMESTAMP} AS timestamp, {IS_BUY} AS is_buy, prediction
 FROM trade_history"""
 
+EXPORTED_DISPLAY_ROWS = DISPLAYED_TRADES
+
 TRADE_TIMES = f"""
 SELECT record_id, make_timestamptz(original_time * 1000) AS event_time, {TRADE_DATE} AS trade_date
 FROM trade_history"""
