@@ -18,8 +18,8 @@ from ticklane.sources.tables import Table
 
 StartPosition = Literal["earliest", "latest"]
 
-_KAFKA_SCHEME = "kafka://"
-_TEXT_SCHEME = "text:"
+KAFKA_SCHEME = "kafka://"
+TEXT_SCHEME = "text:"
 _OFFSET_BITS = 48
 
 
@@ -33,13 +33,13 @@ class LogLocation:
 
     @classmethod
     def parse(cls, location: str) -> "LogLocation":
-        if location.startswith(_KAFKA_SCHEME):
-            servers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
+        if location.startswith(KAFKA_SCHEME):
+            servers, _, topic = location.removeprefix(KAFKA_SCHEME).partition("/")
             if not servers or not topic:
                 raise ValueError(f"Expected kafka://host:port/topic, got {location}")
             return cls("kafka", topic, servers)
-        if location.startswith(_TEXT_SCHEME):
-            return cls("text", location.removeprefix(_TEXT_SCHEME))
+        if location.startswith(TEXT_SCHEME):
+            return cls("text", location.removeprefix(TEXT_SCHEME))
         return cls("parquet", location)
 
     def read_options(self, start: StartPosition = "earliest", batch_size: int | None = None) -> dict[str, str]:
