@@ -24,10 +24,11 @@ def dedupe_log(log: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     has_key = is_present(*TRADE_KEY)
     fields = (name for name in TRADE_COLUMNS if name not in TRADE_KEY)
     delivery = F.struct(*ARRIVAL_ORDER, *fields, F.when(~has_key, F.col("payload")).alias("payload"))
-    deliveries = decode_trades(log).groupBy(*TRADE_KEY, F.when(~has_key, F.col("message_id")).alias("keyless_id"))
     # In a stream this is the time of the micro-batch, and a replay of the batch gets the same again.
-    batch_time = F.current_timestamp()
-    firsts = deliveries.agg(F.min(delivery).alias("first"), (F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+    deliveries = decode_trades(log).withColumn("batch_time", F.current_timestamp())
+    firsts = deliveries.groupBy(*TRADE_KEY, F.when(~has_key, F.col("message_id")).alias("keyless_id")).agg(
+        F.min(delivery).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
+    )
     rows = firsts.where("is_new").select("symbol", "trade_id", "first.*", has_key.alias("has_key"))
     return run.append_to(rows, _table(log.sparkSession, path), "update")
 
