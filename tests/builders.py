@@ -56,8 +56,8 @@ def log(
     return table(spark, schemas.TRADE_LOG, rows)
 
 
-def frames(spark: SparkSession, bodies: Sequence[str | None], connection_id: int = 1) -> DataFrame:
-    rows = ((n, connection_id, instant(n), body) for n, body in enumerate(bodies, start=1))
+def frames(spark: SparkSession, bodies: Sequence[str | None], connection_id: int = 1, at_ms: int = 1) -> DataFrame:
+    rows = ((n, connection_id, instant(at_ms), body) for n, body in enumerate(bodies, start=1))
     return table(spark, schemas.FEED_FRAMES, rows)
 
 
