@@ -11,6 +11,7 @@ from ticklane.sources.scratch import materialize
 
 _SALT = "_salt"
 _SALTS = 32
+_INLINE_ROWS = 20_000
 
 
 def lookup(
@@ -25,14 +26,23 @@ def lookup(
     and the rows are not shuffled at all. Beyond that, each key's rows are spread over several
     copies of its entry. The salt is a hash of the row, so a retried task deals rows the same way.
     """
-    table = materialize(table)
-    if _size_in_bytes(table) <= BROADCAST_BYTES.of(table.sparkSession):
+    table, size_bytes = _pin_and_measure(table)
+    if size_bytes <= BROADCAST_BYTES.of(table.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     salted = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    """Size of the rows as JSON, which unlike the size of compressed files does not understate them."""
-    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+def pin(table: DataFrame) -> DataFrame:
+    """Compute a lookup table once. Up to 20,000 rows become part of the plan; more are materialized."""
+    return _pin_and_measure(table)[0]
+
+
+def _pin_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
+    head = table.limit(_INLINE_ROWS + 1).toArrow()
+    if head.num_rows <= _INLINE_ROWS:
+        return table.sparkSession.createDataFrame(head, table.schema), head.nbytes
+    stored = materialize(table)
+    # Unlike the size of compressed files, that of the rows as JSON does not understate them.
+    return stored, stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklane.functions.columns import ColumnOrName, as_column
+from ticklane.operators.barrier import with_column_once
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -29,7 +30,6 @@ def with_json(
     parsed = F.from_json(sealed_text, envelope.format(json_type), STRICT_JSON)
     if as_type:
         parsed = parsed.cast(envelope.format(as_type))
-    # Filters cannot be pushed below a generator. Without it, each would parse the text again.
-    once = rows.withColumn(name, F.explode(F.array(parsed)))
+    once = with_column_once(rows, name, parsed)
     items = F.col(f"{name}.items")
     return once.withColumn(name, F.when(F.col(f"{name}.sealed") & (F.size(items) == 1), F.get(items, 0)))

@@ -13,15 +13,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklane.operators.joins import lookup
+from ticklane.operators.joins import lookup, pin
 from ticklane.settings import QUANTILE_ROWS
-from ticklane.sources.scratch import materialize
 
 # Turns the size of a group into a rank within it, counted from 1.
 Rank = Callable[[Column], Column]
 
-_BINS_PER_DOUBLING = 1_024
-_SMALLEST_EXPONENT = -1_075
+# The first histogram's bins are 0.05% wide, and start below the logarithm of the smallest double.
+_BINS_PER_LOG_UNIT = 2_048
+_LOWEST_LOG = -746
 _BINS_PER_SPAN = 4_096
 
 
@@ -47,7 +47,7 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Map
     """
     limit = QUANTILE_ROWS.of(rows.sparkSession)
     values = rows.select(*keys, F.col(value).alias("_value"))
-    large = values.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    large = pin(values.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
     if large.isEmpty():
         runs = _sorted_runs(values, keys).withColumns({"_below": F.lit(0), "_total": F.col("_size")})
     else:
@@ -91,18 +91,18 @@ def _narrow_spans(
     """
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     # Prices span many orders of magnitude, so the first bins are logarithmic.
-    magnitude = F.coalesce(F.log2(F.abs(value.cast("double"))) - _SMALLEST_EXPONENT, F.lit(0.0))
+    magnitude = F.coalesce(F.log(F.abs(value.cast("double"))) - _LOWEST_LOG, F.lit(0.0))
     bins = _histogram(
-        lookup(values, large, keys, "left_semi"), keys, F.signum(value) * magnitude * _BINS_PER_DOUBLING
+        lookup(values, large, keys, "left_semi"), keys, F.signum(value) * magnitude * _BINS_PER_LOG_UNIT
     )
     whole_group = {"_below": F.lit(0), "_total": F.sum("_size").over(Window.partitionBy(*keys))}
-    spans = materialize(_bins_holding_ranks(bins.withColumns(whole_group), keys, ranks))
+    spans = pin(_bins_holding_ranks(bins.withColumns(whole_group), keys, ranks))
 
     too_full = (F.col("_size") > limit) & (low < high)
     while not spans.where(too_full).isEmpty():
         inside = lookup(values, spans.where(too_full), keys).where(_in_span())
         bins = _histogram(inside, [*keys, "_below", "_total"], (value - low) / (high - low) * _BINS_PER_SPAN)
-        spans = materialize(spans.where(~too_full).unionByName(_bins_holding_ranks(bins, keys, ranks)))
+        spans = pin(spans.where(~too_full).unionByName(_bins_holding_ranks(bins, keys, ranks)))
     return spans
 
 

@@ -18,8 +18,8 @@ from ticklane.settings import BLOCK_ROWS
 
 _BLOCK = "_block"
 _BUCKETS_PER_BLOCK = 4_096
-_BLOCKS_PER_PARTITION = 4
-_MAX_BLOCKS = 50_000
+_BLOCKS_PER_PARTITION = 32
+_MAX_BLOCKS = 30_000
 _SAMPLES_PER_BLOCK = 20
 
 
@@ -91,7 +91,7 @@ class Series:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column):
         self._rows = rows.withColumn(_BLOCK, block)
         self._order = list(order)
-        self._block_keys = [*keys, _BLOCK]
+        self._block_keys = [_BLOCK, *keys]
         self._within_block = Window.partitionBy(*self._block_keys).orderBy(*order)
         self._across_blocks = Window.partitionBy(*keys).orderBy(_BLOCK)
 
@@ -107,7 +107,7 @@ class Series:
         That splits even a flood of copies within one millisecond. The cuts are fixed before the
         work starts, so a row's block is the same in every retry.
         """
-        return cls(rows, keys, order, _range_number(rows, F.struct(*keys, *order)))
+        return cls(_in_even_blocks(rows, F.struct(*keys, *order)), keys, order, F.col(_BLOCK))
 
     def measure(self, **measures: Measure) -> DataFrame:
         """The rows with one more column per measure, for a single shuffle of the rows."""
@@ -159,14 +159,14 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _range_number(rows: DataFrame, sort_key: Column) -> Column:
-    """An expression that numbers consecutive, about equally full ranges of the sort key."""
+def _in_even_blocks(rows: DataFrame, sort_key: Column) -> DataFrame:
+    """Number the rows' blocks: consecutive, about equally full ranges of the sort key."""
     spark = rows.sparkSession
     row_count = rows.count()
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(row_count // BLOCK_ROWS.of(spark), partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
     if blocks < 2:
-        return F.lit(0)
+        return rows.withColumn(_BLOCK, F.lit(0))
 
     per_block = min(_SAMPLES_PER_BLOCK, row_count // blocks)
     sample = rows.select(sort_key.alias("key")).sample(blocks * per_block / row_count, seed=0)
@@ -175,9 +175,10 @@ def _range_number(rows: DataFrame, sort_key: Column) -> Column:
     cut_count, cuts_json = chosen.select(F.size("cuts"), F.to_json("cuts")).first()
     cuts = F.from_json(F.lit(cuts_json), chosen.schema["cuts"].dataType)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= sort_key, passed + step).otherwise(passed)
-
-    # A binary search for the number of cuts at or below the key.
-    steps = [2**power for power in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    # A binary search for the number of cuts at or below the key, unrolled so that it is compiled.
+    block = F.col(_BLOCK)
+    searching = rows.withColumns({"_sort_key": sort_key, _BLOCK: F.lit(0)})
+    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+        is_past = F.get(cuts, block + (step - 1)) <= F.col("_sort_key")
+        searching = searching.withColumn(_BLOCK, block + F.when(is_past, step).otherwise(0))
+    return searching.drop("_sort_key")

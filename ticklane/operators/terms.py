@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import is_present
+from ticklane.operators.joins import pin
 from ticklane.operators.quantiles import exact_median
 
 OTHER = "Other"
@@ -74,6 +75,9 @@ def top_and_other(rows: DataFrame, key: str, metric: Metric, size: int, inner: S
     """
     reduced = metric.reduce(rows, [key, *inner])
     top = top_terms(metric.combine(reduced, [key]), key, metric.name, size).select(key, "term_rank")
+    if isinstance(metric, Median):
+        # An exact median reads its input several times, and the top should not be chosen each time.
+        top = pin(top)
     is_other = F.col("term_rank").isNull()
     # The broadcast side has at most `size` rows.
     pooled = reduced.join(F.broadcast(top), key, "left").withColumns(

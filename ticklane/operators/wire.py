@@ -40,6 +40,21 @@ TRADE_COLUMNS = (
     "reduce_position_indicator",
 )
 
+# Nearly every message has just those keys, in that order, with plain values and no escapes.
+_PLAIN_VALUES = {
+    "string": r'"([\w-]++)"',
+    "bigint": r"([1-9]\d{0,17}+)",
+    "double": r'"(\d++(?:\.\d++)?+)"',
+    "boolean": r"(true|false)",
+}
+_PLAIN_PAIRS = ", ?".join(f'"{field.key}": ?{_PLAIN_VALUES[field.sql_type]}' for field in WIRE_FIELDS)
+_PLAIN_MESSAGE = rf"\A\{{{_PLAIN_PAIRS}\}}\z"
+
+
+def is_plain_message(payload: str = "payload") -> Column:
+    """Whether a message has the usual layout. That proves it valid JSON, at a fraction of the cost of parsing."""
+    return F.col(payload).cast("string").rlike(_PLAIN_MESSAGE)
+
 
 def decode_trades(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the eight typed trade columns and ``is_readable`` to a table or stream of messages.
@@ -47,13 +62,23 @@ def decode_trades(messages: DataFrame, payload: str = "payload") -> DataFrame:
     No row is dropped. A missing or mistyped field is null and spoils no other, unknown keys are
     ignored, and of a key given twice the last value holds. Anything but one complete UTF-8 JSON
     object is unreadable and gives eight nulls.
+
+    Plain messages are cut apart by one pattern match. Only the others go to the JSON parser.
     """
     by_key = ", ".join(f"{field.key}: {_parsed_type(field)}" for field in WIRE_FIELDS)
     by_column = ", ".join(f"{field.column}: {_parsed_type(field)}" for field in WIRE_FIELDS)
-    parsed = with_json(messages, "_trade", payload, f"struct<{by_key}>", f"struct<{by_column}>")
-    fields = {field.column: _typed(field, F.col(f"_trade.{field.column}")) for field in WIRE_FIELDS}
-    ordered = {name: fields[name] for name in TRADE_COLUMNS}
-    return parsed.withColumns({**ordered, "is_readable": F.col("_trade").isNotNull()}).drop("_trade")
+    plain, parsed = F.col("_plain"), F.col("_parsed")
+    is_plain = plain[0] != ""
+    unusual = F.when(~is_plain, F.col(payload))
+    rows = messages.withColumn("_plain", _plain_values(payload))
+    rows = with_json(rows, "_parsed", unusual, f"struct<{by_key}>", f"struct<{by_column}>")
+
+    def value(place: int, field: WireField) -> Column:
+        return F.when(is_plain, plain[place].try_cast(field.sql_type)).otherwise(_typed(field, parsed[field.column]))
+
+    values = {field.column: value(place, field) for place, field in enumerate(WIRE_FIELDS)}
+    columns = {name: values[name] for name in TRADE_COLUMNS} | {"is_readable": is_plain | parsed.isNotNull()}
+    return rows.withColumns(columns).drop("_plain", "_parsed")
 
 
 def encode_trade() -> Column:
@@ -65,6 +90,13 @@ def encode_trade() -> Column:
     return F.to_json(F.struct(*values), {"ignoreNullFields": "true"})
 
 
+def _plain_values(payload: str) -> Column:
+    """The values of a plain message as an array of text; empty strings for any other message."""
+    text = F.coalesce(F.col(payload).cast("string"), F.lit(""))
+    captured = ",".join(f"${group}" for group in range(1, len(WIRE_FIELDS) + 1))
+    return F.split(F.regexp_replace(text, rf"{_PLAIN_MESSAGE}|(?s)\A.*", captured), ",")
+
+
 def _parsed_type(field: WireField) -> str:
     return "string" if field.sql_type in ("string", "double") else "variant"
 

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticklane.operators.joins import pin
 from ticklane.operators.quantiles import nearest_rank, values_at_ranks
 from ticklane.plans.learning.labels import ACROSS_SYMBOLS, labellable
 from ticklane.schemas import FEATURES
 from ticklane.sources.history import with_trade_date
-from ticklane.sources.scratch import materialize
 
 # An empty bin counts as this share, which keeps the logarithm finite.
 _LEAST_SHARE = 0.0001
@@ -21,7 +21,7 @@ def feature_drift(examples: DataFrame, history: DataFrame, bins: int = 10) -> Da
     trained = examples.unpivot([], list(FEATURES), "feature", "value")
     live = with_trade_date(labellable(history, ACROSS_SYMBOLS)).unpivot("trade_date", list(FEATURES), "feature", "value")
     ranks = {f"cut_{number}": nearest_rank(number, bins) for number in range(1, bins)}
-    cuts = materialize(values_at_ranks(trained, ["feature"], "value", ranks).drop("row_count"))
+    cuts = pin(values_at_ranks(trained, ["feature"], "value", ranks).drop("row_count"))
     bin_no = sum((F.col(cut) < F.col("value")).cast("int") for cut in ranks)
 
     # Both broadcast sides below have one row per feature.

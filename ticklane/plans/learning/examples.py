@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklane.functions.numbers import is_finite, parse_number
+from ticklane.operators.barrier import with_column_once
 from ticklane.schemas import FEATURES, TRAINING_COLUMNS, TRAINING_CSV
 from ticklane.sources.commits import Output
 from ticklane.sources.exports import current_files
@@ -19,21 +20,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Spark's CSV reader can tell only that a line is malformed. This says why.
     """
-    line = F.col("csv_line")
-    fields = F.split(line, ",")
+    line, fields = F.col("csv_line"), F.col("fields")
     numbers = F.struct(*(parse_number(F.get(fields, place)).alias(name) for place, name in enumerate(TRAINING_COLUMNS)))
-    # Filters cannot be pushed below a generator. Without it, each would parse the line again.
-    parsed = lines.select("*", F.inline(F.array(numbers.withField("field_count", F.size(fields)))))
+    parsed = with_column_once(lines.withColumn("fields", F.split(line, ",")), "numbers", numbers)
     outcome = (
         F.when(F.coalesce(line, F.lit("")) == "", "blank")
         .when(line == HEADER, "header")
-        .when(F.col("field_count") != len(TRAINING_COLUMNS), "bad_shape")
-        .when(~is_finite(*FEATURES), "bad_feature")
-        .when(F.col("target").isin(0, 1), OK)
+        .when(F.size(fields) != len(TRAINING_COLUMNS), "bad_shape")
+        .when(~is_finite(*(f"numbers.{name}" for name in FEATURES)), "bad_feature")
+        .when(F.col("numbers.target").isin(0, 1), OK)
         .otherwise("bad_target")
     )
     typed = (
-        F.when(F.col("outcome") == OK, F.col(field.name)).cast(field.dataType).alias(field.name)
+        F.when(F.col("outcome") == OK, F.col("numbers")[field.name]).cast(field.dataType).alias(field.name)
         for field in StructType.fromDDL(TRAINING_CSV)
     )
     return parsed.withColumn("outcome", outcome).select(*lines.columns, "outcome", *typed)

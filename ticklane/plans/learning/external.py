@@ -1,11 +1,11 @@
 """Scoring with a function of the user's own, such as a call to a prediction service."""
 
+import math
 import signal
 import sys
 import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -36,8 +36,8 @@ def score_with_fallback(rows: DataFrame, scorer: Scorer, timeout: float = TIMEOU
     @F.pandas_udf("outcome string, prediction int")
     def ask_each(is_valid: pd.Series, features: pd.DataFrame) -> pd.DataFrame:
         questions = zip(is_valid.tolist(), features.to_numpy().tolist())
-        with _alarm_clock() as set_alarm:
-            answers = [_ask(scorer, row, timeout, set_alarm) if valid else ("invalid", 0) for valid, row in questions]
+        with _TimeLimit(timeout) as limit:
+            answers = [_ask(scorer, row, limit) if valid else ("invalid", 0) for valid, row in questions]
         return pd.DataFrame(answers, columns=["outcome", "prediction"])
 
     # Nondeterministic keeps the optimizer from repeating the call.
@@ -45,37 +45,50 @@ def score_with_fallback(rows: DataFrame, scorer: Scorer, timeout: float = TIMEOU
     return rows.drop("outcome", "prediction").withColumn("_answer", answer).select("*", "_answer.*").drop("_answer")
 
 
-def _ask(scorer: Scorer, features: list[float], timeout: float, set_alarm: Callable[[float], None]) -> tuple[str, int]:
-    started = time.monotonic()
-    try:
+class _TimeLimit:
+    """Interrupts calls that overrun. One ticking alarm serves a whole batch, so a quick call costs nothing."""
+
+    _TICKS_PER_LIMIT = 10
+
+    def __init__(self, seconds: float):
+        self._seconds = seconds
+        self._deadline = math.inf
+        self._can_interrupt = hasattr(signal, "setitimer") and threading.current_thread() is threading.main_thread()
+
+    def __enter__(self) -> "_TimeLimit":
+        if self._can_interrupt:
+            self._handler_before = signal.signal(signal.SIGALRM, self._check)
+            tick = self._seconds / self._TICKS_PER_LIMIT
+            signal.setitimer(signal.ITIMER_REAL, tick, tick)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._can_interrupt:
+            signal.setitimer(signal.ITIMER_REAL, 0)
+            signal.signal(signal.SIGALRM, self._handler_before)
+
+    def call(self, scorer: Scorer, features: list[float]) -> Mapping[str, object] | None:
+        deadline = self._deadline = time.monotonic() + self._seconds
         try:
-            set_alarm(timeout)
             reply = scorer(*features)
         finally:
-            set_alarm(0)
+            self._deadline = math.inf
         # A scorer can swallow the interruption, or sit in native code that it does not reach.
-        if time.monotonic() - started > timeout:
-            return "failed", 0
-        if reply is None or reply.get("prediction") is None:
-            return "no_answer", 0
-        prediction = int(reply["prediction"])
-        return ("scored", prediction) if prediction in _INT_RANGE else ("failed", 0)
-    except Exception:
-        return "failed", 0
-
+        if time.monotonic() > deadline:
+            raise TimeoutError
+        return reply
 
-@contextmanager
-def _alarm_clock() -> Iterator[Callable[[float], None]]:
-    """Yield a function that makes running code raise after so many seconds; 0 calls that off."""
-    if not hasattr(signal, "setitimer") or threading.current_thread() is not threading.main_thread():
-        yield lambda seconds: None
-        return
+    def _check(self, *_: object) -> None:
+        if time.monotonic() > self._deadline:
+            self._deadline = math.inf
+            raise TimeoutError
 
-    def interrupt(*_: object) -> None:
-        raise TimeoutError("The scorer took too long")
 
-    before = signal.signal(signal.SIGALRM, interrupt)
+def _ask(scorer: Scorer, features: list[float], limit: _TimeLimit) -> tuple[str, int]:
     try:
-        yield lambda seconds: signal.setitimer(signal.ITIMER_REAL, seconds)
-    finally:
-        signal.signal(signal.SIGALRM, before)
+        prediction = (limit.call(scorer, features) or {}).get("prediction")
+        if prediction is None:
+            return "no_answer", 0
+        return ("scored", int(prediction)) if int(prediction) in _INT_RANGE else ("failed", 0)
+    except Exception:
+        return "failed", 0

@@ -32,7 +32,13 @@ class Forest:
         """Fit to all the examples. ``id_column`` fixes their order, and with it the model."""
         rows = in_stable_partitions(examples.select(id_column, *TRAINING_COLUMNS), id_column)
         classifier = RandomForestClassifier(
-            labelCol="target", numTrees=self.trees, maxDepth=self.depth, maxBins=self.bins, seed=self.seed
+            labelCol="target",
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            maxBins=self.bins,
+            seed=self.seed,
+            # Remembering each example's node saves walking every tree again at every level.
+            cacheNodeIds=True,
         )
         model = Pipeline(stages=[feature_assembler(), classifier]).fit(rows.withMetadata("target", _TWO_CLASSES))
         # Only the class is ever used, and without the vectors it takes one call per row.

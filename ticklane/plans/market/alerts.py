@@ -23,17 +23,19 @@ def price_spikes(history: DataFrame, trades: int = 20, deviations: float = 4.0,
 
     def baseline(window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(-trades, -1)
+        # Plain sums are far cheaper per frame than stddev_pop. They lose precision only when the
+        # spread is tiny, and then it is `min_move` that decides.
         return {
             "seen": F.row_number().over(window),
-            "baseline_price": F.avg("price").over(before),
-            "spread": F.stddev_pop("price").over(before),
+            "baseline_price": F.sum("price").over(before) / trades,
+            "mean_square": F.sum(F.col("price") * F.col("price")).over(before) / trades,
         }
 
     prices = priced(history).select("symbol", *HISTORY_ORDER, "price")
     judged = Series.of_events(prices, ["symbol"], HISTORY_ORDER).look_back(trades, baseline)
     price, mean = F.col("price"), F.col("baseline_price")
-    move = F.abs(price - mean)
-    spikes = judged.where((F.col("seen") > trades) & (move > deviations * F.col("spread")) & (move > min_move * mean))
+    move, spread = F.abs(price - mean), F.sqrt(F.greatest(F.col("mean_square") - mean * mean, F.lit(0.0)))
+    spikes = judged.where((F.col("seen") > trades) & (move > deviations * spread) & (move > min_move * mean))
     change = (100 * (price / mean - 1)).alias("change_pct")
     return spikes.select("record_id", "symbol", "original_time", price, mean, change)
 

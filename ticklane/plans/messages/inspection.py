@@ -5,36 +5,51 @@ from pyspark.sql import functions as F
 
 from ticklane.functions.json_values import text_kind, variant_kind
 from ticklane.operators.json_text import with_json
-from ticklane.operators.wire import WIRE_FIELDS
+from ticklane.operators.wire import WIRE_FIELDS, is_plain_message
 
 _JSON_WHITE_SPACE = " \t\r\n"
 
+# The keys and kinds of a plain message, which therefore needs no parsing.
+_WIRE_KINDS = {"string": "string", "double": "string", "bigint": "number", "boolean": "boolean"}
+_PLAIN_KEYS = {field.key: _WIRE_KINDS[field.sql_type] for field in WIRE_FIELDS}
+
 
 def describe_messages(log: DataFrame) -> DataFrame:
     """For each message of a table or stream: its ``json_kind``, an object's sorted keys, and its text."""
+    text, message = F.btrim(F.col("payload").cast("string"), F.lit(_JSON_WHITE_SPACE)), F.col("message")
     # Every JSON value can be read as a string, except that `null` has to be told by its text.
-    checked = with_json(log, "value", "payload", "string")
-    text = F.btrim(F.col("payload").cast("string"), F.lit(_JSON_WHITE_SPACE))
-    message = F.col("message")
-    readable = checked.withColumn("message", F.when(F.col("value").isNotNull() | (text == "null"), text))
+    is_json = F.col("is_plain") | F.col("parsed").isNotNull() | (text == "null")
+    readable = _parse_unusual(log, "string").withColumn("message", F.when(is_json, text))
+    keys = F.array_join(F.sort_array(F.array_distinct(F.json_object_keys(message))), ",")
     return readable.select(
         "message_id",
         F.when(message.isNull(), "unreadable").otherwise(text_kind(message)).alias("json_kind"),
-        F.array_join(F.sort_array(F.array_distinct(F.json_object_keys(message))), ",").alias("key_list"),
+        F.when(F.col("is_plain"), ",".join(sorted(_PLAIN_KEYS))).otherwise(keys).alias("key_list"),
         message,
     )
 
 
 def profile_keys(log: DataFrame) -> DataFrame:
     """How often, and from when to when, each top-level key was logged with each kind of value."""
-    objects = with_json(log, "fields", "payload", "map<string, variant>")
-    keys = objects.select("logged_at", F.inline(_last_of_each_key(F.col("fields"))))
-    profile = keys.groupBy(F.col("key").alias("key_name"), variant_kind(F.col("value")).alias("json_kind")).agg(
+
+    def key(name: Column, kind: Column) -> Column:
+        return F.struct(name.alias("key_name"), kind.alias("json_kind"))
+
+    plain = F.array(*(key(F.lit(name), F.lit(kind)) for name, kind in _PLAIN_KEYS.items()))
+    parsed = F.transform(_last_of_each_key(F.col("parsed")), lambda entry: key(entry.key, variant_kind(entry.value)))
+    objects = _parse_unusual(log, "map<string, variant>")
+    keys = objects.select("logged_at", F.inline(F.when(F.col("is_plain"), plain).otherwise(parsed)))
+    profile = keys.groupBy("key_name", "json_kind").agg(
         F.count("*").alias("message_count"),
         F.min("logged_at").alias("first_logged"),
         F.max("logged_at").alias("last_logged"),
     )
-    return profile.withColumn("is_known", F.col("key_name").isin([field.key for field in WIRE_FIELDS]))
+    return profile.withColumn("is_known", F.col("key_name").isin(*_PLAIN_KEYS))
+
+
+def _parse_unusual(log: DataFrame, json_type: str) -> DataFrame:
+    marked = log.withColumn("is_plain", is_plain_message())
+    return with_json(marked, "parsed", F.when(~F.col("is_plain"), F.col("payload")), json_type)
 
 
 def _last_of_each_key(fields: Column) -> Column:

@@ -25,10 +25,10 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.ticklane.broadcastBytes", 32 * 1024 * 1024)
 
 # Ordered trades are cut into blocks of at least about this many rows.
-BLOCK_ROWS = Limit("spark.ticklane.blockRows", 50_000)
+BLOCK_ROWS = Limit("spark.ticklane.blockRows", 20_000)
 
 # An exact quantile sorts at most this many values of one group in one task.
-QUANTILE_ROWS = Limit("spark.ticklane.quantileRows", 200_000)
+QUANTILE_ROWS = Limit("spark.ticklane.quantileRows", 500_000)
 
 
 @contextmanager
