@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests import builders
@@ -18,7 +19,7 @@ from ticklane.plans.learning import evaluation, labels, queries, scoring, traini
 from ticklane.plans.learning.drift import feature_drift
 from ticklane.plans.learning.examples import HEADER, import_lines, read_examples, read_imported
 from ticklane.plans.learning.external import score_with_fallback
-from ticklane.plans.learning.forest import Forest, ModelStore, with_prediction
+from ticklane.plans.learning.forest import Forest, ModelStore, feature_assembler, with_prediction
 from ticklane.plans.learning.walk_forward import walk_forward
 from ticklane.sources import exports
 from ticklane.sources.landed import read_csv_lines
@@ -102,7 +103,27 @@ def test_a_model_depends_neither_on_row_order_nor_on_being_saved(spark, tiny_dir
     store = ModelStore(spark, str(tmp_path))
     store.publish(SMALL_FOREST.fit(examples.repartition(5)))
     assert rows_of(with_prediction(examples, store.load())) == rows_of(with_prediction(examples, SMALL_FOREST.fit(examples)))
-    assert store.load().stages[0].getInputCols() == list(schemas.FEATURES)
+    assert store.load().binning.getInputCols() == list(schemas.FEATURES)
+
+
+def test_looking_cells_up_gives_the_answers_of_the_trees(spark, tiny_dir):
+    examples = queries.training_examples(spark, tiny_dir)
+    model = Forest(trees=10).fit(examples)
+    unseen = examples.union(examples.selectExpr("line_id", "price * 1e9", "-quantity", "is_buy / 2", "target"))
+    walked = model.pipeline.transform(unseen)
+    assert rows_of(with_prediction(unseen, model), *unseen.columns, "prediction") == rows_of(
+        walked, *unseen.columns, "prediction"
+    )
+
+
+def test_growing_on_counts_agrees_with_growing_on_the_examples(spark, data_dir):
+    examples = feature_assembler().transform(queries.training_examples(spark, data_dir))
+    plain = RandomForestClassifier(labelCol="target", predictionCol="plain", numTrees=20, maxDepth=8, seed=1)
+    both = with_prediction(plain.fit(examples).transform(examples), Forest(trees=20).fit(examples))
+    agreement, ours, theirs = both.selectExpr(
+        "avg(int(prediction = plain))", "avg(int(prediction = target))", "avg(int(plain = target))"
+    ).first()
+    assert agreement > 0.9 and ours > theirs - 0.02
 
 
 def test_a_missing_or_half_written_model_is_never_loaded(spark, trained, tmp_path):
@@ -157,7 +178,7 @@ def test_rescoring_keeps_every_row_and_every_other_column(spark, trained, tmp_pa
 def test_tuning_saves_the_shallowest_of_the_best_forests(spark, planted_lines, tmp_path):
     scores = training.tune_depth(read_examples(planted_lines), str(tmp_path), (0, 5, 6), folds=2, forest=SMALL_FOREST)
     assert rows_of(scores, "max_depth", "example_count", "is_best") == [(0, 600, False), (5, 600, True), (6, 600, False)]
-    assert ModelStore(spark, str(tmp_path)).load().stages[-1].getMaxDepth() == 5
+    assert ModelStore(spark, str(tmp_path)).load().forest.getMaxDepth() == 5
 
 
 def test_daily_retraining_never_looks_ahead_and_goes_on_where_it_stopped(spark, tmp_path):

@@ -7,8 +7,6 @@ Each histogram divides the remaining span of values by thousands; one or two are
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +16,8 @@ from ticklane.settings import QUANTILE_ROWS
 
 # Turns the size of a group into a rank within it, counted from 1.
 Rank = Callable[[Column], Column]
+# The same for an array of ranks.
+_Ranks = Callable[[Column], Column]
 
 # The first histogram's bins are 0.05% wide, and start below the logarithm of the smallest double.
 _BINS_PER_LOG_UNIT = 2_048
@@ -25,7 +25,7 @@ _LOWEST_LOG = -746
 _BINS_PER_SPAN = 4_096
 
 
-def nearest_rank(numerator: int, denominator: int) -> Rank:
+def nearest_rank(numerator: int | Column, denominator: int) -> Rank:
     """The rank ``ceil(n * numerator / denominator)``, in exact integer arithmetic."""
     return lambda size: F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
 
@@ -45,6 +45,23 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Map
     Keys must not be null and values must be finite. A rank outside the group gives null. The rows
     are read more than once, so materialize them first if they are costly.
     """
+    found = _select(rows, keys, value, lambda size: F.array(*(rank(size) for rank in ranks.values())))
+    named = (F.max(F.col("_found")[place]).alias(name) for place, name in enumerate(ranks))
+    return found.groupBy(*keys).agg(F.max("_total").alias("row_count"), *named)
+
+
+def even_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:
+    """Per group, ``quantiles``: the last value of each of so many equal parts, ascending."""
+
+    def ends(size: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(parts)), lambda part: nearest_rank(part, parts)(size))
+
+    in_order = F.sort_array(F.array_compact(F.flatten(F.collect_list("_found"))))
+    return _select(rows, keys, value, ends).groupBy(*keys).agg(in_order.alias("quantiles"))
+
+
+def _select(rows: DataFrame, keys: Sequence[str], value: str, ranks: _Ranks) -> DataFrame:
+    """At most one row per group and rank. ``_found`` has a slot per rank, filled in one of those rows."""
     limit = QUANTILE_ROWS.of(rows.sparkSession)
     values = rows.select(*keys, F.col(value).alias("_value"))
     large = pin(values.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
@@ -53,14 +70,13 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Map
     else:
         runs = _runs_near_ranks(values, keys, _narrow_spans(values, keys, large, ranks, limit))
 
-    def at(rank: Rank) -> Column:
-        place = rank(F.col("_total")) - F.col("_below")
+    def at(rank: Column) -> Column:
+        place = rank - F.col("_below")
         # A run of equal values holds the value once, however many rows it stands for.
-        index = F.least(place, F.size("_sorted")).cast("int") - 1
-        return F.max(F.when(place.between(1, F.col("_size")), F.get("_sorted", index)))
+        index = F.least(place, F.size("_sorted")) - 1
+        return F.when(place.between(1, F.col("_size")), F.get("_sorted", index.cast("int")))
 
-    picked = (at(rank).alias(name) for name, rank in ranks.items())
-    return runs.groupBy(*keys).agg(F.max("_total").alias("row_count"), *picked)
+    return runs.select(*keys, "_total", F.transform(ranks(F.col("_total")), at).alias("_found"))
 
 
 def _sorted_runs(values: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -81,9 +97,7 @@ def _runs_near_ranks(values: DataFrame, keys: Sequence[str], spans: DataFrame) -
     return runs.unionByName(constants)
 
 
-def _narrow_spans(
-    values: DataFrame, keys: Sequence[str], large: DataFrame, ranks: Mapping[str, Rank], limit: int
-) -> DataFrame:
+def _narrow_spans(values: DataFrame, keys: Sequence[str], large: DataFrame, ranks: _Ranks, limit: int) -> DataFrame:
     """For each large group, disjoint spans of values that hold its wanted ranks and are cheap to sort.
 
     A span runs from ``_low`` to ``_high`` and holds ``_size`` of the group's ``_total`` values, with
@@ -113,12 +127,11 @@ def _histogram(values: DataFrame, keys: Sequence[str], scale: Column) -> DataFra
     return bins.drop("_bin")
 
 
-def _bins_holding_ranks(bins: DataFrame, keys: Sequence[str], ranks: Mapping[str, Rank]) -> DataFrame:
+def _bins_holding_ranks(bins: DataFrame, keys: Sequence[str], ranks: _Ranks) -> DataFrame:
     below, size = F.col("_below"), F.col("_size")
     ascending = Window.partitionBy(*keys, "_below").orderBy("_low")
     placed = bins.withColumn("_below", below + F.sum(size).over(ascending) - size)
-    holds = (rank(F.col("_total")).between(below + 1, below + size) for rank in ranks.values())
-    return placed.where(reduce(or_, holds))
+    return placed.where(F.exists(ranks(F.col("_total")), lambda rank: rank.between(below + 1, below + size)))
 
 
 def _in_span() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticklane.functions.json_values import variant_as
 from ticklane.functions.numbers import parse_number
+from ticklane.operators.barrier import with_column_once
 from ticklane.operators.json_text import with_json
 
 
@@ -77,8 +78,9 @@ def decode_trades(messages: DataFrame, payload: str = "payload") -> DataFrame:
         return F.when(is_plain, plain[place].try_cast(field.sql_type)).otherwise(_typed(field, parsed[field.column]))
 
     values = {field.column: value(place, field) for place, field in enumerate(WIRE_FIELDS)}
-    columns = {name: values[name] for name in TRADE_COLUMNS} | {"is_readable": is_plain | parsed.isNotNull()}
-    return rows.withColumns(columns).drop("_plain", "_parsed")
+    is_readable = (is_plain | parsed.isNotNull()).alias("is_readable")
+    trade = F.struct(*(values[name].alias(name) for name in TRADE_COLUMNS), is_readable)
+    return with_column_once(rows, "_trade", trade).select(*messages.columns, "_trade.*")
 
 
 def encode_trade() -> Column:

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.operators.joins import pin
-from ticklane.operators.quantiles import nearest_rank, values_at_ranks
+from ticklane.plans.learning.forest import feature_quantiles
 from ticklane.plans.learning.labels import ACROSS_SYMBOLS, labellable
 from ticklane.schemas import FEATURES
 from ticklane.sources.history import with_trade_date
@@ -18,24 +17,25 @@ def feature_drift(examples: DataFrame, history: DataFrame, bins: int = 10) -> Da
 
     The bins lie between the exact quantiles of the training examples.
     """
-    trained = examples.unpivot([], list(FEATURES), "feature", "value")
-    live = with_trade_date(labellable(history, ACROSS_SYMBOLS)).unpivot("trade_date", list(FEATURES), "feature", "value")
-    ranks = {f"cut_{number}": nearest_rank(number, bins) for number in range(1, bins)}
-    cuts = pin(values_at_ranks(trained, ["feature"], "value", ranks).drop("row_count"))
-    bin_no = sum((F.col(cut) < F.col("value")).cast("int") for cut in ranks)
-
-    # Both broadcast sides below have one row per feature.
-    def shares(values: DataFrame, *keys: str) -> DataFrame:
-        counts = values.join(F.broadcast(cuts), "feature").groupBy(*keys, bin_no.alias("bin_no")).count()
+    quantiles = feature_quantiles(examples, bins)
+    bin_numbers = {name: _cuts_below(name, quantiles.get(name, [])[:-1]) for name in FEATURES}
+
+    def shares(rows: DataFrame, *keys: str) -> DataFrame:
+        cells = rows.withColumns(bin_numbers).groupBy(*keys, *FEATURES).count()
+        counts = cells.unpivot([*keys, "count"], list(FEATURES), "feature", "bin_no")
         in_bins = (F.sum(F.when(F.col("bin_no") == number, F.col("count"))) for number in range(bins))
         floored = (F.greatest(in_bin / F.sum("count"), F.lit(_LEAST_SHARE)) for in_bin in in_bins)
-        return counts.groupBy(*keys).agg(F.sum("count").alias("row_count"), F.array(*floored).alias("shares"))
+        return counts.groupBy(*keys, "feature").agg(F.sum("count").alias("row_count"), F.array(*floored).alias("shares"))
 
-    expected = shares(trained, "feature").select("feature", F.col("shares").alias("expected"))
-    days = shares(live, "trade_date", "feature").join(F.broadcast(expected), "feature")
+    expected = shares(examples).select("feature", F.col("shares").alias("expected"))
+    days = shares(with_trade_date(labellable(history, ACROSS_SYMBOLS)), "trade_date").join(expected, "feature")
     return days.select("trade_date", "feature", "row_count", _stability_index("shares", "expected").alias("psi"))
 
 
+def _cuts_below(feature: str, cuts: list[float]) -> Column:
+    return sum(((F.col(feature) > cut).cast("int") for cut in cuts), F.lit(0))
+
+
 def _stability_index(actual: str, expected: str) -> Column:
     terms = F.zip_with(actual, expected, lambda found, known: (found - known) * F.log(found / known))
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

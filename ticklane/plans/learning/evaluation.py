@@ -6,7 +6,6 @@ well the pattern was learnt. For forecasting skill, see ``walk_forward`` and ``b
 
 import math
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticklane.functions.numbers import is_positive
 from ticklane.operators.sampling import stratified_split
-from ticklane.plans.learning.forest import Forest, with_prediction
+from ticklane.plans.learning.forest import DirectionModel, Forest, with_prediction
 from ticklane.schemas import FEATURES
 from ticklane.sources.scratch import materialize
 
@@ -66,7 +65,7 @@ def feature_importance(examples: DataFrame, forest: Forest = Forest()) -> DataFr
     drops = shuffled.groupBy("feature").agg(
         F.avg("was_right").alias("holdout_accuracy"), F.avg(F.col("was_right") - is_right).alias("accuracy_drop")
     )
-    shares = dict(zip(FEATURES, model.stages[-1].featureImportances.toArray().tolist()))
+    shares = dict(zip(FEATURES, model.forest.featureImportances.toArray().tolist()))
     ranking = sorted(FEATURES, key=lambda name: -shares[name])
     impurity = examples.sparkSession.createDataFrame(
         [(name, shares[name], rank) for rank, name in enumerate(ranking, start=1)],
@@ -91,7 +90,7 @@ def logistic_baseline(examples: DataFrame) -> DataFrame:
     return counted.select(F.explode(coefficients).alias("term", "coefficient"), "example_count")
 
 
-def _fit_with_holdout(examples: DataFrame, forest: Forest) -> tuple[PipelineModel, DataFrame]:
+def _fit_with_holdout(examples: DataFrame, forest: Forest) -> tuple[DirectionModel, DataFrame]:
     split = stratified_split(examples, "line_id", seed=forest.seed)
     is_test = F.col("split_name") == "test"
     return forest.fit(split.where(~is_test)), split.where(is_test)

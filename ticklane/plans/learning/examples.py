@@ -21,21 +21,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Spark's CSV reader can tell only that a line is malformed. This says why.
     """
     line, fields = F.col("csv_line"), F.col("fields")
-    numbers = F.struct(*(parse_number(F.get(fields, place)).alias(name) for place, name in enumerate(TRAINING_COLUMNS)))
-    parsed = with_column_once(lines.withColumn("fields", F.split(line, ",")), "numbers", numbers)
+    numbers = {name: parse_number(F.get(fields, place)) for place, name in enumerate(TRAINING_COLUMNS)}
     outcome = (
         F.when(F.coalesce(line, F.lit("")) == "", "blank")
         .when(line == HEADER, "header")
         .when(F.size(fields) != len(TRAINING_COLUMNS), "bad_shape")
-        .when(~is_finite(*(f"numbers.{name}" for name in FEATURES)), "bad_feature")
-        .when(F.col("numbers.target").isin(0, 1), OK)
+        .when(~is_finite(*FEATURES), "bad_feature")
+        .when(F.col("target").isin(0, 1), OK)
         .otherwise("bad_target")
     )
     typed = (
-        F.when(F.col("outcome") == OK, F.col("numbers")[field.name]).cast(field.dataType).alias(field.name)
+        F.when(F.col("outcome") == OK, F.col(field.name)).cast(field.dataType).alias(field.name)
         for field in StructType.fromDDL(TRAINING_CSV)
     )
-    return parsed.withColumn("outcome", outcome).select(*lines.columns, "outcome", *typed)
+    judged = lines.withColumn("fields", F.split(line, ",")).withColumns(numbers).withColumn("outcome", outcome)
+    return with_column_once(judged, "parsed", F.struct("outcome", *typed)).select(*lines.columns, "parsed.*")
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -1,24 +1,74 @@
-"""The direction forest: fitting it, keeping its versions, and scoring with it inside the JVM."""
+"""The direction forest: fitting it, keeping its versions, and scoring with it inside the JVM.
 
+MLlib's trees split only between quantile bins, so all examples that share their bins look alike to
+them. With three features there are only a few thousand such cells, which is used twice:
+
+* Training counts the examples per cell and class in one aggregation, and grows the trees on those
+  counts. Every example counts, but is not visited again for each level of each tree.
+* Scoring asks the trees once per cell, and then looks each row's cell up.
+"""
+
+import json
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions.numbers import finite_or, is_finite
 from ticklane.functions.trades import predicted_class
-from ticklane.operators.partitioning import in_stable_partitions
+from ticklane.operators.quantiles import even_quantiles
 from ticklane.operators.sampling import SEED
-from ticklane.schemas import FEATURES, TRAINING_COLUMNS
+from ticklane.schemas import FEATURES
 from ticklane.sources.commits import Commit, Output
+from ticklane.sources.scratch import materialize
 
+_BINS = [f"{name}_bin" for name in FEATURES]
+
+# A cell's examples are dealt into this many lots, and it is lots that each tree draws at random.
+_LOTS_PER_CELL = 4
+# MLlib seeds its draws per partition, so a fixed layout gives the same forest on any cluster.
+_LOT_PARTITIONS = 4
 # Declaring both classes saves MLlib a pass, and lets it fit examples that all have one target.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class DirectionModel:
+    """A fitted MLlib pipeline from price, quantity and the buy flag to a class: bins, vector, forest."""
+
+    def __init__(self, spark: SparkSession, pipeline: PipelineModel):
+        self.spark = spark
+        self.pipeline = pipeline
+        self.binning: Bucketizer = pipeline.stages[0]
+        self.forest: RandomForestClassificationModel = pipeline.stages[-1]
+        if self.binning.getInputCols() != list(FEATURES):
+            raise ValueError(f"The model takes {self.binning.getInputCols()}, not {FEATURES}")
+
+    @cached_property
+    def class_of_cell(self) -> Column:
+        """The pipeline's own answer for a row whose features have been binned."""
+        sizes = [len(edges) - 1 for edges in self.binning.getSplitsArray()]
+        strides = [math.prod(sizes[place + 1 :]) for place in range(len(sizes))]
+        bins = {name: F.floor(F.col("id") / stride) % size for name, stride, size in zip(_BINS, strides, sizes)}
+        cells = PipelineModel(self.pipeline.stages[1:]).transform(self.spark.range(math.prod(sizes)).withColumns(bins))
+        classes = [int(found) for _, found in sorted(cells.select("id", "prediction").collect())]
+        cell = sum(F.col(name).cast("int") * stride for name, stride in zip(_BINS, strides))
+        return F.from_json(F.lit(json.dumps(classes)), "array<int>")[cell]
+
+
+@dataclass(frozen=True)
+class CountedExamples:
+    """Examples reduced to ``lots`` with a cell, a target and a count. Their number is bounded by the bins."""
+
+    binning: Bucketizer
+    lots: DataFrame
+
+
 @dataclass(frozen=True)
 class Forest:
     """The settings of a random forest (Breiman, 2001) on unscaled features and unweighted classes."""
@@ -28,54 +78,75 @@ class Forest:
     bins: int = 32
     seed: int = SEED
 
-    def fit(self, examples: DataFrame, id_column: str = "line_id") -> PipelineModel:
-        """Fit to all the examples. ``id_column`` fixes their order, and with it the model."""
-        rows = in_stable_partitions(examples.select(id_column, *TRAINING_COLUMNS), id_column)
+    def fit(self, examples: DataFrame, id_column: str = "line_id") -> DirectionModel:
+        """Fit to all the examples. The model does not depend on their order or partitioning."""
+        return self.grow(self.count(examples, id_column))
+
+    def count(self, examples: DataFrame, id_column: str = "line_id") -> CountedExamples:
+        """The first half of fitting, and the only one that reads the examples."""
+        binning = Bucketizer(splitsArray=_bin_edges(examples, self.bins), inputCols=list(FEATURES), outputCols=_BINS)
+        lot = F.pmod(F.hash(F.lit(self.seed), id_column), F.lit(_LOTS_PER_CELL)).alias("lot")
+        # As plain integers the bins stay ordered. The bucketizer marks them as mere categories.
+        cell = (F.col(name).cast("int").alias(name) for name in _BINS)
+        lots = materialize(binning.transform(examples).groupBy(*cell, "target", lot).count())
+        layout = (*_BINS, "target", "lot")
+        return CountedExamples(binning, lots.repartition(_LOT_PARTITIONS, *layout).sortWithinPartitions(*layout))
+
+    def grow(self, counted: CountedExamples) -> DirectionModel:
+        """The second half."""
+        assembler = feature_assembler(_BINS)
         classifier = RandomForestClassifier(
             labelCol="target",
+            weightCol="count",
             numTrees=self.trees,
             maxDepth=self.depth,
-            maxBins=self.bins,
+            maxBins=self.bins + 1,
             seed=self.seed,
-            # Remembering each example's node saves walking every tree again at every level.
             cacheNodeIds=True,
         )
-        model = Pipeline(stages=[feature_assembler(), classifier]).fit(rows.withMetadata("target", _TWO_CLASSES))
-        # Only the class is ever used, and without the vectors it takes one call per row.
-        model.stages[-1].setRawPredictionCol("").setProbabilityCol("")
-        return model
+        forest = classifier.fit(assembler.transform(counted.lots).withMetadata("target", _TWO_CLASSES))
+        return DirectionModel(counted.lots.sparkSession, PipelineModel([counted.binning, assembler, forest]))
 
 
 class ModelStore(Output):
     """Numbered versions of a model. The newest is the model; a half-written one is never seen."""
 
-    def publish(self, model: PipelineModel) -> int:
+    def publish(self, model: DirectionModel) -> int:
         """Save a model, its feature order included, as the next version, and return its number."""
         with self.commit() as folder:
-            model.save(f"{folder}/model")
+            model.pipeline.save(f"{folder}/model")
         return self.latest().number
 
-    def load(self, version: Commit | None = None) -> PipelineModel:
+    def load(self, version: Commit | None = None) -> DirectionModel:
         """The given or else the newest version. It is an error if there is none."""
-        model = PipelineModel.load(f"{(version or self.latest()).folder}/model")
-        features = model.stages[0].getInputCols()
-        if sorted(features) != sorted(FEATURES):
-            raise ValueError(f"The model in {self.path} takes {features}, not {FEATURES}")
-        return model
+        return DirectionModel(self.spark, PipelineModel.load(f"{(version or self.latest()).folder}/model"))
 
 
-def feature_assembler() -> VectorAssembler:
+def feature_assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
     """Packs the features, in their order, into the vector column ``features``."""
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
-def with_prediction(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def with_prediction(rows: DataFrame, model: DirectionModel) -> DataFrame:
     """Score a table or stream: ``prediction`` replaces any old one, and no row is lost.
 
     A row without finite features gets 0, like a predicted fall; ``prediction_ok`` tells them apart.
     """
     kept = rows.drop("prediction", "prediction_ok")
     stand_ins = (finite_or(name, 0.0).alias(name) for name in FEATURES)
-    scored = model.transform(kept.select(F.struct("*").alias("row"), is_finite(*FEATURES).alias("ok"), *stand_ins))
-    prediction = predicted_class(F.when(F.col("ok"), F.col("prediction")))
-    return scored.select("row.*", prediction.alias("prediction"), F.col("ok").alias("prediction_ok"))
+    guarded = kept.select(F.struct("*").alias("row"), is_finite(*FEATURES).alias("prediction_ok"), *stand_ins)
+    prediction = predicted_class(F.when(F.col("prediction_ok"), model.class_of_cell))
+    return model.binning.transform(guarded).select("row.*", prediction.alias("prediction"), "prediction_ok")
+
+
+def feature_quantiles(examples: DataFrame, parts: int) -> dict[str, list[float]]:
+    """For each feature, the last value of each of so many equal parts; nothing without examples."""
+    values = examples.unpivot([], list(FEATURES), "feature", "value")
+    return dict(even_quantiles(values, ["feature"], "value", parts).collect())
+
+
+def _bin_edges(examples: DataFrame, bins: int) -> list[list[float]]:
+    quantiles = feature_quantiles(examples, bins)
+    if not quantiles:
+        raise ValueError("There are no examples to train on")
+    return [[-math.inf, *sorted(set(quantiles[name])), math.inf] for name in FEATURES]

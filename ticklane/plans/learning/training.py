@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,16 +72,17 @@ def tune_depth(
     spark = examples.sparkSession
     dealt = materialize(stratified_folds(examples, "line_id", folds, seed=forest.seed))
 
-    def predict_fold(trial: tuple[int, int]) -> DataFrame:
-        depth, fold = trial
-        model = replace(forest, depth=depth).fit(dealt.where(F.col("fold") != fold))
-        scored = with_prediction(dealt.where(F.col("fold") == fold), model)
-        counts = (F.count("*").alias("examples"), F.count_if(F.col("prediction") == F.col("target")).alias("correct"))
-        return materialize(scored.agg(F.lit(depth).alias("max_depth"), *counts))
-
-    trials = side_by_side(spark, predict_fold, product(sorted(depths, reverse=True), range(folds)), at_once=folds)
-    by_depth = union_present(*trials).groupBy("max_depth")
-    scores = by_depth.agg(F.sum("examples").alias("example_count"), F.sum("correct").alias("correct_count"))
+    def validate(fold: int) -> DataFrame:
+        counted, held_out = forest.count(dealt.where(F.col("fold") != fold)), dealt.where(F.col("fold") == fold)
+        scored = (
+            with_prediction(held_out, replace(forest, depth=depth).grow(counted)).withColumn("max_depth", F.lit(depth))
+            for depth in depths
+        )
+        return union_present(*scored)
+
+    trials = union_present(*side_by_side(spark, validate, range(folds))).groupBy("max_depth")
+    correct = F.count_if(F.col("prediction") == F.col("target"))
+    scores = materialize(trials.agg(F.count("*").alias("example_count"), correct.alias("correct_count")))
     best = scores.orderBy(F.desc("correct_count"), "max_depth").first()["max_depth"]
     ModelStore(spark, model_path).publish(replace(forest, depth=best).fit(dealt))
     return scores.withColumns(
