@@ -40,6 +40,11 @@ def data_dir() -> str:
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the plans that are meant for very large ones."""
-    limits = {settings.BROADCAST_BYTES.key: "0", settings.BLOCK_ROWS.key: "3", settings.QUANTILE_ROWS.key: "8"}
+    limits = {
+        settings.BROADCAST_BYTES.key: "0",
+        settings.BLOCK_ROWS.key: "3",
+        settings.QUANTILE_ROWS.key: "8",
+        settings.FOLD_VALUES_ROWS.key: "0",
+    }
     with settings.session_settings(spark, limits):
         yield

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of, table
-from ticklane.operators.quantiles import exact_median, nearest_rank, values_at_ranks
+from ticklane.operators.quantiles import COPIES, exact_median, nearest_rank, values_at_ranks
 from ticklane.operators.sampling import stratified_folds, stratified_split
 from ticklane.settings import QUANTILE_ROWS, session_settings
 
@@ -31,9 +31,12 @@ def groups():
     }
 
 
+@pytest.mark.parametrize("counted", [False, True])
 @pytest.mark.parametrize("limit", ["1000", "4"])
-def test_medians_average_the_middle_two(spark, groups, limit):
+def test_medians_average_the_middle_two(spark, groups, limit, counted):
     rows = table(spark, VALUES, ((key, value) for key, values in groups.items() for value in values))
+    if counted:
+        rows = rows.groupBy("key", "value").agg(F.count("*").alias(COPIES))
     with session_settings(spark, {QUANTILE_ROWS.key: limit}):
         found = rows_of(exact_median(rows, ["key"], "value", "median"))
     assert found == sorted((key, len(values), statistics.median(values)) for key, values in groups.items())

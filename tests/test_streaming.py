@@ -22,6 +22,7 @@ from ticklane.plans.learning.examples import read_examples
 from ticklane.plans.learning.forest import Forest, ModelStore, with_prediction
 from ticklane.plans.messages.inspection import describe_messages
 from ticklane.sources import files
+from ticklane.sources.commits import MARKERS
 from ticklane.sources.dataset import read_table
 from ticklane.sources.history import history_table
 from ticklane.sources.landed import stream_parquet
@@ -69,7 +70,7 @@ def dying_after(writes):
 
     def create_then_die(spark, location, text=""):
         create(spark, location, text)
-        if "_COMMIT" in location and next(commits) == writes:
+        if MARKERS in location and next(commits) == writes:
             raise ConnectionError("made-up failure")
 
     with pytest.MonkeyPatch.context() as patch:

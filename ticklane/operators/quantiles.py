@@ -4,6 +4,9 @@ Spark's ``median`` gathers a whole group in one task's memory. Here only groups
 ``settings.QUANTILE_ROWS`` are sorted as they are. For a larger group, histograms built by ordinary
 partial aggregation close in on the wanted ranks, and only the few values around them are sorted.
 Each histogram divides the remaining span of values by thousands; one or two are usually enough.
+
+Keys must not be null and values must be finite. The rows are read more than once, so materialize them
+first if they are costly. A row that has the column ``COPIES`` stands for that many equal rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +17,8 @@ from pyspark.sql import functions as F
 from ticklane.operators.joins import lookup, pin
 from ticklane.settings import QUANTILE_ROWS
 
+COPIES = "_copies"
+
 # Turns the size of a group into a rank within it, counted from 1.
 Rank = Callable[[Column], Column]
 # The same for an array of ranks.
@@ -30,22 +35,23 @@ def nearest_rank(numerator: int | Column, denominator: int) -> Rank:
     return lambda size: F.call_function("div", size * numerator + (denominator - 1), F.lit(denominator))
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, total: int | None = None) -> DataFrame:
     """Per group: ``row_count`` and the median, which averages the middle two of an even number."""
     lower_rank = nearest_rank(1, 2)
-    middle = values_at_ranks(rows, keys, value, {"lower": lower_rank, "upper": lambda size: lower_rank(size + 1)})
+    ranks = {"lower": lower_rank, "upper": lambda size: lower_rank(size + 1)}
     lower, upper = F.col("lower"), F.col("upper")
     median = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
-    return middle.select(*keys, "row_count", median.alias(name))
+    return values_at_ranks(rows, keys, value, ranks, total).select(*keys, "row_count", median.alias(name))
 
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank]) -> DataFrame:
+def values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], total: int | None = None
+) -> DataFrame:
     """Per group: ``row_count`` and, for each named rank, the value at that place in ascending order.
 
-    Keys must not be null and values must be finite. A rank outside the group gives null. The rows
-    are read more than once, so materialize them first if they are costly.
+    A rank outside the group gives null. The ``total`` number of rows, if known, may save a pass.
     """
-    found = _select(rows, keys, value, lambda size: F.array(*(rank(size) for rank in ranks.values())))
+    found = _select(rows, keys, value, lambda size: F.array(*(rank(size) for rank in ranks.values())), total)
     named = (F.max(F.col("_found")[place]).alias(name) for place, name in enumerate(ranks))
     return found.groupBy(*keys).agg(F.max("_total").alias("row_count"), *named)
 
@@ -60,12 +66,12 @@ def even_quantiles(rows: DataFrame, keys: Sequence[str], value: str, parts: int)
     return _select(rows, keys, value, ends).groupBy(*keys).agg(in_order.alias("quantiles"))
 
 
-def _select(rows: DataFrame, keys: Sequence[str], value: str, ranks: _Ranks) -> DataFrame:
+def _select(rows: DataFrame, keys: Sequence[str], value: str, ranks: _Ranks, total: int | None = None) -> DataFrame:
     """At most one row per group and rank. ``_found`` has a slot per rank, filled in one of those rows."""
     limit = QUANTILE_ROWS.of(rows.sparkSession)
-    values = rows.select(*keys, F.col(value).alias("_value"))
-    large = pin(values.groupBy(*keys).count().where(F.col("count") > limit).select(*keys))
-    if large.isEmpty():
+    values = rows.select(*keys, F.col(value).alias("_value"), *({COPIES} & set(rows.columns)))
+    large = None if total is not None and total <= limit else _large_groups(values, keys, limit)
+    if large is None:
         runs = _sorted_runs(values, keys).withColumns({"_below": F.lit(0), "_total": F.col("_size")})
     else:
         runs = _runs_near_ranks(values, keys, _narrow_spans(values, keys, large, ranks, limit))
@@ -79,11 +85,18 @@ def _select(rows: DataFrame, keys: Sequence[str], value: str, ranks: _Ranks) ->
     return runs.select(*keys, "_total", F.transform(ranks(F.col("_total")), at).alias("_found"))
 
 
+def _large_groups(values: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    large = pin(values.groupBy(*keys).agg(_size(values)).where(F.col("_size") > limit).select(*keys))
+    return None if large.isEmpty() else large
+
+
 def _sorted_runs(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort groups that have been counted and found to be within the limit."""
-    return values.groupBy(*keys).agg(
-        F.sort_array(F.collect_list("_value")).alias("_sorted"), F.count("*").alias("_size")
-    )
+    if COPIES in values.columns:
+        run = F.flatten(F.collect_list(F.array_repeat("_value", F.col(COPIES).cast("int"))))
+    else:
+        run = F.collect_list("_value")
+    return values.groupBy(*keys).agg(F.sort_array(run).alias("_sorted"), _size(values))
 
 
 def _runs_near_ranks(values: DataFrame, keys: Sequence[str], spans: DataFrame) -> DataFrame:
@@ -106,9 +119,8 @@ def _narrow_spans(values: DataFrame, keys: Sequence[str], large: DataFrame, rank
     value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
     # Prices span many orders of magnitude, so the first bins are logarithmic.
     magnitude = F.coalesce(F.log(F.abs(value.cast("double"))) - _LOWEST_LOG, F.lit(0.0))
-    bins = _histogram(
-        lookup(values, large, keys, "left_semi"), keys, F.signum(value) * magnitude * _BINS_PER_LOG_UNIT
-    )
+    scale = F.signum(value) * magnitude * _BINS_PER_LOG_UNIT
+    bins = _histogram(lookup(values, large, keys, "left_semi"), keys, scale)
     whole_group = {"_below": F.lit(0), "_total": F.sum("_size").over(Window.partitionBy(*keys))}
     spans = pin(_bins_holding_ranks(bins.withColumns(whole_group), keys, ranks))
 
@@ -121,17 +133,24 @@ def _narrow_spans(values: DataFrame, keys: Sequence[str], large: DataFrame, rank
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], scale: Column) -> DataFrame:
-    bins = values.groupBy(*keys, F.floor(scale).alias("_bin")).agg(
-        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_size")
-    )
-    return bins.drop("_bin")
+    bins = values.groupBy(*keys, F.floor(scale).alias("_bin"))
+    return bins.agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"), _size(values)).drop("_bin")
 
 
 def _bins_holding_ranks(bins: DataFrame, keys: Sequence[str], ranks: _Ranks) -> DataFrame:
-    below, size = F.col("_below"), F.col("_size")
+    below, size, total = F.col("_below"), F.col("_size"), F.col("_total")
+
+    def is_held(rank: Column) -> Column:
+        # A rank outside the group keeps the nearest bin, or the group would pass for a small one.
+        return F.least(F.greatest(rank, F.lit(1)), total).between(below + 1, below + size)
+
     ascending = Window.partitionBy(*keys, "_below").orderBy("_low")
     placed = bins.withColumn("_below", below + F.sum(size).over(ascending) - size)
-    return placed.where(F.exists(ranks(F.col("_total")), lambda rank: rank.between(below + 1, below + size)))
+    return placed.where(F.exists(ranks(total), is_held))
+
+
+def _size(values: DataFrame) -> Column:
+    return (F.sum(COPIES) if COPIES in values.columns else F.count("*")).alias("_size")
 
 
 def _in_span() -> Column:

@@ -1,7 +1,8 @@
 """Grouping by a string, keeping the top few values and pooling the rest as "Other"."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import is_present
 from ticklane.operators.joins import pin
-from ticklane.operators.quantiles import exact_median
+from ticklane.operators.quantiles import COPIES, exact_median
+from ticklane.settings import FOLD_VALUES_ROWS
+from ticklane.sources.scratch import materialize
 
 OTHER = "Other"
 
@@ -17,18 +20,23 @@ OTHER = "Other"
 MEDIAN_ACCURACY = 1_000
 
 
+class Reduced(NamedTuple):
+    """Rows cut down to what a metric needs, and how to get the metric from them for any coarser keys."""
+
+    rows: DataFrame
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+
+
 @dataclass(frozen=True)
 class Count:
     """The number of rows."""
 
     name: str = "trade_count"
 
-    def reduce(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Counts add up, so the rows can be counted once at the finest grain that is needed."""
-        return rows.where(is_present(*keys)).groupBy(*keys).agg(F.count("*").alias(self.name))
-
-    def combine(self, reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return reduced.groupBy(*keys).agg(F.sum(self.name).alias(self.name))
+    def reduce(self, rows: DataFrame, keys: Sequence[str]) -> Reduced:
+        """Counts add up, so the rows are counted once, at the finest grain that is needed."""
+        counts = rows.where(is_present(*keys)).groupBy(*keys).agg(F.count("*").alias(self.name))
+        return Reduced(counts, lambda parts, by: parts.groupBy(*by).agg(F.sum(self.name).alias(self.name)))
 
 
 @dataclass(frozen=True)
@@ -42,14 +50,20 @@ class Median:
     def name(self) -> str:
         return f"median_{self.field}"
 
-    def reduce(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Medians do not merge, so every value is kept."""
-        return rows.where(is_present(*keys) & is_finite(self.field)).select(*keys, self.field)
+    def reduce(self, rows: DataFrame, keys: Sequence[str]) -> Reduced:
+        """Medians do not merge, so every value is kept.
 
-    def combine(self, reduced: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if self.exact:
-            return exact_median(reduced, keys, self.field, self.name).drop("row_count")
-        return reduced.groupBy(*keys).agg(F.percentile_approx(self.field, 0.5, MEDIAN_ACCURACY).alias(self.name))
+        But prices and quantities come in ticks, and in a large input they repeat many times over.
+        That is folded into a count per value, which the passes of the exact selection then read.
+        """
+        values = rows.where(is_present(*keys) & is_finite(self.field)).select(*keys, self.field)
+        if not self.exact:
+            estimate = F.percentile_approx(self.field, 0.5, MEDIAN_ACCURACY).alias(self.name)
+            return Reduced(values, lambda parts, by: parts.groupBy(*by).agg(estimate))
+        total = values.count()
+        if total > FOLD_VALUES_ROWS.of(rows.sparkSession):
+            values = materialize(values.groupBy(*values.columns).agg(F.count("*").alias(COPIES)))
+        return Reduced(values, lambda parts, by: exact_median(parts, by, self.field, self.name, total).drop("row_count"))
 
 
 Metric = Count | Median
@@ -57,7 +71,8 @@ Metric = Count | Median
 
 def aggregate(rows: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
     """The metric for each combination of keys. Rows with a null key are in no group."""
-    return metric.combine(metric.reduce(rows, keys), keys)
+    reduced, combine = metric.reduce(rows, keys)
+    return combine(reduced, keys)
 
 
 def top_terms(scores: DataFrame, key: str, score: str, size: int) -> DataFrame:
@@ -73,10 +88,10 @@ def top_and_other(rows: DataFrame, key: str, metric: Metric, size: int, inner: S
     metric is computed from its rows, it ranks ``size + 1``, and ``is_other`` tells it from a real
     value that happens to be called "Other".
     """
-    reduced = metric.reduce(rows, [key, *inner])
-    top = top_terms(metric.combine(reduced, [key]), key, metric.name, size).select(key, "term_rank")
+    reduced, combine = metric.reduce(rows, [key, *inner])
+    top = top_terms(combine(reduced, [key]), key, metric.name, size).select(key, "term_rank")
     if isinstance(metric, Median):
-        # An exact median reads its input several times, and the top should not be chosen each time.
+        # An exact median may read its input several times, and the top should not be chosen each time.
         top = pin(top)
     is_other = F.col("term_rank").isNull()
     # The broadcast side has at most `size` rows.
@@ -87,7 +102,7 @@ def top_and_other(rows: DataFrame, key: str, metric: Metric, size: int, inner: S
             "term_rank": F.coalesce("term_rank", F.lit(size + 1)),
         }
     )
-    return metric.combine(pooled, [*inner, "term_rank", key, "is_other"])
+    return combine(pooled, [*inner, "term_rank", key, "is_other"])
 
 
 def with_share(groups: DataFrame, count: str, name: str = "pct") -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane.functions.trades import is_present
-from ticklane.operators.wire import decode_trades
+from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
 from ticklane.schemas import ARRIVAL_ORDER
 from ticklane.sources.history import history_table, with_trade_date
 from ticklane.sources.scratch import materialize
 from ticklane.sources.tables import KeyedTable, Table
 
 TRADE_KEY = ("trade_id", "symbol")
-_VALUES = ("original_time", "price", "quantity", "side")
+_COMPARED = ("original_time", "price", "quantity", "side")
+_VALUES = (*(name for name in TRADE_COLUMNS if name not in TRADE_KEY), "prediction")
 
 
 def drop_copies(history: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def drop_copies(history: DataFrame) -> DataFrame:
     """
     columns = history.drop("copy_count", "has_conflict").columns
     unmatched_id = F.when(~is_present(*TRADE_KEY), F.col("record_id"))
-    values = F.struct(*_VALUES)
+    values = F.struct(*_COMPARED)
     folded = history.groupBy(*TRADE_KEY, unmatched_id.alias("unmatched_id")).agg(
         F.min_by(F.struct(*(name for name in columns if name not in TRADE_KEY)), "record_id").alias("kept"),
         F.count("*").alias("copy_count"),
@@ -58,13 +59,13 @@ def start_keyed_history(history: DataFrame, output: str) -> None:
 def merge_log(log: DataFrame, output: str) -> DataFrame:
     """Upsert a log into the keyed table, and return the table with each trade's ``outcome``.
 
-    A trade's last message replaces its stored values, nulls included, and only those trades are
-    written. The upsert is one commit, so a merge that stopped midway is simply run again. Messages
-    without a key are set aside in ``keyless_messages``, once each however often they are merged.
+    A trade's last message replaces its stored values, nulls included, and leaves it unscored. Only
+    those trades are written, in one commit, so a merge that stopped midway is simply run again.
+    Messages without a key are set aside in ``keyless_messages``, once each however often they come.
     """
     spark = log.sparkSession
     has_key = is_present(*TRADE_KEY)
-    decoded = decode_trades(log).select(*log.columns, *TRADE_KEY, *_VALUES)
+    decoded = decode_trades(log).withColumn("prediction", F.lit(None).cast("int"))
     messages = materialize(decoded.withColumn("payload", F.when(~has_key, F.col("payload"))))
     keyless = KeyedTable(spark, f"{output}/keyless_messages", ["message_id"])
     keyless.upsert(messages.where(~has_key).select(*log.columns))

@@ -74,7 +74,8 @@ def merge_log_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the history by trade, upsert the log into it, and read the result back."""
     output = scratch_path(spark, "merged")
     copies.start_keyed_history(_history(spark, data_dir), output)
-    return copies.merge_log(read_table(spark, data_dir, "trade_log"), output)
+    merged = copies.merge_log(read_table(spark, data_dir, "trade_log"), output)
+    return merged.select("symbol", "trade_id", "original_time", "price", "quantity", "side", "outcome")
 
 
 def history_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ class DirectionModel:
         sizes = [len(edges) - 1 for edges in self.binning.getSplitsArray()]
         strides = [math.prod(sizes[place + 1 :]) for place in range(len(sizes))]
         bins = {name: F.floor(F.col("id") / stride) % size for name, stride, size in zip(_BINS, strides, sizes)}
-        cells = PipelineModel(self.pipeline.stages[1:]).transform(self.spark.range(math.prod(sizes)).withColumns(bins))
+        grid = self.spark.range(math.prod(sizes), numPartitions=1)
+        cells = PipelineModel(self.pipeline.stages[1:]).transform(grid.withColumns(bins))
         classes = [int(found) for _, found in sorted(cells.select("id", "prediction").collect())]
         cell = sum(F.col(name).cast("int") * stride for name, stride in zip(_BINS, strides))
         return F.from_json(F.lit(json.dumps(classes)), "array<int>")[cell]

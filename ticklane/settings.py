@@ -30,6 +30,9 @@ BLOCK_ROWS = Limit("spark.ticklane.blockRows", 20_000)
 # An exact quantile sorts at most this many values of one group in one task.
 QUANTILE_ROWS = Limit("spark.ticklane.quantileRows", 500_000)
 
+# Beyond this many rows, a panel counts equal values together before it looks for their medians.
+FOLD_VALUES_ROWS = Limit("spark.ticklane.foldValuesRows", 20_000_000)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

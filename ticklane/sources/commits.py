@@ -1,9 +1,9 @@
 """All-or-nothing output on a plain file system or object store.
 
-Every write goes to a new folder and counts only once an empty marker file appears in it::
+Every write goes to a new folder and counts only once an empty marker file names it::
 
     <path>/commit=0000000007-000-1f3a9c2e/part-....parquet
-    <path>/commit=0000000007-000-1f3a9c2e/_COMMIT.append.<tag>
+    <path>/_commits/0000000007-000-1f3a9c2e.append.<tag>
 
 Nothing is renamed, overwritten or removed, so a job that dies midway leaves the previous result
 readable. One location takes one writer at a time; a compaction may run beside that writer.
@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from ticklane.sources import files
 
 COMMIT_COLUMN = "commit"
-_MARKER = "_COMMIT"
+MARKERS = "_commits"
 
 
 class Mode(StrEnum):
@@ -48,10 +48,10 @@ class Commit:
 
     @classmethod
     def from_marker(cls, marker: str) -> "Commit":
-        folder, name = marker.rsplit("/", 1)
-        number, revision, _ = folder.rsplit("=", 1)[1].split("-")
-        _, mode, tag = name.split(".", 2)
-        return cls(int(number), int(revision), folder, Mode(mode), tag)
+        root, _, file_name = marker.rsplit("/", 2)
+        name, mode, tag = file_name.split(".", 2)
+        number, revision, _ = name.split("-")
+        return cls(int(number), int(revision), f"{root}/{COMMIT_COLUMN}={name}", Mode(mode), tag)
 
 
 @dataclass(frozen=True)
@@ -63,8 +63,7 @@ class Output:
 
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
-        markers = files.glob(self.spark, self.path, f"{COMMIT_COLUMN}=*/{_MARKER}.*")
-        return sorted(map(Commit.from_marker, markers))
+        return sorted(map(Commit.from_marker, files.glob(self.spark, self.path, f"{MARKERS}/[0-9]*")))
 
     def latest(self) -> Commit:
         """The newest finished commit."""
@@ -87,6 +86,6 @@ class Output:
         else:
             number, revision = max((commit.number for commit in self.commits()), default=0) + 1, 0
         attempt = uuid.uuid4().hex[:8]
-        folder = f"{self.path}/{COMMIT_COLUMN}={number:010d}-{revision:03d}-{attempt}"
-        yield folder
-        files.create_text(self.spark, f"{folder}/{_MARKER}.{mode}.{tag or attempt}")
+        name = f"{number:010d}-{revision:03d}-{attempt}"
+        yield f"{self.path}/{COMMIT_COLUMN}={name}"
+        files.create_text(self.spark, f"{self.path}/{MARKERS}/{name}.{mode}.{tag or attempt}")

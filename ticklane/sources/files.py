@@ -5,11 +5,19 @@ import re
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_SEPARATOR = "\0"
+
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths under ``folder`` that match a Hadoop glob; none if the folder is missing."""
     system, path = resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+    matches = system.globStatus(path)
+    if not matches:
+        return []
+    # Joined inside the JVM, because fetching them one by one takes three calls per path.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_PATH_SEPARATOR)
+    return sorted(joined.split(_PATH_SEPARATOR))
 
 
 def escape_glob(path: str) -> str:
