@@ -94,7 +94,9 @@ def test_a_reply_without_a_list_makes_every_symbol_leave(spark):
 
 def test_a_trade_meets_the_last_reply_fetched_by_its_time(spark):
     landed = responses(spark, (10, reply(entry("X"))), (10, reply(entry("A"))), (DAY_MS + 0.5, reply(entry("B"))))
-    trades = builders.history(spark, ({"original_time": time} for time in (9, 10, DAY_MS, DAY_MS + 1, 900 * DAY_MS, None)))
+    trades = builders.history(
+        spark, ({"original_time": time} for time in (9, 10, DAY_MS, DAY_MS + 1, 900 * DAY_MS, None))
+    )
     assert rows_of(with_universe_rank(trades, landed), "record_id", "response_id", "volume_rank", "in_universe") == [
         (1, None, None, False),
         (2, 2, 1, True),

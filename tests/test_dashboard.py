@@ -143,7 +143,9 @@ def price_lists():
 def test_estimated_medians_are_within_their_bound(spark, price_lists):
     trades = ({"symbol": symbol, "price": price} for symbol, found in price_lists.items() for price in found)
     medians = estimates.median_price(builders.history(spark, trades)).collect()
-    assert {row.symbol: row.trade_count for row in medians} == {symbol: len(found) for symbol, found in price_lists.items()}
+    assert {row.symbol: row.trade_count for row in medians} == {
+        symbol: len(found) for symbol, found in price_lists.items()
+    }
     assert all(within_ranks(row.median_price, price_lists[row.symbol], 0.5, 0.01) for row in medians)
 
 

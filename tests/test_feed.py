@@ -26,7 +26,8 @@ BODIES = [
 def test_a_frame_is_kept_once_if_its_own_connection_subscribed(spark, match, kept):
     landed = builders.frames(spark, BODIES).union(builders.frames(spark, BODIES, connection_id=99))
     connections = builders.connections(spark, ["AAA", "AAA", None], ["BBB"])
-    assert rows_of(unnest_trades(filter_subscribed(decode_frames(landed), connections, match)), "frame_id", "pos") == kept
+    subscribed = filter_subscribed(decode_frames(landed), connections, match)
+    assert rows_of(unnest_trades(subscribed), "frame_id", "pos") == kept
 
 
 def test_every_frame_has_one_outcome(spark):

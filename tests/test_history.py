@@ -108,8 +108,12 @@ def test_copies_fold_into_the_first_and_keyless_records_stay(spark, tmp_path):
 
 
 def test_merging_a_log_again_changes_no_value(spark, tmp_path):
-    history = builders.history(spark, [{"trade_id": "1"}, {"trade_id": "1", "price": 9.0}, {"trade_id": "2"}, {"symbol": None}])
-    log = builders.log(spark, [message(i="2", p=None), message(i="2", p="5"), message(i="3"), message(i=None)], [9, 1, 1, 1])
+    history = builders.history(
+        spark, [{"trade_id": "1"}, {"trade_id": "1", "price": 9.0}, {"trade_id": "2"}, {"symbol": None}]
+    )
+    log = builders.log(
+        spark, [message(i="2", p=None), message(i="2", p="5"), message(i="3"), message(i=None)], [9, 1, 1, 1]
+    )
     copies.start_keyed_history(history, str(tmp_path))
 
     merged = rows_of(copies.merge_log(log, str(tmp_path)), "trade_id", "price", "outcome")

@@ -5,12 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import plan_of, rows_of, table
 from ticklane.operators.components import connected_components
 from ticklane.operators.correlation import pairwise_correlation
-from ticklane.operators.joins import lookup
-from ticklane.settings import BROADCAST_BYTES, session_settings
+from ticklane.operators.joins import join_splitting_hot_keys, lookup
+from ticklane.settings import BLOCK_ROWS, BROADCAST_BYTES, session_settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -26,6 +27,16 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, how):
     assert "Broadcast" not in plan_of(large) and rows_of(large) == expected
 
 
+def test_a_hot_join_key_is_spread_over_the_tasks(spark):
+    rows = spark.range(30_000).selectExpr("id", "greatest(id, 20000) AS key")
+    entries = spark.range(30_000).selectExpr("id AS key", "-id AS value")
+    shuffled = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, shuffled | {BLOCK_ROWS.key: "100"}):
+        joined = join_splitting_hot_keys(rows, entries, ["key"], "id")
+        assert rows_of(joined) == rows_of(rows.join(entries, "key"))
+        assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000 / 4
+
+
 @pytest.mark.parametrize(("band_size", "chunk_steps"), [(256, 4_096), (3, 7)])
 def test_correlation_is_taken_over_the_shared_steps(spark, band_size, chunk_steps):
     draw = random.Random(5)
@@ -34,7 +45,9 @@ def test_correlation_is_taken_over_the_shared_steps(spark, band_size, chunk_step
     series["flat at first"] = {step: 0.7 if step < 25 else float(step) for step in range(-10, 40)}
     points = [(name, step, value) for name, values in series.items() for step, value in values.items()]
 
-    found = pairwise_correlation(table(spark, "name string, step bigint, value double", points), 5, band_size, chunk_steps)
+    found = pairwise_correlation(
+        table(spark, "name string, step bigint, value double", points), 5, band_size, chunk_steps
+    )
 
     expected = []
     for a, b in combinations(sorted(series), 2):

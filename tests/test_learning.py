@@ -17,7 +17,7 @@ from ticklane import schemas
 from ticklane.functions.epoch import DAY_MS
 from ticklane.plans.learning import evaluation, labels, queries, scoring, training
 from ticklane.plans.learning.drift import feature_drift
-from ticklane.plans.learning.examples import HEADER, import_lines, read_examples, read_imported
+from ticklane.plans.learning.examples import HEADER, import_lines, imported_tables, read_examples
 from ticklane.plans.learning.external import score_with_fallback
 from ticklane.plans.learning.forest import Forest, ModelStore, feature_assembler, with_prediction
 from ticklane.plans.learning.walk_forward import walk_forward
@@ -78,9 +78,9 @@ def test_bad_lines_are_quarantined_unchanged_with_their_reason(spark, tmp_path):
         "1,2,1,0.5": "bad_target",
     }
     import_lines(builders.csv_lines(spark, [*bad, "-1e2,0,7,1.0"]), str(tmp_path))
-    examples, quarantine = read_imported(spark, str(tmp_path))
-    assert rows_of(examples, *schemas.TRAINING_COLUMNS) == [(-100.0, 0.0, 7.0, 1)]
-    assert dict(rows_of(quarantine, "csv_line", "outcome")) == bad
+    tables = imported_tables(spark, str(tmp_path))
+    assert rows_of(tables.accepted(), *schemas.TRAINING_COLUMNS) == [(-100.0, 0.0, 7.0, 1)]
+    assert dict(rows_of(tables.quarantined(), "csv_line", "outcome")) == bad
 
 
 def test_the_forest_learns_a_planted_rule_from_the_lines_that_it_can_read(trained):
@@ -95,15 +95,17 @@ def test_the_full_forest_beats_the_commoner_class_on_held_out_examples(spark, da
     report = queries.holdout_evaluation(spark, data_dir).collect()
     actual = [row.actual_count for row in report]
     assert sum(row.predicted_count for row in report) == sum(actual)
-    assert report[0].accuracy == sum(row.correct_count for row in report) / sum(actual) > max(actual) / sum(actual) + 0.05
+    assert report[0].accuracy == sum(row.correct_count for row in report) / sum(actual)
+    assert report[0].accuracy > max(actual) / sum(actual) + 0.05
 
 
 def test_a_model_depends_neither_on_row_order_nor_on_being_saved(spark, tiny_dir, tmp_path):
     examples = queries.training_examples(spark, tiny_dir)
     store = ModelStore(spark, str(tmp_path))
     store.publish(SMALL_FOREST.fit(examples.repartition(5)))
-    assert rows_of(with_prediction(examples, store.load())) == rows_of(with_prediction(examples, SMALL_FOREST.fit(examples)))
-    assert store.load().binning.getInputCols() == list(schemas.FEATURES)
+    loaded, fitted = store.load(), SMALL_FOREST.fit(examples)
+    assert rows_of(with_prediction(examples, loaded)) == rows_of(with_prediction(examples, fitted))
+    assert loaded.binning.getInputCols() == list(schemas.FEATURES)
 
 
 def test_looking_cells_up_gives_the_answers_of_the_trees(spark, tiny_dir):
@@ -158,7 +160,8 @@ def test_only_valid_requests_get_a_reply(spark, trained, tmp_path):
         (1, True, 10.0, 1.5, 0.0, 0),
         *((n, False, None, None, None, None) for n in range(2, 7)),
     ]
-    assert rows_of(exports.read_json(spark, f"{tmp_path}/replies", "request_id int, prediction int")) == [(0, 1), (1, 0)]
+    replies = exports.read_json(spark, f"{tmp_path}/replies", "request_id int, prediction int")
+    assert rows_of(replies) == [(0, 1), (1, 0)]
 
 
 def test_rescoring_keeps_every_row_and_every_other_column(spark, trained, tmp_path):
@@ -172,12 +175,14 @@ def test_rescoring_keeps_every_row_and_every_other_column(spark, trained, tmp_pa
         (4, None, 0, False),
     ]
     unchanged = history.drop("prediction")
-    assert rows_of(scoring.rescore_history(rescored, trained[0], str(tmp_path)), *unchanged.columns) == rows_of(unchanged)
+    rescored_in_place = scoring.rescore_history(rescored, trained[0], str(tmp_path))
+    assert rows_of(rescored_in_place, *unchanged.columns) == rows_of(unchanged)
 
 
 def test_tuning_saves_the_shallowest_of_the_best_forests(spark, planted_lines, tmp_path):
     scores = training.tune_depth(read_examples(planted_lines), str(tmp_path), (0, 5, 6), folds=2, forest=SMALL_FOREST)
-    assert rows_of(scores, "max_depth", "example_count", "is_best") == [(0, 600, False), (5, 600, True), (6, 600, False)]
+    expected = [(0, 600, False), (5, 600, True), (6, 600, False)]
+    assert rows_of(scores, "max_depth", "example_count", "is_best") == expected
     assert ModelStore(spark, str(tmp_path)).load().forest.getMaxDepth() == 5
 
 
@@ -196,7 +201,8 @@ def test_daily_retraining_never_looks_ahead_and_goes_on_where_it_stopped(spark,
 
 
 def test_a_feature_that_is_noise_matters_least(planted_lines):
-    found = {row.feature: row for row in evaluation.feature_importance(read_examples(planted_lines), SMALL_FOREST).collect()}
+    importance = evaluation.feature_importance(read_examples(planted_lines), SMALL_FOREST)
+    found = {row.feature: row for row in importance.collect()}
     assert sum(row.importance for row in found.values()) == pytest.approx(1)
     assert found["quantity"].importance_rank == 3 and found["quantity"].accuracy_drop == pytest.approx(0, abs=0.02)
     assert min(found["price"].accuracy_drop, found["is_buy"].accuracy_drop) > 0.1
@@ -239,7 +245,9 @@ def test_a_failing_scorer_is_asked_once_and_costs_only_its_own_row(spark, tmp_pa
     rows = table(spark, "n int, price double, quantity double, is_buy double", ((n, n, 1, 1) for n in range(1, 8)))
     rows = rows.union(table(spark, rows.schema.toDDL(), [(8, NAN, 1, 1), (9, 9, None, 1)]))
     started = time.monotonic()
-    scored = rows_of(score_with_fallback(rows, scorer, timeout=0.5).where("prediction >= 0"), "n", "outcome", "prediction")
+    scored = rows_of(
+        score_with_fallback(rows, scorer, timeout=0.5).where("prediction >= 0"), "n", "outcome", "prediction"
+    )
 
     outcomes = ["scored", "failed", "failed", "no_answer", "no_answer", "failed", "scored", "invalid", "invalid"]
     assert [row[1:] for row in scored] == [(outcome, int(outcome == "scored")) for outcome in outcomes]

@@ -27,7 +27,9 @@ def test_kafka_messages_are_sent_unkeyed_and_read_with_unique_ids(spark):
     assert sent.columns == ["value"] and rows_of(sent) == [('{"s":"é"}'.encode(),)]
 
     records = [(0, 5, instant(0), b"a"), (1, 5, instant(0), b"b")]
-    received = from_kafka_records(table(spark, "partition int, offset bigint, timestamp timestamp, value binary", records))
+    received = from_kafka_records(
+        table(spark, "partition int, offset bigint, timestamp timestamp, value binary", records)
+    )
     assert received.dtypes == builders.log(spark, []).dtypes
     assert len(set(rows_of(received, "message_id"))) == 2
 

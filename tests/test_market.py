@@ -13,7 +13,9 @@ from ticklane.sources.dataset import read_table
 
 def daily_prices(spark, prices):
     """One trade every third day, so that each minute bar lies in a block of its own."""
-    return builders.history(spark, ({"price": price, "original_time": 3 * n * DAY_MS} for n, price in enumerate(prices)))
+    return builders.history(
+        spark, ({"price": price, "original_time": 3 * n * DAY_MS} for n, price in enumerate(prices))
+    )
 
 
 def test_trades_of_one_millisecond_go_by_id_as_text_then_by_record(spark):
@@ -31,7 +33,9 @@ def test_a_constant_price_gives_neutral_indicators(spark):
 
 
 def test_relative_strength_remembers_one_rise_through_a_long_calm(spark):
-    strengths = values_of(indicators.relative_strength(daily_prices(spark, [1.0, *[2.0] * 4_000])), "rsi", by="bucket_ms")
+    strengths = values_of(
+        indicators.relative_strength(daily_prices(spark, [1.0, *[2.0] * 4_000])), "rsi", by="bucket_ms"
+    )
     assert set(strengths) == {100.0}
 
 
@@ -46,7 +50,9 @@ def test_a_spike_needs_a_full_baseline_and_a_real_move(spark):
     assert rows_of(alerts.price_spikes(daily_prices(spark, prices)), "price") == [(90.0,)]
 
 
-@pytest.mark.parametrize(("prices", "flagged"), [([1.0] * 98 + [9.0], []), ([1.0] * 99 + [9.0], [9.0]), ([1.0] * 98 + [9.0] * 2, [])])
+@pytest.mark.parametrize(
+    ("prices", "flagged"), [([1.0] * 98 + [9.0], []), ([1.0] * 99 + [9.0], [9.0]), ([1.0] * 98 + [9.0] * 2, [])]
+)
 def test_a_large_trade_lies_strictly_above_the_percentile(spark, prices, flagged):
     assert values_of(alerts.large_trades(daily_prices(spark, prices)), "trade_value", by="record_id") == flagged
 
@@ -76,5 +82,8 @@ def test_clusters_are_converged_repeatable_and_near_the_best(spark, data_dir):
 
 @pytest.mark.parametrize(("hours", "clusters"), [([], []), ([3, 3], [0, 0]), ([5, 3, 5], [0, 1, 0])])
 def test_there_are_no_more_clusters_than_different_profiles(spark, hours, clusters):
-    history = builders.history(spark, ({"symbol": f"S{n}", "original_time": hour * HOUR_MS} for n, hour in enumerate(hours)))
-    assert values_of(patterns.cluster_by_hours(history, min_trades=1, restarts=1), "cluster_id", by="symbol") == clusters
+    history = builders.history(
+        spark, ({"symbol": f"S{n}", "original_time": hour * HOUR_MS} for n, hour in enumerate(hours))
+    )
+    found = patterns.cluster_by_hours(history, min_trades=1, restarts=1)
+    assert values_of(found, "cluster_id", by="symbol") == clusters

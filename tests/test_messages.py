@@ -11,7 +11,7 @@ from ticklane.functions.epoch import DAY_MS
 from ticklane.plans.messages.inspection import describe_messages, profile_keys
 from ticklane.plans.messages.lag import lag_report
 from ticklane.plans.messages.rollup import apply_load, refresh_rollup, rollup_table
-from ticklane.plans.messages.validation import quarantine_messages, read_validated
+from ticklane.plans.messages.validation import quarantine_messages, validated_tables
 
 
 def test_each_message_ends_in_one_table_however_often_the_job_runs(spark, tmp_path):
@@ -28,10 +28,10 @@ def test_each_message_ends_in_one_table_however_often_the_job_runs(spark, tmp_pa
     quarantine_messages(log, str(tmp_path))
     quarantine_messages(log, str(tmp_path))
 
-    trades, quarantine = read_validated(spark, str(tmp_path))
-    assert rows_of(trades, "message_id", "price", "symbol") == [(8, 2.5, " ")]
+    tables = validated_tables(spark, str(tmp_path))
+    assert rows_of(tables.accepted(), "message_id", "price", "symbol") == [(8, 2.5, " ")]
     expected = [(offset, payload, reason) for offset, (payload, reason) in enumerate(faulty.items(), start=1)]
-    assert rows_of(quarantine, "log_offset", "payload", "reason") == expected
+    assert rows_of(tables.quarantined(), "log_offset", "payload", "reason") == expected
 
 
 def test_any_json_value_is_described(spark):
@@ -54,7 +54,9 @@ def test_any_json_value_is_described(spark):
 
 
 def test_a_key_given_twice_counts_by_its_last_value(spark):
-    log = builders.log(spark, ['{"s":1,"S":null,"s":"1"}', '{"s":"x","meta":{"s":2},"tags":[],"BT":true,"p":1e400}', "[]"])
+    log = builders.log(
+        spark, ['{"s":1,"S":null,"s":"1"}', '{"s":"x","meta":{"s":2},"tags":[],"BT":true,"p":1e400}', "[]"]
+    )
     assert rows_of(profile_keys(log), "key_name", "json_kind", "message_count", "is_known") == [
         ("BT", "boolean", 1, True),
         ("S", "null", 1, True),

@@ -46,7 +46,9 @@ def folder(spark, tmp_path_factory):
         "feed_frames": builders.frames(spark, [frame, frame.replace(".A", ".B"), frame[:-1], None]),
         "feed_connections": builders.connections(spark, ["A"]),
         "catalog_responses": table(spark, schemas.CATALOG_RESPONSES, [(1, instant(0), json.dumps(listing))]),
-        "score_requests": table(spark, schemas.SCORE_REQUESTS, ((n, instant(0), body) for n, body in enumerate(bodies))),
+        "score_requests": table(
+            spark, schemas.SCORE_REQUESTS, ((n, instant(0), body) for n, body in enumerate(bodies))
+        ),
     }
     path = str(tmp_path_factory.mktemp("planted"))
     for name, rows in tables.items():
@@ -106,7 +108,8 @@ def test_every_stored_trade_is_scored(spark, folder, query):
 
 
 def test_every_logged_message_is_scored(spark, folder):
-    assert rows_of(streaming.enrich_trade_stream(spark, folder), "message_id", "timestamp", "prediction", "prediction_ok") == [
+    enriched = streaming.enrich_trade_stream(spark, folder)
+    assert rows_of(enriched, "message_id", "timestamp", "prediction", "prediction_ok") == [
         (1, "1970-01-01T00:00:01.000Z", 1, True),
         (2, "1970-01-01T00:00:00.000Z", 0, True),
         (3, "1970-01-01T00:00:00.000Z", 0, False),

@@ -117,7 +117,9 @@ def test_trailing_windows_include_both_ends(spark, ticks):
 
 
 def test_the_value_after_a_horizon_may_be_the_ticks_own(spark, ticks):
-    found = value_after(table(spark, "key string, time bigint, value double", ticks), ["key"], "time", "value", 5, "later")
+    found = value_after(
+        table(spark, "key string, time bigint, value double", ticks), ["key"], "time", "value", 5, "later"
+    )
     expected = [
         (key, time, max((moment, value) for other, moment, value in ticks if other == key and moment <= time + 5)[1])
         for key, time, _ in ticks

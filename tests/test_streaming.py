@@ -27,7 +27,18 @@ from ticklane.sources.dataset import read_table
 from ticklane.sources.history import history_table
 from ticklane.sources.landed import stream_parquet
 from ticklane.sources.tables import Table
-from ticklane.streaming import aggregates, bursts, dedupe, enrich, ingest, labels, latency, leaderboard, price_alerts, sql
+from ticklane.streaming import (
+    aggregates,
+    bursts,
+    dedupe,
+    enrich,
+    ingest,
+    labels,
+    latency,
+    leaderboard,
+    price_alerts,
+    sql,
+)
 from ticklane.streaming.closed_buckets import ClosedBuckets
 from ticklane.streaming.online import OnlineLearner
 from ticklane.streaming.run import StreamRun
@@ -114,7 +125,9 @@ JOBS = {
     "balance": (aggregates.SIDE_BALANCE.start, aggregates.SIDE_BALANCE.read, sql.STREAM_SLIDING_SIDE_BALANCE),
     "leaderboard": (leaderboard.keep_leaderboard, leaderboard.read_leaderboard, sql.STREAM_TOP_SYMBOLS),
     "bursts": (bursts.keep_bursts, lambda *where: bursts.burst_table(*where).read(), sql.STREAM_TRADE_BURSTS),
-    "alerts": (price_alerts.raise_price_alerts, lambda *where: price_alerts.outbox(*where).read(), sql.STREAM_PRICE_ALERTS),
+    "alerts": (
+        price_alerts.raise_price_alerts, lambda *where: price_alerts.outbox(*where).read(), sql.STREAM_PRICE_ALERTS
+    ),
     "labels": (labels.keep_labels, lambda *where: labels.label_table(*where).read(), sql.STREAM_LABEL_TRADES),
 }
 
@@ -175,8 +188,9 @@ def test_the_feed_becomes_a_log_that_the_tap_reads_at_its_own_pace(spark, stage,
         if number != 1:
             ingest.tap_log(stage.log(), stage.output, tap_run).awaitTermination()
 
-    subscribed = f"WITH {shared_sql.FEED_TRADES} SELECT * FROM feed_trades WHERE {shared_sql.SUBSCRIBED} ORDER BY 1, pos"
-    expected = [(row["frame_id"], row["pos"], json.loads(row["message"])) for row in run_sql(subscribed, tiny_dir).to_pylist()]
+    subscribed = f"WITH {shared_sql.FEED_TRADES} SELECT * FROM feed_trades WHERE {shared_sql.SUBSCRIBED}"
+    trades = run_sql(f"{subscribed} ORDER BY frame_id, pos", tiny_dir).to_pylist()
+    expected = [(trade["frame_id"], trade["pos"], json.loads(trade["message"])) for trade in trades]
     log = spark.read.parquet(location)
     assert [(*place, json.loads(payload)) for *place, payload in rows_of(log, "frame_id", "pos", "payload")] == expected
     assert rows_of(Table(spark, stage.output).read()) == rows_of(describe_messages(log))
@@ -199,10 +213,13 @@ def test_only_the_first_delivery_passes_even_after_a_restart(spark, stage):
     first = [message(p="2"), message(p="1"), message(s="B"), message(i=None), message(i=None)]
     with dying_after(1):
         stage.deliver(dedupe.dedupe_log, builders.log(spark, first, [9, 5, 5, 5, 5]))
-    stage.deliver(dedupe.dedupe_log, builders.log(spark, [message(p="3"), message(i="2")], [999 * DAY_MS] * 2, first_id=6))
+    stage.deliver(
+        dedupe.dedupe_log, builders.log(spark, [message(p="3"), message(i="2")], [999 * DAY_MS] * 2, first_id=6)
+    )
 
-    assert rows_of(dedupe.read_unique_trades(spark, stage.output), "message_id") == [(2,), (3,), (7,)]
-    assert rows_of(dedupe.read_keyless_messages(spark, stage.output), "payload") == [(message(i=None).encode(),)] * 2
+    tables = dedupe.unique_trades(spark, stage.output)
+    assert rows_of(tables.accepted(), "message_id") == [(2,), (3,), (7,)]
+    assert rows_of(tables.quarantined(), "payload") == [(message(i=None).encode(),)] * 2
 
 
 def test_live_medians_count_late_trades(spark, stage):
@@ -218,7 +235,8 @@ def test_a_symbol_that_is_overtaken_leaves_the_board(spark, stage):
 
     stage.deliver(job, builders.log(spark, [message(s="A")]))
     stage.deliver(job, builders.log(spark, [message(s="B")] * 2, first_id=2))
-    assert rows_of(leaderboard.read_leaderboard(spark, stage.output)) == [(0, 1, "B", False, 2), (0, 2, "Other", True, 1)]
+    board = leaderboard.read_leaderboard(spark, stage.output)
+    assert rows_of(board) == [(0, 1, "B", False, 2), (0, 2, "Other", True, 1)]
 
 
 def test_a_late_trade_joins_two_bursts(spark, stage):

@@ -1,6 +1,5 @@
 """Decoding and encoding wire trades. The broken payloads here are made up for the test."""
 
-import json
 import math
 
 import pytest
@@ -58,7 +57,9 @@ UNREADABLE = [
 @pytest.mark.parametrize(("ansi", "case_sensitive"), [("true", "false"), ("false", "true")])
 def test_a_bad_field_spoils_no_other(spark, ansi, case_sensitive):
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.caseSensitive": case_sensitive}):
-        decoded = rows_of(decode_trades(builders.log(spark, list(READABLE))), "message_id", "is_readable", *TRADE_COLUMNS)
+        decoded = rows_of(
+            decode_trades(builders.log(spark, list(READABLE))), "message_id", "is_readable", *TRADE_COLUMNS
+        )
     assert [row[1:] for row in decoded] == [(True, *fields) for fields in READABLE.values()]
 
 
@@ -77,7 +78,7 @@ def test_nan_and_infinity_stay(spark):
 def test_encoding_keeps_the_key_order_and_leaves_nulls_out(spark):
     stored = builders.history(spark, [{"is_block_trade": True, "quantity": None}, dict.fromkeys(TRADE_COLUMNS)])
     full, empty = values_of(stored.withColumn("message", encode_trade()), "message", by="record_id")
-    assert list(json.loads(full).items()) == [("i", "000001"), ("T", 0), ("p", "1.0"), ("S", "Buy"), ("s", "A"), ("BT", True)]
+    assert full == '{"i":"000001","T":0,"p":"1.0","S":"Buy","s":"A","BT":true}'
     assert empty == "{}"
 
 

@@ -105,6 +105,11 @@ def keep(
     return LIVE_TABLES[table](messages, output, StreamRun(checkpoint, interval))
 
 
+def close_buckets(spark: SparkSession, output: str) -> None:
+    """Publish the buckets that are still open in a closed-buckets table, once its log has ended for good."""
+    ClosedBuckets(spark, output).finish()
+
+
 def latency(
     spark: SparkSession, frames: str, log: str, output: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -113,4 +118,4 @@ def latency(
     return keep_latencies(received, logged, output, StreamRun(checkpoint, interval))
 
 
-COMMANDS = (ingest, enrich, collect, tap, keep, latency)
+COMMANDS = (ingest, enrich, collect, tap, keep, close_buckets, latency)

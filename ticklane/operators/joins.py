@@ -1,17 +1,18 @@
-"""Joining many rows to a table that is expected, but not known, to be small."""
+"""Equi-joins that never send all the rows of a hot key to one task."""
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.settings import BROADCAST_BYTES
+from ticklane.settings import BLOCK_ROWS, BROADCAST_BYTES, shuffle_partitions
 from ticklane.sources.scratch import materialize
 
 _SALT = "_salt"
 _SALTS = 32
 _INLINE_ROWS = 20_000
+_SAMPLES_PER_HOT_KEY = 20
 
 
 def lookup(
@@ -20,7 +21,7 @@ def lookup(
     keys: Sequence[str],
     how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
 ) -> DataFrame:
-    """Equi-join a table or stream of ``rows`` to ``table`` without sending a hot key to one task.
+    """Join a table or stream of ``rows`` to a ``table`` that is expected, but not known, to be small.
 
     The table is computed once and measured. Within ``settings.BROADCAST_BYTES`` it is broadcast
     and the rows are not shuffled at all. Beyond that, each key's rows are spread over several
@@ -34,6 +35,29 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def join_splitting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
+    """Inner join to a large ``table`` that has one row per key.
+
+    A sample of the rows tells which keys are hot. Only those are salted, so the other entries of the
+    table are not copied. The sample affects the balance, never the result.
+    """
+    spark = rows.sparkSession
+    hot_rows = BLOCK_ROWS.of(spark)
+    fraction = min(1.0, _SAMPLES_PER_HOT_KEY / hot_rows)
+    shares = F.least(F.ceil(F.col("count") / (fraction * hot_rows)), F.lit(shuffle_partitions(spark) * _SALTS))
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    hot = pin(sampled.select(*keys, shares.cast("int").alias("_shares")).where(F.col("_shares") > 1))
+    if hot.isEmpty():
+        return rows.join(table, list(keys))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return lookup(side, hot, keys, "left").withColumn(_SALT, salt).drop("_shares")
+
+    salts = F.coalesce("_shares", F.lit(1))
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return with_salt(rows, F.pmod(F.hash(id_column), salts)).join(copies, [*keys, _SALT]).drop(_SALT)
+
+
 def pin(table: DataFrame) -> DataFrame:
     """Compute a lookup table once. Up to 20,000 rows become part of the plan; more are materialized."""
     return _pin_and_measure(table)[0]

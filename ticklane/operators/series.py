@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticklane.functions.columns import ColumnOrName
 from ticklane.functions.epoch import bucket_number
-from ticklane.settings import BLOCK_ROWS
+from ticklane.settings import BLOCK_ROWS, shuffle_partitions
 
 _BLOCK = "_block"
 _BUCKETS_PER_BLOCK = 4_096
@@ -163,8 +163,7 @@ def _in_even_blocks(rows: DataFrame, sort_key: Column) -> DataFrame:
     """Number the rows' blocks: consecutive, about equally full ranges of the sort key."""
     spark = rows.sparkSession
     row_count = rows.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(row_count // BLOCK_ROWS.of(spark), partitions * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
+    blocks = min(row_count // BLOCK_ROWS.of(spark), shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
     if blocks < 2:
         return rows.withColumn(_BLOCK, F.lit(0))
 

@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticklane.functions.columns import ColumnOrName
 from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import is_present
 from ticklane.operators.joins import pin
 from ticklane.operators.quantiles import COPIES, exact_median
-from ticklane.settings import FOLD_VALUES_ROWS
+from ticklane.settings import FOLD_VALUES_ROWS, QUANTILE_ROWS
 from ticklane.sources.scratch import materialize
 
 OTHER = "Other"
@@ -25,6 +26,7 @@ class Reduced(NamedTuple):
 
     rows: DataFrame
     combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+    combines_in_one_pass: bool = True
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,11 @@ class Median:
         total = values.count()
         if total > FOLD_VALUES_ROWS.of(rows.sparkSession):
             values = materialize(values.groupBy(*values.columns).agg(F.count("*").alias(COPIES)))
-        return Reduced(values, lambda parts, by: exact_median(parts, by, self.field, self.name, total).drop("row_count"))
+        return Reduced(
+            values,
+            lambda parts, by: exact_median(parts, by, self.field, self.name, total).drop("row_count"),
+            combines_in_one_pass=total <= QUANTILE_ROWS.of(rows.sparkSession),
+        )
 
 
 Metric = Count | Median
@@ -71,8 +77,8 @@ Metric = Count | Median
 
 def aggregate(rows: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
     """The metric for each combination of keys. Rows with a null key are in no group."""
-    reduced, combine = metric.reduce(rows, keys)
-    return combine(reduced, keys)
+    reduced = metric.reduce(rows, keys)
+    return reduced.combine(reduced.rows, keys)
 
 
 def top_terms(scores: DataFrame, key: str, score: str, size: int) -> DataFrame:
@@ -81,6 +87,14 @@ def top_terms(scores: DataFrame, key: str, score: str, size: int) -> DataFrame:
     return scores.orderBy(*order).limit(size).withColumn("term_rank", F.row_number().over(Window.orderBy(*order)))
 
 
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], size: int, rank: str
+) -> DataFrame:
+    """The first ``size`` rows of each group, numbered from 1. Each task drops its others before the shuffle."""
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= size)
+
+
 def top_and_other(rows: DataFrame, key: str, metric: Metric, size: int, inner: Sequence[str] = ()) -> DataFrame:
     """The metric for the top ``size`` values of a key, and for all remaining rows together.
 
@@ -88,10 +102,9 @@ def top_and_other(rows: DataFrame, key: str, metric: Metric, size: int, inner: S
     metric is computed from its rows, it ranks ``size + 1``, and ``is_other`` tells it from a real
     value that happens to be called "Other".
     """
-    reduced, combine = metric.reduce(rows, [key, *inner])
+    reduced, combine, in_one_pass = metric.reduce(rows, [key, *inner])
     top = top_terms(combine(reduced, [key]), key, metric.name, size).select(key, "term_rank")
-    if isinstance(metric, Median):
-        # An exact median may read its input several times, and the top should not be chosen each time.
+    if not in_one_pass:
         top = pin(top)
     is_other = F.col("term_rank").isNull()
     # The broadcast side has at most `size` rows.

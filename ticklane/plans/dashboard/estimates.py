@@ -1,13 +1,13 @@
 """Figures computed in one pass and bounded memory, for when a stated error is good enough."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticklane.functions.epoch import HOUR_MS
 from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import is_present, trade_value
 from ticklane.operators.buckets import time_bucket
-from ticklane.operators.terms import MEDIAN_ACCURACY
+from ticklane.operators.terms import MEDIAN_ACCURACY, top_per_group
 from ticklane.operators.usable import placed, sized
 from ticklane.sources.history import with_trade_date
 
@@ -36,15 +36,11 @@ def active_symbols(history: DataFrame, size: int = 5) -> DataFrame:
     it spills if it has to. So the ``estimated_count`` has no error at all.
     """
     counts = with_trade_date(placed(history)).groupBy("trade_date", "symbol").count()
-    day = Window.partitionBy("trade_date")
-    ranked = counts.select(
-        "trade_date",
-        F.row_number().over(day.orderBy(F.desc("count"), "symbol")).alias("activity_rank"),
-        "symbol",
-        F.col("count").alias("estimated_count"),
-        F.sum("count").over(day).alias("day_count"),
+    totals = counts.groupBy("trade_date").agg(F.sum("count").alias("day_count"))
+    leaders = top_per_group(counts, ["trade_date"], [F.desc("count"), "symbol"], size, "activity_rank")
+    return leaders.join(totals, "trade_date").select(
+        "trade_date", "activity_rank", "symbol", F.col("count").alias("estimated_count"), "day_count"
     )
-    return ranked.where(F.col("activity_rank") <= size)
 
 
 def distinct_trades(history: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ def highest_priced_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def highest_priced_and_other(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those three, and the median over the trades of all other symbols."""
+    """The three symbols of highest median price, and the median over the trades of all others."""
     groups = top_and_other(_dated(spark, data_dir), "symbol", Median("price"), 3)
     return groups.select("symbol", "is_other", "median_price")
 
@@ -125,7 +125,7 @@ def trades_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trades_per_auto_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same at the width that suits the history's span."""
+    """The number of trades per bucket, at the width that suits the history's span."""
     trades = _dated(spark, data_dir)
     width_ms = TimeAxis.covering(trades).width_ms
     counts = aggregate(with_time_bucket(trades, width_ms), ["bucket_ms"], Count())

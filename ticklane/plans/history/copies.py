@@ -11,7 +11,7 @@ from ticklane.functions.trades import is_present
 from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
 from ticklane.schemas import ARRIVAL_ORDER
 from ticklane.sources.history import history_table, with_trade_date
-from ticklane.sources.scratch import materialize
+from ticklane.sources.scratch import materialize, scratch_scope
 from ticklane.sources.tables import KeyedTable, Table
 
 TRADE_KEY = ("trade_id", "symbol")
@@ -66,12 +66,11 @@ def merge_log(log: DataFrame, output: str) -> DataFrame:
     spark = log.sparkSession
     has_key = is_present(*TRADE_KEY)
     decoded = decode_trades(log).withColumn("prediction", F.lit(None).cast("int"))
-    messages = materialize(decoded.withColumn("payload", F.when(~has_key, F.col("payload"))))
-    keyless = KeyedTable(spark, f"{output}/keyless_messages", ["message_id"])
-    keyless.upsert(messages.where(~has_key).select(*log.columns))
-
-    table = keyed_history(spark, output)
-    table.upsert(_one_per_trade(messages, F.max_by(F.struct(*_VALUES), F.struct(*ARRIVAL_ORDER))))
+    table, keyless = keyed_history(spark, output), KeyedTable(spark, f"{output}/keyless_messages", ["message_id"])
+    with scratch_scope(spark):
+        messages = materialize(decoded.withColumn("payload", F.when(~has_key, F.col("payload"))))
+        keyless.upsert(messages.where(~has_key).select(*log.columns))
+        table.upsert(_one_per_trade(messages, F.max_by(F.struct(*_VALUES), F.struct(*ARRIVAL_ORDER))))
     return table.read_with_outcome().select("symbol", "trade_id", *_VALUES, "outcome")
 
 

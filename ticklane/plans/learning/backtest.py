@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklane.functions.epoch import MINUTE_MS
+from ticklane.operators.joins import join_splitting_hot_keys
 from ticklane.operators.time_windows import value_after
 from ticklane.operators.usable import priced
 from ticklane.plans.learning.labels import label_trades
@@ -35,8 +36,7 @@ def forward_returns(history: DataFrame, horizon_ms: int = MINUTE_MS) -> DataFram
     trades = priced(history)
     ticks = trades.groupBy("original_time", "symbol").agg(close_price())
     later = value_after(ticks, ["symbol"], "original_time", "close_price", horizon_ms, "later_price")
-    # Adaptive execution splits this join if one millisecond holds a flood of trades.
-    judged = _scored(trades).join(later, ["original_time", "symbol"])
+    judged = join_splitting_hot_keys(_scored(trades), later, ["original_time", "symbol"], "record_id")
     price, later_price = F.col("price"), F.col("later_price")
     return judged.groupBy("symbol", "prediction").agg(
         F.count("*").alias("trade_count"),

@@ -25,7 +25,9 @@ def feature_drift(examples: DataFrame, history: DataFrame, bins: int = 10) -> Da
         counts = cells.unpivot([*keys, "count"], list(FEATURES), "feature", "bin_no")
         in_bins = (F.sum(F.when(F.col("bin_no") == number, F.col("count"))) for number in range(bins))
         floored = (F.greatest(in_bin / F.sum("count"), F.lit(_LEAST_SHARE)) for in_bin in in_bins)
-        return counts.groupBy(*keys, "feature").agg(F.sum("count").alias("row_count"), F.array(*floored).alias("shares"))
+        return counts.groupBy(*keys, "feature").agg(
+            F.sum("count").alias("row_count"), F.array(*floored).alias("shares")
+        )
 
     expected = shares(examples).select("feature", F.col("shares").alias("expected"))
     days = shares(with_trade_date(labellable(history, ACROSS_SYMBOLS)), "trade_date").join(expected, "feature")

@@ -7,8 +7,7 @@ from pyspark.sql.types import StructType
 from ticklane.functions.numbers import is_finite, parse_number
 from ticklane.operators.barrier import with_column_once
 from ticklane.schemas import FEATURES, TRAINING_COLUMNS, TRAINING_CSV
-from ticklane.sources.commits import Output
-from ticklane.sources.exports import current_files
+from ticklane.sources.quarantine import TableWithQuarantine
 from ticklane.sources.scratch import materialize
 
 OK = "ok"
@@ -54,15 +53,10 @@ def skipped_lines(parsed: DataFrame) -> dict[str, int]:
 
 
 def import_lines(lines: DataFrame, output: str) -> None:
-    """Publish the typed ``examples`` and a ``quarantine`` of all other lines, unchanged, with the reason."""
-    parsed = materialize(parse_lines(lines))
-    is_ok = F.col("outcome") == OK
-    with Output(lines.sparkSession, output).commit() as folder:
-        parsed.where(is_ok).drop("csv_line", "outcome").write.parquet(f"{folder}/examples")
-        parsed.where(~is_ok).drop(*TRAINING_COLUMNS).write.parquet(f"{folder}/quarantine")
-
-
-def read_imported(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
-    """The ``examples`` and ``quarantine`` tables of the latest import."""
-    folder = current_files(spark, output)
-    return spark.read.parquet(f"{folder}/examples"), spark.read.parquet(f"{folder}/quarantine")
+    """Publish the typed examples, and a quarantine of all other lines, unchanged, with file and reason."""
+    imported_tables(lines.sparkSession, output).replace(parse_lines(lines), F.col("outcome") == OK)
+
+
+def imported_tables(spark: SparkSession, output: str) -> TableWithQuarantine:
+    origin = ("line_id", "file_name")
+    return TableWithQuarantine(spark, output, (*origin, *TRAINING_COLUMNS), (*origin, "csv_line", "outcome"))

@@ -34,8 +34,8 @@ def import_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the CSV lines, and tell from the two written tables what became of each."""
     output = scratch_path(spark, "imported")
     examples.import_lines(_lines(spark, data_dir), output)
-    typed, quarantine = examples.read_imported(spark, output)
-    everything = union_present(typed.withColumn("outcome", F.lit(examples.OK)), quarantine)
+    tables = examples.imported_tables(spark, output)
+    everything = union_present(tables.accepted().withColumn("outcome", F.lit(examples.OK)), tables.quarantined())
     return everything.select("line_id", "file_name", "outcome", *TRAINING_COLUMNS)
 
 
@@ -52,7 +52,7 @@ def train_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same on the stored trades, labelled within each symbol."""
+    """Train and save the forest on the stored trades, and predict each with the reloaded model."""
     run = training.train_from_history(_history(spark, data_dir), scratch_path(spark, "model"))
     return run.predictions.select("record_id", "target", "split_name", "prediction")
 
@@ -118,13 +118,13 @@ def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorer_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the prediction requests to that scorer."""
+    """Put the prediction requests to the example scorer instead of the forest."""
     scored = external.score_with_fallback(validated_requests(spark, data_dir), _example_scorer())
     return scored.select("request_id", "outcome", "prediction")
 
 
 def scorer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of that scorer's zeros are real answers, and how many are fallbacks."""
+    """How many of the example scorer's zeros are real answers, and how many are fallbacks."""
     return score_with_fallback(spark, data_dir).groupBy("outcome", "prediction").agg(F.count("*").alias("trade_count"))
 
 
@@ -140,7 +140,7 @@ def next_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those prices turned into labels."""
+    """Each trade labelled by whether the next trade of any symbol has a higher price."""
     return labels.with_target(next_prices(spark, data_dir))
 
 

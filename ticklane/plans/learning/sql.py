@@ -17,7 +17,9 @@ judged AS (
             WHEN class IN (0, 1) THEN 'ok' ELSE 'bad_target' END AS outcome
     FROM fields
 ),
-examples AS (SELECT line_id, price, quantity, is_buy, try_cast(class AS INT) AS target FROM judged WHERE outcome = 'ok')"""
+examples AS (
+    SELECT line_id, price, quantity, is_buy, try_cast(class AS INT) AS target FROM judged WHERE outcome = 'ok'
+)"""
 
 _BY_SYMBOL = f"""
 labelled AS (

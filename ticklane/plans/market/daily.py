@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklane.functions.epoch import MINUTE_MS, utc_date
 from ticklane.operators.series import so_far
+from ticklane.operators.terms import top_per_group
 from ticklane.operators.usable import priced
 from ticklane.plans.market.bars import close_price, closes, open_price
 from ticklane.sources.history import with_trade_date
@@ -29,15 +30,13 @@ def volatility(history: DataFrame) -> DataFrame:
 def top_movers(history: DataFrame, size: int = 5) -> DataFrame:
     """The biggest gainers and losers from open to close. Unchanged symbols are in neither list."""
     change = F.col("change_pct")
-    furthest_first = Window.partitionBy("trade_date", "direction").orderBy(F.abs(change).desc(), "symbol")
-    return (
+    moved = (
         with_trade_date(priced(history))
         .groupBy("symbol", "trade_date")
         .agg(open_price(), close_price())
         .withColumn("change_pct", 100 * (F.col("close_price") / F.col("open_price") - 1))
         .where(change != 0)
         .withColumn("direction", F.when(change > 0, "gainer").otherwise("loser"))
-        .withColumn("mover_rank", F.row_number().over(furthest_first))
-        .where(F.col("mover_rank") <= size)
-        .select("trade_date", "direction", "mover_rank", "symbol", "open_price", "close_price", "change_pct")
     )
+    movers = top_per_group(moved, ["trade_date", "direction"], [F.abs(change).desc(), "symbol"], size, "mover_rank")
+    return movers.select("trade_date", "direction", "mover_rank", "symbol", "open_price", "close_price", "change_pct")

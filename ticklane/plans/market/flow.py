@@ -1,12 +1,14 @@
 """Traded volume over moving stretches of time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklane.functions.epoch import HOUR_MS, MINUTE_MS
 from ticklane.functions.trades import BUY, SELL, trade_value
 from ticklane.operators.buckets import time_bucket
+from ticklane.operators.joins import join_splitting_hot_keys
 from ticklane.operators.series import Series, running_sum
+from ticklane.operators.terms import top_per_group
 from ticklane.operators.time_windows import trailing_totals
 from ticklane.operators.usable import sized
 from ticklane.sources.scratch import materialize
@@ -35,8 +37,7 @@ def rolling_trade_stats(history: DataFrame, length_ms: int = 5 * MINUTE_MS) -> D
         maxima=["high_price"],
     )
     identity = ("record_id", "symbol", "original_time")
-    # Adaptive execution splits this join if one millisecond holds a flood of trades.
-    joined = trades.select(*identity).join(totals, ["original_time", "symbol"])
+    joined = join_splitting_hot_keys(trades.select(*identity), totals, ["original_time", "symbol"], "record_id")
     vwap = (F.col("turnover") / F.col("volume")).alias("vwap")
     return joined.select(*identity, "trade_count", "volume", vwap, "low_price", "high_price")
 
@@ -84,6 +85,5 @@ def volume_ranking(history: DataFrame, size: int = 100) -> DataFrame:
     trailing = echoes.groupBy("bucket_ms", "symbol").agg(
         F.sum("turnover").alias("turnover_24h"), F.sum("trade_count").alias("trade_count_24h")
     )
-    rank = F.row_number().over(Window.partitionBy("bucket_ms").orderBy(F.desc("turnover_24h"), "symbol"))
-    ranked = trailing.select("bucket_ms", "symbol", rank.alias("volume_rank"), "turnover_24h", "trade_count_24h")
-    return ranked.where(F.col("volume_rank") <= size)
+    leaders = top_per_group(trailing, ["bucket_ms"], [F.desc("turnover_24h"), "symbol"], size, "volume_rank")
+    return leaders.select("bucket_ms", "symbol", "volume_rank", "turnover_24h", "trade_count_24h")

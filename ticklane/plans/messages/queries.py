@@ -14,9 +14,9 @@ def quarantine_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the log, and tell from the two written tables where each message went."""
     output = scratch_path(spark, "validated")
     validation.quarantine_messages(_log(spark, data_dir), output)
-    trades, quarantine = validation.read_validated(spark, output)
-    passed = trades.select("message_id", F.lit(validation.OK).alias("outcome"))
-    return passed.union(quarantine.select("message_id", "reason"))
+    tables = validation.validated_tables(spark, output)
+    passed = tables.accepted().select("message_id", F.lit(validation.OK).alias("outcome"))
+    return passed.union(tables.quarantined().select("message_id", "reason"))
 
 
 def message_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from ticklane.functions.numbers import is_positive
 from ticklane.functions.trades import BUY, SELL
 from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
-from ticklane.sources.commits import Output
-from ticklane.sources.exports import current_files
-from ticklane.sources.scratch import materialize
+from ticklane.sources.quarantine import TableWithQuarantine
 
 OK = "ok"
 _LOG_POSITION = ("message_id", "log_shard", "log_offset", "logged_at")
@@ -29,23 +27,17 @@ def first_fault() -> Column:
 
 
 def quarantine_messages(log: DataFrame, output: str) -> None:
-    """Write every message to exactly one of two tables, which are published together.
+    """Write every message to exactly one of two tables, in one pass, and publish them together.
 
-    ``trades`` gets the sound ones as typed rows. ``quarantine`` gets the others with their payload
+    One gets the sound messages as typed trades. The quarantine gets the others with their payload
     untouched, their place in the log and the ``reason``, so that they can be repaired and replayed.
     """
-    is_sound = F.col("reason") == OK
     judged = decode_trades(log).withColumn("reason", first_fault())
-    judged = materialize(judged.withColumn("payload", F.when(~is_sound, F.col("payload"))))
-    with Output(log.sparkSession, output).commit() as folder:
-        judged.where(is_sound).select(*_LOG_POSITION, *TRADE_COLUMNS).write.parquet(f"{folder}/trades")
-        judged.where(~is_sound).select(*_LOG_POSITION, "payload", "reason").write.parquet(f"{folder}/quarantine")
+    validated_tables(log.sparkSession, output).replace(judged, F.col("reason") == OK)
 
 
-def read_validated(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
-    """The ``trades`` and ``quarantine`` tables of the latest run."""
-    folder = current_files(spark, output)
-    return spark.read.parquet(f"{folder}/trades"), spark.read.parquet(f"{folder}/quarantine")
+def validated_tables(spark: SparkSession, output: str) -> TableWithQuarantine:
+    return TableWithQuarantine(spark, output, (*_LOG_POSITION, *TRADE_COLUMNS), (*_LOG_POSITION, "payload", "reason"))
 
 
 def _is_blank(name: str) -> Column:

@@ -24,7 +24,7 @@ class Limit:
 # A lookup table measured at no more than this is broadcast; a larger one is joined with a salt.
 BROADCAST_BYTES = Limit("spark.ticklane.broadcastBytes", 32 * 1024 * 1024)
 
-# Ordered trades are cut into blocks of at least about this many rows.
+# A long series or a hot join key is split into blocks of at least about this many rows.
 BLOCK_ROWS = Limit("spark.ticklane.blockRows", 20_000)
 
 # An exact quantile sorts at most this many values of one group in one task.
@@ -34,6 +34,10 @@ QUANTILE_ROWS = Limit("spark.ticklane.quantileRows", 500_000)
 FOLD_VALUES_ROWS = Limit("spark.ticklane.foldValuesRows", 20_000_000)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block and then restore the caller's own."""

@@ -1,7 +1,8 @@
 """Parquet result tables that can be appended to, replaced and upserted, each exactly once."""
 
 import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,10 +63,11 @@ class Table(Output):
 
     def live_folders(self, commits: Sequence[Commit]) -> list[str]:
         """The data folders of these commits that no later one of them has replaced."""
+        stored = self._data_folders(commits)
         live: list[str] = []
         replaced: set[str] = set()
         for commit in reversed(commits):
-            folders = {folder.rsplit("/", 1)[1]: folder for folder in self._data_folders(commit)}
+            folders = {folder.rsplit("/", 1)[1]: folder for folder in stored[commit.folder]}
             live += [folder for name, folder in folders.items() if name not in replaced]
             if commit.mode is Mode.REPLACE:
                 break
@@ -74,12 +76,12 @@ class Table(Output):
         return live
 
     def superseded_folders(self) -> list[str]:
-        """Data folders that a retention policy may clear: no reader or replayed write needs them."""
+        """Data folders that a retention policy may clear: no new reader or replayed write needs them."""
         commits = self.commits()
         before_last_write = [commit for commit in commits if commit.number < commits[-1].number]
         needed = {*self.live_folders(commits), *self.live_folders(before_last_write)}
-        folders = (folder for commit in before_last_write for folder in self._data_folders(commit))
-        return [folder for folder in folders if folder not in needed]
+        stored = self._data_folders(before_last_write)
+        return [folder for commit in before_last_write for folder in stored[commit.folder] if folder not in needed]
 
     def write_files(self, rows: DataFrame, folder: str, max_file_rows: int = 0) -> None:
         """Fill the folder of an open commit."""
@@ -94,10 +96,14 @@ class Table(Output):
             self.write_files(rows, folder)
         return True
 
-    def _data_folders(self, commit: Commit) -> list[str]:
+    def _data_folders(self, commits: Sequence[Commit]) -> Mapping[str, list[str]]:
+        """The folders that hold files, by the folder of their commit."""
         if self.partition is None:
-            return [commit.folder]
-        return files.glob(self.spark, commit.folder, f"{self.partition}=*")
+            return {commit.folder: [commit.folder] for commit in commits}
+        stored = defaultdict(list)
+        for folder in files.glob(self.spark, self.path, f"{COMMIT_COLUMN}=*/{self.partition}=*"):
+            stored[folder.rsplit("/", 1)[0]].append(folder)
+        return stored
 
 
 class KeyedTable:

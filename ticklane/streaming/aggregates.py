@@ -63,7 +63,9 @@ def sliding_side_balance(trades: DataFrame, minutes: int = 5) -> DataFrame:
     windows = placed(trades).where(F.col("side").isin(BUY, SELL)).withColumn("window_start_ms", starts)
     buys = F.count_if(F.col("side") == BUY)
     return windows.groupBy("symbol", "window_start_ms").agg(
-        buys.alias("buy_count"), (F.count("*") - buys).alias("sell_count"), (100.0 * buys / F.count("*")).alias("buy_pct")
+        buys.alias("buy_count"),
+        (F.count("*") - buys).alias("sell_count"),
+        (100.0 * buys / F.count("*")).alias("buy_pct"),
     )
 
 

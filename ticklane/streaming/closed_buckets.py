@@ -43,7 +43,8 @@ class ClosedBuckets:
 
     def start(self, log: DataFrame, run: StreamRun) -> StreamingQuery:
         """Count on-time trades per symbol and bucket, and set the late ones aside."""
-        return run.each_batch(placed(decode_trades(log)).select("message_id", "logged_at", *TRADE_COLUMNS), self._update)
+        trades = placed(decode_trades(log)).select("message_id", "logged_at", *TRADE_COLUMNS)
+        return run.each_batch(trades, self._update)
 
     def finish(self) -> None:
         """Publish the buckets that are still open. For when the log has ended, not for a mere stop."""

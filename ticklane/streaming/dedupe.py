@@ -8,7 +8,7 @@ from ticklane.functions.trades import is_present
 from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
 from ticklane.plans.history.copies import TRADE_KEY
 from ticklane.schemas import ARRIVAL_ORDER
-from ticklane.sources.tables import Table
+from ticklane.sources.quarantine import TableWithQuarantine
 from ticklane.streaming.run import StreamRun
 
 
@@ -19,7 +19,7 @@ def dedupe_log(log: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     the first, which also folds a flood of copies before the shuffle. Recognising a trade for ever
     takes an entry for ever; the state lives on disk, spread over the cluster by trade.
 
-    Messages without a symbol or id cannot be recognised, and are stored apart with their payload.
+    Messages without a symbol or id cannot be recognised, and go to the quarantine with their payload.
     """
     has_key = is_present(*TRADE_KEY)
     fields = (name for name in TRADE_COLUMNS if name not in TRADE_KEY)
@@ -29,17 +29,10 @@ def dedupe_log(log: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     firsts = deliveries.groupBy(*TRADE_KEY, F.when(~has_key, F.col("message_id")).alias("keyless_id")).agg(
         F.min(delivery).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
     )
-    rows = firsts.where("is_new").select("symbol", "trade_id", "first.*", has_key.alias("has_key"))
-    return run.append_to(rows, _table(log.sparkSession, path), "update")
+    tables = unique_trades(log.sparkSession, path)
+    rows = tables.route(firsts.where("is_new").select(*TRADE_KEY, "first.*"), has_key)
+    return run.append_to(rows, tables.both, "update")
 
 
-def read_unique_trades(spark: SparkSession, path: str) -> DataFrame:
-    return _table(spark, path).read().where("has_key").drop("has_key", "payload")
-
-
-def read_keyless_messages(spark: SparkSession, path: str) -> DataFrame:
-    return _table(spark, path).read().where(~F.col("has_key")).select("message_id", "logged_at", "payload")
-
-
-def _table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, partition="has_key")
+def unique_trades(spark: SparkSession, path: str) -> TableWithQuarantine:
+    return TableWithQuarantine(spark, path, (*ARRIVAL_ORDER, *TRADE_COLUMNS), (*ARRIVAL_ORDER, "payload"))

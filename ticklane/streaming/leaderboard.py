@@ -1,12 +1,12 @@
 """A live leaderboard of each hour's most active symbols."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklane.functions.epoch import HOUR_MS
 from ticklane.operators.buckets import time_bucket
-from ticklane.operators.terms import OTHER
+from ticklane.operators.terms import OTHER, top_per_group
 from ticklane.operators.usable import placed
 from ticklane.operators.wire import decode_trades
 from ticklane.sources.scratch import materialize
@@ -37,13 +37,14 @@ def read_leaderboard(spark: SparkSession, output: str) -> DataFrame:
 
 def rank_hours(counts: DataFrame, size: int) -> DataFrame:
     """From one ``count`` per hour and symbol, each hour's top symbols and one row for all others."""
-    place = F.row_number().over(Window.partitionBy("bucket_ms").orderBy(F.desc("count"), "symbol"))
-    is_other = F.col("activity_rank") > size
-    symbol = F.when(is_other, OTHER).otherwise(F.col("symbol"))
-    return (
-        counts.withColumn("activity_rank", F.least(place, F.lit(size + 1)))
-        .groupBy("bucket_ms", "activity_rank", symbol.alias("symbol"), is_other.alias("is_other"))
-        .agg(F.sum("count").alias("trade_count"))
+    leaders = top_per_group(counts, ["bucket_ms"], [F.desc("count"), "symbol"], size, "activity_rank")
+    others = counts.join(leaders, ["bucket_ms", "symbol"], "left_anti")
+    pools = others.groupBy("bucket_ms").agg(
+        F.lit(OTHER).alias("symbol"), F.sum("count").alias("count"), F.lit(size + 1).alias("activity_rank")
+    )
+    is_other = (F.col("activity_rank") > size).alias("is_other")
+    return leaders.unionByName(pools).select(
+        "bucket_ms", "activity_rank", "symbol", is_other, F.col("count").alias("trade_count")
     )
 
 

@@ -57,7 +57,7 @@ def stream_dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each trade."""
     output, run = _new_run(spark)
     dedupe.dedupe_log(_log(spark, data_dir), output, run).awaitTermination()
-    trades = dedupe.read_unique_trades(spark, output)
+    trades = dedupe.unique_trades(spark, output).accepted()
     return trades.select("symbol", "trade_id", "message_id", "original_time", "price", "quantity")
 
 
@@ -153,7 +153,7 @@ def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date of that history, its records and how many of them were logged on a later date."""
+    """Per trade date of a history stored from the log, its records and how many of them were logged on a later date."""
     is_late = utc_date(F.unix_millis("logged_at")) > F.col("trade_date")
     dates = _stored(spark, data_dir).groupBy("trade_date")
     return dates.agg(F.count("*").alias("record_count"), F.count_if(is_late).alias("late_count"))
