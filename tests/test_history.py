@@ -146,9 +146,10 @@ class TestCompaction:
             stored.append(with_trade_date(builders.history(spark, trades)).repartition(4))
         return stored
 
-    def test_days_end_in_few_bounded_files_with_the_same_rows(self, spark, fragmented):
+    @pytest.mark.parametrize("files_per_commit", [1, 100])
+    def test_days_end_in_few_bounded_files_with_the_same_rows(self, spark, fragmented, files_per_commit):
         before = rows_of(fragmented.read())
-        assert compact_history(spark, fragmented.path, file_rows=100) == ["1970-01-01", "undated"]
+        assert compact_history(spark, fragmented.path, 100, files_per_commit) == ["1970-01-01", "undated"]
         assert rows_of(fragmented.read()) == before
         assert sorted(Counter(Path(file).parent.name for file in fragmented.read().inputFiles()).values()) == [1, 1, 2]
         assert compact_history(spark, fragmented.path, file_rows=100) == []

@@ -1,7 +1,8 @@
 """Rewriting the many small files that a streaming sink leaves into a few per day."""
 
 import math
-from itertools import accumulate
+from dataclasses import replace
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from ticklane.sources.files import escape_glob
 from ticklane.sources.history import history_table
 
 UNDATED = "undated"
-FILE_ROWS = 5_000_000
+FILE_ROWS = 1_000_000
 
 # Files are planned this much below the limit, so that an uneven deal does not spill into extra ones.
 _FILL = 0.9
@@ -26,29 +27,33 @@ def trade_day() -> Column:
     return F.coalesce(F.col("trade_date").cast("string"), F.lit(UNDATED))
 
 
-def compact_history(spark: SparkSession, path: str, file_rows: int = FILE_ROWS) -> list[str]:
+def compact_history(
+    spark: SparkSession, path: str, file_rows: int = FILE_ROWS, files_per_commit: int = 20_000
+) -> list[str]:
     """Rewrite each day that has more files than its rows need, and return those days.
 
-    The new files are counted before they take the place of the old ones, which happens in one
-    commit. Other days are left alone, and a stream may go on appending meanwhile.
+    Days are replaced a few at a time, each time in one commit and only after their new files have been
+    counted. So a compaction that stops midway loses nothing, and the next one goes on from there.
+    Other days are left alone, and a stream may keep appending meanwhile.
     """
     history = history_table(spark, path)
     commits = history.commits()
     rows = history.scan(commits).drop(COMMIT_COLUMN)
     files = rows.withColumn("file", F.input_file_name()).groupBy(trade_day().alias("day"), "file").count()
-    days = files.groupBy("day").agg(F.sum("count"), F.count("*")).collect()
-    needed = {day: math.ceil(row_count / (file_rows * _FILL)) for day, row_count, _ in days}
-    due = {day: row_count for day, row_count, file_count in days if file_count > needed[day]}
-    if not due:
-        return []
-
-    with history.commit(Mode.REPLACE_PARTITIONS, rewriting=commits[-1]) as folder:
-        history.write_files(_deal_into_files(rows, {day: needed[day] for day in due}), folder, file_rows)
-        rewritten = spark.read.schema(rows.schema).option("basePath", folder).parquet(escape_glob(folder))
-        found = dict(rewritten.groupBy(trade_day()).count().collect())
-        if found != due:
-            raise CompactionError(f"Expected {due} rows per day but wrote {found}; the history is unchanged")
-    return sorted(due)
+    days = sorted(files.groupBy("day").agg(F.sum("count"), F.count("*")).collect())
+    sizes = {day: row_count for day, row_count, _ in days}
+    needed = {day: math.ceil(row_count / (file_rows * _FILL)) for day, row_count in sizes.items()}
+    due = [day for day, _, file_count in days if file_count > needed[day]]
+
+    files_before = dict(zip(due, accumulate((needed[day] for day in due), initial=0)))
+    for wave, (_, members) in enumerate(groupby(due, lambda day: files_before[day] // files_per_commit)):
+        planned = {day: needed[day] for day in members}
+        previous = replace(commits[-1], revision=commits[-1].revision + wave)
+        with history.commit(Mode.REPLACE_PARTITIONS, rewriting=previous) as folder:
+            history.write_files(_deal_into_files(rows, planned), folder, file_rows)
+            rewritten = spark.read.schema(rows.schema).option("basePath", folder).parquet(escape_glob(folder))
+            _check_row_counts(rewritten, {day: sizes[day] for day in planned})
+    return due
 
 
 def describe_days(history: DataFrame) -> DataFrame:
@@ -61,6 +66,12 @@ def describe_days(history: DataFrame) -> DataFrame:
     )
 
 
+def _check_row_counts(rewritten: DataFrame, expected: dict[str, int]) -> None:
+    found = dict(rewritten.groupBy(trade_day()).count().collect())
+    if found != expected:
+        raise CompactionError(f"Expected {expected} rows per day but wrote {found}; those days are unchanged")
+
+
 def _deal_into_files(rows: DataFrame, files_per_day: dict[str, int]) -> DataFrame:
     """One Spark partition per planned file, so that a large day is written by many tasks."""
     first_files = dict(zip(files_per_day, accumulate(files_per_day.values(), initial=0)))
