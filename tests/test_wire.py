@@ -30,6 +30,7 @@ READABLE = {
         ("a", None, 1.0, 1.0, "", "", False, False)
     ),
     '{"i":"first","i":"last","T":1,"T":"2","p":"1","p":null}': ("last", None, None, None, None, None, None, None),
+    r'{"i":1.50,"s":1e3,"p":1e999,"S":"\"v\":1"}': ("1.50", None, math.inf, None, "1e3", '"v":1', None, None),
     " {}\n": (None,) * 8,
 }
 
@@ -47,6 +48,7 @@ UNREADABLE = [
     '{"i":"a"},{"i":"b"}',
     '{"i":"a"}]',
     '{"i":"a",}',
+    '{"i":01}',
     "{'i':'a'}",
     '{"i":"a","T":01,"p":"1","v":"1","S":"Buy","s":"A","BT":false,"RPI":false}',
     '{"i":"a\tb","T":1,"p":"1","v":"1","S":"Buy","s":"A","BT":false,"RPI":false}',

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticklane.functions.json_values import variant_as
 from ticklane.functions.numbers import parse_number
 from ticklane.operators.barrier import with_column_once
-from ticklane.operators.json_text import with_json
+from ticklane.operators.json_text import utf8_text, with_json
 
 
 class WireField(NamedTuple):
@@ -45,12 +45,16 @@ TRADE_COLUMNS = (
 _PLAIN_VALUES = {
     "string": r'"([\w-]++)"',
     "bigint": r"([1-9]\d{0,17}+)",
-    "double": r'"(\d++(?:\.\d++)?+)"',
+    "double": r'"(\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"',
     "boolean": r"(true|false)",
 }
 _PLAIN_PAIRS = ", ?".join(f'"{field.key}": ?{_PLAIN_VALUES[field.sql_type]}' for field in WIRE_FIELDS)
 _PLAIN_MESSAGE = rf"\A\{{{_PLAIN_PAIRS}\}}\z"
 
+# The parser would respell a bare number that is wanted as text, such as 1.50, so it is quoted first.
+_TEXT_KEYS = "|".join(field.key for field in WIRE_FIELDS if field.sql_type in ("string", "double"))
+_BARE_NUMBER = rf'("(?:{_TEXT_KEYS})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+
 
 def is_plain_message(payload: str = "payload") -> Column:
     """Whether a message has the usual layout. That proves it valid JSON, at a fraction of the cost of parsing."""
@@ -70,7 +74,7 @@ def decode_trades(messages: DataFrame, payload: str = "payload") -> DataFrame:
     by_column = ", ".join(f"{field.column}: {_parsed_type(field)}" for field in WIRE_FIELDS)
     plain, parsed = F.col("_plain"), F.col("_parsed")
     is_plain = plain[0] != ""
-    unusual = F.when(~is_plain, F.col(payload))
+    unusual = F.when(~is_plain, F.regexp_replace(utf8_text(payload), _BARE_NUMBER, '$1"$2"'))
     rows = messages.withColumn("_plain", _plain_values(payload))
     rows = with_json(rows, "_parsed", unusual, f"struct<{by_key}>", f"struct<{by_column}>")
 

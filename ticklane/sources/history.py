@@ -1,5 +1,6 @@
 """The trade history on disk: divided by trade date, or kept as several named indexes."""
 
+import math
 import re
 from urllib.parse import unquote, unquote_plus
 
@@ -52,20 +53,13 @@ def in_time_range(
 
     If the history has a ``trade_date``, the range is repeated on it, so other dates stay unread.
     """
-    time = F.col("original_time")
-    dated = "trade_date" in history.columns
-    rows = history.where(time.isNotNull())
+    rows = history.where(F.col("original_time").isNotNull())
     if start_ms is not None:
-        rows = rows.where(time >= start_ms)
-        if dated:
-            rows = rows.where(F.col("trade_date").isNull() | (F.col("trade_date") >= _date_of(start_ms)))
+        rows = rows.where(F.col("original_time") >= start_ms)
     if end_ms is not None:
-        rows = rows.where(time < end_ms)
-        if dated:
-            rows = rows.where(F.col("trade_date").isNull() | (F.col("trade_date") <= _date_of(end_ms - 1)))
-    # Only a range that reaches beyond the calendar can hold rows that have a time but no date.
-    if dated and all(bound is not None and bound == _clamped(bound) for bound in (start_ms, end_ms)):
-        rows = rows.where(F.col("trade_date").isNotNull())
+        rows = rows.where(F.col("original_time") < end_ms)
+    if "trade_date" in history.columns:
+        rows = rows.where(_dates_touched(start_ms, end_ms))
     return rows if where is None else rows.where(where)
 
 
@@ -92,9 +86,9 @@ def _index_name(folder: str) -> str:
     return unquote_plus(unquote(folder.rsplit("=", 1)[1])).removeprefix(_INDEX_PREFIX)
 
 
-def _clamped(time_ms: int) -> int:
-    return min(max(time_ms, CALENDAR_START_MS), CALENDAR_END_MS)
-
-
-def _date_of(time_ms: int) -> Column:
-    return utc_date(F.lit(_clamped(time_ms)).cast("bigint"))
+def _dates_touched(start_ms: int | None, end_ms: int | None) -> Column:
+    bounds = [-math.inf if start_ms is None else start_ms, math.inf if end_ms is None else end_ms - 1]
+    within_calendar = [min(max(bound, CALENDAR_START_MS), CALENDAR_END_MS) for bound in bounds]
+    touched = F.col("trade_date").between(*(utc_date(F.lit(bound).cast("bigint")) for bound in within_calendar))
+    # A time beyond the calendar has no date, so only a range that reaches there reads the undated rows.
+    return touched if bounds == within_calendar else touched | F.col("trade_date").isNull()

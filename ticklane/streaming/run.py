@@ -1,6 +1,7 @@
 """Starting streams with durable progress and exactly-once writes."""
 
 import json
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A query copies the session's settings as it starts, so they are changed for just that moment.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -32,7 +36,7 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query that writes to one of Spark's own sinks."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, _state_settings(spark)):
+        with _starting, session_settings(spark, _state_settings(spark)):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
