@@ -80,6 +80,15 @@ def test_a_flood_of_copies_is_split(spark):
     assert sized.agg(F.max("size")).first()[0] < 20_000 / 10
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_cuts_keep_microseconds_and_avoid_broken_text(spark):
+    # The byte that is no UTF-8 is made up for the test.
+    name = "CAST(IF(id % 2 = 0, X'FF', X'41') AS STRING) AS name"
+    rows = spark.range(2_000).selectExpr("timestamp_micros(1743301800000000 + id) AS time", name, "id")
+    followed = Series.of_events(rows, [], ORDER).measure(after=series.next_value("id"))
+    assert rows_of(followed, "id", "after") == list(zip(range(2_000), [*range(1, 2_000), None]))
+
+
 def test_an_empty_series_gives_no_rows(spark):
     assert Series.of_events(table(spark, EVENTS, []), ["key"], ORDER).measure(place=series.position()).isEmpty()
 

@@ -11,16 +11,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ticklane.functions.columns import ColumnOrName
 from ticklane.functions.epoch import bucket_number
 from ticklane.settings import BLOCK_ROWS, shuffle_partitions
 
 _BLOCK = "_block"
+_OPENS_BLOCK = "_opens_block"
+_BORROWED = "_borrowed"
 _BUCKETS_PER_BLOCK = 4_096
 _BLOCKS_PER_PARTITION = 32
 _MAX_BLOCKS = 30_000
 _SAMPLES_PER_BLOCK = 20
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
@@ -29,11 +33,13 @@ class Measure:
 
     ``summarize(order)`` aggregates one block, ``carry(summary, blocks)`` works out what the other
     blocks contribute to it, and ``finish(carried, rows)`` gives each row of the block its value.
+    If ``needs_next_row_only``, a block that can see the row after it has no use for the first two.
     """
 
     summarize: Callable[[Column], Column]
     carry: Callable[[Column, WindowSpec], Column]
     finish: Callable[[Column, WindowSpec], Column]
+    needs_next_row_only: bool = False
 
 
 def position() -> Measure:
@@ -51,6 +57,7 @@ def next_value(value: ColumnOrName) -> Measure:
         lambda order: F.min_by(value, order),
         lambda summary, blocks: F.lead(summary).over(blocks),
         lambda carried, rows: F.coalesce(F.lead(value).over(rows), carried),
+        needs_next_row_only=True,
     )
 
 
@@ -90,6 +97,7 @@ class Series:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column):
         self._rows = rows.withColumn(_BLOCK, block)
+        self._columns = [name for name in rows.columns if name not in (_BLOCK, _OPENS_BLOCK)]
         self._order = list(order)
         self._block_keys = [_BLOCK, *keys]
         self._within_block = Window.partitionBy(*self._block_keys).orderBy(*order)
@@ -111,42 +119,56 @@ class Series:
 
     def measure(self, **measures: Measure) -> DataFrame:
         """The rows with one more column per measure, for a single shuffle of the rows."""
-        order = F.struct(*self._order)
-        carried = {f"_carried_{name}": measure for name, measure in measures.items()}
-        summaries = self._rows.groupBy(*self._block_keys).agg(
-            *(measure.summarize(order).alias(name) for name, measure in carried.items())
-        )
-        carries = summaries.withColumns(
-            {name: measure.carry(F.col(name), self._across_blocks) for name, measure in carried.items()}
-        )
-        # A hash join on the window's own keys shares its shuffle and adds no sort.
-        joined = self._rows.join(carries.hint("shuffle_hash"), self._block_keys)
+        rows, summarized = self._rows.withColumn(_BORROWED, F.lit(False)), measures
+        if _OPENS_BLOCK in rows.columns:
+            summarized = {name: measure for name, measure in measures.items() if not measure.needs_next_row_only}
+        if len(summarized) < len(measures):
+            rows = self._with_next_row_borrowed()
+        if summarized:
+            # A hash join on the window's own keys shares its shuffle and adds no sort.
+            rows = rows.join(self._carries(summarized).hint("shuffle_hash"), self._block_keys)
         values = {
-            name: measure.finish(F.col(f"_carried_{name}"), self._within_block)
+            name: measure.finish(F.col(name) if name in summarized else F.lit(None), self._within_block)
             for name, measure in measures.items()
         }
-        return joined.withColumns(values).select(*self._rows.drop(_BLOCK).columns, *measures)
+        return self._own_rows(rows, values)
 
     def look_back(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add window columns whose frames go back at most ``reach`` rows.
 
         Each block borrows the ``reach`` rows before it, from however many blocks that takes.
         """
-        fields = [*self._order, *self._rows.drop(*self._block_keys, *self._order).columns]
+        others = (name for name in self._columns if name not in (*self._block_keys, *self._order))
         backwards = Window.partitionBy(*self._block_keys).orderBy(*map(F.desc, self._order))
         tails = (
             self._rows.withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= reach)
             .groupBy(*self._block_keys)
-            .agg(F.collect_list(F.struct(*fields)).alias("tail"))
+            .agg(F.collect_list(F.struct(*self._order, *others)).alias("tail"))
         )
         before = F.flatten(F.collect_list("tail").over(self._across_blocks.rowsBetween(-reach, -1)))
-        borrowed = (
-            tails.withColumn("nearest", F.slice(F.sort_array(before, asc=False), 1, reach))
-            .select(*self._block_keys, F.inline("nearest"), F.lit(True).alias("_borrowed"))
+        nearest = tails.withColumn("nearest", F.slice(F.sort_array(before, asc=False), 1, reach))
+        borrowed = nearest.select(*self._block_keys, F.inline("nearest"), F.lit(True).alias(_BORROWED))
+        own = self._rows.select(_BLOCK, *self._columns, F.lit(False).alias(_BORROWED))
+        return self._own_rows(own.unionByName(borrowed), columns(self._within_block))
+
+    def _carries(self, measures: dict[str, Measure]) -> DataFrame:
+        """One row per block, with what the other blocks contribute to each measure."""
+        order = F.struct(*self._order)
+        summaries = self._rows.groupBy(*self._block_keys).agg(
+            *(measure.summarize(order).alias(name) for name, measure in measures.items())
         )
-        padded = self._rows.withColumn("_borrowed", F.lit(False)).unionByName(borrowed)
-        return padded.withColumns(columns(self._within_block)).where(~F.col("_borrowed")).drop(_BLOCK, "_borrowed")
+        return summaries.withColumns(
+            {name: measure.carry(F.col(name), self._across_blocks) for name, measure in measures.items()}
+        )
+
+    def _with_next_row_borrowed(self) -> DataFrame:
+        """A sampled cut is the first row of its block, so it can be lent to the block before in passing."""
+        copies = F.explode(F.when(F.col(_OPENS_BLOCK), F.lit([False, True])).otherwise(F.lit([False])))
+        return self._rows.withColumn(_BORROWED, copies).withColumn(_BLOCK, F.col(_BLOCK) - F.col(_BORROWED).cast("int"))
+
+    def _own_rows(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+        return rows.withColumns(values).where(~F.col(_BORROWED)).select(*self._columns, *values)
 
 
 def earlier(window: WindowSpec) -> WindowSpec:
@@ -165,19 +187,29 @@ def _in_even_blocks(rows: DataFrame, sort_key: Column) -> DataFrame:
     row_count = rows.count()
     blocks = min(row_count // BLOCK_ROWS.of(spark), shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
     if blocks < 2:
-        return rows.withColumn(_BLOCK, F.lit(0))
-
-    per_block = min(_SAMPLES_PER_BLOCK, row_count // blocks)
-    sample = rows.select(sort_key.alias("key")).sample(blocks * per_block / row_count, seed=0)
-    every_nth = F.filter(F.sort_array(F.collect_list("key")), lambda _, index: (index + 1) % per_block == 0)
-    chosen = sample.agg(every_nth.alias("cuts"))
-    cut_count, cuts_json = chosen.select(F.size("cuts"), F.to_json("cuts")).first()
-    cuts = F.from_json(F.lit(cuts_json), chosen.schema["cuts"].dataType)
+        return rows.withColumns({_BLOCK: F.lit(0), _OPENS_BLOCK: F.lit(False)})
+    cuts, cut_count = _sample_cuts(rows.select(sort_key.alias("key")), row_count, blocks)
 
     # A binary search for the number of cuts at or below the key, unrolled so that it is compiled.
-    block = F.col(_BLOCK)
+    block, key = F.col(_BLOCK), F.col("_sort_key")
     searching = rows.withColumns({"_sort_key": sort_key, _BLOCK: F.lit(0)})
     for step in (2**power for power in reversed(range(cut_count.bit_length()))):
-        is_past = F.get(cuts, block + (step - 1)) <= F.col("_sort_key")
+        is_past = F.get(cuts, block + (step - 1)) <= key
         searching = searching.withColumn(_BLOCK, block + F.when(is_past, step).otherwise(0))
-    return searching.drop("_sort_key")
+    return searching.withColumn(_OPENS_BLOCK, F.get(cuts, block - 1).eqNullSafe(key)).drop("_sort_key")
+
+
+def _sample_cuts(keys: DataFrame, row_count: int, blocks: int) -> tuple[Column, int]:
+    """About one real key per block, ascending, as a constant array; and their number."""
+    per_block = min(_SAMPLES_PER_BLOCK, row_count // blocks)
+    key_type = keys.schema["key"].dataType
+
+    def is_cut(key: Column, index: Column) -> Column:
+        # The cuts enter the plan as JSON, which would alter a string that is not valid UTF-8.
+        is_unaltered = F.from_json(F.to_json(key, _EXACT_TIMES), key_type, _EXACT_TIMES) == key
+        return ((index + 1) % per_block == 0) & is_unaltered
+
+    sample = keys.sample(blocks * per_block / row_count, seed=0)
+    chosen = sample.agg(F.filter(F.sort_array(F.collect_list("key")), is_cut).alias("cuts"))
+    cuts_json, cut_count = chosen.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
+    return F.from_json(F.lit(cuts_json), ArrayType(key_type), _EXACT_TIMES), cut_count
