@@ -46,3 +46,35 @@ def test_each_job_reads_what_the_one_before_wrote(spark, tiny_dir, tmp_path):
     assert rows_of(Table(spark, f"{tmp_path}/quality").read(), "row_count", "unscored") == [(messages, 0)]
     shown = read_dashboard(spark, f"{tmp_path}/dashboard").where("panel = 4").groupBy().sum("metric").first()[0]
     assert 0 < shown == read_history(spark, history).where("symbol IS NOT NULL AND year(trade_date) = 2025").count()
+
+
+INPUTS = {
+    "catalog": "catalog_responses",
+    "connections": "feed_connections",
+    "frames": "feed_frames",
+    "log": "trade_log",
+    "history": "trade_history",
+    "examples": "training_lines",
+}
+
+
+@pytest.mark.parametrize(
+    ("command", "inputs", "output"),
+    [
+        ("universe", "catalog", "output"),
+        ("instruments", "catalog", "output"),
+        ("audit", "frames connections log", "output"),
+        ("validate", "log", "output"),
+        ("rollup", "log", "output"),
+        ("backfill", "log", "history"),
+        ("replay", "history", "log"),
+        ("export", "history", "output"),
+        ("dedupe", "history", "output"),
+        ("merge", "history log", "output"),
+        ("import-examples", "examples", "output"),
+        ("drift", "examples history", "output"),
+    ],
+)
+def test_a_batch_command_writes_where_it_is_told(tiny_dir, tmp_path, command, inputs, output):
+    run(command, **{option: table_path(tiny_dir, INPUTS[option]) for option in inputs.split()}, **{output: tmp_path})
+    assert any(tmp_path.rglob("part-*"))
