@@ -222,6 +222,13 @@ def test_only_the_first_delivery_passes_even_after_a_restart(spark, stage):
     assert rows_of(tables.quarantined(), "payload") == [(message(i=None).encode(),)] * 2
 
 
+@pytest.mark.parametrize("name", ["bars", "balance", "bursts", "labels"])
+def test_a_marker_in_place_of_a_time_does_not_stop_a_job(spark, stage, name):
+    job, read, _ = JOBS[name]
+    stage.deliver(job, builders.log(spark, [message(T=-(2**63), s="B"), message(T=2**63 - 1, s="B"), *[message()] * 2]))
+    assert set(rows_of(read(spark, stage.output), "symbol")) == {("A",)}
+
+
 def test_live_medians_count_late_trades(spark, stage):
     for first_id, prices in ((1, (1, 2)), (3, (7, 8, 9))):
         late = builders.log(spark, [message(p=price) for price in prices], [first_id * DAY_MS] * len(prices), first_id)

@@ -20,6 +20,7 @@ COMMANDS = (*streams.COMMANDS, *batch.COMMANDS, *learning.COMMANDS)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and wait for it if it is a stream."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(message)s")
@@ -32,6 +33,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
     parser = argparse.ArgumentParser("ticklane", description="Collect, score and analyse an exchange's public trades.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:

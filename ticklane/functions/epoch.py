@@ -29,6 +29,16 @@ def parse_instant(text: str) -> int:
 CALENDAR_START_MS = parse_instant("0001-01-01T00:00:00.000")
 CALENDAR_END_MS = parse_instant("9999-12-31T23:59:59.999")
 
+_FURTHEST_MS = 2**61
+
+
+def is_time(time_ms: ColumnOrName = "original_time") -> Column:
+    """Whether the value is a time that can be bucketed and subtracted without overflow.
+
+    That rules out null, and markers such as the lowest 64-bit integer: anything over 73 million years away.
+    """
+    return as_column(time_ms).between(-_FURTHEST_MS, _FURTHEST_MS)
+
 
 def bucket_start(time_ms: ColumnOrName, width_ms: int | Column) -> Column:
     """Start of the epoch-aligned, half-open bucket that holds the time, also before 1970."""

@@ -17,7 +17,7 @@ TOPIC_PREFIX = "publicTrade."
 
 def is_present(*values: ColumnOrName) -> Column:
     """Whether none of the values is null."""
-    return reduce(and_, (as_column(value).isNotNull() for value in values))
+    return reduce(and_, (as_column(value).isNotNull() for value in values), F.lit(True))
 
 
 def buy_flag(side: ColumnOrName = "side") -> Column:

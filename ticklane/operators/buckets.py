@@ -63,6 +63,7 @@ def time_bucket(width_ms: int) -> Column:
 
 
 def with_time_bucket(trades: DataFrame, width_ms: int) -> DataFrame:
+    """Add that bucket as a column."""
     return trades.select("*", time_bucket(width_ms))
 
 

@@ -6,13 +6,14 @@ Repeated trades always count, and strings are never trimmed or folded to one cas
 
 from pyspark.sql import DataFrame
 
+from ticklane.functions.epoch import is_time
 from ticklane.functions.numbers import is_positive
 from ticklane.functions.trades import is_present
 
 
 def placed(trades: DataFrame) -> DataFrame:
     """Trades with a symbol and a time."""
-    return trades.where(is_present("symbol", "original_time"))
+    return trades.where(is_present("symbol") & is_time())
 
 
 def priced(trades: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from ticklane.operators.json_text import utf8_text, with_json
 
 
 class WireField(NamedTuple):
+    """A key of the trade message, and the name and type of its column."""
+
     key: str
     column: str
     sql_type: str

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import HOUR_MS
+from ticklane.functions.epoch import HOUR_MS, is_time
 from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import is_present, trade_value
 from ticklane.operators.buckets import time_bucket
@@ -22,7 +22,7 @@ _PERCENTILES = (50, 90, 99)
 
 def median_price(trades: DataFrame, key: str = "symbol", width_ms: int = HOUR_MS) -> DataFrame:
     """Per key and bucket of a table or stream: the count, and a price ranked within 0.1% of the middle."""
-    usable = trades.where(is_present(key, "original_time") & is_finite("price"))
+    usable = trades.where(is_present(key) & is_time() & is_finite("price"))
     medians = usable.groupBy(time_bucket(width_ms), key).agg(
         F.count("*").alias("trade_count"), F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).alias("median_price")
     )

@@ -64,9 +64,11 @@ class View:
     exact: bool = True
 
     def trades(self, history: DataFrame) -> DataFrame:
+        """The records in view."""
         return in_time_range(history, self.start_ms, self.end_ms)
 
     def axis(self, history: DataFrame) -> TimeAxis:
+        """The time axis of the view."""
         return TimeAxis.covering(self.trades(history), self.start_ms, self.end_ms, self.width_ms)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import HOUR_MS
+from ticklane.functions.epoch import HOUR_MS, is_time
 from ticklane.functions.trades import is_present, topic_ends_with_any, topic_names_any
 from ticklane.operators.buckets import time_bucket
 from ticklane.operators.wire import decode_trades
@@ -45,7 +45,7 @@ def reconcile(frames: DataFrame, log: DataFrame) -> DataFrame:
     """
     received = feed_trades(frames).select(*_TRADE_IDENTITY, F.lit(True).alias("from_feed"))
     logged = decode_trades(log).select(*_TRADE_IDENTITY, F.lit(False).alias("from_feed"))
-    sightings = received.unionByName(logged).where(is_present(*_TRADE_IDENTITY))
+    sightings = received.unionByName(logged).where(is_present(*_TRADE_IDENTITY) & is_time())
     trades = sightings.groupBy(*_TRADE_IDENTITY).agg(
         F.bool_or("from_feed").alias("in_feed"), F.bool_or(~F.col("from_feed")).alias("in_log")
     )

@@ -58,5 +58,6 @@ def import_lines(lines: DataFrame, output: str) -> None:
 
 
 def imported_tables(spark: SparkSession, output: str) -> TableWithQuarantine:
+    """What ``import_lines`` wrote."""
     origin = ("line_id", "file_name")
     return TableWithQuarantine(spark, output, (*origin, *TRAINING_COLUMNS), (*origin, "csv_line", "outcome"))

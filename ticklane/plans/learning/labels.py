@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklane.functions.epoch import is_time
 from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import buy_flag, direction, is_present
 from ticklane.operators.series import Measure, Series, next_value
@@ -19,7 +20,7 @@ ACROSS_SYMBOLS = ()
 
 def labellable(trades: DataFrame, keys: Sequence[str] = BY_SYMBOL) -> DataFrame:
     """Trades that have a place in their sequence and finite features, with their ``is_buy`` flag."""
-    usable = trades.where(is_present(*keys, "original_time") & is_finite("price", "quantity"))
+    usable = trades.where(is_present(*keys) & is_time() & is_finite("price", "quantity"))
     return usable.withColumn("is_buy", buy_flag())
 
 

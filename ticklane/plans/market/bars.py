@@ -19,10 +19,12 @@ from ticklane.sources.scratch import materialize
 
 
 def open_price(order: Sequence[str] = HISTORY_ORDER) -> Column:
+    """Aggregates to the price of a group's first trade."""
     return F.min_by("price", F.struct(*order)).alias("open_price")
 
 
 def close_price(order: Sequence[str] = HISTORY_ORDER) -> Column:
+    """Aggregates to the price of a group's last trade."""
     return F.max_by("price", F.struct(*order)).alias("close_price")
 
 

@@ -24,6 +24,7 @@ _MERGES = {
 
 
 def rollup_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The summary, with one row per symbol and hour."""
     return KeyedTable(spark, path, _KEYS)
 
 

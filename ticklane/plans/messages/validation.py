@@ -37,6 +37,7 @@ def quarantine_messages(log: DataFrame, output: str) -> None:
 
 
 def validated_tables(spark: SparkSession, output: str) -> TableWithQuarantine:
+    """What ``quarantine_messages`` wrote."""
     return TableWithQuarantine(spark, output, (*_LOG_POSITION, *TRADE_COLUMNS), (*_LOG_POSITION, "payload", "reason"))
 
 

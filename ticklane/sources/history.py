@@ -7,7 +7,7 @@ from urllib.parse import unquote, unquote_plus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import CALENDAR_END_MS, CALENDAR_START_MS, utc_date
+from ticklane.functions.epoch import CALENDAR_END_MS, CALENDAR_START_MS, is_time, utc_date
 from ticklane.sources import files
 from ticklane.sources.commits import COMMIT_COLUMN
 from ticklane.sources.tables import Table, union_present
@@ -23,6 +23,7 @@ def history_table(spark: SparkSession, path: str) -> Table:
 
 
 def with_trade_date(trades: DataFrame) -> DataFrame:
+    """Add the UTC date of the trade, by which a history is divided."""
     return trades.withColumn("trade_date", utc_date("original_time"))
 
 
@@ -53,7 +54,7 @@ def in_time_range(
 
     If the history has a ``trade_date``, the range is repeated on it, so other dates stay unread.
     """
-    rows = history.where(F.col("original_time").isNotNull())
+    rows = history.where(is_time())
     if start_ms is not None:
         rows = rows.where(F.col("original_time") >= start_ms)
     if end_ms is not None:

@@ -31,6 +31,7 @@ class TableWithQuarantine:
         return rows.select(*map(stored, dict.fromkeys([*accepted, *quarantined])), destination)
 
     def replace(self, rows: DataFrame, is_accepted: Column) -> None:
+        """Replace both tables, each with its share of the rows."""
         self.both.replace(self.route(rows, is_accepted))
 
     def accepted(self) -> DataFrame:

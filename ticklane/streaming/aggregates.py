@@ -31,9 +31,11 @@ class LiveAggregate:
     keys: tuple[str, ...]
 
     def start(self, log: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+        """Keep the table at ``path`` current from a stream of log messages."""
         return run.upsert_into(self.aggregate(decode_trades(log)), KeyedTable(log.sparkSession, path, self.keys))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """That table as it is now."""
         return KeyedTable(spark, path, self.keys).read()
 
 

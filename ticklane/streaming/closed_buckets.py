@@ -31,14 +31,17 @@ class ClosedBuckets:
 
     @property
     def closed(self) -> Table:
+        """The published counts, each appended once."""
         return Table(self.spark, f"{self.output}/closed")
 
     @property
     def late(self) -> Table:
+        """The trades that were logged too late to count."""
         return Table(self.spark, f"{self.output}/late")
 
     @property
     def open(self) -> Table:
+        """The counts that an on-time trade could still change."""
         return Table(self.spark, f"{self.output}/open")
 
     def start(self, log: DataFrame, run: StreamRun) -> StreamingQuery:

@@ -35,4 +35,5 @@ def dedupe_log(log: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
 
 
 def unique_trades(spark: SparkSession, path: str) -> TableWithQuarantine:
+    """What ``dedupe_log`` has written so far."""
     return TableWithQuarantine(spark, path, (*ARRIVAL_ORDER, *TRADE_COLUMNS), (*ARRIVAL_ORDER, "payload"))

@@ -27,6 +27,7 @@ _FOLD_LABELS_AFTER = 1_000
 
 
 def label_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The labelled trades, by message id."""
     return KeyedTable(spark, f"{output}/labels", ["message_id"], _FOLD_LABELS_AFTER)
 
 

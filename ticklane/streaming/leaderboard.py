@@ -32,6 +32,7 @@ def keep_leaderboard(log: DataFrame, output: str, run: StreamRun, size: int = 5)
 
 
 def read_leaderboard(spark: SparkSession, output: str) -> DataFrame:
+    """The board of every hour as it is now."""
     return _board(spark, output).read()
 
 

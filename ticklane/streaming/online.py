@@ -38,6 +38,7 @@ class OnlineLearner:
     period_ms: int = 10 * MINUTE_MS
 
     def start(self, log: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Score the usable trades of a stream of log messages, and learn from them."""
         features = {"is_buy": buy_flag(), "log_value": F.log("price") + F.log("quantity")}
         return run.each_batch(sized(decode_trades(log)).withColumns(features).select("symbol", *_TRADE), self._update)
 

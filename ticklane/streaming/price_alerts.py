@@ -21,6 +21,7 @@ _QUOTE = ("original_time", *ARRIVAL_ORDER, "price")
 
 
 def outbox(spark: SparkSession, output: str) -> Table:
+    """The alerts raised so far. None is ever withdrawn."""
     return Table(spark, f"{output}/outbox")
 
 
