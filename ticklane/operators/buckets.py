@@ -73,14 +73,19 @@ def numeric_bucket(value: ColumnOrName, width: float) -> Column:
     return (steps - F.pmod(steps, F.lit(1.0))) * width
 
 
-def explode_steps(rows: DataFrame, name: str, first: Column, last: Column, step: int) -> DataFrame:
+def explode_steps(
+    rows: DataFrame, name: str, first: Column, last: Column, step: int, spread: bool = False
+) -> DataFrame:
     """Repeat each row for ``name`` = first, first + step, ... last, where first <= last.
 
-    The steps are made a few thousand at a time, so a gap of any length needs no large array.
+    The steps are made a few thousand at a time, so a gap of any length needs no large array. With
+    ``spread`` those pieces are first dealt over all cores, for when a few rows may become very many.
     """
     stride = min(step * _STEPS_PER_ARRAY, 2**62)
     bounded = rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
     chunks = bounded.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(stride).cast("bigint"))))
+    if spread:
+        chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
     chunk_last = F.col("_first") + F.least(F.col("_last") - F.col("_first"), F.lit(stride - step))
     steps = F.sequence("_first", chunk_last, F.lit(step).cast("bigint"))
     return chunks.withColumn(name, F.explode(steps)).drop("_first", "_last")

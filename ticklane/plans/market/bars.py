@@ -76,7 +76,7 @@ def filled_prices(history: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     bars = materialize(closes(history, width_ms, *counted))
     spans = Series.of_buckets(bars, ["symbol"], width_ms).measure(next_ms=next_value("bucket_ms"))
     carried_until = F.coalesce(F.col("next_ms") - width_ms, bars.agg(F.max("bucket_ms")).scalar())
-    return explode_steps(spans, "step", F.col("bucket_ms"), carried_until, width_ms).select(
+    return explode_steps(spans, "step", F.col("bucket_ms"), carried_until, width_ms, spread=True).select(
         "symbol",
         F.col("step").alias("bucket_ms"),
         F.when(F.col("step") == F.col("bucket_ms"), F.col("trade_count")).otherwise(0).alias("trade_count"),

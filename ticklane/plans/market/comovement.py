@@ -41,7 +41,7 @@ def hourly_returns(bars: DataFrame) -> DataFrame:
     before = previous_value(F.struct("bucket_ms", "close_price"))
     moves = Series.of_buckets(bars, ["symbol"], HOUR_MS).measure(before=before).where(F.col("before").isNotNull())
     own_hour = bucket_number("bucket_ms", HOUR_MS)
-    hours = explode_steps(moves, "hour", bucket_number("before.bucket_ms", HOUR_MS) + 1, own_hour, 1)
+    hours = explode_steps(moves, "hour", bucket_number("before.bucket_ms", HOUR_MS) + 1, own_hour, 1, spread=True)
     log_return = F.when(F.col("hour") == own_hour, F.log(F.col("close_price") / F.col("before.close_price")))
     return hours.select("symbol", "hour", log_return.otherwise(0.0).alias("log_return"))
 
