@@ -6,6 +6,7 @@ from tests.builders import rows_of
 from ticklane.cli import COMMANDS, build_parser, main
 from ticklane.plans.dashboard.refresh import read_dashboard
 from ticklane.sources.dataset import table_path
+from ticklane.sources.exports import write_json
 from ticklane.sources.history import read_history
 from ticklane.sources.log import read_log
 from ticklane.sources.tables import Table
@@ -27,7 +28,7 @@ def test_each_command_explains_itself(command, capsys):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
-def test_each_job_reads_what_the_one_before_wrote(spark, tiny_dir, tmp_path):
+def test_each_job_reads_what_the_one_before_wrote(spark, tiny_dir, tmp_path, capsys):
     model, log, history = (f"{tmp_path}/{name}" for name in ("model", "log", "trades"))
     frames, connections = table_path(tiny_dir, "feed_frames"), table_path(tiny_dir, "feed_connections")
 
@@ -41,13 +42,23 @@ def test_each_job_reads_what_the_one_before_wrote(spark, tiny_dir, tmp_path):
     run("rescore", history=history, model=model, output=history)
     run("report", name="quality", history=f"{history}*", output=tmp_path / "quality")
     run("dashboard", history=history, output=tmp_path / "dashboard", start="2025-01-01")
+    run("show", table=tmp_path / "prices")
 
+    assert "USDT" in capsys.readouterr().out
     messages = read_log(spark, log).count()
     assert rows_of(Table(spark, f"{tmp_path}/quality").read(), "row_count", "unscored") == [(messages, 0)]
     shown = read_dashboard(spark, f"{tmp_path}/dashboard").where("panel = 4").groupBy().sum("metric").first()[0]
     assert 0 < shown == read_history(spark, history).where("symbol IS NOT NULL AND year(trade_date) = 2025").count()
 
 
+def test_old_exports_are_listed_but_left_in_place(spark, tmp_path, capsys):
+    for _ in range(3):
+        write_json(spark.range(1), str(tmp_path))
+    run("superseded", output=tmp_path)
+    oldest, *newer = sorted(tmp_path.glob("commit=*"))
+    assert capsys.readouterr().out.split() == [f"file:{oldest}"] and len(newer) == 2
+
+
 INPUTS = {
     "catalog": "catalog_responses",
     "connections": "feed_connections",

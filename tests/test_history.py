@@ -24,7 +24,7 @@ from ticklane.sources.history import (
     with_trade_date,
     write_indexes,
 )
-from ticklane.sources.tables import KeyedTable, Table
+from ticklane.sources.tables import KeyedTable, Table, read_result
 
 
 def test_a_backfill_keeps_undated_messages_and_can_be_rerun(spark, tmp_path):
@@ -150,7 +150,7 @@ class TestCompaction:
     def test_days_end_in_few_bounded_files_with_the_same_rows(self, spark, fragmented, files_per_commit):
         before = rows_of(fragmented.read())
         assert compact_history(spark, fragmented.path, 100, files_per_commit) == ["1970-01-01", "undated"]
-        assert rows_of(fragmented.read()) == before
+        assert rows_of(fragmented.read()) == rows_of(read_result(spark, fragmented.path)) == before
         assert sorted(Counter(Path(file).parent.name for file in fragmented.read().inputFiles()).values()) == [1, 1, 2]
         assert compact_history(spark, fragmented.path, file_rows=100) == []
 

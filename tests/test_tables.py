@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of, table
 from ticklane.sources.scratch import materialize, scratch_scope, shared_folder
-from ticklane.sources.tables import KeyedTable, Table
+from ticklane.sources.tables import KeyedTable, Table, read_result
 
 
 def pairs(spark, *rows):
@@ -62,10 +62,11 @@ def test_upserts_and_removals_survive_folding(spark, tmp_path):
     result = KeyedTable(spark, str(tmp_path), ["key"], fold_after=2)
     result.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1)), "first")
     result.upsert(pairs(spark, ("a", None)), "second", removed=pairs(spark, ("b", 1)))
+    assert rows_of(read_result(spark, str(tmp_path))) == [("a", None), ("c", 1)]
     result.upsert(pairs(spark, ("c", 3), ("d", 3)), "third")
 
     assert len(result.changes.live_folders(result.changes.commits())) == 1
-    assert rows_of(result.read()) == [("a", None), ("c", 3), ("d", 3)]
+    assert rows_of(result.read()) == rows_of(read_result(spark, str(tmp_path))) == [("a", None), ("c", 3), ("d", 3)]
     assert rows_of(result.read_before("third")) == [("a", None), ("c", 1)]
     assert rows_of(result.read_with_outcome(), "key", "outcome") == [("a", "kept"), ("c", "updated"), ("d", "inserted")]
 

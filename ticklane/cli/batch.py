@@ -24,7 +24,7 @@ from ticklane.plans.messages.rollup import refresh_rollup
 from ticklane.plans.messages.validation import quarantine_messages
 from ticklane.sources.exports import write_json
 from ticklane.sources.log import read_log
-from ticklane.sources.tables import Table
+from ticklane.sources.tables import Table, read_result
 
 logger = logging.getLogger(__name__)
 
@@ -157,6 +157,17 @@ def report(
     Table(spark, output).replace(REPORTS[name](inputs.history(spark, history, start, end)))
 
 
+def show(spark: SparkSession, table: str, rows: int = 20) -> None:
+    """Print some rows of a result table."""
+    read_result(spark, table).show(rows, truncate=False)
+
+
+def superseded(spark: SparkSession, output: str) -> None:
+    """List the folders of an output that newer commits have replaced, for a retention policy to clear."""
+    for folder in Table(spark, output).superseded_folders():
+        print(folder)
+
+
 COMMANDS = (
     universe,
     instruments,
@@ -171,4 +182,6 @@ COMMANDS = (
     compact,
     dashboard,
     report,
+    show,
+    superseded,
 )

@@ -38,12 +38,12 @@ class Table(Output):
         """The table as it is now; later commits do not show in the returned rows."""
         return self.scan(self.commits()).drop(COMMIT_COLUMN)
 
-    def read_before(self, tag: str | None) -> DataFrame | None:
+    def read_before(self, tag: str) -> DataFrame | None:
         """The table as the tagged write first found it, or None if it did not exist then."""
         commits = self.commits_before(tag)
         return self.scan(commits).drop(COMMIT_COLUMN) if commits else None
 
-    def commits_before(self, tag: str | None) -> list[Commit]:
+    def commits_before(self, tag: str) -> list[Commit]:
         """The commits that precede the tagged one; all of them if it has not been made."""
         commits = self.commits()
         tags = [commit.tag for commit in commits]
@@ -98,10 +98,10 @@ class Table(Output):
 
     def _data_folders(self, commits: Sequence[Commit]) -> Mapping[str, list[str]]:
         """The folders that hold files, by the folder of their commit."""
-        if self.partition is None:
+        if self.partition is None and all(commit.mode is not Mode.REPLACE_PARTITIONS for commit in commits):
             return {commit.folder: [commit.folder] for commit in commits}
         stored = defaultdict(list)
-        for folder in files.glob(self.spark, self.path, f"{COMMIT_COLUMN}=*/{self.partition}=*"):
+        for folder in files.glob(self.spark, self.path, f"{COMMIT_COLUMN}=*/*=*"):
             stored[folder.rsplit("/", 1)[0]].append(folder)
         return stored
 
@@ -120,11 +120,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> bool:
         """Start the table over from rows that hold each key once."""
-        return self.changes.replace(rows.withColumn(_REMOVED, F.lit(False)), tag)
+        return self.changes.replace(self._as_changes(rows), tag)
 
     def upsert(self, rows: DataFrame, tag: str | None = None, removed: DataFrame | None = None) -> bool:
         """Insert or update rows and drop the ``removed`` keys, in one commit that holds each key once."""
-        changed = rows.withColumn(_REMOVED, F.lit(False))
+        changed = self._as_changes(rows)
         if removed is not None:
             gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
             changed = changed.unionByName(gone, allowMissingColumns=True)
@@ -132,17 +132,17 @@ class KeyedTable:
         commits = self.changes.commits()
         if len(self.changes.live_folders(commits)) > self.fold_after:
             with self.changes.commit(Mode.REPLACE, rewriting=commits[-1]) as folder:
-                self.changes.write_files(self._current(commits), folder)
+                self.changes.write_files(self._as_changes(self._current(commits)), folder)
         return written
 
     def read(self) -> DataFrame:
         """The current row of every key. A filter on key columns reaches the files."""
-        return self._current(self.changes.commits()).drop(_REMOVED)
+        return self._current(self.changes.commits())
 
-    def read_before(self, tag: str | None) -> DataFrame | None:
+    def read_before(self, tag: str) -> DataFrame | None:
         """The table as the tagged write first found it, or None if it did not exist then."""
         commits = self.changes.commits_before(tag)
-        return self._current(commits).drop(_REMOVED) if commits else None
+        return self._current(commits) if commits else None
 
     def read_with_outcome(self) -> DataFrame:
         """The current rows, and whether the last upsert ``inserted``, ``updated`` or ``kept`` each."""
@@ -153,6 +153,10 @@ class KeyedTable:
         outcome = F.when(F.bool_and(is_latest), "inserted").when(F.bool_or(is_latest), "updated").otherwise("kept")
         return self._newest(rows, outcome.alias("outcome")).where(~F.col(_REMOVED)).drop(_REMOVED)
 
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
+        # The keys go into the stored schema, so that a reader need not be told them.
+        return rows.select("*", F.lit(False).alias(_REMOVED, metadata={"keys": self.keys}))
+
     def _newest(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         values = F.struct(*rows.drop(COMMIT_COLUMN, *self.keys).columns)
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, COMMIT_COLUMN).alias("_newest"), *aggregates)
@@ -161,12 +165,19 @@ class KeyedTable:
     def _current(self, commits: Sequence[Commit]) -> DataFrame:
         folders = self.changes.live_folders(commits)
         rows = self.changes.scan(commits, folders)
-        columns = [name for name in rows.columns if name != COMMIT_COLUMN]
+        columns = rows.drop(COMMIT_COLUMN, _REMOVED).columns
         if len(folders) > 1:
             rows = self._newest(rows)
         return rows.where(~F.col(_REMOVED)).select(*columns)
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a ``Table`` or a ``KeyedTable``, whichever lies at the path."""
+    rows = Table(spark, path).read()
+    keys = rows.schema[_REMOVED].metadata.get("keys") if _REMOVED in rows.columns else None
+    return KeyedTable(spark, path, keys).read() if keys else rows
+
+
 def union_present(*parts: DataFrame | None) -> DataFrame:
     """Union by column name, leaving out the tables that do not exist yet."""
     rows, *others = (part for part in parts if part is not None)
