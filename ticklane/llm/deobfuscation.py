@@ -50,8 +50,7 @@ class CharModel:
     @classmethod
     def from_counts(cls, grams: list[str], counts: np.ndarray) -> "CharModel":
         """From the counts of the longest n-grams, in which a space marks the edge of a word."""
-        symbols = _symbols(_code_points("".join(grams))).reshape(-1, _ORDER)
-        keys = symbols @ (1 << _SYMBOL_BITS * np.arange(_ORDER)[::-1])
+        keys = _keys(grams)
         tables = [np.unique(_last(keys, length), return_inverse=True) for length in range(1, _ORDER + 1)]
         totals = [offsets_of(np.bincount(index, counts).astype(np.int64)) for _, index in tables]
         return cls(tuple(keys for keys, _ in tables), tuple(totals))
@@ -67,6 +66,11 @@ class CharModel:
             probability = (spans[1] - spans[0] + _SMOOTHING * probability) / (spans[3] - spans[2] + _SMOOTHING)
         return -np.log(probability)[index]
 
+    def word_cost(self, word: str) -> float:
+        """The negative log probability of a whole word."""
+        padded = f"{' ' * (_ORDER - 1)}{word} "
+        return float(self.costs(_keys([padded[at : at + _ORDER] for at in range(len(word) + 1)])).sum())
+
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest plain form of each text, in lower case and with single spaces."""
         stretches = _stretches(pc.utf8_lower(texts))
@@ -206,5 +210,10 @@ def _symbols(chars: np.ndarray) -> np.ndarray:
     return np.where(_is_letter(chars), chars.astype(np.int64) % (2**_SYMBOL_BITS - 1) + 1, _WORD_EDGE)
 
 
+def _keys(grams: list[str]) -> np.ndarray:
+    """Each n-gram's symbols packed into one integer, the last of them lowest."""
+    return _symbols(_code_points("".join(grams))).reshape(-1, _ORDER) @ (1 << _SYMBOL_BITS * np.arange(_ORDER)[::-1])
+
+
 def _last(keys: np.ndarray, symbols: int) -> np.ndarray:
     return keys & ((1 << _SYMBOL_BITS * symbols) - 1)

@@ -15,14 +15,14 @@ def _any_of(words: str) -> str:
     return f"(?iu:{'|'.join(words.split())})"
 
 
-# Gazetteers: common given and family names, street types, top-level domains, card prefixes, words of public names.
+# Gazetteers: names that are not ordinary words, street types, top-level domains, card prefixes, words of public names.
 _GIVEN_NAMES = _any_of(
     "ahmed alice ana andrea anna antonio bob carlos carmen claire daniel david elizabeth emily emma fatima hans "
     "james jane jean jennifer john jose josé juan julia klaus laura linda luis maria maría marie mary michael "
     "mohammed paul peter pierre priya robert sarah sophie stefan susan thomas wei william"
 )
 _FAMILY_NAMES = _any_of(
-    "bernard brown chen davis doe dubois fischer garcia garcía gonzalez johnson jones khan kim lee lopez lópez "
+    "bernard chen davis doe dubois fischer garcia garcía gonzalez johnson jones khan kim lee lopez lópez "
     "martin martinez miller moreau müller nguyen patel rodriguez rossi schmidt schneider singh smith taylor wang "
     "weber williams wilson"
 )
