@@ -6,6 +6,7 @@ n-gram model of the corpus's plainly written words.
 """
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,7 +82,7 @@ class CharModel:
 def fit_char_model(docs: DataFrame, max_grams: int = 500_000) -> CharModel:
     """Count the plainly written words of all documents. The model keeps their ``max_grams`` commonest n-grams."""
 
-    def count_stretches(batches):
+    def count_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in chunks(batch.column(0)):
                 found = _stretches(pc.utf8_lower(texts))
@@ -89,11 +90,12 @@ def fit_char_model(docs: DataFrame, max_grams: int = 500_000) -> CharModel:
                 yield pa.record_batch({"stretch": found.vocabulary, "uses": uses})
 
     stretches = docs.select(F.make_valid_utf8("text")).mapInArrow(count_stretches, "stretch string, uses long")
-    words = stretches.groupBy(F.regexp_extract("stretch", _PLAIN_WORD, 1).alias("word")).agg(F.sum("uses").alias("uses"))
+    all_uses = F.sum("uses").alias("uses")
+    words = stretches.groupBy(F.regexp_extract("stretch", _PLAIN_WORD, 1).alias("word")).agg(all_uses)
     plain = words.where((F.col("word") != "") & ~F.col("word").rlike(r"(.)\1\1"))
     padded = F.concat(F.lit(" " * (_ORDER - 1)), "word", F.lit(" "))
-    placed = plain.select(padded.alias("word"), "uses", F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("at"))
-    grams = placed.groupBy(F.substr("word", "at", F.lit(_ORDER)).alias("gram")).agg(F.sum("uses").alias("uses"))
+    placed = plain.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("word") + 1)))
+    grams = placed.groupBy(F.substr(padded, "at", F.lit(_ORDER)).alias("gram")).agg(all_uses)
     kept = grams.orderBy(F.desc("uses"), "gram").limit(max_grams).toArrow()
     return CharModel.from_counts(kept["gram"].to_pylist(), kept["uses"].to_numpy())
 

@@ -1,14 +1,14 @@
 """DataFrame steps that several corpus operators share. All of them run inside the JVM."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklane.operators.barrier import with_column_once
 from ticklane.operators.joins import join_splitting_hot_keys
 from ticklane.settings import BROADCAST_BYTES
-from ticklane.sources.scratch import materialize
+from ticklane.sources.scratch import materialize, scratch_path, scratch_scope
 
 
 def row_key() -> Column:
@@ -31,6 +31,15 @@ def with_fields(rows: DataFrame, value: Column) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in rows.schema[holder].dataType.names}).drop(holder)
 
 
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation, and clear the scratch tables that it made on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Write a table out, measure it, and mark it for broadcast if it is within ``BROADCAST_BYTES``.
 

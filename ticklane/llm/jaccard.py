@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.llm.frames import attach, join_hot, row_key, unused_name, with_fields
+from ticklane.llm.frames import attach, join_hot, keep_only_result, row_key, unused_name, with_fields
 from ticklane.llm.shingles import shingle_set, shingle_summary
 from ticklane.operators.components import connected_components
 from ticklane.settings import shuffle_partitions
@@ -88,9 +88,11 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     members = (F.count("*").alias("copies"), F.min("row_key").alias("least_row"), F.min(itself).alias("first"))
     sets = materialize(worded.groupBy("set_id", "size").agg(*members))
 
-    prefixed = _with_prefixes(_with_tokens(_open_sets(sets, docs, similarity), docs, similarity), similarity)
-    links = _verified_links(_in_blocks(prefixed, similarity), similarity)
+    def find_links() -> DataFrame:
+        prefixed = _with_prefixes(_with_tokens(_open_sets(sets, docs, similarity), docs, similarity), similarity)
+        return _verified_links(_in_blocks(prefixed, similarity), similarity)
 
+    links = keep_only_result(docs.sparkSession, find_links)
     grouped = join_hot(worded, _components(sets, links), ["set_id"], "row_key")
     blank = rows.where(F.col("size") == 0).withColumns({"first": itself, "n_links": F.lit(0).cast("long")})
     return grouped.unionByName(blank).withColumnRenamed("size", "n_shingles")
@@ -176,14 +178,15 @@ def _verified_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     above, below = similarity.ratio.as_integer_ratio()
     sizes_fit = (F.col("largest") >= _least_overlap(similarity)) & (F.col("smallest") * above <= F.col("size") * below)
     met = join_hot(postings, present, ["ordering", "key"], "set_id").where(sizes_fit)
-    passed = met.groupBy("set_id", "other").agg(F.bit_count(F.bit_or(F.expr("shiftleft(1L, ordering)"))).alias("orders"))
+    orders_met = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ordering)"))).alias("orders")
+    passed = met.groupBy("set_id", "other").agg(orders_met)
     visits = sets.join(materialize(passed.where(F.col("orders") == similarity.orders)), "set_id")
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity)
 
     tiles = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return materialize(tiles.groupBy("low", "high").applyInArrow(verify, "set_id long, leads_to long, linked_rows long"))
+    return tiles.groupBy("low", "high").applyInArrow(verify, "set_id long, leads_to long, linked_rows long")
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:

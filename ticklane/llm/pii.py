@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ticklane.llm.frames import with_fields
 from ticklane.llm.pii_candidates import candidate_spans
 from ticklane.llm.pii_labelers import LABELERS, Labeler
-from ticklane.sources.scratch import materialize
+from ticklane.sources.scratch import materialize, scratch_scope
 
 _FEATURE_BUCKETS = 4_096
 _ROWS_PER_TASK = 100_000
@@ -85,16 +85,16 @@ def fit_pii(docs: DataFrame, labelers: Sequence[Labeler] = LABELERS) -> PiiModel
     """Learn from the candidate spans of all documents. A corpus without any gives a model that adds no span."""
     spans = docs.select(F.explode(candidate_spans("text")).alias("span"))
     voted = spans.withColumn("votes", _votes(F.col("span"), labelers))
-    cases = materialize(voted.groupBy("votes", _features(F.col("span"), F.col("votes")).alias("buckets")).count())
-
-    # There are at most 3 ** len(labelers) patterns of votes.
-    patterns = sorted(cases.groupBy("votes").agg(F.sum("count").alias("spans"), F.count("*").alias("cases")).collect())
-    votes = np.array([pattern.votes for pattern in patterns], int).reshape(-1, len(labelers))
-    reliabilities = estimate_reliabilities(votes, np.array([pattern.spans for pattern in patterns], float))
-    if not patterns:
-        return PiiModel(tuple(labelers), reliabilities, np.zeros(_FEATURE_BUCKETS), -np.inf)
-    tasks = sum(pattern.cases for pattern in patterns) // _ROWS_PER_TASK + 1
-    return PiiModel(tuple(labelers), reliabilities, *_fit_classifier(cases.coalesce(tasks), reliabilities))
+    with scratch_scope(docs.sparkSession):
+        cases = materialize(voted.groupBy("votes", _features(F.col("span"), F.col("votes")).alias("buckets")).count())
+        # There are at most 3 ** len(labelers) patterns of votes.
+        patterns = sorted(cases.groupBy("votes").agg(F.sum("count").alias("spans")).collect())
+        votes = np.array([pattern.votes for pattern in patterns], int).reshape(-1, len(labelers))
+        reliabilities = estimate_reliabilities(votes, np.array([pattern.spans for pattern in patterns], float))
+        if not patterns:
+            return PiiModel(tuple(labelers), reliabilities, np.zeros(_FEATURE_BUCKETS), -np.inf)
+        merged = cases.coalesce(cases.count() // _ROWS_PER_TASK + 1)
+        return PiiModel(tuple(labelers), reliabilities, *_fit_classifier(merged, reliabilities))
 
 
 def find_pii(docs: DataFrame, model: PiiModel, threshold: float = 0.5) -> DataFrame:
@@ -148,7 +148,8 @@ def _features(span: Column, votes: Column) -> Column:
 def _fit_classifier(cases: DataFrame, reliabilities: Reliabilities) -> tuple[np.ndarray, float]:
     """Logistic regression in which each case counts for both classes, in proportion to its soft label."""
     by_labeler = enumerate(reliabilities.vote_log_odds.tolist())
-    personal = _sigmoid(sum(F.lit(odds)[F.col("votes")[at] + 1] for at, odds in by_labeler) + reliabilities.prior_log_odds)
+    evidence = sum(F.lit(odds)[F.col("votes")[labeler] + 1] for labeler, odds in by_labeler)
+    personal = _sigmoid(evidence + reliabilities.prior_log_odds)
     both = F.stack(F.lit(2), F.lit(1.0), F.col("count") * personal, F.lit(0.0), F.col("count") * (1 - personal))
     examples = cases.select(F.col("buckets").cast("array<string>"), both.alias("label", "weight"))
     vectors = CountVectorizerModel.from_vocabulary(list(map(str, range(_FEATURE_BUCKETS))), "buckets", "features")

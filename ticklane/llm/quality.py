@@ -6,6 +6,7 @@ example a score from a model that has not seen it, and isotonic regression calib
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from ticklane.llm.frames import with_fields
 from ticklane.llm.text_statistics import STATISTICS, text_statistics
 from ticklane.llm.texts import lists_of, text_function
-from ticklane.sources.scratch import materialize
+from ticklane.sources.scratch import materialize, scratch_scope
 
 _FOLDS = 4
 _EXAMPLES_PER_TASK = 20_000
@@ -61,22 +62,16 @@ def fit_quality(
     """
     statistics = text_function(_statistics_lists, "array<double>")("text").alias("statistics")
     fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
-    table = materialize(examples.where(F.col("label").isin(0, 1)).select(statistics, F.col("label").cast("int"), fold))
-    columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
-    count, mean, spread = table.agg(F.count("*"), *(F.array(*map(of, columns)) for of in (F.avg, F.stddev_pop))).first()
-    mean, spread = (np.nan_to_num(np.array(values, float)).round(9) for values in (mean, spread))
-
-    random = np.random.default_rng(seed)
-    width = np.where(spread > 0, spread, 1) * bandwidth * math.sqrt(len(STATISTICS))
-    frequencies = random.standard_normal((len(STATISTICS), dimensions)) / width[:, None]
-    features = FourierFeatures(mean, frequencies, random.uniform(0, 2 * math.pi, dimensions))
-
-    # A task's sums are as large for ten examples as for a million, so small partitions are merged.
-    table = table.coalesce(count // _EXAMPLES_PER_TASK + 1)
-    by_fold = _normal_equations(table, features)
-    total = by_fold.sum(axis=0)
-    without_fold = np.stack([_solve(total - fold, ridge) for fold in by_fold])
-    return QualityModel(features, _solve(total, ridge), *_isotonic(_score_counts(table, features, without_fold)))
+    usable = examples.where(F.col("label").isin(0, 1))
+    with scratch_scope(examples.sparkSession):
+        table = materialize(usable.select(statistics, F.col("label").cast("int"), fold))
+        features = _draw_features(table, dimensions, bandwidth, seed)
+        # A task's sums are as large for ten examples as for a million, so small partitions are merged.
+        table = table.coalesce(table.count() // _EXAMPLES_PER_TASK + 1)
+        by_fold = _normal_equations(table, features)
+        total = by_fold.sum(axis=0)
+        without_fold = np.stack([_solve(total - own, ridge) for own in by_fold])
+        return QualityModel(features, _solve(total, ridge), *_isotonic(_score_counts(table, features, without_fold)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7) -> DataFrame:
@@ -93,6 +88,16 @@ def _statistics_lists(texts: pa.Array) -> pa.Array:
     return lists_of(text_statistics(texts).ravel(), np.arange(len(texts) + 1) * len(STATISTICS))
 
 
+def _draw_features(table: DataFrame, dimensions: int, bandwidth: float, seed: int) -> FourierFeatures:
+    columns = [F.col("statistics")[index] for index in range(len(STATISTICS))]
+    moments = table.agg(F.array(*map(F.avg, columns)), F.array(*map(F.stddev_pop, columns))).first()
+    mean, spread = np.nan_to_num(np.array(tuple(moments), float)).round(9)
+    random = np.random.default_rng(seed)
+    width = np.where(spread > 0, spread, 1) * bandwidth * math.sqrt(len(STATISTICS))
+    frequencies = random.standard_normal((len(STATISTICS), dimensions)) / width[:, None]
+    return FourierFeatures(mean, frequencies, random.uniform(0, 2 * math.pi, dimensions))
+
+
 def _unpack(batch: pa.RecordBatch, features: FourierFeatures) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     statistics = batch["statistics"].flatten().to_numpy().reshape(-1, len(STATISTICS))
     return features(statistics), batch["label"].to_numpy(), batch["fold"].to_numpy()
@@ -103,7 +108,7 @@ def _normal_equations(table: DataFrame, features: FourierFeatures) -> np.ndarray
     side = len(features.phases) + 1
     rows, columns = np.triu_indices(side)
 
-    def sum_partition(batches):
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((_FOLDS, side, side))
         for batch in batches:
             cosines, labels, folds = _unpack(batch, features)
@@ -128,7 +133,7 @@ def _solve(gram: np.ndarray, ridge: float) -> np.ndarray:
 def _score_counts(table: DataFrame, features: FourierFeatures, without_fold: np.ndarray) -> np.ndarray:
     """For each step of the out-of-fold scores, in rising order: its examples, and their summed scores and labels."""
 
-    def score_partition(batches):
+    def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cosines, labels, folds = _unpack(batch, features)
             scores = (cosines * without_fold[folds]).sum(axis=1).clip(*_SCORE_LIMITS)

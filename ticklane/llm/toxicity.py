@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ticklane.llm.deobfuscation import CharModel, fit_char_model, restored_text
 from ticklane.llm.frames import with_fields
 from ticklane.llm.texts import Words, lists_of, offsets_of, run_starts, text_function
-from ticklane.sources.scratch import materialize
+from ticklane.sources.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 _PENALTY = 4.0
@@ -48,12 +48,13 @@ def fit_toxicity(
     label are ignored. Without any toxic example, every score is close to 0.
     """
     chars = fit_char_model(docs)
-    sample = materialize(_sample(examples, max_examples).select("label", restored_text("text", chars).alias("text")))
-    total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    leaning = _leaning_terms(sample, toxic / max(total, 1)).limit(max_terms).toArrow()
-    terms = tuple(leaning["term"].to_pylist())
-    known_terms = text_function(lambda texts: _find_terms(texts, terms)[1], "array<int>")
-    holdings = sample.where(F.col("label") == 1).select(known_terms("text").alias("terms")).orderBy("terms").toArrow()
+    with scratch_scope(docs.sparkSession):
+        sample = materialize(_sample(examples, max_examples).withColumn("text", restored_text("text", chars)))
+        total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        leaning = _leaning_terms(sample, toxic / max(total, 1)).limit(max_terms).toArrow()
+        terms = tuple(leaning["term"].to_pylist())
+        known_terms = text_function(lambda texts: _find_terms(texts, terms)[1], "array<int>")("text").alias("terms")
+        holdings = materialize(sample.where(F.col("label") == 1).select(known_terms)).orderBy("terms").toArrow()
     # The leak is one more term, which every text has.
     resistance = leaning["clean"].to_numpy() + _PENALTY / leaning["toxic"].to_numpy()
     weights = _fit_noisy_or(holdings["terms"].combine_chunks(), np.append(resistance, total - toxic + 1))
@@ -77,7 +78,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 def _sample(examples: DataFrame, rows: int) -> DataFrame:
     """The examples with the lowest text hashes. Only the hashes are ranked, so no task gathers texts."""
-    usable = examples.where(F.col("label").isin(0, 1)).select("text", "label", F.xxhash64("text", "label").alias("draw"))
+    draw = F.xxhash64("text", "label").alias("draw")
+    usable = examples.where(F.col("label").isin(0, 1)).select("text", "label", draw)
     cutoff = usable.select("draw").distinct().orderBy("draw").limit(rows).agg(F.max("draw")).first()[0]
     return usable.where(F.col("draw") <= F.lit(cutoff)).dropDuplicates(["draw"])
 
