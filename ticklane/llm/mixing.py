@@ -18,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticklane.llm.frames import attach, unused_name, with_prefix_sum
+from ticklane.llm.frames import unused_name, with_prefix_sum
 from ticklane.sources.scratch import materialize
 
 MAX_SOURCES = 100_000
 
 _SEATS_PER_ROW = 4_096
-_PLAN = "source string, place long, source_size long, target double, first_token long, quota long, step long, shift long"
+_PLAN = (
+    "source string, place long, source_size long, target double, first_token long, quota long, step long, shift long"
+)
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ def mix_sources(
     plan = F.broadcast(docs.sparkSession.createDataFrame(_plan(sizes, targets, quotas, seed), _PLAN))
     seats = _seats(plan, shard_blocks)
     pieces = _pieces(sized, plan, block_tokens, max_epochs, seed).join(seats.drop("source"), ["place", "block"])
-    taken = attach(rows, F.col(row), pieces.groupBy("row").agg(F.sum("tokens").alias("taken")), "row").drop(row)
+    per_row = pieces.groupBy(F.col("row").alias(row)).agg(F.sum("tokens").alias("taken"))
+    taken = rows.drop("taken").join(per_row, row, "left").drop(row)
     return Mix(
         _with_plan(taken.fillna(0, "taken"), plan.select("source", "source_size", "target")),
         seats.groupBy("shard", "source").agg(F.count("*").alias("blocks")),
