@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import rows_of, table
+from ticklane.sources import commits, files
+from ticklane.sources.commits import ConcurrentWriteError, Mode, Output
 from ticklane.sources.scratch import materialize, scratch_scope, shared_folder
 from ticklane.sources.tables import KeyedTable, Table, read_result
 
@@ -71,6 +73,45 @@ def test_upserts_and_removals_survive_folding(spark, tmp_path):
     assert rows_of(result.read_with_outcome(), "key", "outcome") == [("a", "kept"), ("c", "updated"), ("d", "inserted")]
 
 
+def test_a_replacement_whose_base_has_moved_fails_and_hides_nothing(spark, tmp_path):
+    result = Table(spark, str(tmp_path), partition="key")
+    result.append(pairs(spark, ("a", 1)))
+    stale = result.read()
+    result.append(pairs(spark, ("b", 2)))
+    with pytest.raises(ConcurrentWriteError, match="since it was read"):
+        result.replace(stale)
+    with pytest.raises(ConcurrentWriteError, match="under way"), result.commit(Mode.REPLACE) as folder:
+        result.write_files(result.read(), folder)
+        result.append(pairs(spark, ("c", 3)))
+    assert rows_of(result.read()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_a_write_lists_only_the_newest_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "_PAGE_COMMITS", 4)
+    output, listed, glob = Output(spark, str(tmp_path)), [], files.glob
+    monkeypatch.setattr(files, "glob", lambda *where: listed.extend(found := glob(*where)) or found)
+    for batch in range(40):
+        listed.clear()
+        assert not output.tagged(f"batch-{batch}")
+        with output.commit(Mode.APPEND, f"batch-{batch}"):
+            pass
+    assert len(listed) < 20
+    assert output.tagged("batch-3").number == 4 and len(output.commits()) == 40
+
+
+def test_only_the_slots_that_change_are_folded_and_read(spark, tmp_path):
+    result = KeyedTable(spark, str(tmp_path), ["key"], fold_after=2, slot=F.length("key"))
+    result.upsert(pairs(spark, ("a", 1), ("b", 1), ("old", 1)), "first")
+    result.upsert(pairs(spark, ("a", 2)), "second", removed=pairs(spark, ("b", 1)))
+    result.upsert(pairs(spark, ("c", 3)), "third")
+
+    assert rows_of(read_result(spark, str(tmp_path))) == [("a", 2), ("c", 3), ("old", 1)]
+    assert rows_of(result.read_slots([1])) == [("a", 2), ("c", 3)] and len(result.read_slots([1]).inputFiles()) == 1
+    assert result.changes.commits()[0].name in result.read_slots([3]).inputFiles()[0]
+    assert rows_of(result.read_slots([1], before="third")) == [("a", 2)]
+    assert result.read_slots([2]) is None
+
+
 def test_scratch_data_lies_in_the_shared_folder_until_its_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

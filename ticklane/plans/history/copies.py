@@ -38,7 +38,8 @@ def drop_copies(history: DataFrame) -> DataFrame:
 def dedupe_history(history: DataFrame, path: str) -> DataFrame:
     """Store the history without its extra copies, and return it as stored."""
     table = history_table(history.sparkSession, path)
-    table.replace(with_trade_date(drop_copies(history)))
+    # Rows leave the grouping dealt by trade, so without the hint every task would write to every day.
+    table.replace(with_trade_date(drop_copies(history)).hint("rebalance", "trade_date"))
     return table.read()
 
 
@@ -51,9 +52,9 @@ def start_keyed_history(history: DataFrame, output: str) -> None:
     """Create the keyed table from a plain history, unless it exists. Keyless records are set aside."""
     spark = history.sparkSession
     table = keyed_history(spark, output)
-    if not table.changes.commits():
+    if not table.changes.exists():
         Table(spark, f"{output}/keyless_records").replace(history.where(~is_present(*TRADE_KEY)))
-        table.replace(_one_per_trade(history, F.min_by(F.struct(*_VALUES), "record_id")))
+        table.upsert(_one_per_trade(history, F.min_by(F.struct(*_VALUES), "record_id")))
 
 
 def merge_log(log: DataFrame, output: str) -> DataFrame:

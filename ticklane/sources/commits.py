@@ -3,10 +3,11 @@
 Every write goes to a new folder and counts only once an empty marker file names it::
 
     <path>/commit=0000000007-000-1f3a9c2e/part-....parquet
-    <path>/_commits/0000000007-000-1f3a9c2e.append.<tag>
+    <path>/_commits/00000000/0000000007-000-1f3a9c2e.append.<tag>
 
-Nothing is renamed, overwritten or removed, so a job that dies midway leaves the previous result
-readable. One location takes one writer at a time; a compaction may run beside that writer.
+Nothing is overwritten or removed, so a job that dies midway leaves the previous result readable.
+Markers are filed in pages of a hundred numbers, and a write lists only the last page. A number is
+claimed just before its marker is written, so of two overlapping writes the later to finish fails.
 """
 
 import uuid
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,14 @@ from ticklane.sources import files
 COMMIT_COLUMN = "commit"
 MARKERS = "_commits"
 
+_PAGE_COMMITS = 100
+_CLAIMS = "_claims"
+_ATTEMPTS = "_attempts"
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another write was committed after this one read or began. Nothing of this one counts."""
+
 
 class Mode(StrEnum):
     """What a commit does to those before it."""
@@ -46,10 +56,20 @@ class Commit:
         """The commit as it shows in a table's ``commit`` column. Names sort in commit order."""
         return self.folder.rsplit("=", 1)[1]
 
+    @property
+    def label(self) -> str:
+        """The file name of its marker."""
+        return f"{self.name}.{self.mode}.{self.tag}"
+
+    @property
+    def marker(self) -> str:
+        return f"{self.folder.rsplit('/', 1)[0]}/{MARKERS}/{_page(self.number)}/{self.label}"
+
     @classmethod
-    def from_marker(cls, marker: str) -> "Commit":
-        root, _, file_name = marker.rsplit("/", 2)
-        name, mode, tag = file_name.split(".", 2)
+    def from_label(cls, file: str) -> "Commit":
+        """From a file that bears its label, two folders below the output."""
+        root, _, _, label = file.rsplit("/", 3)
+        name, mode, tag = label.split(".", 2)
         number, revision, _ = name.split("-")
         return cls(int(number), int(revision), f"{root}/{COMMIT_COLUMN}={name}", Mode(mode), tag)
 
@@ -62,15 +82,31 @@ class Output:
     path: str
 
     def commits(self) -> list[Commit]:
-        """The finished commits, oldest first."""
-        return sorted(map(Commit.from_marker, files.glob(self.spark, self.path, f"{MARKERS}/[0-9]*")))
+        """All finished commits, oldest first."""
+        return sorted(self.newest_first())
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The finished commits backwards. Only as many pages are listed as the caller reads."""
+        return map(Commit.from_label, self._filed_backwards(MARKERS))
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return any(self.newest_first())
 
     def latest(self) -> Commit:
         """The newest finished commit."""
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        return commits[-1]
+        for commit in self.newest_first():
+            return commit
+        raise FileNotFoundError(f"Nothing has been written to {self.path}")
+
+    def tagged(self, tag: str) -> Commit | None:
+        """The commit with this tag, if any. It is looked for only as far back as the first attempt at it."""
+        attempt = f"{self.path}/{_ATTEMPTS}/{tag}"
+        if not files.is_file(self.spark, attempt):
+            return None
+        first_number = int(files.read_text(self.spark, attempt) or 0)
+        since = takewhile(lambda commit: commit.number >= first_number, self.newest_first())
+        return next((commit for commit in since if commit.tag == tag), None)
 
     @contextmanager
     def commit(
@@ -81,11 +117,30 @@ class Output:
         ``tag`` names the unit of work, so that a retry can find out that it is already done.
         ``rewriting`` orders the commit right after an existing one, ahead of any later append.
         """
+        number, revision = self._next_place(rewriting)
+        if tag:
+            files.create_if_absent(self.spark, f"{self.path}/{_ATTEMPTS}/{tag}", str(number))
+        place, attempt = f"{number:010d}-{revision:03d}", uuid.uuid4().hex[:8]
+        commit = Commit(number, revision, f"{self.path}/{COMMIT_COLUMN}={place}-{attempt}", mode, tag or attempt)
+        yield commit.folder
+        self._prepare(commit)
+        if not files.create_if_absent(self.spark, f"{self.path}/{_CLAIMS}/{_page(number)}/{place}"):
+            raise ConcurrentWriteError(f"{self.path} was written to while this write was under way")
+        files.create_text(self.spark, commit.marker)
+
+    def _prepare(self, commit: Commit) -> None:
+        """Record whatever readers need to know of a filled folder before it is published."""
+
+    def _next_place(self, rewriting: Commit | None) -> tuple[int, int]:
+        claimed = (tuple(map(int, claim.rsplit("/", 1)[1].split("-"))) for claim in self._filed_backwards(_CLAIMS))
         if rewriting:
-            number, revision = rewriting.number, rewriting.revision + 1
-        else:
-            number, revision = max((commit.number for commit in self.commits()), default=0) + 1, 0
-        attempt = uuid.uuid4().hex[:8]
-        name = f"{number:010d}-{revision:03d}-{attempt}"
-        yield f"{self.path}/{COMMIT_COLUMN}={name}"
-        files.create_text(self.spark, f"{self.path}/{MARKERS}/{name}.{mode}.{tag or attempt}")
+            return rewriting.number, next(revision for number, revision in claimed if number == rewriting.number) + 1
+        return next(claimed, (0, 0))[0] + 1, 0
+
+    def _filed_backwards(self, folder: str) -> Iterator[str]:
+        for page in reversed(files.glob(self.spark, self.path, f"{folder}/[0-9]*")):
+            yield from reversed(files.glob(self.spark, page, "[0-9]*"))
+
+
+def _page(number: int) -> str:
+    return f"{number // _PAGE_COMMITS:08d}"

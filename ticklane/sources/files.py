@@ -2,8 +2,9 @@
 
 import re
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 _PATH_SEPARATOR = "\0"
 
@@ -12,12 +13,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted paths under ``folder`` that match a Hadoop glob; none if the folder is missing."""
     system, path = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     matches = system.globStatus(path)
-    if not matches:
-        return []
-    # Joined inside the JVM, because fetching them one by one takes three calls per path.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
-    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_PATH_SEPARATOR)
-    return sorted(joined.split(_PATH_SEPARATOR))
+    return sorted(_as_texts(spark, _java_class(spark, "FileUtil").stat2Paths(matches))) if matches else []
+
+
+def inputs_of(rows: DataFrame) -> list[str]:
+    """The files that a DataFrame reads."""
+    return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
 
 
 def escape_glob(path: str) -> str:
@@ -49,7 +50,40 @@ def create_text(spark: SparkSession, location: str, text: str = "") -> None:
         stream.close()
 
 
+def create_if_absent(spark: SparkSession, location: str, text: str = "") -> bool:
+    """Create a file unless it exists, and tell whether this call did."""
+    try:
+        create_text(spark, location, text)
+    except Py4JJavaError:
+        if not is_file(spark, location):
+            raise
+        return False
+    return True
+
+
+def move_if_present(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless that has been done already."""
+    system, path = resolve(spark, source)
+    if system.exists(path) and not system.rename(path, resolve(spark, target)[1]) and system.exists(path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def set_modified(spark: SparkSession, location: str, epoch_ms: int) -> None:
+    system, path = resolve(spark, location)
+    system.setTimes(path, epoch_ms, -1)
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java_class(spark, "Path")(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _as_texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    # Joined inside the JVM, because fetching them one by one takes three calls per path.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString(_PATH_SEPARATOR)
+    return joined.split(_PATH_SEPARATOR) if joined else []

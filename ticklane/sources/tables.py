@@ -1,8 +1,9 @@
 """Parquet result tables that can be appended to, replaced and upserted, each exactly once."""
 
 import json
+import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticklane.sources import files
-from ticklane.sources.commits import COMMIT_COLUMN, Commit, Mode, Output
+from ticklane.sources.commits import COMMIT_COLUMN, Commit, ConcurrentWriteError, Mode, Output
+
+SLOT = "time_slot"
 
 _SCHEMA_FILE = "_schema.json"
+_SLOT_INDEX = "_slots"
 _REMOVED = "is_removed"
 
 
@@ -31,23 +35,25 @@ class Table(Output):
         return self._write_once(rows, Mode.APPEND, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> bool:
-        """Make these rows the whole table. They may be computed from the table itself."""
+        """Make these rows the whole table.
+
+        They may be computed from the table itself. If it has gained rows since it was read,
+        that is a ``ConcurrentWriteError``, since the replacement would hide them.
+        """
         return self._write_once(rows, Mode.REPLACE, tag)
 
     def read(self) -> DataFrame:
         """The table as it is now; later commits do not show in the returned rows."""
-        return self.scan(self.commits()).drop(COMMIT_COLUMN)
+        return self.scan(self.live_commits()).drop(COMMIT_COLUMN)
 
     def read_before(self, tag: str) -> DataFrame | None:
         """The table as the tagged write first found it, or None if it did not exist then."""
-        commits = self.commits_before(tag)
+        commits = self.live_commits(self.tagged(tag))
         return self.scan(commits).drop(COMMIT_COLUMN) if commits else None
 
-    def commits_before(self, tag: str) -> list[Commit]:
-        """The commits that precede the tagged one; all of them if it has not been made."""
-        commits = self.commits()
-        tags = [commit.tag for commit in commits]
-        return commits[: tags.index(tag)] if tag in tags else commits
+    def live_commits(self, before: Commit | None = None) -> list[Commit]:
+        """The commits from the last replacement on, oldest first; as of now, or just ``before`` a commit."""
+        return _back_to(Mode.REPLACE, (commit for commit in self.newest_first() if not before or commit < before))
 
     def scan(self, commits: Sequence[Commit], folders: Sequence[str] | None = None) -> DataFrame:
         """What the commits amount to, or some of its folders, with each row's commit name."""
@@ -57,7 +63,7 @@ class Table(Output):
         schema = StructType.fromJson(json.loads(declared)).add(COMMIT_COLUMN, "string")
         folders = self.live_folders(commits) if folders is None else folders
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*map(files.escape_glob, folders)).select(*schema.names)
 
@@ -90,12 +96,27 @@ class Table(Output):
         files.create_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
 
     def _write_once(self, rows: DataFrame, mode: Mode, tag: str | None) -> bool:
-        if tag and any(commit.tag == tag for commit in self.commits()):
+        if tag and self.tagged(tag):
             return False
         with self.commit(mode, tag) as folder:
+            if mode is Mode.REPLACE:
+                self._check_nothing_is_hidden_by(rows)
             self.write_files(rows, folder)
         return True
 
+    def _check_nothing_is_hidden_by(self, rows: DataFrame) -> None:
+        if not self.exists():
+            return
+        names_read = set(re.findall(rf"/{COMMIT_COLUMN}=([^/]+)/", " ".join(files.inputs_of(rows))))
+        unread = []
+        for commit in self.newest_first() if names_read else ():
+            if commit.name in names_read:
+                if unread and self.live_folders(sorted(unread)):
+                    raise ConcurrentWriteError(f"{self.path} has gained rows since it was read; run the job again")
+                return
+            if commit.revision == 0:
+                unread.append(commit)
+
     def _data_folders(self, commits: Sequence[Commit]) -> Mapping[str, list[str]]:
         """The folders that hold files, by the folder of their commit."""
         if self.partition is None and all(commit.mode is not Mode.REPLACE_PARTITIONS for commit in commits):
@@ -106,69 +127,130 @@ class Table(Output):
         return stored
 
 
+@dataclass(frozen=True)
+class SlottedTable(Table):
+    """An appended table divided by ``SLOT``, the number of a day or an hour.
+
+    Each slot has an index of the commits that wrote to it. So a stream can read and fold the slots
+    that a batch touches at a cost that does not grow with the rest of the table.
+    """
+
+    partition: str | None = SLOT
+
+    def scan_slots(self, slots: Iterable[int], before: Commit | None = None) -> DataFrame | None:
+        """The rows of some slots with their commit names, as of now or ``before`` a commit; None if there are none."""
+        stored = sorted((commit, slot) for slot in set(slots) for commit in self._slot_commits(slot, before))
+        folders = [f"{commit.folder}/{SLOT}={slot}" for commit, slot in stored]
+        return self.scan([commit for commit, _ in stored], folders) if stored else None
+
+    def fold(self, most_commits: int, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, each as one, those slots of the latest commit in which more than ``most_commits`` have piled up."""
+        latest = self.latest()
+        due = [slot for slot in self._slots_of(latest) if len(self._slot_commits(slot)) > most_commits]
+        if due:
+            with self.commit(Mode.REPLACE_PARTITIONS, rewriting=latest) as folder:
+                self.write_files(merge(self.scan_slots(due)).drop(COMMIT_COLUMN), folder)
+
+    def write_files(self, rows: DataFrame, folder: str, max_file_rows: int = 0) -> None:
+        super().write_files(rows.hint("rebalance", SLOT), folder, max_file_rows)
+
+    def _prepare(self, commit: Commit) -> None:
+        for slot in self._slots_of(commit):
+            files.create_text(self.spark, f"{self.path}/{_SLOT_INDEX}/{slot}/{commit.label}")
+
+    def _slots_of(self, commit: Commit) -> list[int]:
+        return [int(folder.rsplit("=", 1)[1]) for folder in files.glob(self.spark, commit.folder, f"{SLOT}=*")]
+
+    def _slot_commits(self, slot: int, before: Commit | None = None) -> list[Commit]:
+        indexed = map(Commit.from_label, reversed(files.glob(self.spark, self.path, f"{_SLOT_INDEX}/{slot}/[0-9]*")))
+        earlier = (commit for commit in indexed if not before or commit < before)
+        return _back_to(Mode.REPLACE_PARTITIONS, (one for one in earlier if files.is_file(self.spark, one.marker)))
+
+
 class KeyedTable:
     """One current row per key.
 
     An upsert writes only the changed rows, and a reader takes each key's newest. Once more than
-    ``fold_after`` upserts have piled up they are folded into one, which keeps reads short.
+    ``fold_after`` upserts have piled up they are folded into one, which keeps reads short. A table
+    that grows with time takes a ``slot``, an expression that never changes for a key. It is then
+    folded, and can be read, slot by slot.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_after: int = 30):
-        self.changes = Table(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        fold_after: int | None = 30,
+        slot: Column | None = None,
+    ):
+        self.changes = Table(spark, path) if slot is None else SlottedTable(spark, path)
         self.keys = list(keys)
         self.fold_after = fold_after
-
-    def replace(self, rows: DataFrame, tag: str | None = None) -> bool:
-        """Start the table over from rows that hold each key once."""
-        return self.changes.replace(self._as_changes(rows), tag)
+        self.slot = slot
 
     def upsert(self, rows: DataFrame, tag: str | None = None, removed: DataFrame | None = None) -> bool:
         """Insert or update rows and drop the ``removed`` keys, in one commit that holds each key once."""
         changed = self._as_changes(rows)
         if removed is not None:
-            gone = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
+            gone = self._as_changes(removed.select(*self.keys), is_removed=True)
             changed = changed.unionByName(gone, allowMissingColumns=True)
         written = self.changes.append(changed, tag)
-        commits = self.changes.commits()
-        if len(self.changes.live_folders(commits)) > self.fold_after:
-            with self.changes.commit(Mode.REPLACE, rewriting=commits[-1]) as folder:
-                self.changes.write_files(self._as_changes(self._current(commits)), folder)
+        if self.fold_after:
+            self.fold(self.fold_after)
         return written
 
+    def fold(self, most_commits: int = 1) -> None:
+        """Rewrite piled-up upserts as one: in the slots of the last upsert, or else in the whole table."""
+        if self.slot is not None:
+            self.changes.fold(most_commits, lambda rows: self._as_changes(self._current(rows)))
+        elif len(commits := self.changes.live_commits()) > most_commits:
+            with self.changes.commit(Mode.REPLACE, rewriting=commits[-1]) as folder:
+                self.changes.write_files(self._as_changes(self._read(commits)), folder)
+
     def read(self) -> DataFrame:
         """The current row of every key. A filter on key columns reaches the files."""
-        return self._current(self.changes.commits())
+        return self._read(self.changes.live_commits())
 
     def read_before(self, tag: str) -> DataFrame | None:
         """The table as the tagged write first found it, or None if it did not exist then."""
-        commits = self.changes.commits_before(tag)
-        return self._current(commits) if commits else None
+        commits = self.changes.live_commits(self.changes.tagged(tag))
+        return self._read(commits) if commits else None
+
+    def read_slots(self, slots: Iterable[int], before: str | None = None) -> DataFrame | None:
+        """Some slots as they are now, or as the write tagged ``before`` first found them; None if unwritten."""
+        rows = self.changes.scan_slots(slots, self.changes.tagged(before) if before else None)
+        return None if rows is None else self._current(rows)
 
     def read_with_outcome(self) -> DataFrame:
         """The current rows, and whether the last upsert ``inserted``, ``updated`` or ``kept`` each."""
-        commits = self.changes.commits()
-        last = max(commit for commit in commits if commit.revision == 0)
-        rows = self.changes.scan([commit for commit in commits if commit <= last])
+        last = next(commit for commit in self.changes.newest_first() if commit.revision == 0)
+        rows = self.changes.scan([*self.changes.live_commits(last), last])
         is_latest = F.col(COMMIT_COLUMN) == last.name
         outcome = F.when(F.bool_and(is_latest), "inserted").when(F.bool_or(is_latest), "updated").otherwise("kept")
-        return self._newest(rows, outcome.alias("outcome")).where(~F.col(_REMOVED)).drop(_REMOVED)
+        return self._newest(rows, outcome.alias("outcome")).where(~F.col(_REMOVED)).drop(_REMOVED, SLOT)
 
-    def _as_changes(self, rows: DataFrame) -> DataFrame:
+    def _as_changes(self, rows: DataFrame, is_removed: bool = False) -> DataFrame:
         # The keys go into the stored schema, so that a reader need not be told them.
-        return rows.select("*", F.lit(False).alias(_REMOVED, metadata={"keys": self.keys}))
+        marked = rows.select("*", F.lit(is_removed).alias(_REMOVED, metadata={"keys": self.keys}))
+        return marked if self.slot is None else marked.withColumn(SLOT, self.slot)
 
     def _newest(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         values = F.struct(*rows.drop(COMMIT_COLUMN, *self.keys).columns)
         newest = rows.groupBy(*self.keys).agg(F.max_by(values, COMMIT_COLUMN).alias("_newest"), *aggregates)
         return newest.select("*", "_newest.*").drop("_newest")
 
-    def _current(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = self.changes.live_folders(commits)
-        rows = self.changes.scan(commits, folders)
-        columns = rows.drop(COMMIT_COLUMN, _REMOVED).columns
-        if len(folders) > 1:
-            rows = self._newest(rows)
-        return rows.where(~F.col(_REMOVED)).select(*columns)
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._current(self.changes.scan(commits), has_versions=len(commits) > 1)
+
+    def _current(self, rows: DataFrame, has_versions: bool = True) -> DataFrame:
+        columns = rows.drop(COMMIT_COLUMN, _REMOVED, SLOT).columns
+        return (self._newest(rows) if has_versions else rows).where(~F.col(_REMOVED)).select(*columns)
+
+
+def slots_in(rows: DataFrame, slot: Column) -> list[int]:
+    """The distinct values of a slot expression: one number per day or hour that the rows touch."""
+    return [number for (number,) in rows.select(slot).distinct().collect()]
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
@@ -184,3 +266,13 @@ def union_present(*parts: DataFrame | None) -> DataFrame:
     for other in others:
         rows = rows.unionByName(other, allowMissingColumns=True)
     return rows
+
+
+def _back_to(mode: Mode, newest_first: Iterable[Commit]) -> list[Commit]:
+    """The commits from the last one of this mode on, oldest first."""
+    found = []
+    for commit in newest_first:
+        found.append(commit)
+        if commit.mode is mode:
+            break
+    return found[::-1]
