@@ -27,14 +27,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture
@@ -44,7 +50,7 @@ def tight_limits(spark: SparkSession) -> Iterator[None]:
         settings.BROADCAST_BYTES.key: "0",
         settings.BLOCK_ROWS.key: "3",
         settings.QUANTILE_ROWS.key: "8",
-        settings.FOLD_VALUES_ROWS.key: "0",
+        settings.BLOCKS_PER_SPLIT.key: "20",
     }
     with settings.session_settings(spark, limits):
         yield

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import plan_of, rows_of, table
 from ticklane.operators.components import connected_components
 from ticklane.operators.correlation import pairwise_correlation
-from ticklane.operators.joins import join_splitting_hot_keys, lookup
+from ticklane.operators.joins import join_splitting_both_sides, join_splitting_hot_keys, lookup, pin
 from ticklane.settings import BLOCK_ROWS, BROADCAST_BYTES, session_settings
 
 
@@ -65,3 +65,21 @@ def test_components_follow_long_chains(spark):
     links = [*zip(chain, chain[1:]), (1, 2), (2, 1), (3, 2), (1, 3), (7, 7), (50, 51)]
     found = connected_components(table(spark, "a int, b int", links), "a", "b")
     assert rows_of(found) == sorted([(1, 1), (2, 1), (3, 1), *((node, 10) for node in chain), (50, 50), (51, 50)])
+
+
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(300, 1), (1, 300), (60, 60)])
+def test_a_key_that_is_hot_on_either_side_is_spread_over_tasks(spark, left_rows, right_rows):
+    def side(name, hot_rows):
+        return spark.range(-1, hot_rows).selectExpr("id >= 0 AS is_hot", f"id AS {name}", "id AS row_no")
+
+    with session_settings(spark, {BLOCK_ROWS.key: "10", "spark.sql.adaptive.enabled": "false"}):
+        joined = join_splitting_both_sides(side("a", left_rows), side("b", right_rows), ["is_hot"], "row_no")
+        found = rows_of(joined.select("a", "b", F.spark_partition_id()))
+    assert [row[:2] for row in found] == [(-1, -1), *((a, b) for a in range(left_rows) for b in range(right_rows))]
+    assert len({task for _, _, task in found}) > 4
+
+
+def test_wide_rows_are_not_fetched_into_the_plan(spark):
+    narrow, wide = (spark.range(3).selectExpr(f"repeat('x', {width}) AS text") for width in (10, 10_000))
+    assert not pin(narrow).inputFiles() and pin(wide).inputFiles()
+    assert rows_of(pin(wide)) == rows_of(wide)

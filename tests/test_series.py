@@ -11,6 +11,7 @@ from ticklane.operators import series
 from ticklane.operators.series import Series
 from ticklane.operators.smoothing import Decayed, exponential_average, with_decayed_sums
 from ticklane.operators.time_windows import trailing_totals, value_after
+from ticklane.settings import BLOCK_ROWS, BLOCKS_PER_SPLIT, session_settings
 
 EVENTS = "key string, time bigint, name string, id bigint, value bigint"
 ORDER = ["time", "name", "id"]
@@ -134,3 +135,13 @@ def test_the_value_after_a_horizon_may_be_the_ticks_own(spark, ticks):
         for key, time, _ in ticks
     ]
     assert rows_of(found) == sorted(expected)
+
+
+def test_blocks_stay_small_beyond_what_one_split_can_make(spark):
+    rows = spark.range(30_000).selectExpr("id", "0 AS flood")
+    with session_settings(spark, {BLOCK_ROWS.key: "1", BLOCKS_PER_SPLIT.key: "9"}):
+        blocks = series._in_even_blocks(rows, F.struct("flood", "id")).groupBy("_block").count()
+        followed = Series.of_events(rows, [], ["flood", "id"]).measure(after=series.next_value("id"))
+    numbers, sizes = zip(*rows_of(blocks))
+    assert numbers == tuple(range(len(numbers))) and max(sizes) < 150
+    assert followed.where("after = id + 1").count() == 29_999

@@ -12,7 +12,9 @@ from ticklane.sources.scratch import materialize
 _SALT = "_salt"
 _SALTS = 32
 _INLINE_ROWS = 20_000
+_INLINE_ROW_BYTES = 1_600
 _SAMPLES_PER_HOT_KEY = 20
+_PAIRS_PER_BLOCK_ROW = 50
 
 
 def lookup(
@@ -58,15 +60,46 @@ def join_splitting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[st
     return with_salt(rows, F.pmod(F.hash(id_column), salts)).join(copies, [*keys, _SALT]).drop(_SALT)
 
 
+def join_splitting_both_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner join in which a key may be hot on either side, or on both.
+
+    The pairs of a hot key are cut into a grid of bounded tiles. Each side is dealt over its own axis
+    by its column ``spread_by``, which is dropped, and is copied along the other.
+    """
+    block_rows = BLOCK_ROWS.of(left.sparkSession)
+    tile_pairs = block_rows * _PAIRS_PER_BLOCK_ROW
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+
+    def shares(own: Column, other: Column) -> Column:
+        tile_rows = F.least(F.lit(block_rows), F.greatest(F.lit(tile_pairs**0.5), tile_pairs / (other + 1)))
+        return F.greatest(F.ceil(own / tile_rows), F.lit(1)).cast("int")
+
+    grids = sides.groupBy(*keys).agg(shares(on_left, on_right).alias("_x"), shares(on_right, on_left).alias("_y"))
+    hot = pin(grids.where((F.col("_x") > 1) | (F.col("_y") > 1)))
+    if hot.isEmpty():
+        return left.drop(spread_by).join(right.drop(spread_by), list(keys))
+
+    def on_grid(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = lookup(side, hot, keys, "left").fillna(1, [own, other]).withColumn(own, F.pmod(F.hash(spread_by), own))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).drop(spread_by)
+
+    tiles = on_grid(left, "_x", "_y").join(on_grid(right, "_y", "_x").hint("merge"), [*keys, "_x", "_y"])
+    return tiles.drop("_x", "_y")
+
+
 def pin(table: DataFrame) -> DataFrame:
-    """Compute a lookup table once. Up to 20,000 rows become part of the plan; more are materialized."""
+    """Compute a lookup table once. Up to 20,000 narrow rows become part of the plan; others are materialized."""
     return _pin_and_measure(table)[0]
 
 
 def _pin_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
-    head = table.limit(_INLINE_ROWS + 1).toArrow()
-    if head.num_rows <= _INLINE_ROWS:
-        return table.sparkSession.createDataFrame(head, table.schema), head.nbytes
-    stored = materialize(table)
     # Unlike the size of compressed files, that of the rows as JSON does not understate them.
-    return stored, stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    row_bytes = F.octet_length(F.to_json(F.struct("*")))
+    # A wide row is fetched as nulls, so what reaches the driver is bounded before its size is known.
+    measured = table.limit(_INLINE_ROWS + 1).withColumn("_is_narrow", row_bytes <= _INLINE_ROW_BYTES)
+    head = measured.withColumns({name: F.when(F.col("_is_narrow"), F.col(name)) for name in measured.columns}).toArrow()
+    if head.num_rows <= _INLINE_ROWS and not head["_is_narrow"].null_count:
+        return table.sparkSession.createDataFrame(head.drop_columns("_is_narrow"), table.schema), head.nbytes
+    stored = materialize(table)
+    return stored, stored.agg(F.sum(row_bytes)).first()[0]

@@ -15,14 +15,17 @@ from pyspark.sql.types import ArrayType
 
 from ticklane.functions.columns import ColumnOrName
 from ticklane.functions.epoch import bucket_number
-from ticklane.settings import BLOCK_ROWS, shuffle_partitions
+from ticklane.operators.joins import lookup
+from ticklane.settings import BLOCK_ROWS, BLOCKS_PER_SPLIT, shuffle_partitions
+from ticklane.sources.scratch import materialize
 
 _BLOCK = "_block"
 _OPENS_BLOCK = "_opens_block"
 _BORROWED = "_borrowed"
+_SORT_KEY = "_sort_key"
 _BUCKETS_PER_BLOCK = 4_096
 _BLOCKS_PER_PARTITION = 32
-_MAX_BLOCKS = 30_000
+_MAX_BLOCK_GROWTH = 50
 _SAMPLES_PER_BLOCK = 20
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -182,34 +185,57 @@ def so_far(window: WindowSpec) -> WindowSpec:
 
 
 def _in_even_blocks(rows: DataFrame, sort_key: Column) -> DataFrame:
-    """Number the rows' blocks: consecutive, about equally full ranges of the sort key."""
+    """Number the rows' blocks: consecutive, about equally full ranges of the sort key.
+
+    Blocks grow beyond ``BLOCK_ROWS`` once every task has plenty, but only up to a bound. Where that
+    takes more blocks than one split may make, each block is split again.
+    """
     spark = rows.sparkSession
-    row_count = rows.count()
-    blocks = min(row_count // BLOCK_ROWS.of(spark), shuffle_partitions(spark) * _BLOCKS_PER_PARTITION, _MAX_BLOCKS)
-    if blocks < 2:
-        return rows.withColumns({_BLOCK: F.lit(0), _OPENS_BLOCK: F.lit(False)})
-    cuts, cut_count = _sample_cuts(rows.select(sort_key.alias("key")), row_count, blocks)
-
-    # A binary search for the number of cuts at or below the key, unrolled so that it is compiled.
-    block, key = F.col(_BLOCK), F.col("_sort_key")
-    searching = rows.withColumns({"_sort_key": sort_key, _BLOCK: F.lit(0)})
-    for step in (2**power for power in reversed(range(cut_count.bit_length()))):
+    row_count, per_split = rows.count(), BLOCKS_PER_SPLIT.of(spark)
+    smallest = row_count // BLOCK_ROWS.of(spark)
+    wanted = max(min(smallest, shuffle_partitions(spark) * _BLOCKS_PER_PARTITION), smallest // _MAX_BLOCK_GROWTH)
+    numbered, blocks = rows.withColumns({_SORT_KEY: sort_key, _BLOCK: F.lit(0), _OPENS_BLOCK: F.lit(False)}), 1
+    while 2 * blocks <= wanted:
+        split = _split_all_rows if blocks == 1 else _split_each_block
+        blocks = min(blocks * per_split, wanted)
+        per_block = min(_SAMPLES_PER_BLOCK, row_count // blocks)
+        numbered = split(numbered, blocks * per_block / row_count, per_block)
+    return numbered.drop(_SORT_KEY)
+
+
+def _split_all_rows(rows: DataFrame, fraction: float, per_block: int) -> DataFrame:
+    """Cut at sampled keys, which enter the plan as a constant array."""
+    key_type = rows.schema[_SORT_KEY].dataType
+    # They get there as JSON, which would alter a string that is not valid UTF-8.
+    is_unaltered = F.from_json(F.to_json(_SORT_KEY, _EXACT_TIMES), key_type, _EXACT_TIMES) == F.col(_SORT_KEY)
+    chosen = rows.select(_SORT_KEY).sample(fraction, seed=0).where(is_unaltered).agg(_cuts(per_block))
+    cuts_json, cut_count = chosen.select(F.to_json("_cuts", _EXACT_TIMES), F.size("_cuts")).first()
+    return _placed_among(rows, F.from_json(F.lit(cuts_json), ArrayType(key_type), _EXACT_TIMES), cut_count)
+
+
+def _split_each_block(rows: DataFrame, fraction: float, per_block: int) -> DataFrame:
+    """Cut each block at keys sampled within it, and number all the new blocks consecutively."""
+    # A block's first row is no new cut, but makes sure that the block is listed.
+    sample = rows.where((F.rand(1) < fraction) | F.col(_OPENS_BLOCK))
+    inner = sample.withColumn(_SORT_KEY, F.when(~F.col(_OPENS_BLOCK), F.col(_SORT_KEY)))
+    cuts = materialize(inner.groupBy(_BLOCK).agg(_cuts(per_block)))
+    cuts_before = F.coalesce(F.sum(F.size("_cuts")).over(earlier(Window.orderBy(_BLOCK))), F.lit(0))
+    firsts = cuts.select(_BLOCK, (F.col(_BLOCK) + cuts_before).alias("_first"))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
+    placed = _placed_among(lookup(rows, cuts.join(firsts, _BLOCK), [_BLOCK], "left"), F.col("_cuts"), most_cuts)
+    return placed.withColumn(_BLOCK, F.col(_BLOCK) + F.coalesce("_first", F.lit(0))).drop("_cuts", "_first")
+
+
+def _cuts(per_block: int) -> Column:
+    sampled = F.sort_array(F.collect_set(_SORT_KEY))
+    return F.filter(sampled, lambda _, index: (index + 1) % per_block == 0).alias("_cuts")
+
+
+def _placed_among(rows: DataFrame, cuts: Column, most_cuts: int) -> DataFrame:
+    """Set the block to the number of cuts at or below the key, by a binary search that is unrolled to be compiled."""
+    block, key = F.col(_BLOCK), F.col(_SORT_KEY)
+    searching = rows.withColumn(_BLOCK, F.lit(0))
+    for step in (2**power for power in reversed(range(most_cuts.bit_length()))):
         is_past = F.get(cuts, block + (step - 1)) <= key
         searching = searching.withColumn(_BLOCK, block + F.when(is_past, step).otherwise(0))
-    return searching.withColumn(_OPENS_BLOCK, F.get(cuts, block - 1).eqNullSafe(key)).drop("_sort_key")
-
-
-def _sample_cuts(keys: DataFrame, row_count: int, blocks: int) -> tuple[Column, int]:
-    """About one real key per block, ascending, as a constant array; and their number."""
-    per_block = min(_SAMPLES_PER_BLOCK, row_count // blocks)
-    key_type = keys.schema["key"].dataType
-
-    def is_cut(key: Column, index: Column) -> Column:
-        # The cuts enter the plan as JSON, which would alter a string that is not valid UTF-8.
-        is_unaltered = F.from_json(F.to_json(key, _EXACT_TIMES), key_type, _EXACT_TIMES) == key
-        return ((index + 1) % per_block == 0) & is_unaltered
-
-    sample = keys.sample(blocks * per_block / row_count, seed=0)
-    chosen = sample.agg(F.filter(F.sort_array(F.collect_list("key")), is_cut).alias("cuts"))
-    cuts_json, cut_count = chosen.select(F.to_json("cuts", _EXACT_TIMES), F.size("cuts")).first()
-    return F.from_json(F.lit(cuts_json), ArrayType(key_type), _EXACT_TIMES), cut_count
+    return searching.withColumn(_OPENS_BLOCK, F.col(_OPENS_BLOCK) | F.get(cuts, block - 1).eqNullSafe(key))

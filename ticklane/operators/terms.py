@@ -1,10 +1,13 @@
-"""Grouping by a string, keeping the top few values and pooling the rest as "Other"."""
+"""Grouping by a string, keeping the top few values and pooling the rest as "Other".
+
+A row that has the column ``COPIES`` stands for that many equal rows.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklane.functions.columns import ColumnOrName
@@ -12,7 +15,7 @@ from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import is_present
 from ticklane.operators.joins import pin
 from ticklane.operators.quantiles import COPIES, exact_median
-from ticklane.settings import FOLD_VALUES_ROWS, QUANTILE_ROWS
+from ticklane.settings import QUANTILE_ROWS
 from ticklane.sources.scratch import materialize
 
 OTHER = "Other"
@@ -37,16 +40,20 @@ class Count:
 
     def reduce(self, rows: DataFrame, keys: Sequence[str]) -> Reduced:
         """Counts add up, so the rows are counted once, at the finest grain that is needed."""
-        counts = rows.where(is_present(*keys)).groupBy(*keys).agg(F.count("*").alias(self.name))
+        counts = rows.where(is_present(*keys)).groupBy(*keys).agg(_row_count(rows).alias(self.name))
         return Reduced(counts, lambda parts, by: parts.groupBy(*by).agg(F.sum(self.name).alias(self.name)))
 
 
 @dataclass(frozen=True)
 class Median:
-    """The median of a field's finite values: exact, or from a one-pass sketch."""
+    """The median of a field's finite values: exact, or from a one-pass sketch.
+
+    ``most_rows``, if known, is a number that the rows do not exceed. It saves counting them.
+    """
 
     field: str
     exact: bool = True
+    most_rows: int | None = None
 
     @property
     def name(self) -> str:
@@ -55,26 +62,30 @@ class Median:
     def reduce(self, rows: DataFrame, keys: Sequence[str]) -> Reduced:
         """Medians do not merge, so every value is kept.
 
-        But prices and quantities come in ticks, and in a large input they repeat many times over.
-        That is folded into a count per value, which the passes of the exact selection then read.
+        But prices and quantities come in ticks, and so repeat many times over. That is folded into a
+        count per value, in one pass over the rows, and the exact selection reads only those counts.
         """
-        values = rows.where(is_present(*keys) & is_finite(self.field)).select(*keys, self.field)
+        values = rows.where(is_present(*keys) & is_finite(self.field))
         if not self.exact:
             estimate = F.percentile_approx(self.field, 0.5, MEDIAN_ACCURACY).alias(self.name)
-            return Reduced(values, lambda parts, by: parts.groupBy(*by).agg(estimate))
-        total = values.count()
-        if total > FOLD_VALUES_ROWS.of(rows.sparkSession):
-            values = materialize(values.groupBy(*values.columns).agg(F.count("*").alias(COPIES)))
+            return Reduced(values.select(*keys, self.field), lambda parts, by: parts.groupBy(*by).agg(estimate))
+        total = values.agg(_row_count(values)).first()[0] if self.most_rows is None else self.most_rows
+        folded, is_small = fold_copies(values, *keys, self.field), total <= QUANTILE_ROWS.of(rows.sparkSession)
         return Reduced(
-            values,
+            folded if is_small else materialize(folded),
             lambda parts, by: exact_median(parts, by, self.field, self.name, total).drop("row_count"),
-            combines_in_one_pass=total <= QUANTILE_ROWS.of(rows.sparkSession),
+            combines_in_one_pass=is_small,
         )
 
 
 Metric = Count | Median
 
 
+def fold_copies(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The distinct values of some columns, each with its number of ``COPIES``."""
+    return rows.groupBy(*columns).agg(_row_count(rows).alias(COPIES))
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
     """The metric for each combination of keys. Rows with a null key are in no group."""
     reduced = metric.reduce(rows, keys)
@@ -121,3 +132,7 @@ def top_and_other(rows: DataFrame, key: str, metric: Metric, size: int, inner: S
 def with_share(groups: DataFrame, count: str, name: str = "pct") -> DataFrame:
     """Add each group's percentage of the total, for the handful of groups that a chart shows."""
     return groups.withColumn(name, 100.0 * F.col(count) / F.sum(count).over(Window.partitionBy()))
+
+
+def _row_count(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(COPIES), F.lit(0)) if COPIES in rows.columns else F.count("*")

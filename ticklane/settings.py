@@ -30,8 +30,8 @@ BLOCK_ROWS = Limit("spark.ticklane.blockRows", 20_000)
 # An exact quantile sorts at most this many values of one group in one task.
 QUANTILE_ROWS = Limit("spark.ticklane.quantileRows", 500_000)
 
-# Beyond this many rows, a panel counts equal values together before it looks for their medians.
-FOLD_VALUES_ROWS = Limit("spark.ticklane.foldValuesRows", 20_000_000)
+# One task cuts a series into at most this many blocks; those of a longer series are cut again.
+BLOCKS_PER_SPLIT = Limit("spark.ticklane.blocksPerSplit", 4_096)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
