@@ -42,9 +42,17 @@ def test_times_are_read_in_utc(spark, time, text, day, hour):
     assert evaluate(spark, "bigint", [epoch.parse_instant(time)], *expressions) == [(text, day, hour)]
 
 
-def test_times_beyond_the_calendar_have_no_date(spark):
-    expressions = (epoch.iso_timestamp("x"), epoch.utc_date("x"), epoch.event_time("x"))
-    assert evaluate(spark, "bigint", [2**63 - 1, -(2**63), None], *expressions) == [(None, None, None)] * 3
+def test_every_time_has_a_text_and_a_date_wherever_spark_can_hold_one(spark):
+    in_microseconds = 1_743_465_600_000_000
+    expected = {
+        in_microseconds: ("+57218-03-24T00:00:00.000Z", "+57218-03-24", in_microseconds),
+        -62_198_755_200_000: ("-0001-01-01T00:00:00.000Z", "-0001-01-01", -62_198_755_200_000),
+        2**63 - 1: ("+292278994-08-17T07:12:55.000Z", None, None),
+        -(2**63): ("-292275055-05-16T16:47:04.000Z", None, None),
+        None: (None, None, None),
+    }
+    expressions = (epoch.iso_timestamp("x"), epoch.utc_date("x").cast("string"), F.unix_millis(epoch.event_time("x")))
+    assert evaluate(spark, "bigint", list(expected), *expressions) == list(expected.values())
 
 
 def test_buckets_are_half_open_and_aligned_to_the_epoch(spark):

@@ -15,6 +15,7 @@ from ticklane.plans.history import compaction, copies, queries
 from ticklane.plans.history.compaction import CompactionError, compact_history
 from ticklane.plans.history.quality import trading_gaps
 from ticklane.plans.history.records import backfill_history
+from ticklane.settings import session_settings
 from ticklane.sources import exports
 from ticklane.sources.history import (
     history_table,
@@ -35,7 +36,7 @@ def test_a_backfill_keeps_undated_messages_and_can_be_rerun(spark, tmp_path):
     assert rows_of(stored, "message_id", "original_time", "timestamp", "is_buy") == [
         (1, DAY_MS + 1_999, "1970-01-02T00:00:01.000Z", 1.0),
         (2, None, None, 0.0),
-        (3, 2**62, None, 1.0),
+        (3, 2**62, "+146140482-04-24T15:36:27.000Z", 1.0),
     ]
     backfill_history(log, f"{tmp_path}/old_trades")
     assert rows_of(read_histories(spark, str(tmp_path), "trades*"), "record_id", "index_name") == [
@@ -172,3 +173,9 @@ class TestCompaction:
         monkeypatch.setattr(compaction, "_deal_into_files", append_and_deal)
         compact_history(spark, fragmented.path)
         assert rows_of(fragmented.read(), "record_id") == [*before, (999,)]
+
+
+def test_a_deduplicated_day_is_written_as_one_file(spark, tmp_path):
+    history = builders.history(spark, ({"original_time": n % 3 * DAY_MS} for n in range(300)))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert len(copies.dedupe_history(history, str(tmp_path)).inputFiles()) == 3

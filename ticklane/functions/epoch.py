@@ -1,7 +1,8 @@
 """UTC calendar arithmetic on epoch milliseconds.
 
 Spark's date functions follow the session's time zone. These use integer arithmetic instead, so a
-trade lands in the same day, hour and bucket wherever the job runs.
+trade lands in the same day, hour and bucket wherever the job runs. Every 64-bit value is a time:
+a garbled one neither stops a job nor costs its row.
 """
 
 from datetime import datetime, timedelta, timezone
@@ -16,6 +17,13 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
+EARLIEST_MS, LATEST_MS = -(2**63), 2**63 - 1
+# The times whose dates Spark can hold, which it does as 32-bit day numbers.
+CALENDAR_START_MS, CALENDAR_END_MS = -(2**31) * DAY_MS, 2**31 * DAY_MS - 1
+
+# The Gregorian calendar repeats every 400 years.
+_CYCLE_YEARS, _CYCLE_MS = 400, 146_097 * DAY_MS
+
 
 def parse_instant(text: str) -> int:
     """Epoch milliseconds of an ISO-8601 date or time, taken as UTC unless it names an offset."""
@@ -25,30 +33,24 @@ def parse_instant(text: str) -> int:
     return (moment - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(milliseconds=1)
 
 
-# Times outside the years 1 to 9999 have no date; a garbled time must not stop a job.
-CALENDAR_START_MS = parse_instant("0001-01-01T00:00:00.000")
-CALENDAR_END_MS = parse_instant("9999-12-31T23:59:59.999")
-
-_FURTHEST_MS = 2**61
-
-
-def is_time(time_ms: ColumnOrName = "original_time") -> Column:
-    """Whether the value is a time that can be bucketed and subtracted without overflow.
-
-    That rules out null, and markers such as the lowest 64-bit integer: anything over 73 million years away.
-    """
-    return as_column(time_ms).between(-_FURTHEST_MS, _FURTHEST_MS)
+def minus(time_ms: ColumnOrName, other_ms: int | Column) -> Column:
+    """A difference of times or spans, held at the 64-bit limit where it would overflow."""
+    time_ms, other_ms = as_column(time_ms).cast("bigint"), F.lit(other_ms)
+    limit = F.when(time_ms < other_ms, EARLIEST_MS).when(time_ms > other_ms, LATEST_MS)
+    return F.coalesce(F.try_subtract(time_ms, other_ms), limit)
 
 
 def bucket_start(time_ms: ColumnOrName, width_ms: int | Column) -> Column:
-    """Start of the epoch-aligned, half-open bucket that holds the time, also before 1970."""
+    """Start of the epoch-aligned, half-open bucket that holds the time. The very first starts at ``EARLIEST_MS``."""
     time_ms = as_column(time_ms)
-    return time_ms - F.pmod(time_ms, F.lit(width_ms))
+    into_bucket = F.pmod(time_ms, F.lit(width_ms))
+    return F.when(time_ms < into_bucket + EARLIEST_MS, EARLIEST_MS).otherwise(time_ms - into_bucket)
 
 
 def bucket_number(time_ms: ColumnOrName, width_ms: int) -> Column:
     """Number of that bucket, counted from the epoch."""
-    return F.call_function("div", bucket_start(time_ms, width_ms), F.lit(width_ms))
+    time_ms = as_column(time_ms)
+    return F.call_function("div", time_ms, F.lit(width_ms)) - (time_ms % width_ms < 0).cast("int")
 
 
 def hour_of_day(time_ms: ColumnOrName) -> Column:
@@ -57,22 +59,28 @@ def hour_of_day(time_ms: ColumnOrName) -> Column:
 
 
 def event_time(time_ms: ColumnOrName) -> Column:
-    """The instant as a timestamp, milliseconds kept."""
-    return F.timestamp_millis(_in_calendar(time_ms))
+    """The instant as a timestamp, milliseconds kept; null beyond the 292,000 years that one can hold."""
+    time_ms, furthest = as_column(time_ms), LATEST_MS // 1_000
+    return F.timestamp_millis(F.when(time_ms.between(-furthest, furthest), time_ms))
 
 
 def utc_date(time_ms: ColumnOrName) -> Column:
-    """The UTC date."""
-    return F.date_from_unix_date(bucket_number(_in_calendar(time_ms), DAY_MS).cast("int"))
+    """The UTC date; null beyond the 5.8 million years that a date can hold."""
+    return F.date_from_unix_date(bucket_number(time_ms, DAY_MS).try_cast("int"))
 
 
 def iso_timestamp(time_ms: ColumnOrName) -> Column:
-    """UTC text cut to whole seconds, such as ``2025-01-02T03:04:05.000Z``."""
-    seconds = bucket_number(_in_calendar(time_ms), SECOND_MS)
-    wall_clock = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit(".000Z"))
-
-
-def _in_calendar(time_ms: ColumnOrName) -> Column:
-    time_ms = as_column(time_ms)
-    return F.when(time_ms.between(CALENDAR_START_MS, CALENDAR_END_MS), time_ms)
+    """UTC text cut to whole seconds, such as ``2025-01-02T03:04:05.000Z``. A year outside 0 to 9999 has a sign."""
+    seconds = bucket_number(F.pmod(as_column(time_ms), F.lit(_CYCLE_MS)), SECOND_MS)
+    in_cycle = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01").cast("timestamp_ntz"))
+    year = F.year(in_cycle) + bucket_number(time_ms, _CYCLE_MS) * _CYCLE_YEARS
+    sign = F.when(year < 0, "-").when(year > 9_999, "+").otherwise("")
+    digits = F.abs(year).cast("string")
+    padded = F.when(F.abs(year) < 1_000, F.lpad(digits, 4, "0")).otherwise(digits)
+    rest = F.replace(F.substr(in_cycle.cast("string"), F.lit(5)), F.lit(" "), F.lit("T"))
+    return F.concat(sign, padded, rest, F.lit(".000Z"))
+
+
+def iso_date(time_ms: ColumnOrName) -> Column:
+    """The date part of that text, which every time has."""
+    return F.substring_index(iso_timestamp(time_ms), "T", 1)

@@ -67,6 +67,7 @@ def value_after(
     lent = F.when(F.pmod(time, F.lit(width)) < horizon_ms, F.lit([0, 1])).otherwise(F.lit([0]))
     placed = ticks.withColumn("_lent", F.explode(lent))
     placed = placed.withColumn("_block", bucket_number(time, width) - F.col("_lent"))
-    ahead = Window.partitionBy("_block", *keys).orderBy(time).rangeBetween(Window.unboundedPreceding, horizon_ms)
+    in_block = F.pmod(time, F.lit(width)) + F.col("_lent") * width
+    ahead = Window.partitionBy("_block", *keys).orderBy(in_block).rangeBetween(Window.unboundedPreceding, horizon_ms)
     later = placed.withColumn(name, F.last(value).over(ahead))
     return later.where(F.col("_lent") == 0).select(*keys, time, name)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import HOUR_MS, is_time
+from ticklane.functions.epoch import DAY_MS, HOUR_MS, iso_date, utc_date
 from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import is_present, trade_value
 from ticklane.operators.buckets import time_bucket
 from ticklane.operators.terms import MEDIAN_ACCURACY, top_per_group
 from ticklane.operators.usable import placed, sized
-from ticklane.sources.history import with_trade_date
 
 ALL_DAYS = "all"
 
@@ -22,7 +21,7 @@ _PERCENTILES = (50, 90, 99)
 
 def median_price(trades: DataFrame, key: str = "symbol", width_ms: int = HOUR_MS) -> DataFrame:
     """Per key and bucket of a table or stream: the count, and a price ranked within 0.1% of the middle."""
-    usable = trades.where(is_present(key) & is_time() & is_finite("price"))
+    usable = trades.where(is_present(key, "original_time") & is_finite("price"))
     medians = usable.groupBy(time_bucket(width_ms), key).agg(
         F.count("*").alias("trade_count"), F.percentile_approx("price", 0.5, MEDIAN_ACCURACY).alias("median_price")
     )
@@ -35,18 +34,17 @@ def active_symbols(history: DataFrame, size: int = 5) -> DataFrame:
     One counter per symbol and day is smaller and faster than a frequent-items sketch would be, and
     it spills if it has to. So the ``estimated_count`` has no error at all.
     """
-    counts = with_trade_date(placed(history)).groupBy("trade_date", "symbol").count()
-    totals = counts.groupBy("trade_date").agg(F.sum("count").alias("day_count"))
-    leaders = top_per_group(counts, ["trade_date"], [F.desc("count"), "symbol"], size, "activity_rank")
-    return leaders.join(totals, "trade_date").select(
-        "trade_date", "activity_rank", "symbol", F.col("count").alias("estimated_count"), "day_count"
-    )
+    counts = placed(history).groupBy(time_bucket(DAY_MS), "symbol").count()
+    totals = counts.groupBy("bucket_ms").agg(F.sum("count").alias("day_count"))
+    leaders = top_per_group(counts, ["bucket_ms"], [F.desc("count"), "symbol"], size, "activity_rank")
+    dated = leaders.join(totals, "bucket_ms").withColumn("trade_date", utc_date("bucket_ms"))
+    return dated.select("trade_date", "activity_rank", "symbol", F.col("count").alias("estimated_count"), "day_count")
 
 
 def distinct_trades(history: DataFrame) -> DataFrame:
     """Rows and estimated different trades per day, and overall by merging the days' sketches."""
-    trades = with_trade_date(placed(history).where(F.col("trade_id").isNotNull()))
-    days = trades.groupBy("trade_date").agg(
+    trades = placed(history).where(F.col("trade_id").isNotNull())
+    days = trades.groupBy(time_bucket(DAY_MS)).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("symbol", "trade_id"), _HLL_BITS).alias("sketch")
     )
     periods = _under_own_day_and_all(days).groupBy("trade_day")
@@ -58,8 +56,7 @@ def distinct_trades(history: DataFrame) -> DataFrame:
 
 def trade_value_percentiles(history: DataFrame) -> DataFrame:
     """Typical and extreme trade values per symbol, by day and overall; count and maximum are exact."""
-    trades = with_trade_date(sized(history))
-    days = trades.groupBy("symbol", "trade_date").agg(
+    days = sized(history).groupBy("symbol", time_bucket(DAY_MS)).agg(
         F.count("*").alias("trade_count"),
         F.max(trade_value()).alias("max_value"),
         F.kll_sketch_agg_double(trade_value(), _KLL_SIZE).alias("sketch"),
@@ -78,4 +75,4 @@ def trade_value_percentiles(history: DataFrame) -> DataFrame:
 
 
 def _under_own_day_and_all(days: DataFrame) -> DataFrame:
-    return days.withColumn("trade_day", F.explode(F.array(F.col("trade_date").cast("string"), F.lit(ALL_DAYS))))
+    return days.withColumn("trade_day", F.explode(F.array(iso_date("bucket_ms"), F.lit(ALL_DAYS))))

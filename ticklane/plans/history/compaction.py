@@ -1,12 +1,13 @@
 """Rewriting the many small files that a streaming sink leaves into a few per day."""
 
 import math
-from dataclasses import replace
 from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklane.functions.epoch import DAY_MS, iso_date
+from ticklane.operators.buckets import time_bucket
 from ticklane.sources.commits import COMMIT_COLUMN, Mode
 from ticklane.sources.files import escape_glob
 from ticklane.sources.history import history_table
@@ -37,7 +38,7 @@ def compact_history(
     Other days are left alone, and a stream may keep appending meanwhile.
     """
     history = history_table(spark, path)
-    commits = history.commits()
+    commits = history.live_commits()
     rows = history.scan(commits).drop(COMMIT_COLUMN)
     files = rows.withColumn("file", F.input_file_name()).groupBy(trade_day().alias("day"), "file").count()
     days = sorted(files.groupBy("day").agg(F.sum("count"), F.count("*")).collect())
@@ -46,10 +47,9 @@ def compact_history(
     due = [day for day, _, file_count in days if file_count > needed[day]]
 
     files_before = dict(zip(due, accumulate((needed[day] for day in due), initial=0)))
-    for wave, (_, members) in enumerate(groupby(due, lambda day: files_before[day] // files_per_commit)):
+    for _, members in groupby(due, lambda day: files_before[day] // files_per_commit):
         planned = {day: needed[day] for day in members}
-        previous = replace(commits[-1], revision=commits[-1].revision + wave)
-        with history.commit(Mode.REPLACE_PARTITIONS, rewriting=previous) as folder:
+        with history.commit(Mode.REPLACE_PARTITIONS, rewriting=commits[-1]) as folder:
             history.write_files(_deal_into_files(rows, planned), folder, file_rows)
             rewritten = spark.read.schema(rows.schema).option("basePath", folder).parquet(escape_glob(folder))
             _check_row_counts(rewritten, {day: sizes[day] for day in planned})
@@ -58,12 +58,13 @@ def compact_history(
 
 def describe_days(history: DataFrame) -> DataFrame:
     """Rows, symbols and range of record ids per day: figures that a compaction must not change."""
-    return history.groupBy(trade_day().alias("trade_day")).agg(
+    days = history.groupBy(time_bucket(DAY_MS)).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("symbol").alias("symbol_count"),
         F.min("record_id").alias("first_record_id"),
         F.max("record_id").alias("last_record_id"),
     )
+    return days.select(F.coalesce(iso_date("bucket_ms"), F.lit(UNDATED)).alias("trade_day"), "*").drop("bucket_ms")
 
 
 def _check_row_counts(rewritten: DataFrame, expected: dict[str, int]) -> None:

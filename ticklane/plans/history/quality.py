@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import MINUTE_MS
+from ticklane.functions.epoch import MINUTE_MS, minus
 from ticklane.functions.numbers import is_positive
 from ticklane.functions.trades import BUY, SELL, is_present
 from ticklane.operators.buckets import time_bucket
@@ -41,6 +41,6 @@ def trading_gaps(history: DataFrame, longer_than_ms: int = 10 * MINUTE_MS) -> Da
     series = series.withColumns({"is_market": F.col("symbol").isNull(), "symbol": F.coalesce("symbol", F.lit(""))})
     ordered = Series.of_buckets(materialize(series), ["is_market", "symbol"], longer_than_ms)
     gaps = ordered.measure(start_ms=previous_value("last_ms")).select(
-        "is_market", "symbol", "start_ms", "end_ms", (F.col("end_ms") - F.col("start_ms")).alias("gap_ms")
+        "is_market", "symbol", "start_ms", "end_ms", minus("end_ms", F.col("start_ms")).alias("gap_ms")
     )
     return gaps.where(F.col("gap_ms") > longer_than_ms)

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import MINUTE_MS
+from ticklane.functions.epoch import DAY_MS, MINUTE_MS, utc_date
+from ticklane.operators.buckets import with_time_bucket
 from ticklane.operators.joins import join_splitting_hot_keys
 from ticklane.operators.time_windows import value_after
 from ticklane.operators.usable import priced
 from ticklane.plans.learning.labels import label_trades
 from ticklane.plans.market.bars import close_price
-from ticklane.sources.history import with_trade_date
 
 
 def prediction_accuracy(history: DataFrame) -> DataFrame:
@@ -21,14 +21,16 @@ def prediction_accuracy(history: DataFrame) -> DataFrame:
     def count(prediction: int, target: int) -> Column:
         return F.count_if((F.col("prediction") == prediction) & (F.col("target") == target))
 
-    judged = with_trade_date(_scored(label_trades(history)))
-    return judged.groupBy("symbol", "trade_date").agg(
+    judged = with_time_bucket(_scored(label_trades(history)), DAY_MS)
+    days = judged.groupBy("symbol", "bucket_ms").agg(
+        utc_date("bucket_ms").alias("trade_date"),
         count(1, 1).alias("true_up"),
         count(1, 0).alias("false_up"),
         count(0, 0).alias("true_down"),
         count(0, 1).alias("false_down"),
         ((count(1, 1) + count(0, 0)) / F.count("*")).alias("accuracy"),
     )
+    return days.drop("bucket_ms")
 
 
 def forward_returns(history: DataFrame, horizon_ms: int = MINUTE_MS) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.plans.learning.forest import feature_quantiles
+from ticklane.functions.epoch import DAY_MS, utc_date
+from ticklane.operators.buckets import with_time_bucket
+from ticklane.operators.quantiles import even_quantiles
 from ticklane.plans.learning.labels import ACROSS_SYMBOLS, labellable
 from ticklane.schemas import FEATURES
-from ticklane.sources.history import with_trade_date
 
 # An empty bin counts as this share, which keeps the logarithm finite.
 _LEAST_SHARE = 0.0001
@@ -17,7 +18,8 @@ def feature_drift(examples: DataFrame, history: DataFrame, bins: int = 10) -> Da
 
     The bins lie between the exact quantiles of the training examples.
     """
-    quantiles = feature_quantiles(examples, bins)
+    values = examples.unpivot([], list(FEATURES), "feature", "value")
+    quantiles = dict(even_quantiles(values, ["feature"], "value", bins).collect())
     bin_numbers = {name: _cuts_below(name, quantiles.get(name, [])[:-1]) for name in FEATURES}
 
     def shares(rows: DataFrame, *keys: str) -> DataFrame:
@@ -30,8 +32,9 @@ def feature_drift(examples: DataFrame, history: DataFrame, bins: int = 10) -> Da
         )
 
     expected = shares(examples).select("feature", F.col("shares").alias("expected"))
-    days = shares(with_trade_date(labellable(history, ACROSS_SYMBOLS)), "trade_date").join(expected, "feature")
-    return days.select("trade_date", "feature", "row_count", _stability_index("shares", "expected").alias("psi"))
+    days = shares(with_time_bucket(labellable(history, ACROSS_SYMBOLS), DAY_MS), "bucket_ms").join(expected, "feature")
+    psi = _stability_index("shares", "expected").alias("psi")
+    return days.select(utc_date("bucket_ms").alias("trade_date"), "feature", "row_count", psi)
 
 
 def _cuts_below(feature: str, cuts: list[float]) -> Column:

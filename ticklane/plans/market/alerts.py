@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import HOUR_MS
+from ticklane.functions.epoch import HOUR_MS, minus
 from ticklane.functions.trades import trade_value
 from ticklane.operators.joins import lookup
 from ticklane.operators.quantiles import nearest_rank, values_at_ranks
@@ -54,7 +54,7 @@ def volume_surges(history: DataFrame, baseline_hours: int = 24, min_ratio: float
     )
     surges = totals.withColumn("surge_ratio", F.try_divide("turnover", "baseline_turnover"))
     debuts = hours.groupBy("symbol").agg(F.min("bucket_ms").alias("debut_ms"))
-    is_established = F.col("bucket_ms") >= F.col("debut_ms") + baseline_hours * HOUR_MS
+    is_established = minus("bucket_ms", F.col("debut_ms")) >= baseline_hours * HOUR_MS
     return surges.where(F.col("surge_ratio") > min_ratio).join(debuts, "symbol").where(is_established).drop("debut_ms")
 
 

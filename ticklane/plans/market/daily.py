@@ -3,40 +3,43 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import MINUTE_MS, utc_date
+from ticklane.functions.epoch import DAY_MS, MINUTE_MS, bucket_start, utc_date
+from ticklane.operators.buckets import time_bucket
 from ticklane.operators.series import so_far
 from ticklane.operators.terms import top_per_group
 from ticklane.operators.usable import priced
 from ticklane.plans.market.bars import close_price, closes, open_price
-from ticklane.sources.history import with_trade_date
 
 
 def volatility(history: DataFrame) -> DataFrame:
     """Realised volatility, not annualised, and the deepest fall from a high, from the day's minute closes."""
     close = F.col("close_price")
-    bars = closes(history, MINUTE_MS).withColumn("trade_date", utc_date("bucket_ms"))
+    bars = closes(history, MINUTE_MS).withColumn("day_ms", bucket_start("bucket_ms", DAY_MS))
     # A window here has at most the 1,440 minutes of a day.
-    day = Window.partitionBy("symbol", "trade_date").orderBy("bucket_ms")
+    day = Window.partitionBy("symbol", "day_ms").orderBy("bucket_ms")
     moves = bars.withColumns(
         {"log_return": F.log(close / F.lag(close).over(day)), "drawdown": 1 - close / F.max(close).over(so_far(day))}
     )
-    return moves.groupBy("symbol", "trade_date").agg(
+    days = moves.groupBy("symbol", "day_ms").agg(
+        utc_date("day_ms").alias("trade_date"),
         F.count("*").alias("bar_count"),
         F.sqrt(F.coalesce(F.sum(F.col("log_return") * F.col("log_return")), F.lit(0.0))).alias("volatility"),
         F.max("drawdown").alias("max_drawdown"),
     )
+    return days.drop("day_ms")
 
 
 def top_movers(history: DataFrame, size: int = 5) -> DataFrame:
     """The biggest gainers and losers from open to close. Unchanged symbols are in neither list."""
     change = F.col("change_pct")
     moved = (
-        with_trade_date(priced(history))
-        .groupBy("symbol", "trade_date")
+        priced(history)
+        .groupBy("symbol", time_bucket(DAY_MS))
         .agg(open_price(), close_price())
+        .withColumn("trade_date", utc_date("bucket_ms"))
         .withColumn("change_pct", 100 * (F.col("close_price") / F.col("open_price") - 1))
         .where(change != 0)
         .withColumn("direction", F.when(change > 0, "gainer").otherwise("loser"))
     )
-    movers = top_per_group(moved, ["trade_date", "direction"], [F.abs(change).desc(), "symbol"], size, "mover_rank")
+    movers = top_per_group(moved, ["bucket_ms", "direction"], [F.abs(change).desc(), "symbol"], size, "mover_rank")
     return movers.select("trade_date", "direction", "mover_rank", "symbol", "open_price", "close_price", "change_pct")

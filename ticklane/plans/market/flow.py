@@ -75,7 +75,8 @@ def echo_forward(hours: DataFrame, last_age: int) -> DataFrame:
     Grouping the result gives trailing totals for every clock hour, whether it has trades or not.
     """
     aged = hours.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(last_age).cast("bigint"))))
-    return aged.withColumn("bucket_ms", F.col("bucket_ms") + F.col("age") * HOUR_MS)
+    # There is no hour after the last 64-bit time.
+    return aged.withColumn("bucket_ms", F.try_add("bucket_ms", F.col("age") * HOUR_MS)).dropna(subset="bucket_ms")
 
 
 def volume_ranking(history: DataFrame, size: int = 100) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import HOUR_MS, bucket_start, is_time
+from ticklane.functions.epoch import HOUR_MS, bucket_start, minus
 from ticklane.operators.quantiles import nearest_rank, values_at_ranks
 from ticklane.operators.series import Series, earlier_max
 from ticklane.operators.wire import decode_trades
@@ -18,7 +18,7 @@ def lag_report(log: DataFrame) -> DataFrame:
     A message is out of order if one further up its shard, from any hour, has a later trade time.
     """
     logged_ms = F.unix_millis("logged_at")
-    timed = decode_trades(log).where(is_time())
+    timed = decode_trades(log).where(F.col("original_time").isNotNull())
     arrivals = materialize(
         timed.select(
             "message_id",
@@ -26,7 +26,7 @@ def lag_report(log: DataFrame) -> DataFrame:
             "log_offset",
             "original_time",
             bucket_start(logged_ms, HOUR_MS).alias("bucket_ms"),
-            (logged_ms - F.col("original_time")).alias("lag_ms"),
+            minus(logged_ms, F.col("original_time")).alias("lag_ms"),
         )
     )
     # Messages that share an offset go by trade time, so that none of them overtakes another.

@@ -7,7 +7,7 @@ from urllib.parse import unquote, unquote_plus
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import CALENDAR_END_MS, CALENDAR_START_MS, is_time, utc_date
+from ticklane.functions.epoch import CALENDAR_END_MS, CALENDAR_START_MS, utc_date
 from ticklane.sources import files
 from ticklane.sources.commits import COMMIT_COLUMN
 from ticklane.sources.tables import Table, union_present
@@ -34,7 +34,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     folder's name serve.
     """
     table = history_table(spark, path)
-    history = table.read() if table.commits() else spark.read.parquet(path)
+    history = table.read() if table.exists() else spark.read.parquet(path)
     stand_ins = {"record_id": F.col("message_id"), "index_name": F.lit(path.rstrip("/").rsplit("/", 1)[-1])}
     return history.withColumns({name: value for name, value in stand_ins.items() if name not in history.columns})
 
@@ -54,7 +54,7 @@ def in_time_range(
 
     If the history has a ``trade_date``, the range is repeated on it, so other dates stay unread.
     """
-    rows = history.where(is_time())
+    rows = history.where(F.col("original_time").isNotNull())
     if start_ms is not None:
         rows = rows.where(F.col("original_time") >= start_ms)
     if end_ms is not None:
@@ -77,7 +77,7 @@ def read_indexes(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """
     wanted = re.compile(".*".join(map(re.escape, pattern.split("*"))), re.DOTALL)
     table = Table(spark, path, _INDEX_FOLDER)
-    commits = table.commits()
+    commits = table.live_commits()
     folders = [folder for folder in table.live_folders(commits) if wanted.fullmatch(_index_name(folder))]
     return table.scan(commits, folders).drop(COMMIT_COLUMN, _INDEX_FOLDER)
 
