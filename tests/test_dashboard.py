@@ -4,17 +4,20 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import NAN, rows_of
 from tests.comparison import run_sql
 from ticklane.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS
+from ticklane.operators.barrier import with_column_once
 from ticklane.operators.buckets import auto_width, explode_steps, numeric_bucket
 from ticklane.plans.dashboard import drilldowns, estimates, panels, queries
 from ticklane.plans.dashboard.panels import View, chart
 from ticklane.plans.dashboard.refresh import read_dashboard, refresh_dashboard
 from ticklane.plans.shared_sql import PLACED, TRADE_DATE
 from ticklane.sources.history import history_table, with_trade_date
+from ticklane.sources.scratch import materialize
 
 
 @pytest.fixture(scope="module")
@@ -172,3 +175,22 @@ def test_distinct_trades_are_estimated_within_five_percent(spark, data_dir):
     exact = run_sql(sql, data_dir).to_pylist()
     expected = [(row["trade_day"], row["n"], pytest.approx(row["trades"], rel=0.05)) for row in exact]
     assert rows_of(queries.approx_distinct_trades(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("limits", [None, "tight_limits"])
+def test_a_median_panel_reads_the_history_twice_and_a_refresh_three_times(spark, request, prices, tmp_path, limits):
+    if limits:
+        request.getfixturevalue(limits)
+    passes = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint", useArrow=False)
+    def counting(record_id, time):
+        passes.add(int(record_id == 1))
+        return time
+
+    stored = materialize(prices)
+    history = with_column_once(stored, "original_time", counting("record_id", "original_time"))
+    chart(history, panels.PRICE_BY_SYMBOL).collect()
+    assert passes.value == 2
+    refresh_dashboard(history, str(tmp_path), View())
+    assert passes.value == 2 + 3

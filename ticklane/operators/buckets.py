@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticklane.functions.columns import ColumnOrName, as_column
-from ticklane.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, bucket_start
+from ticklane.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, bucket_start, minus
 
 # Bucket widths that read well on a chart, and the number of buckets that a chart aims for.
 _AUTO_WIDTHS_MS = (
@@ -27,6 +28,18 @@ def auto_width(span_ms: int) -> int:
     return next(fitting, _AUTO_WIDTHS_MS[-1])
 
 
+class Extent(NamedTuple):
+    """The number of some trades, and their first and last time if there are any."""
+
+    rows: int
+    earliest_ms: int | None
+    latest_ms: int | None
+
+    @classmethod
+    def of(cls, trades: DataFrame) -> "Extent":
+        return cls(*trades.agg(F.count("*"), F.min("original_time"), F.max("original_time")).first())
+
+
 @dataclass(frozen=True)
 class TimeAxis:
     """Epoch-aligned buckets of one width, given by the starts of the first and the last."""
@@ -37,14 +50,18 @@ class TimeAxis:
 
     @classmethod
     def covering(
-        cls, trades: DataFrame, start_ms: int | None = None, end_ms: int | None = None, width_ms: int | None = None
+        cls,
+        trades: DataFrame | Extent,
+        start_ms: int | None = None,
+        end_ms: int | None = None,
+        width_ms: int | None = None,
     ) -> "TimeAxis":
         """The axis of a half-open range. A missing bound comes from the trades, a missing width from the span."""
         if width_ms is not None and width_ms <= 0:
             raise ValueError(f"The bucket width must be positive, got {width_ms}")
         first, last = start_ms, None if end_ms is None else end_ms - 1
         if first is None or last is None:
-            earliest, latest = trades.agg(F.min("original_time"), F.max("original_time")).first()
+            _, earliest, latest = trades if isinstance(trades, Extent) else Extent.of(trades)
             if earliest is None:
                 return cls(first_ms=0, last_ms=-1, width_ms=width_ms or auto_width(0))
             first = earliest if first is None else first
@@ -86,7 +103,7 @@ def explode_steps(
     chunks = bounded.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(stride).cast("bigint"))))
     if spread:
         chunks = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
-    chunk_last = F.col("_first") + F.least(F.col("_last") - F.col("_first"), F.lit(stride - step))
+    chunk_last = F.col("_first") + F.least(minus("_last", F.col("_first")), F.lit(stride - step))
     steps = F.sequence("_first", chunk_last, F.lit(step).cast("bigint"))
     return chunks.withColumn(name, F.explode(steps)).drop("_first", "_last")
 

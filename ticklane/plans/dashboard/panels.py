@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticklane.operators.buckets import TimeAxis, fill_time_axis, with_time_bucket
+from ticklane.operators.buckets import Extent, TimeAxis, fill_time_axis, with_time_bucket
 from ticklane.operators.terms import Count, Median, Metric, aggregate, top_and_other, with_share
 from ticklane.sources.history import in_time_range
 
@@ -67,18 +67,21 @@ class View:
         """The records in view."""
         return in_time_range(history, self.start_ms, self.end_ms)
 
-    def axis(self, history: DataFrame) -> TimeAxis:
-        """The time axis of the view."""
-        return TimeAxis.covering(self.trades(history), self.start_ms, self.end_ms, self.width_ms)
+    def axis(self, history: DataFrame, extent: Extent | None = None) -> TimeAxis:
+        """The time axis of the view. The ``extent`` of the records in view, if known, saves reading them."""
+        return TimeAxis.covering(extent or self.trades(history), self.start_ms, self.end_ms, self.width_ms)
 
 
-def cells(history: DataFrame, panel: Panel, view: View = View()) -> DataFrame:
-    """The panel's cells that hold trades."""
+def cells(history: DataFrame, panel: Panel, view: View = View(), extent: Extent | None = None) -> DataFrame:
+    """The panel's cells that hold trades. That reads the history twice at most, and once given its ``extent``."""
     trades, inner, metric = view.trades(history), [], panel.metric
+    if panel.over_time and not view.width_ms:
+        extent = extent or Extent.of(trades)
+        view = replace(view, width_ms=view.axis(history, extent).width_ms)
     if panel.over_time:
-        trades, inner = with_time_bucket(trades, view.width_ms or view.axis(history).width_ms), ["bucket_ms"]
+        trades, inner = with_time_bucket(trades, view.width_ms), ["bucket_ms"]
     if isinstance(metric, Median):
-        metric = replace(metric, exact=view.exact)
+        metric = replace(metric, exact=view.exact, most_rows=extent.rows if extent else None)
     if panel.top is None:
         return aggregate(trades, [*inner, panel.key], metric)
     groups = top_and_other(trades, panel.key, metric, panel.top, inner)
@@ -87,8 +90,9 @@ def cells(history: DataFrame, panel: Panel, view: View = View()) -> DataFrame:
 
 def chart(history: DataFrame, panel: Panel, view: View = View()) -> DataFrame:
     """The panel with a row for every series and time bucket, empty ones included."""
-    axis = view.axis(history) if panel.over_time else None
-    found = cells(history, panel, replace(view, width_ms=axis.width_ms) if axis else view)
+    extent = Extent.of(view.trades(history)) if panel.over_time else None
+    axis = view.axis(history, extent) if extent else None
+    found = cells(history, panel, view, extent)
     if panel.classes:
         return _fill_classes(found, panel, axis)
     return fill_time_axis(found, ["term_rank", panel.key, "is_other"], axis) if axis else found

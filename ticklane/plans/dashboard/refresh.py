@@ -5,11 +5,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import HOUR_MS
+from ticklane.functions.epoch import HOUR_MS, bucket_start
+from ticklane.operators.buckets import Extent
 from ticklane.operators.concurrency import side_by_side
+from ticklane.operators.terms import Median, fold_copies
 from ticklane.plans.dashboard.panels import PANELS, Panel, View, cells
 from ticklane.sources.commits import Output
 from ticklane.sources.exports import current_files
+from ticklane.sources.scratch import materialize, scratch_scope
 
 _RESULT = "panel int, series string, is_other boolean, bucket_ms bigint, metric double"
 
@@ -19,13 +22,24 @@ def refresh_dashboard(history: DataFrame, output: str, view: View = View(width_m
 
     The panels share one DataFrame, whose files were listed when it was opened and are never changed
     afterwards. So they agree with each other even while a stream appends to the history.
+
+    The history is read three times: for its extent, for quantities, and for a count of trades per
+    bucket, series and price, from which six panels follow. An estimated median takes a pass of its own.
     """
     spark = history.sparkSession
-    view = replace(view, width_ms=view.width_ms or view.axis(history).width_ms)
-    with Output(spark, output).commit() as folder:
+    extent = Extent.of(view.trades(history))
+    view = replace(view, width_ms=view.axis(history, extent).width_ms)
+    bucket = bucket_start("original_time", view.width_ms).alias("original_time")
+    fields = ["symbol", "side", *(["prediction", "price"] if view.exact else [])]
+    with scratch_scope(spark), Output(spark, output).commit() as folder:
+        counted = materialize(fold_copies(view.trades(history), bucket, *fields))
 
         def write(panel: Panel) -> None:
-            _in_common_form(cells(history, panel, view), panel).write.parquet(f"{folder}/{panel.name}")
+            if isinstance(panel.metric, Median) and panel.metric.field not in fields:
+                found = cells(history, panel, view, extent)
+            else:
+                found = cells(counted, panel, View(width_ms=view.width_ms), extent)
+            _in_common_form(found, panel).write.parquet(f"{folder}/{panel.name}")
 
         side_by_side(spark, write, PANELS, at_once=len(PANELS))
 
