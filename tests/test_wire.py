@@ -1,6 +1,8 @@
 """Decoding and encoding wire trades. The broken payloads here are made up for the test."""
 
+import json
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -31,6 +33,7 @@ READABLE = {
     ),
     '{"i":"first","i":"last","T":1,"T":"2","p":"1","p":null}': ("last", None, None, None, None, None, None, None),
     r'{"i":1.50,"s":1e3,"p":1e999,"S":"\"v\":1"}': ("1.50", None, math.inf, None, "1e3", '"v":1', None, None),
+    '{"i":{"p":1},"s":[{"v":-2}],"p":3}': ('{"p":1}', None, 3.0, None, '[{"v":-2}]', None, None, None),
     " {}\n": (None,) * 8,
 }
 
@@ -47,6 +50,9 @@ UNREADABLE = [
     '{"i":"a"}{"i":"b"}',
     '{"i":"a"},{"i":"b"}',
     '{"i":"a"}]',
+    '{"i":"a"}],"x":[1',
+    '{"i":"a"}],"sealed":true} garbage',
+    '{"i":"a"},"sealed":true} garbage',
     '{"i":"a",}',
     '{"i":01}',
     "{'i':'a'}",
@@ -109,5 +115,26 @@ def test_any_trade_survives_encoding_and_decoding(spark, trades):
 
 
 def test_filters_do_not_parse_a_message_again(spark, tiny_dir):
-    trades = sized(decode_trades(spark.read.parquet(f"{tiny_dir}/trade_log.parquet")))
-    assert plan_of(trades).count("from_json(") == 1
+    plan = plan_of(sized(decode_trades(spark.read.parquet(f"{tiny_dir}/trade_log.parquet"))))
+    assert plan.count("from_json(StructField(items") == plan.count("from_json(StructField(sealed") == 1
+
+
+def is_one_json_object(text):
+    try:
+        return isinstance(json.loads(text, parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
+def test_readability_agrees_with_a_strict_parser_on_cut_and_extended_messages(spark):
+    draw = random.Random(0)
+    tails = [*'[]{},:" 1x\\', '],"x":[', '],"sealed":true}', ',"sealed":true}', ',"item":', '"p":1', "null", "NaN", "tru"]
+
+    def altered(text):
+        extra = "".join(draw.choices(tails, k=draw.randint(0, 3)))
+        cut = draw.randint(0, len(text))
+        return draw.choice([text + extra, text[:cut] + extra, text[:cut] + extra + text[cut + draw.randint(0, 2) :]])
+
+    payloads = [altered(draw.choice(list(READABLE))) for _ in range(20_000)]
+    readable = values_of(decode_trades(builders.log(spark, payloads)), "is_readable", by="message_id")
+    assert [text for text, found in zip(payloads, readable) if found != is_one_json_object(text)] == []

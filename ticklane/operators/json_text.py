@@ -20,16 +20,21 @@ def with_json(
     """Add the one JSON value that ``text`` holds, or null if it holds anything else.
 
     ``from_json`` stops after the first value and so accepts trailing garbage. The text is therefore
-    parsed inside an envelope whose closing seal is reached only if nothing follows the value.
+    parsed inside an envelope whose closing seal is reached only if nothing follows the value. A text
+    could close that envelope itself with a bracket, so it must also fit a second one in which no bracket
+    is open. There it is skipped rather than converted, which forgives no syntax error inside a field.
 
     ``as_type`` renames struct fields by position, which is how keys that differ only in case can be
     told apart in a case-insensitive session.
     """
     envelope = "struct<items: array<{}>, sealed: boolean>"
-    sealed_text = F.concat(F.lit('{"items":['), utf8_text(text), F.lit('],"sealed":true}'))
+    rows, text = with_column_once(rows, name, utf8_text(text)), F.col(name)
+    sealed_text = F.concat(F.lit('{"items":['), text, F.lit('],"sealed":true}'))
     parsed = F.from_json(sealed_text, envelope.format(json_type), STRICT_JSON)
     if as_type:
         parsed = parsed.cast(envelope.format(as_type))
-    once = with_column_once(rows, name, parsed)
+    bare_text = F.concat(F.lit('{"item":'), text, F.lit(',"sealed":true}'))
+    fits_bare = F.from_json(bare_text, "sealed boolean", STRICT_JSON)["sealed"]
+    once = with_column_once(rows, name, F.when(fits_bare, parsed))
     items = F.col(f"{name}.items")
     return once.withColumn(name, F.when(F.col(f"{name}.sealed") & (F.size(items) == 1), F.get(items, 0)))

@@ -54,6 +54,7 @@ _PLAIN_PAIRS = ", ?".join(f'"{field.key}": ?{_PLAIN_VALUES[field.sql_type]}' for
 _PLAIN_MESSAGE = rf"\A\{{{_PLAIN_PAIRS}\}}\z"
 
 # The parser would respell a bare number that is wanted as text, such as 1.50, so it is quoted first.
+# A mark inside the quotes, which no message can hold, lets that be undone within nested values.
 _TEXT_KEYS = "|".join(field.key for field in WIRE_FIELDS if field.sql_type in ("string", "double"))
 _BARE_NUMBER = rf'("(?:{_TEXT_KEYS})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
@@ -76,8 +77,9 @@ def decode_trades(messages: DataFrame, payload: str = "payload") -> DataFrame:
     by_column = ", ".join(f"{field.column}: {_parsed_type(field)}" for field in WIRE_FIELDS)
     plain, parsed = F.col("_plain"), F.col("_parsed")
     is_plain = plain[0] != ""
-    unusual = F.when(~is_plain, F.regexp_replace(utf8_text(payload), _BARE_NUMBER, '$1"$2"'))
-    rows = messages.withColumn("_plain", _plain_values(payload))
+    quoted = F.concat(F.lit('$1"'), "_mark", F.lit('$2"'))
+    unusual = F.when(~is_plain, F.regexp_replace(utf8_text(payload), _BARE_NUMBER, quoted))
+    rows = messages.withColumn("_plain", _plain_values(payload)).withColumn("_mark", F.when(~is_plain, F.sha1(payload)))
     rows = with_json(rows, "_parsed", unusual, f"struct<{by_key}>", f"struct<{by_column}>")
 
     def value(place: int, field: WireField) -> Column:
@@ -110,6 +112,8 @@ def _parsed_type(field: WireField) -> str:
 
 
 def _typed(field: WireField, parsed: Column) -> Column:
-    if field.sql_type == "string":
-        return parsed
-    return parse_number(parsed) if field.sql_type == "double" else variant_as(parsed, field.sql_type)
+    if _parsed_type(field) == "variant":
+        return variant_as(parsed, field.sql_type)
+    marked_number = F.concat(F.lit('"?'), "_mark", F.lit('([^"]+)"?'))
+    text = F.when(parsed.contains(F.col("_mark")), F.regexp_replace(parsed, marked_number, "$1")).otherwise(parsed)
+    return text if field.sql_type == "string" else parse_number(F.replace(parsed, "_mark"))
