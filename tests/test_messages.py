@@ -82,3 +82,10 @@ def test_loads_merge_in_any_order_and_only_once(spark, tmp_path):
     assert refresh_rollup(log, path) == [date(1970, 1, 3)]
     assert refresh_rollup(log, path) == []
     assert rows_of(rollup_table(spark, path).read()) == [("A", 0, 3, 5.0, 11.0, 1.0, 4.0, 2)]
+
+
+def test_a_day_that_grows_after_a_refresh_is_counted_in_full(spark, tmp_path):
+    log, path = builders.log(spark, [message()] * 5, [0, DAY_MS, DAY_MS + 1, DAY_MS + 2, 5]), str(tmp_path)
+    refreshed = [refresh_rollup(log.where(f"message_id <= {last}"), path) for last in (2, 4, 5)]
+    assert [[day.day for day in days] for days in refreshed] == [[1, 2], [2], [1]]
+    assert rows_of(rollup_table(spark, path).read(), "trade_count", "load_count") == [(5, 2)]

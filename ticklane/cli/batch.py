@@ -94,7 +94,7 @@ def validate(spark: SparkSession, log: str, output: str) -> None:
 
 
 def rollup(spark: SparkSession, log: str, output: str, before: str | None = None) -> None:
-    """Merge the days of the log that are new, up to a date, into the hourly summary."""
+    """Merge the days of the log that are new or have grown, up to a date, into the hourly summary."""
     applied = refresh_rollup(read_log(spark, log), output, date.fromisoformat(before) if before else None)
     logger.info("Applied %d loads", len(applied))
 

@@ -1,17 +1,16 @@
 """Retraining every day on the days before, and predicting the new day without looking ahead."""
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import utc_date
+from ticklane.functions.epoch import DAY_MS, bucket_number, iso_date
 from ticklane.operators.concurrency import side_by_side
 from ticklane.operators.series import next_value
 from ticklane.plans.learning.forest import Forest, ModelStore, with_prediction
 from ticklane.plans.learning.labels import label_trades
 from ticklane.schemas import TRAINING_COLUMNS
-from ticklane.sources.history import history_table
+from ticklane.sources.commits import Mode
+from ticklane.sources.history import with_trade_date
 from ticklane.sources.scratch import scratch_path
 from ticklane.sources.tables import Table
 
@@ -23,57 +22,64 @@ def walk_forward(history: DataFrame, output: str, training_days: int = 3, forest
     """Predict each day's labelled trades with a forest fitted to the days before, and return them all.
 
     A training row counts only if its label was known before the day began, so the last trade before
-    midnight is left out. Each day's model is saved in ``models/<date>`` and its predictions are
-    appended to ``predictions``. A rerun redoes neither, so give it whole days only.
+    midnight is left out. Each day's model is saved in ``models/<date>``, and a rerun keeps it. The
+    day's rows in ``predictions`` are replaced whenever its labelled trades have changed, so the job
+    may run in the middle of a day.
     """
     spark = history.sparkSession
-    labelled = _labelled_by_date(history)
-    predictions = Table(spark, f"{output}/predictions")
-    done = {commit.tag for commit in predictions.commits()}
-    due = [(day, size) for day, size in _training_sizes(labelled, training_days) if str(day) not in done]
+    labelled = _labelled_by_day(history)
+    predictions = Table(spark, f"{output}/predictions", partition="day_no")
+    due = [day for day in _days_to_predict(labelled, training_days) if not predictions.tagged(day.state)]
 
-    def predict(day: date) -> DataFrame:
-        store = ModelStore(spark, f"{output}/models/{day}")
-        if store.commits():
+    def predict(day: Row) -> DataFrame:
+        store = ModelStore(spark, f"{output}/models/{day.date}")
+        if store.exists():
             model = store.load()
         else:
-            model = forest.fit(labelled.where(_trains_for(day, training_days)), "record_id")
+            model = forest.fit(labelled.where(_trains_for(day.day_no, training_days)), "record_id")
             store.publish(model)
-        return with_prediction(labelled.where(F.col("trade_date") == day), model)
+        scored = with_prediction(labelled.where(F.col("day_no") == day.day_no), model)
+        train_count = F.lit(day.train_count).cast("bigint").alias("train_count")
+        return with_trade_date(scored).select("record_id", "trade_date", train_count, "target", "prediction", "day_no")
 
     for first in range(0, len(due), _DAYS_AT_ONCE):
-        sizes = dict(due[first : first + _DAYS_AT_ONCE])
-        for day, scored in zip(sizes, side_by_side(spark, predict, sizes, _DAYS_AT_ONCE)):
-            train_count = F.lit(sizes[day]).cast("bigint").alias("train_count")
-            predictions.append(scored.select("record_id", "trade_date", train_count, "target", "prediction"), str(day))
-    return predictions.read() if done or due else spark.createDataFrame([], _PREDICTIONS)
+        days = due[first : first + _DAYS_AT_ONCE]
+        for day, scored in zip(days, side_by_side(spark, predict, days, _DAYS_AT_ONCE)):
+            with predictions.commit(Mode.REPLACE_PARTITIONS, day.state) as folder:
+                predictions.write_files(scored, folder)
+    return predictions.read().drop("day_no") if predictions.exists() else spark.createDataFrame([], _PREDICTIONS)
 
 
-def _labelled_by_date(history: DataFrame) -> DataFrame:
-    """The labelled trades, stored by date so that each fit reads only its own few days."""
+def _labelled_by_day(history: DataFrame) -> DataFrame:
+    """The labelled trades, stored by day so that each fit reads only its own few."""
     labelled = label_trades(history, next_time=next_value("original_time")).select(
         "record_id",
+        "original_time",
         *TRAINING_COLUMNS,
-        utc_date("next_time").alias("label_date"),
-        utc_date("original_time").alias("trade_date"),
+        bucket_number("next_time", DAY_MS).alias("label_day_no"),
+        bucket_number("original_time", DAY_MS).alias("day_no"),
     )
-    table = history_table(history.sparkSession, scratch_path(history.sparkSession, "labelled"))
+    table = Table(history.sparkSession, scratch_path(history.sparkSession, "labelled"), partition="day_no")
     table.replace(labelled)
     return table.read()
 
 
-def _trains_for(day: date, training_days: int) -> Column:
-    recent = F.col("trade_date").between(day - timedelta(training_days), day - timedelta(1))
-    return recent & (F.col("label_date") < day)
+def _trains_for(day_no: int, training_days: int) -> Column:
+    return F.col("day_no").between(day_no - training_days, day_no - 1) & (F.col("label_day_no") < day_no)
 
 
-def _training_sizes(labelled: DataFrame, training_days: int) -> list[tuple[date, int]]:
-    """The days that have both trades to predict and rows to train on, with the number of those rows."""
-    counts = labelled.groupBy("trade_date", "label_date").count()
-    reach = counts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(training_days))))
-    day = F.date_add("trade_date", F.col("ahead"))
-    days = reach.groupBy(day.alias("day")).agg(
-        F.bool_or(F.col("ahead") == 0).alias("has_trades"),
-        F.sum(F.when(F.col("label_date") < day, F.col("count"))).alias("train_count"),
+def _days_to_predict(labelled: DataFrame, training_days: int) -> list[Row]:
+    """The days that have both trades and rows to train on. A day's ``state`` changes whenever its result would."""
+    digest = F.bit_xor(F.xxhash64("record_id", *TRAINING_COLUMNS)).alias("digest")
+    parts = labelled.groupBy("day_no", "label_day_no").agg(
+        F.count("*").alias("rows"), digest, F.min("original_time").alias("first_ms")
+    )
+    reach = parts.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(training_days))))
+    day_no, is_own = F.col("day_no") + F.col("ahead"), F.col("ahead") == 0
+    days = reach.groupBy(day_no.alias("day_no")).agg(
+        iso_date(F.min(F.when(is_own, F.col("first_ms")))).alias("date"),
+        F.bit_xor(F.when(is_own, F.col("digest"))).alias("digest"),
+        F.sum(F.when(F.col("label_day_no") < day_no, F.col("rows"))).alias("train_count"),
     )
-    return sorted(days.where(F.col("has_trades") & (F.col("train_count") > 0)).select("day", "train_count").collect())
+    usable = days.where(F.col("date").isNotNull() & (F.col("train_count") > 0))
+    return sorted(usable.withColumn("state", F.concat_ws("_", "date", "train_count", F.hex("digest"))).collect())

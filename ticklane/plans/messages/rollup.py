@@ -1,62 +1,63 @@
-"""An hourly summary per symbol that is kept up to date from daily loads of the log."""
+"""An hourly summary per symbol that is kept up to date from daily loads of the log.
+
+What each load adds to each hour is stored beside the summary. When a day turns out to have grown,
+its share is replaced, and only the hours that it touches are summed again.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklane.functions.epoch import DAY_MS, HOUR_MS, parse_instant, utc_date
+from ticklane.functions.epoch import DAY_MS, HOUR_MS, bucket_number, parse_instant, utc_date
 from ticklane.functions.trades import trade_value
 from ticklane.operators.buckets import time_bucket
 from ticklane.operators.usable import sized
 from ticklane.operators.wire import decode_trades
-from ticklane.sources.tables import KeyedTable, union_present
+from ticklane.sources.scratch import materialize, scratch_scope
+from ticklane.sources.tables import KeyedTable, slots_in, union_present
 
 _KEYS = ("symbol", "bucket_ms")
-_MERGES = {
-    "trade_count": F.sum,
-    "volume": F.sum,
-    "turnover": F.sum,
-    "low_price": F.min,
-    "high_price": F.max,
-    "load_count": lambda name: F.sum(name).cast("int"),
-}
+_MERGES = {"trade_count": F.sum, "volume": F.sum, "turnover": F.sum, "low_price": F.min, "high_price": F.max}
+# Between the date and the number of messages, in the tag of a load's commit.
+_SIZE_MARK = "-of-"
 
 
 def rollup_table(spark: SparkSession, path: str) -> KeyedTable:
     """The summary, with one row per symbol and hour."""
-    return KeyedTable(spark, path, _KEYS)
+    return KeyedTable(spark, path, _KEYS, slot=_trade_day())
 
 
 def refresh_rollup(log: DataFrame, path: str, before: date | None = None) -> list[date]:
-    """Apply the loads that the summary lacks, oldest first, and return their dates.
+    """Apply the loads that are new or have grown, oldest first and up to ``before``, and return their dates.
 
-    A load is all that was logged on one UTC date, and it is applied only once. On a live log, pass
-    today as ``before`` to leave the unfinished day for later.
+    A load is all that was logged on one UTC date, so the job may run at any time of day.
     """
     table = rollup_table(log.sparkSession, path)
-    applied = {commit.tag for commit in table.changes.commits()}
-    logged_days = log.select(utc_date(F.unix_millis("logged_at"))).distinct().collect()
-    due = [day for (day,) in sorted(logged_days) if str(day) not in applied and (before is None or day < before)]
+    applied = _applied_sizes(table)
+    sizes = _load_sizes(log, applied)
+    due = [day for day, size in sorted(sizes.items()) if size > applied.get(day, 0) and (not before or day < before)]
     for day in due:
         apply_load(log, day, path)
-    if not applied and not due:
-        table.replace(summarize_hours(log.where(F.lit(False))))
+    if not table.changes.exists():
+        table.upsert(_merged(summarize_hours(log.where(F.lit(False)))))
     return due
 
 
 def apply_load(log: DataFrame, day: date, path: str) -> bool:
     """Merge one day's messages into the hours that they belong to, however old. False if done before."""
-    start_ms = parse_instant(day.isoformat())
-    start, end = (F.timestamp_millis(F.lit(bound)) for bound in (start_ms, start_ms + DAY_MS))
-    load = log.where((F.col("logged_at") >= start) & (F.col("logged_at") < end))
-
-    table = rollup_table(log.sparkSession, path)
-    parts = union_present(summarize_hours(load).withColumn("is_changed", F.lit(True)), table.read_before(str(day)))
-    merged = parts.groupBy(*_KEYS).agg(
-        F.bool_or("is_changed").alias("is_changed"), *(merge(name).alias(name) for name, merge in _MERGES.items())
-    )
-    return table.upsert(merged.where("is_changed").drop("is_changed"), tag=str(day))
+    spark = log.sparkSession
+    load = log.where((F.col("logged_at") >= _midnight(day)) & (F.col("logged_at") < _midnight(day, days_later=1)))
+    table, tag = rollup_table(spark, path), f"{day}{_SIZE_MARK}{load.count()}"
+    if table.changes.tagged(tag):
+        return False
+    shares = KeyedTable(spark, f"{path}/_loads", (*_KEYS, "load_date"), slot=_trade_day())
+    with scratch_scope(spark):
+        share = materialize(summarize_hours(load).withColumn("load_date", F.lit(day)))
+        stored = shares.read_slots(slots_in(share, _trade_day()))
+        others = None if stored is None else stored.where(F.col("load_date") != day).join(share, list(_KEYS), "semi")
+        shares.upsert(share, tag)
+        return table.upsert(_merged(union_present(share, others)), tag)
 
 
 def summarize_hours(load: DataFrame) -> DataFrame:
@@ -68,5 +69,36 @@ def summarize_hours(load: DataFrame) -> DataFrame:
         F.sum(trade_value()).alias("turnover"),
         F.min("price").alias("low_price"),
         F.max("price").alias("high_price"),
-        F.lit(1).alias("load_count"),
     )
+
+
+def _merged(shares: DataFrame) -> DataFrame:
+    merged = (merge(name).alias(name) for name, merge in _MERGES.items())
+    return shares.groupBy(*_KEYS).agg(*merged, F.count("*").cast("int").alias("load_count"))
+
+
+def _applied_sizes(table: KeyedTable) -> dict[date, int]:
+    """The number of messages that each load had when it was last applied."""
+    loads = (commit.tag.split(_SIZE_MARK) for commit in table.changes.commits() if _SIZE_MARK in commit.tag)
+    return {date.fromisoformat(day): int(size) for day, size in loads}
+
+
+def _load_sizes(log: DataFrame, applied: dict[date, int]) -> dict[date, int]:
+    """Messages per day. Days before the last applied one are read only if the log's row count shows a change."""
+
+    def per_day(messages: DataFrame) -> dict[date, int]:
+        return dict(messages.groupBy(utc_date(F.unix_millis("logged_at"))).count().collect())
+
+    if applied:
+        sizes = applied | per_day(log.where(F.col("logged_at") >= _midnight(max(applied))))
+        if sum(sizes.values()) == log.count():
+            return sizes
+    return per_day(log)
+
+
+def _midnight(day: date, days_later: int = 0) -> Column:
+    return F.timestamp_millis(F.lit(parse_instant(day.isoformat()) + days_later * DAY_MS))
+
+
+def _trade_day() -> Column:
+    return bucket_number("bucket_ms", DAY_MS)
