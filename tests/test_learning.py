@@ -3,6 +3,7 @@
 import math
 import random
 import time
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
@@ -15,13 +16,15 @@ from tests import builders
 from tests.builders import INF, NAN, rows_of, table, values_of
 from ticklane import schemas
 from ticklane.functions.epoch import DAY_MS
+from ticklane.plans.history.records import to_records
 from ticklane.plans.learning import evaluation, labels, queries, scoring, training
 from ticklane.plans.learning.drift import feature_drift
 from ticklane.plans.learning.examples import HEADER, import_lines, imported_tables, read_examples
-from ticklane.plans.learning.external import score_with_fallback
+from ticklane.plans.learning.external import BatchScorer, score_with_fallback
 from ticklane.plans.learning.forest import Forest, ModelStore, feature_assembler, with_prediction
 from ticklane.plans.learning.walk_forward import walk_forward
 from ticklane.sources import exports
+from ticklane.sources.dataset import read_table
 from ticklane.sources.landed import read_csv_lines
 
 SMALL_FOREST = Forest(trees=5, depth=4)
@@ -105,7 +108,7 @@ def test_a_model_depends_neither_on_row_order_nor_on_being_saved(spark, tiny_dir
     store.publish(SMALL_FOREST.fit(examples.repartition(5)))
     loaded, fitted = store.load(), SMALL_FOREST.fit(examples)
     assert rows_of(with_prediction(examples, loaded)) == rows_of(with_prediction(examples, fitted))
-    assert loaded.binning.getInputCols() == list(schemas.FEATURES)
+    assert loaded.features == schemas.FEATURES
 
 
 def test_looking_cells_up_gives_the_answers_of_the_trees(spark, tiny_dir):
@@ -118,14 +121,30 @@ def test_looking_cells_up_gives_the_answers_of_the_trees(spark, tiny_dir):
     )
 
 
-def test_growing_on_counts_agrees_with_growing_on_the_examples(spark, data_dir):
+def test_the_forest_agrees_with_an_independent_one_on_live_trades(spark, data_dir):
     examples = feature_assembler().transform(queries.training_examples(spark, data_dir))
-    plain = RandomForestClassifier(labelCol="target", predictionCol="plain", numTrees=20, maxDepth=8, seed=1)
-    both = with_prediction(plain.fit(examples).transform(examples), Forest(trees=20).fit(examples))
-    agreement, ours, theirs = both.selectExpr(
-        "avg(int(prediction = plain))", "avg(int(prediction = target))", "avg(int(plain = target))"
-    ).first()
-    assert agreement > 0.9 and ours > theirs - 0.02
+    plain = RandomForestClassifier(labelCol="target", predictionCol="plain", numTrees=20, maxDepth=12, seed=1)
+    scored = with_prediction(to_records(read_table(spark, data_dir, "trade_log")), Forest(trees=20).fit(examples))
+    both = plain.fit(examples).transform(feature_assembler().transform(scored.where("prediction_ok")))
+    assert both.selectExpr("avg(int(prediction = plain))").first()[0] > 0.9
+
+
+@pytest.mark.parametrize(("max_examples", "expected"), [(None, 600), (150, 150)])
+def test_each_tree_draws_from_the_examples_themselves(spark, planted_lines, tmp_path, max_examples, expected):
+    Forest(trees=20, depth=1, max_examples=max_examples).fit(read_examples(planted_lines)).forest.save(f"{tmp_path}/m")
+    roots = spark.read.parquet(f"{tmp_path}/m/data").where("nodeData.id = 0")
+    drawn = values_of(roots, "nodeData.rawCount", by="treeID")
+    assert np.mean(drawn) == pytest.approx(expected, rel=0.2) and len(set(drawn)) > 5
+
+
+def test_csv_columns_are_found_by_their_names_or_the_file_is_refused(spark, tmp_path):
+    (tmp_path / "reordered.csv").write_text('id,"target",is_buy,quantity,price\n7,1,0,2.5,10\n1,0,2.5,1\n')
+    (tmp_path / "bare.csv").write_text("20,3,1,0\n")
+    examples = read_examples(read_csv_lines(spark, str(tmp_path)))
+    assert rows_of(examples, *schemas.TRAINING_COLUMNS) == [(10.0, 2.5, 0.0, 1), (20.0, 3.0, 1.0, 0)]
+    (tmp_path / "other.csv").write_text("price,amount,is_buy,target\n1,1,1,1\n")
+    with pytest.raises(ValueError, match="other.csv"):
+        read_csv_lines(spark, str(tmp_path))
 
 
 def test_a_missing_or_half_written_model_is_never_loaded(spark, trained, tmp_path):
@@ -186,12 +205,12 @@ def test_tuning_saves_the_shallowest_of_the_best_forests(spark, planted_lines, t
     assert ModelStore(spark, str(tmp_path)).load().forest.getMaxDepth() == 5
 
 
-def test_daily_retraining_never_looks_ahead_and_goes_on_where_it_stopped(spark, tmp_path):
+def test_daily_retraining_never_looks_ahead_and_completes_a_day_that_it_had_begun(spark, tmp_path):
     days = [0] * 4 + [1] * 4 + [2] * 4 + [9] * 4
     trades = ({"original_time": day * DAY_MS + n, "price": float(n)} for n, day in enumerate(days))
     history = builders.history(spark, trades)
 
-    walk_forward(history.where("record_id <= 9"), str(tmp_path), forest=SMALL_FOREST)
+    walk_forward(history.where("record_id <= 7"), str(tmp_path), forest=SMALL_FOREST)
     first_model = ModelStore(spark, f"{tmp_path}/models/1970-01-02").commits()
     predictions = walk_forward(history, str(tmp_path), forest=SMALL_FOREST)
 
@@ -253,3 +272,30 @@ def test_a_failing_scorer_is_asked_once_and_costs_only_its_own_row(spark, tmp_pa
     assert [row[1:] for row in scored] == [(outcome, int(outcome == "scored")) for outcome in outcomes]
     assert [file.read_text() for file in tmp_path.iterdir()] == ["x"] * 7
     assert time.monotonic() - started < 45
+
+
+def priced_by_number(spark, count):
+    return spark.range(count, numPartitions=1).selectExpr("id", "double(id) AS price", "1D AS quantity", "1D AS is_buy")
+
+
+def test_calls_overlap_and_a_scorer_that_retries_for_ever_is_left_behind(spark):
+    def scorer(price, quantity, is_buy):
+        for _ in range(600 if price == 0 else 3):
+            with suppress(BaseException):
+                time.sleep(0.1)
+        return {"prediction": 1}
+
+    started = time.monotonic()
+    outcomes = values_of(score_with_fallback(priced_by_number(spark, 160), scorer, timeout=2), "outcome", by="id")
+    assert outcomes == ["failed", *["scored"] * 159]
+    assert time.monotonic() - started < 30
+
+
+def test_a_batch_scorer_is_asked_for_many_rows_at_once(spark):
+    def score(rows):
+        if [5.0, 1.0, 1.0] in rows:
+            raise ConnectionError
+        return [{"prediction": len(rows)}] * len(rows)
+
+    scored = score_with_fallback(priced_by_number(spark, 10), BatchScorer(score, rows=4))
+    assert values_of(scored, "prediction", by="id") == [4] * 4 + [0] * 4 + [2] * 2

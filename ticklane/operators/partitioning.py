@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 
 _MIN_PARTITION_ROWS = 4_000
 _MAX_PARTITION_ROWS = 500_000
+_SMALL_INPUT_PARTITIONS = 8
 
 
-def in_stable_partitions(rows: DataFrame, id_column: str) -> DataFrame:
-    """Deal and sort rows by a unique id.
+def in_stable_partitions(rows: DataFrame, id_column: str, row_count: int | None = None) -> DataFrame:
+    """Deal and sort rows by a unique id, into a number of partitions that depends on their count alone.
 
     MLlib seeds its random draws per partition and makes them in row order. A fixed layout gives the
-    same model however the input was stored, and the same draws again if an executor is lost.
+    same model on any cluster, and the same draws again if an executor is lost.
     """
-    row_count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(row_count / _MIN_PARTITION_ROWS))
-    partitions = max(1, busy_cores, math.ceil(row_count / _MAX_PARTITION_ROWS))
+    row_count = rows.count() if row_count is None else row_count
+    at_least = min(_SMALL_INPUT_PARTITIONS, math.ceil(row_count / _MIN_PARTITION_ROWS))
+    partitions = max(1, at_least, math.ceil(row_count / _MAX_PARTITION_ROWS))
     return rows.repartition(partitions, id_column).sortWithinPartitions(id_column)

@@ -91,7 +91,7 @@ def logistic_baseline(examples: DataFrame) -> DataFrame:
 
 
 def _fit_with_holdout(examples: DataFrame, forest: Forest) -> tuple[DirectionModel, DataFrame]:
-    split = stratified_split(examples, "line_id", seed=forest.seed)
+    split = materialize(stratified_split(examples, "line_id", seed=forest.seed))
     is_test = F.col("split_name") == "test"
     return forest.fit(split.where(~is_test)), split.where(is_test)
 

@@ -17,14 +17,20 @@ HEADER = ",".join(TRAINING_COLUMNS)
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome`` and, if that is ``ok``, its values under the declared schema.
 
-    Spark's CSV reader can tell only that a line is malformed. This says why.
+    Spark's CSV reader can tell only that a line is malformed. This says why. Fields are found by
+    the names in the column ``header`` where there is one, and else by their usual places.
     """
     line, fields = F.col("csv_line"), F.col("fields")
-    numbers = {name: parse_number(F.get(fields, place)) for place, name in enumerate(TRAINING_COLUMNS)}
+    names, is_header = F.lit(list(TRAINING_COLUMNS)), line == HEADER
+    if "header" in lines.columns:
+        names = F.coalesce("header", names)
+        is_header = F.transform(fields, lambda field: F.btrim(field, F.lit(' "'))) == names
+    places = {name: F.array_position(names, name).cast("int") - 1 for name in TRAINING_COLUMNS}
+    numbers = {name: parse_number(F.get(fields, place)) for name, place in places.items()}
     outcome = (
         F.when(F.coalesce(line, F.lit("")) == "", "blank")
-        .when(line == HEADER, "header")
-        .when(F.size(fields) != len(TRAINING_COLUMNS), "bad_shape")
+        .when(is_header, "header")
+        .when(F.size(fields) != F.size(names), "bad_shape")
         .when(~is_finite(*FEATURES), "bad_feature")
         .when(F.col("target").isin(0, 1), OK)
         .otherwise("bad_target")

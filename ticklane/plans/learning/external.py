@@ -1,11 +1,11 @@
 """Scoring with a function of the user's own, such as a call to a prediction service."""
 
-import math
-import signal
 import sys
 import threading
 import time
-from collections.abc import Callable, Mapping
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -15,80 +15,112 @@ from pyspark.sql import functions as F
 from ticklane.functions.numbers import is_finite
 from ticklane.schemas import FEATURES
 
-# Takes price, quantity and the buy flag, and replies like ``{"prediction": 1}``.
-Scorer = Callable[[float, float, float], Mapping[str, object] | None]
+# Such as ``{"prediction": 1}``.
+Reply = Mapping[str, object] | None
+# Takes price, quantity and the buy flag.
+Scorer = Callable[[float, float, float], Reply]
 
 TIMEOUT_SECONDS = 1.0
+CALLS_AT_ONCE = 16
+
 _INT_RANGE = range(-(2**31), 2**31)
+_FAILED = ("failed", 0)
+# With this many threads stuck in a worker the scorer is taken to be down, and rows fail unasked.
+_MAX_THREADS = 1_024
 
 # Executors then need no copy of this package to run the scoring loop.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def score_with_fallback(rows: DataFrame, scorer: Scorer, timeout: float = TIMEOUT_SECONDS) -> DataFrame:
+@dataclass(frozen=True)
+class BatchScorer:
+    """A scorer that takes up to ``rows`` lists of features in one call, and gives a reply for each."""
+
+    score: Callable[[list[list[float]]], Sequence[Reply]]
+    rows: int = 1_000
+
+
+def score_with_fallback(
+    rows: DataFrame,
+    scorer: Scorer | BatchScorer,
+    timeout: float = TIMEOUT_SECONDS,
+    calls_at_once: int = CALLS_AT_ONCE,
+) -> DataFrame:
     """Ask the scorer once for each row of a table or stream, and keep the row whatever happens.
 
     ``outcome`` is ``scored``, ``invalid`` (no finite features, so the scorer was not asked),
-    ``failed`` (it raised or took longer than ``timeout`` seconds) or ``no_answer``. The
-    ``prediction`` is 0 unless the row was scored. Rows reach Python in Arrow batches.
+    ``failed`` (the call raised or took longer than ``timeout`` seconds) or ``no_answer``. The
+    ``prediction`` is 0 unless the row was scored. Each task has up to ``calls_at_once`` calls under
+    way, in as many threads; pass 1 for a scorer that cannot share them.
     """
+    batched = scorer if isinstance(scorer, BatchScorer) else BatchScorer(lambda asked: [scorer(*asked[0])], rows=1)
+
+    def ask(asked: list[list[float]]) -> list[tuple[str, int]]:
+        return [_outcome(reply) for reply, _ in zip(batched.score(asked), asked, strict=True)]
 
     @F.pandas_udf("outcome string, prediction int")
-    def ask_each(is_valid: pd.Series, features: pd.DataFrame) -> pd.DataFrame:
-        questions = zip(is_valid.tolist(), features.to_numpy().tolist())
-        with _TimeLimit(timeout) as limit:
-            answers = [_ask(scorer, row, limit) if valid else ("invalid", 0) for valid, row in questions]
-        return pd.DataFrame(answers, columns=["outcome", "prediction"])
+    def ask_all(is_valid: pd.Series, features: pd.DataFrame) -> pd.DataFrame:
+        valid = features[is_valid].to_numpy().tolist()
+        questions = [valid[first : first + batched.rows] for first in range(0, len(valid), batched.rows)]
+        results = _TimedCalls(ask, questions, timeout).run(calls_at_once)
+        answers = (answer for asked, result in zip(questions, results) for answer in result or [_FAILED] * len(asked))
+        in_order = [next(answers) if is_asked else ("invalid", 0) for is_asked in is_valid]
+        return pd.DataFrame(in_order, columns=["outcome", "prediction"])
 
     # Nondeterministic keeps the optimizer from repeating the call.
-    answer = ask_each.asNondeterministic()(is_finite(*FEATURES), F.struct(*FEATURES))
+    answer = ask_all.asNondeterministic()(is_finite(*FEATURES), F.struct(*FEATURES))
     return rows.drop("outcome", "prediction").withColumn("_answer", answer).select("*", "_answer.*").drop("_answer")
 
 
-class _TimeLimit:
-    """Interrupts calls that overrun. One ticking alarm serves a whole batch, so a quick call costs nothing."""
-
-    _TICKS_PER_LIMIT = 10
-
-    def __init__(self, seconds: float):
-        self._seconds = seconds
-        self._deadline = math.inf
-        self._can_interrupt = hasattr(signal, "setitimer") and threading.current_thread() is threading.main_thread()
-
-    def __enter__(self) -> "_TimeLimit":
-        if self._can_interrupt:
-            self._handler_before = signal.signal(signal.SIGALRM, self._check)
-            tick = self._seconds / self._TICKS_PER_LIMIT
-            signal.setitimer(signal.ITIMER_REAL, tick, tick)
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        if self._can_interrupt:
-            signal.setitimer(signal.ITIMER_REAL, 0)
-            signal.signal(signal.SIGALRM, self._handler_before)
-
-    def call(self, scorer: Scorer, features: list[float]) -> Mapping[str, object] | None:
-        deadline = self._deadline = time.monotonic() + self._seconds
-        try:
-            reply = scorer(*features)
-        finally:
-            self._deadline = math.inf
-        # A scorer can swallow the interruption, or sit in native code that it does not reach.
-        if time.monotonic() > deadline:
-            raise TimeoutError
-        return reply
-
-    def _check(self, *_: object) -> None:
-        if time.monotonic() > self._deadline:
-            self._deadline = math.inf
-            raise TimeoutError
+class _TimedCalls:
+    """Calls a function on each argument in a few threads. One that raises or overruns gives None.
 
+    An overdue call is not interrupted, which it could swallow. It is left behind in its thread, and
+    a new thread takes over the remaining arguments.
+    """
 
-def _ask(scorer: Scorer, features: list[float], limit: _TimeLimit) -> tuple[str, int]:
+    _POLL_SECONDS = 0.005
+
+    def __init__(self, function: Callable, arguments: Sequence, timeout: float):
+        self._function, self._timeout = function, timeout
+        self._waiting = deque(enumerate(arguments))
+        self._results: list = [None] * len(arguments)
+        self._deadlines: dict[threading.Thread, float] = {}
+
+    def run(self, calls_at_once: int) -> list:
+        working: list[threading.Thread] = []
+        while True:
+            if self._waiting and len(working) < calls_at_once and threading.active_count() < _MAX_THREADS:
+                working.append(threading.Thread(target=self._work, daemon=True))
+                working[-1].start()
+            if not working:
+                return self._results
+            working[0].join(self._POLL_SECONDS)
+            now = time.monotonic()
+            working = [thread for thread in working if thread.is_alive() and self._deadlines.get(thread, now) >= now]
+
+    def _work(self) -> None:
+        thread = threading.current_thread()
+        while True:
+            try:
+                index, argument = self._waiting.popleft()
+            except IndexError:
+                return
+            deadline = self._deadlines[thread] = time.monotonic() + self._timeout
+            try:
+                result = self._function(argument)
+            except Exception:
+                result = None
+            if time.monotonic() > deadline:
+                return
+            self._results[index] = result
+
+
+def _outcome(reply: Reply) -> tuple[str, int]:
     try:
-        prediction = (limit.call(scorer, features) or {}).get("prediction")
+        prediction = (reply or {}).get("prediction")
         if prediction is None:
             return "no_answer", 0
-        return ("scored", int(prediction)) if int(prediction) in _INT_RANGE else ("failed", 0)
-    except Exception:
-        return "failed", 0
+        return ("scored", int(prediction)) if int(prediction) in _INT_RANGE else _FAILED
+    except (AttributeError, OverflowError, TypeError, ValueError):
+        return _FAILED

@@ -1,112 +1,90 @@
 """The direction forest: fitting it, keeping its versions, and scoring with it inside the JVM.
 
-MLlib's trees split only between quantile bins, so all examples that share their bins look alike to
-them. With three features there are only a few thousand such cells, which is used twice:
-
-* Training counts the examples per cell and class in one aggregation, and grows the trees on those
-  counts. Every example counts, but is not visited again for each level of each tree.
-* Scoring asks the trees once per cell, and then looks each row's cell up.
+MLlib's trees split each feature at a few dozen thresholds at most, which cut the space of three
+features into a few thousand cells. Scoring asks the trees once per cell and then looks each row's
+cell up, which gives their exact answer at a fraction of the cost of walking them.
 """
 
 import json
 import math
-from collections.abc import Sequence
+import re
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklane.functions.numbers import finite_or, is_finite
+from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import predicted_class
-from ticklane.operators.quantiles import even_quantiles
+from ticklane.operators.partitioning import in_stable_partitions
 from ticklane.operators.sampling import SEED
-from ticklane.schemas import FEATURES
+from ticklane.schemas import FEATURES, TRAINING_COLUMNS
 from ticklane.sources.commits import Commit, Output
-from ticklane.sources.scratch import materialize
-
-_BINS = [f"{name}_bin" for name in FEATURES]
 
-# A cell's examples are dealt into this many lots, and it is lots that each tree draws at random.
-_LOTS_PER_CELL = 4
-# MLlib seeds its draws per partition, so a fixed layout gives the same forest on any cluster.
-_LOT_PARTITIONS = 4
+# The values per feature among which MLlib looks for splits. Its cube bounds the number of cells.
+_BINS = 32
 # Declaring both classes saves MLlib a pass, and lets it fit examples that all have one target.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 class DirectionModel:
-    """A fitted MLlib pipeline from price, quantity and the buy flag to a class: bins, vector, forest."""
+    """A fitted MLlib pipeline from price, quantity and the buy flag to a class."""
 
     def __init__(self, spark: SparkSession, pipeline: PipelineModel):
         self.spark = spark
         self.pipeline = pipeline
-        self.binning: Bucketizer = pipeline.stages[0]
+        self.features = tuple(pipeline.stages[0].getInputCols())
         self.forest: RandomForestClassificationModel = pipeline.stages[-1]
-        if self.binning.getInputCols() != list(FEATURES):
-            raise ValueError(f"The model takes {self.binning.getInputCols()}, not {FEATURES}")
+        if self.features != FEATURES:
+            raise ValueError(f"The model takes {self.features}, not {FEATURES}")
 
     @cached_property
-    def class_of_cell(self) -> Column:
-        """The pipeline's own answer for a row whose features have been binned."""
-        sizes = [len(edges) - 1 for edges in self.binning.getSplitsArray()]
-        strides = [math.prod(sizes[place + 1 :]) for place in range(len(sizes))]
-        bins = {name: F.floor(F.col("id") / stride) % size for name, stride, size in zip(_BINS, strides, sizes)}
-        grid = self.spark.range(math.prod(sizes), numPartitions=1)
-        cells = PipelineModel(self.pipeline.stages[1:]).transform(grid.withColumns(bins))
+    def predicted(self) -> Column:
+        """The pipeline's own answer for a row with finite features."""
+        splits = set(re.findall(r"feature (\d) <= (\S+)\)", self.forest.toDebugString))
+        cuts = [sorted(float(cut) for feature, cut in splits if int(feature) == at) for at in range(len(FEATURES))]
+        sizes = [len(own) + 1 for own in cuts]
+        strides = [math.prod(sizes[at + 1 :]) for at in range(len(sizes))]
+
+        # A cell reaches up to and including a cut, so that cut can stand for it.
+        corners = {
+            name: _constant([*own, math.inf], "double")[(F.floor(F.col("id") / stride) % size).cast("int")]
+            for name, own, stride, size in zip(FEATURES, cuts, strides, sizes)
+        }
+        cells = self.pipeline.transform(self.spark.range(math.prod(sizes), numPartitions=1).withColumns(corners))
         classes = [int(found) for _, found in sorted(cells.select("id", "prediction").collect())]
-        cell = sum(F.col(name).cast("int") * stride for name, stride in zip(_BINS, strides))
-        return F.from_json(F.lit(json.dumps(classes)), "array<int>")[cell]
-
-
-@dataclass(frozen=True)
-class CountedExamples:
-    """Examples reduced to ``lots`` with a cell, a target and a count. Their number is bounded by the bins."""
-
-    binning: Bucketizer
-    lots: DataFrame
+        cell = sum(F.expr(_cuts_below(name, own)) * stride for name, own, stride in zip(FEATURES, cuts, strides))
+        return _constant(classes, "int")[cell]
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The settings of a random forest (Breiman, 2001) on unscaled features and unweighted classes."""
+    """The settings of a random forest (Breiman, 2001) on unscaled features and unweighted classes.
+
+    ``max_examples`` bounds the labelled rows that it is fitted to. Of more than that, a seeded random
+    sample of about that size is used; None uses all, however many.
+    """
 
     trees: int = 100
     depth: int = 8
-    bins: int = 32
     seed: int = SEED
+    max_examples: int | None = 50_000_000
 
     def fit(self, examples: DataFrame, id_column: str = "line_id") -> DirectionModel:
-        """Fit to all the examples. The model does not depend on their order or partitioning."""
-        return self.grow(self.count(examples, id_column))
-
-    def count(self, examples: DataFrame, id_column: str = "line_id") -> CountedExamples:
-        """The first half of fitting, and the only one that reads the examples."""
-        binning = Bucketizer(splitsArray=_bin_edges(examples, self.bins), inputCols=list(FEATURES), outputCols=_BINS)
-        lot = F.pmod(F.hash(F.lit(self.seed), id_column), F.lit(_LOTS_PER_CELL)).alias("lot")
-        # As plain integers the bins stay ordered. The bucketizer marks them as mere categories.
-        cell = (F.col(name).cast("int").alias(name) for name in _BINS)
-        lots = materialize(binning.transform(examples).groupBy(*cell, "target", lot).count())
-        layout = (*_BINS, "target", "lot")
-        return CountedExamples(binning, lots.repartition(_LOT_PARTITIONS, *layout).sortWithinPartitions(*layout))
-
-    def grow(self, counted: CountedExamples) -> DirectionModel:
-        """The second half."""
-        assembler = feature_assembler(_BINS)
-        classifier = RandomForestClassifier(
-            labelCol="target",
-            weightCol="count",
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            maxBins=self.bins + 1,
-            seed=self.seed,
-            cacheNodeIds=True,
-        )
-        forest = classifier.fit(assembler.transform(counted.lots).withMetadata("target", _TWO_CLASSES))
-        return DirectionModel(counted.lots.sparkSession, PipelineModel([counted.binning, assembler, forest]))
+        """Grow each tree on a bootstrap sample of the examples. Their order and partitioning do not matter."""
+        rows, count = examples.select(id_column, *TRAINING_COLUMNS), examples.count()
+        if not count:
+            raise ValueError("There are no examples to train on")
+        used = min(count, self.max_examples or count)
+        drawn = rows.where(F.pmod(F.xxhash64(F.lit(f"forest {self.seed}"), id_column), F.lit(count)) < used)
+        assembler = feature_assembler()
+        vectors = assembler.transform(in_stable_partitions(drawn, id_column, used)).withMetadata("target", _TWO_CLASSES)
+        shape = {"numTrees": self.trees, "maxDepth": self.depth, "maxBins": _BINS}
+        classifier = RandomForestClassifier(labelCol="target", seed=self.seed, cacheNodeIds=True, **shape)
+        return DirectionModel(examples.sparkSession, PipelineModel([assembler, classifier.fit(vectors)]))
 
 
 class ModelStore(Output):
@@ -123,9 +101,9 @@ class ModelStore(Output):
         return DirectionModel(self.spark, PipelineModel.load(f"{(version or self.latest()).folder}/model"))
 
 
-def feature_assembler(columns: Sequence[str] = FEATURES) -> VectorAssembler:
+def feature_assembler() -> VectorAssembler:
     """Packs the features, in their order, into the vector column ``features``."""
-    return VectorAssembler(inputCols=list(columns), outputCol="features")
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
 
 def with_prediction(rows: DataFrame, model: DirectionModel) -> DataFrame:
@@ -133,21 +111,19 @@ def with_prediction(rows: DataFrame, model: DirectionModel) -> DataFrame:
 
     A row without finite features gets 0, like a predicted fall; ``prediction_ok`` tells them apart.
     """
-    kept = rows.drop("prediction", "prediction_ok")
-    stand_ins = (finite_or(name, 0.0).alias(name) for name in FEATURES)
-    guarded = kept.select(F.struct("*").alias("row"), is_finite(*FEATURES).alias("prediction_ok"), *stand_ins)
-    prediction = predicted_class(F.when(F.col("prediction_ok"), model.class_of_cell))
-    return model.binning.transform(guarded).select("row.*", prediction.alias("prediction"), "prediction_ok")
+    is_ok = is_finite(*FEATURES)
+    scores = {"prediction": predicted_class(F.when(is_ok, model.predicted)), "prediction_ok": is_ok}
+    return rows.drop(*scores).withColumns(scores)
 
 
-def feature_quantiles(examples: DataFrame, parts: int) -> dict[str, list[float]]:
-    """For each feature, the last value of each of so many equal parts; nothing without examples."""
-    values = examples.unpivot([], list(FEATURES), "feature", "value")
-    return dict(even_quantiles(values, ["feature"], "value", parts).collect())
+def _constant(values: list, element_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
-def _bin_edges(examples: DataFrame, bins: int) -> list[list[float]]:
-    quantiles = feature_quantiles(examples, bins)
-    if not quantiles:
-        raise ValueError("There are no examples to train on")
-    return [[-math.inf, *sorted(set(quantiles[name])), math.inf] for name in FEATURES]
+def _cuts_below(name: str, cuts: list[float], before: int = 0) -> str:
+    """SQL for the number of sorted cuts below a feature's value, as a binary search."""
+    if not cuts:
+        return str(before)
+    middle = len(cuts) // 2
+    lower, upper = _cuts_below(name, cuts[:middle], before), _cuts_below(name, cuts[middle + 1 :], before + middle + 1)
+    return f"if({name} <= {cuts[middle]!r}D, {lower}, {upper})"

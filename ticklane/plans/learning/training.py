@@ -42,7 +42,7 @@ def train(examples: DataFrame, id_column: str, model_path: str, forest: Forest =
 
     Predictions come from the model as loaded again, which proves that what was saved works.
     """
-    split = stratified_split(examples, id_column, seed=forest.seed)
+    split = materialize(stratified_split(examples, id_column, seed=forest.seed))
     store = ModelStore(examples.sparkSession, model_path)
     version = store.publish(forest.fit(split.where(F.col("split_name") == "train"), id_column))
     return Training(version, with_prediction(split, store.load()))
@@ -73,9 +73,9 @@ def tune_depth(
     dealt = materialize(stratified_folds(examples, "line_id", folds, seed=forest.seed))
 
     def validate(fold: int) -> DataFrame:
-        counted, held_out = forest.count(dealt.where(F.col("fold") != fold)), dealt.where(F.col("fold") == fold)
+        known, held_out = dealt.where(F.col("fold") != fold), dealt.where(F.col("fold") == fold)
         scored = (
-            with_prediction(held_out, replace(forest, depth=depth).grow(counted)).withColumn("max_depth", F.lit(depth))
+            with_prediction(held_out, replace(forest, depth=depth).fit(known)).withColumn("max_depth", F.lit(depth))
             for depth in depths
         )
         return union_present(*scored)

@@ -3,13 +3,28 @@
 The text readers give the same columns as the Parquet tables, taking arrival times from the files.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ticklane.operators.joins import lookup, pin
+from ticklane.schemas import TRAINING_COLUMNS
 from ticklane.sources import files
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files in and below a folder, or a single one."""
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text files in and below a folder; each line is a ``value``."""
+    return spark.read.text(path, recursiveFileLookup=True)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, or read a single file as a stream."""
     return _file_stream(spark, max_files).schema(schema).parquet(_followed(spark, path))
@@ -31,26 +46,62 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
 
 def frames_from_lines(lines: DataFrame) -> DataFrame:
     """Feed frames saved one per line, from a text scan or stream. Their connection is unknown."""
-    return lines.select(
-        line_digest().alias("frame_id"),
+    return numbered_lines(lines).select(
+        F.col("line_id").alias("frame_id"),
         F.lit(None).cast("bigint").alias("connection_id"),
-        landed_at().alias("received_at"),
-        F.col("value").alias("body"),
+        F.col("landed_at").alias("received_at"),
+        F.col("value").cast("string").alias("body"),
     )
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of CSV files, unparsed. Their ids are stable while the files and split sizes are."""
-    return spark.read.text(path).select(
+    """The lines of training CSV files, unparsed, each with the ``header`` names of its file.
+
+    A file that starts with a number has no header. One whose header lacks a training column is an
+    error. The ids are stable while the files and split sizes are.
+    """
+    lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        "_metadata.file_name",
         F.col("value").alias("csv_line"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
     )
-
-
-def line_digest() -> Column:
-    """An id for a line that is the same on every replay. Equal lines of one file share it."""
-    return F.xxhash64("_metadata.file_path", "value")
+    first = F.min_by("csv_line", F.struct("file_block_start", "line_id"))
+    names = F.transform(F.split("first", ","), lambda name: F.btrim(name, F.lit(' "')))
+    headed = lines.groupBy("file_path").agg(first.alias("first")).where(F.col("first").rlike(r'^[ ",]*\p{L}'))
+    headers = pin(headed.select("file_path", names.alias("header")))
+    if lacking := headers.where(F.size(F.array_except(F.lit(list(TRAINING_COLUMNS)), "header")) > 0).first():
+        raise ValueError(f"{lacking.file_path} has the columns {lacking.header}, but needs {TRAINING_COLUMNS}")
+    return lookup(lines, headers, ["file_path"], "left").select("line_id", "file_name", "csv_line", "header")
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """From a text scan or stream, each line's bytes as ``value``, with ``landed_at``, ``line_no`` and ``line_id``.
+
+    Both numbers rise along a file, so equal lines stay apart, and a replay gives the same ones while
+    the split sizes are the same. Ids start from a hash of the file's path. Spark gives a streamed
+    line no position, so each task counts the lines of its splits.
+    """
+
+    def count_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counted: dict[tuple[int, int], int] = {}
+        for batch in batches:
+            for (file_id, start), part in batch.groupby(["file_id", "start"], sort=False):
+                # A split holds no more lines than bytes, except that the first may hold one more.
+                first = counted.get((file_id, start), start + (start > 0))
+                counted[file_id, start] = first + len(part)
+                numbered = part.assign(line_no=range(first, first + len(part)))
+                yield numbered.assign(line_id=file_id + numbered.line_no).drop(columns=["file_id", "start"])
+
+    placed = lines.select(
+        F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), 2).alias("file_id"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.unix_micros(landed_at()).alias("landed_at"),
+        F.col("value").cast("binary"),
+    )
+    numbered = placed.mapInPandas(count_lines, "landed_at bigint, value binary, line_no bigint, line_id bigint")
+    return numbered.withColumn("landed_at", F.timestamp_micros("landed_at"))
 
 
 def landed_at() -> Column:
@@ -59,7 +110,8 @@ def landed_at() -> Column:
 
 
 def _file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
-    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def _followed(spark: SparkSession, path: str) -> str:
