@@ -3,13 +3,15 @@
 import pytest
 
 from tests import builders
-from tests.builders import instant, rows_of, table
+from tests.builders import instant, rows_of, table, values_of
 from ticklane.operators.wire import decode_trades
-from ticklane.sources.log import LogLocation, follow_log, from_kafka_records, publish, read_log, to_log_records
+from ticklane.settings import session_settings
+from ticklane.sources import files
+from ticklane.sources.log import LogLocation, follow_log, from_kafka_records, publish, read_log, to_kafka_records
 from ticklane.sources.tables import Table
 from ticklane.streaming.run import StreamRun
 
-MESSAGES = "message_id bigint, log_offset bigint, message string"
+MESSAGES = "n int, message string"
 
 
 def test_a_kafka_location_becomes_source_and_sink_options():
@@ -23,7 +25,7 @@ def test_a_kafka_location_becomes_source_and_sink_options():
 
 
 def test_kafka_messages_are_sent_unkeyed_and_read_with_unique_ids(spark):
-    sent = to_log_records(table(spark, MESSAGES, [(1, 1, '{"s":"é"}')]), LogLocation.parse("kafka://one:9092/trades"))
+    sent = to_kafka_records(table(spark, MESSAGES, [(1, '{"s":"é"}')]), ["n"])
     assert sent.columns == ["value"] and rows_of(sent) == [('{"s":"é"}'.encode(),)]
 
     records = [(0, 5, instant(0), b"a"), (1, 5, instant(0), b"b")]
@@ -37,16 +39,58 @@ def test_kafka_messages_are_sent_unkeyed_and_read_with_unique_ids(spark):
 @pytest.mark.parametrize("scheme", ["", "text:"])
 def test_published_messages_are_read_back(spark, tmp_path, scheme):
     location = f"{scheme}{tmp_path}/log"
-    publish(table(spark, MESSAGES, [(1, 1, builders.message(s="é\n"))]), location)
-    publish(table(spark, MESSAGES, [(2, 2, builders.message(s="B"))]), location)
+    publish(table(spark, MESSAGES, [(1, builders.message(s="é\n"))]), location, ["n"])
+    publish(table(spark, MESSAGES, [(2, builders.message(s="B"))]), location, ["n"])
     assert rows_of(decode_trades(read_log(spark, location)), "symbol") == [("B",), ("é\n",)]
 
 
 @pytest.mark.parametrize(("start", "delivered"), [("earliest", [1, 2, 3, 4]), ("latest", [3, 4])])
 def test_the_start_position_matters_only_the_first_time(spark, tmp_path, start, delivered):
     location, output, run = f"{tmp_path}/log", Table(spark, f"{tmp_path}/out"), StreamRun(f"{tmp_path}/progress")
-    # The third message is logged in the same millisecond as the end of the backlog.
-    for first_id, times in ((1, [10, 20]), (3, [20]), (4, [30])):
+    # The third message arrives after the first start, but with a log time below that of the backlog's end.
+    for first_id, times in ((1, [10, 20]), (3, [15]), (4, [30])):
         builders.log(spark, ["{}"] * len(times), times, first_id).write.parquet(location, mode="append")
         run.append_to(follow_log(spark, location, run.checkpoint, start), output).awaitTermination()
     assert rows_of(output.read(), "message_id") == [(message_id,) for message_id in delivered]
+
+
+def numbered(spark, numbers):
+    return table(spark, MESSAGES, ((n, str(n)) for n in numbers))
+
+
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize("scheme", ["", "text:"])
+def test_a_reader_gets_every_append_in_order_even_file_by_file(spark, tmp_path, scheme):
+    location, run, batches = f"{scheme}{tmp_path}/log", StreamRun(f"{tmp_path}/progress"), []
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}):
+        publish(numbered(spark, reversed(range(30))), location, ["n"], tag="a-stream")
+    publish(numbered(spark, range(30)), location, ["n"], tag="a-stream")
+    publish(numbered(spark, range(30, 40)), location, ["n"])
+
+    def remember(batch, tag):
+        batches.append([int(row[2]) for row in rows_of(batch, "logged_at", "message_id", "payload")])
+
+    run.each_batch(follow_log(spark, location, run.checkpoint, batch_size=1), remember).awaitTermination()
+    assert len(batches) == 4 and sum(batches, []) == list(range(40))
+
+
+def test_ids_and_offsets_go_on_from_foreign_files_and_from_a_writer_that_got_ahead(spark, tmp_path, monkeypatch):
+    location, set_modified = f"{tmp_path}/log", files.set_modified
+    builders.log(spark, ["0"]).write.parquet(location)
+
+    def overtake(*arguments):
+        monkeypatch.setattr(files, "set_modified", set_modified)
+        publish(numbered(spark, range(1, 10)), location, ["n"])
+
+    monkeypatch.setattr(files, "set_modified", overtake)
+    publish(numbered(spark, range(10, 20)), location, ["n"])
+    log = read_log(spark, location)
+    assert list(map(int, values_of(log, "payload", by="message_id"))) == list(range(20))
+    assert len(set(rows_of(log, "message_id"))) == len(set(rows_of(log, "log_shard", "log_offset"))) == 20
+
+
+def test_equal_lines_of_a_text_log_stay_apart_across_splits(spark, tmp_path):
+    (tmp_path / "landed.jsonl").write_bytes(b"same\n" * 50 + b"\xff\n")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "64"}):
+        found = rows_of(read_log(spark, f"text:{tmp_path}"), "message_id", "payload")
+    assert len(dict(found)) == 51 and found[-1][1] == b"\xff"

@@ -11,6 +11,9 @@ from ticklane.functions.trades import topic_ends_with_any, topic_ends_with_one_o
 from ticklane.operators.joins import lookup
 from ticklane.operators.json_text import STRICT_JSON, with_json
 
+# The order in which trades were received.
+FEED_ORDER = ("received_at", "frame_id", "pos")
+
 _FRAME = "struct<topic: string, data: array<string>>"
 _TOPIC_TESTS = {"suffix": topic_ends_with_any, "exact": topic_names_any}
 
@@ -56,16 +59,10 @@ def unnest_trades(frames: DataFrame) -> DataFrame:
     return frames.select("*", F.posexplode("data").alias("pos", "message")).drop("data", "is_readable")
 
 
-def fresh_message_id() -> Column:
-    """A random id. A frame that landed twice is passed on twice, and its copies need ids of their own."""
-    return F.xxhash64(F.expr("uuid()")).alias("message_id")
-
-
 def subscribed_messages(landed_frames: DataFrame, connections: DataFrame) -> DataFrame:
-    """The trades that the connections asked for, numbered for a log and in the order of their frames."""
+    """The trades that the connections asked for, with their place in the feed."""
     trades = unnest_trades(filter_subscribed(decode_frames(landed_frames), connections))
-    log_offset = F.col("frame_id").alias("log_offset")
-    return trades.select(fresh_message_id(), log_offset, "frame_id", "pos", "topic", "message")
+    return trades.select(*FEED_ORDER, "topic", "message")
 
 
 def _as_json_text(elements: Column, body: Column) -> Column:

@@ -56,7 +56,7 @@ def published_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the subscribed trades to a log of JSON lines, and decode what the log then holds."""
     location = f"text:{scratch_path(spark, 'log')}"
     landed = read_table(spark, data_dir, "feed_frames")
-    log.publish(frames.subscribed_messages(landed, _connections(spark, data_dir)), location)
+    log.publish(frames.subscribed_messages(landed, _connections(spark, data_dir)), location, frames.FEED_ORDER)
     return decode_trades(log.read_log(spark, location)).select(*TRADE_COLUMNS)
 
 

@@ -55,8 +55,8 @@ def replay_history_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     records.replay_to_log(_history(spark, data_dir), location)
     message = F.col("payload").cast("string")
     decoded = ("trade_id", "original_time", "price", "quantity", "side", "symbol")
-    return decode_trades(read_log(spark, location)).select(
-        F.col("message_id").alias("record_id"),
+    return decode_trades(read_log(spark, location, origin="record_id bigint")).select(
+        "record_id",
         message.alias("message"),
         F.array_join(F.json_object_keys(message), ",").alias("key_list"),
         *decoded,

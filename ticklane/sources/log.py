@@ -4,16 +4,16 @@ A location is ``kafka://host:port[,host:port]/topic``, a folder of Parquet files
 JSON lines prefixed with ``text:``. Readers see all three with the columns of ``schemas.TRADE_LOG``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ticklane import schemas
-from ticklane.operators.joins import lookup
 from ticklane.sources import landed
+from ticklane.sources.segments import FolderLog
 from ticklane.sources.tables import Table
 
 StartPosition = Literal["earliest", "latest"]
@@ -48,20 +48,18 @@ class LogLocation:
         return {**options, "maxOffsetsPerTrigger": str(batch_size)} if batch_size else options
 
     def write_options(self) -> dict[str, str]:
-        """Options of the sink."""
-        if self.format == "kafka":
-            return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        return {"path": self.name}
+        """Options of the Kafka sink."""
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
 
-def read_log(spark: SparkSession, location: str) -> DataFrame:
-    """Everything that the log retains."""
+def read_log(spark: SparkSession, location: str, origin: str | None = None) -> DataFrame:
+    """Everything that the log retains. ``origin`` declares further columns that were published to a Parquet log."""
     log = LogLocation.parse(location)
     if log.format == "kafka":
         return from_kafka_records(spark.read.format("kafka").options(**log.read_options()).load())
     if log.format == "text":
-        return _from_lines(spark.read.text(log.name))
-    return spark.read.schema(schemas.TRADE_LOG).parquet(log.name)
+        return _from_lines(landed.read_lines(spark, log.name))
+    return landed.read_parquet(spark, log.name, f"{schemas.TRADE_LOG}, {origin}" if origin else schemas.TRADE_LOG)
 
 
 def follow_log(
@@ -84,42 +82,26 @@ def follow_log(
         reader = spark.readStream.format("kafka").options(**log.read_options(start, batch_size))
         return from_kafka_records(reader.load())
     if log.format == "text":
-        messages = _from_lines(landed.stream_lines(spark, log.name, batch_size))
-    else:
-        messages = landed.stream_parquet(spark, log.name, schemas.TRADE_LOG, batch_size)
-
-    skipped = Table(spark, f"{checkpoint}/start_position")
-    if not skipped.commits():
-        backlog = read_log(spark, location).where(F.lit(start == "latest"))
-        skipped.replace(backlog.groupBy("log_shard").agg(F.max(_position()).alias("skipped_to")))
-    return _after(messages, skipped.read())
-
+        return _from_lines(_past_backlog(landed.stream_lines(spark, log.name, batch_size), log, checkpoint, start))
+    return _past_backlog(landed.stream_parquet(spark, log.name, schemas.TRADE_LOG, batch_size), log, checkpoint, start)
 
-def publish(messages: DataFrame, location: str) -> None:
-    """Append a table of messages to a log, unkeyed; see ``to_log_records`` for the columns."""
-    log = LogLocation.parse(location)
-    to_log_records(messages, log).write.format(log.format).options(**log.write_options()).mode("append").save()
 
+def publish(messages: DataFrame, location: str, order: Sequence[str], tag: str | None = None) -> None:
+    """Append rows with a JSON ``message`` to a log, unkeyed, by the ``order`` columns.
 
-def publisher(messages: DataFrame, location: str) -> DataStreamWriter:
-    """The same for a stream: exactly once into a folder, at least once into Kafka."""
+    A folder keeps that order, and takes messages with the same ``tag`` once. Kafka takes them at
+    least once, and keeps the order only within its partitions.
+    """
     log = LogLocation.parse(location)
-    return to_log_records(messages, log).writeStream.format(log.format).options(**log.write_options())
-
+    if log.format == "kafka":
+        to_kafka_records(messages, order).write.format("kafka").options(**log.write_options()).save()
+    else:
+        FolderLog(messages.sparkSession, log.name, log.format == "text").append(messages, order, tag)
 
-def to_log_records(messages: DataFrame, log: LogLocation) -> DataFrame:
-    """Shape rows with a JSON ``message`` for the log's sink.
 
-    A Parquet log has no broker to number its messages, so it also needs ``message_id`` and
-    ``log_offset``. It keeps any further columns, as a record of where each message came from.
-    """
-    payload = F.col("message").cast("binary")
-    if log.format == "kafka":
-        return messages.select(payload.alias("value"))
-    if log.format == "text":
-        return messages.select(F.col("message").alias("value"))
-    stamped = {"log_shard": F.lit(0), "logged_at": F.current_timestamp(), "payload": payload}
-    return messages.withColumns(stamped).drop("message")
+def to_kafka_records(messages: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The messages as the Kafka sink takes them."""
+    return messages.sortWithinPartitions(*order).select(F.col("message").cast("binary").alias("value"))
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -134,25 +116,22 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def _from_lines(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        landed.line_digest().alias("message_id"),
+    return landed.numbered_lines(lines).select(
+        F.col("line_id").alias("message_id"),
         F.lit(0).alias("log_shard"),
-        F.lit(0).cast("bigint").alias("log_offset"),
-        landed.landed_at().alias("logged_at"),
-        F.col("value").cast("binary").alias("payload"),
+        F.col("line_no").alias("log_offset"),
+        F.col("landed_at").alias("logged_at"),
+        F.col("value").alias("payload"),
     )
 
 
-def _position() -> Column:
-    return F.struct("logged_at", "log_offset")
-
-
-def _after(messages: DataFrame, skipped: DataFrame) -> DataFrame:
-    """Messages past their shard's start position."""
-    oldest = skipped.agg(F.min(F.unix_micros("skipped_to.logged_at"))).first()[0]
-    if oldest is None:
-        return messages
-    # The plain comparison reaches the scan, which passes over the backlog by its footers alone.
-    recent = messages.where(F.col("logged_at") >= F.timestamp_micros(F.lit(oldest)))
-    placed = lookup(recent, skipped, ["log_shard"], "left")
-    return placed.where(F.col("skipped_to").isNull() | (_position() > F.col("skipped_to"))).select(messages.columns)
+def _past_backlog(rows: DataFrame, log: LogLocation, checkpoint: str, start: StartPosition) -> DataFrame:
+    """Leave out the files that a first start at ``latest`` found. They are not even opened again."""
+    spark, file_key = rows.sparkSession, "xxhash64(_metadata.file_path)"
+    skipped = Table(spark, f"{checkpoint}/start_position")
+    if not skipped.exists():
+        present = spark.read.format("binaryFile").load(log.name, recursiveFileLookup=True)
+        skipped.replace(present.where(F.lit(start == "latest")).select(F.expr(file_key).alias("file_key")))
+    # One number per file, of which the file source keeps a list on the driver anyway.
+    keys = ", ".join(f"{key}L" for (key,) in skipped.read().collect())
+    return rows.where(f"{file_key} NOT IN ({keys})") if keys else rows

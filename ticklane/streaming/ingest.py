@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklane.plans.feed.frames import subscribed_messages
+from ticklane import schemas
+from ticklane.plans.feed.frames import FEED_ORDER, subscribed_messages
 from ticklane.plans.messages.inspection import describe_messages
-from ticklane.sources.log import publisher
+from ticklane.sources.landed import read_parquet
+from ticklane.sources.log import publish
 from ticklane.sources.tables import Table
 from ticklane.streaming.run import StreamRun
 
 
-def ingest_feed(frames: DataFrame, connections: DataFrame, log_location: str, run: StreamRun) -> StreamingQuery:
+def ingest_feed(frames: DataFrame, connections_path: str, log_location: str, run: StreamRun) -> StreamingQuery:
     """Publish one JSON message for each trade in the frames that their connection subscribed to.
 
-    Broken and control frames give nothing, and trades are passed on unchecked. The connections are
-    read once, so restart the job when the collector opens new ones.
+    Broken and control frames give nothing, and trades are passed on unchecked, in the order received.
+    The connections are read again for each batch, so the collector may open new ones at any time.
     """
-    return run.start(frames.sparkSession, publisher(subscribed_messages(frames, connections), log_location))
+
+    def forward(batch: DataFrame, tag: str) -> None:
+        connections = read_parquet(batch.sparkSession, connections_path, schemas.FEED_CONNECTIONS)
+        publish(subscribed_messages(batch, connections), log_location, FEED_ORDER, tag)
+
+    return run.each_batch(frames, forward)
 
 
 def tap_log(log: DataFrame, output: str | None, run: StreamRun) -> StreamingQuery:
