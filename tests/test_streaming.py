@@ -1,13 +1,13 @@
 """Streaming jobs, fed in several batches and made to die in between. All messages built here are made up."""
 
 import json
-from collections import defaultdict
 from contextlib import contextmanager, suppress
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests import builders
@@ -21,12 +21,14 @@ from ticklane.plans.history.records import DISPLAY_COLUMNS, to_records
 from ticklane.plans.learning.examples import read_examples
 from ticklane.plans.learning.forest import Forest, ModelStore, with_prediction
 from ticklane.plans.messages.inspection import describe_messages
+from ticklane.settings import session_settings
 from ticklane.sources import files
 from ticklane.sources.commits import MARKERS
-from ticklane.sources.dataset import read_table
+from ticklane.sources.dataset import read_table, table_path
 from ticklane.sources.history import history_table
 from ticklane.sources.landed import stream_parquet
-from ticklane.sources.tables import Table
+from ticklane.sources.log import read_log
+from ticklane.sources.tables import SLOT, Table
 from ticklane.streaming import (
     aggregates,
     bursts,
@@ -64,9 +66,9 @@ class Stage:
         self.land(messages)
         job(self.log(), self.output, self.run).awaitTermination()
 
-    def deliver_with_crashes(self, job, messages):
-        """Three batches in log order. The job dies after the first write of one and the second of the next."""
-        first, *others = in_arrival_order(messages, "logged_at")
+    def deliver_with_crashes(self, job, messages, shuffled=False):
+        """Three batches, in log order or not. The job dies after the first write of one and the second of the next."""
+        first, *others = in_any_order(messages) if shuffled else in_arrival_order(messages, "logged_at")
         self.deliver(job, first)
         for writes, part in enumerate(others, start=1):
             with dying_after(writes):
@@ -98,6 +100,12 @@ def in_arrival_order(rows, time):
     return [rows.where(micros < early), rows.where(micros.between(early, late)), rows.where(micros > late)]
 
 
+def in_any_order(messages):
+    """The newest messages first, then the others dealt at random."""
+    *older, newest = in_arrival_order(messages, "logged_at")
+    return [newest, *(older[0].union(older[1]).where(f"pmod(hash(message_id), 2) = {half}") for half in range(2))]
+
+
 @pytest.fixture
 def stage(spark, tmp_path):
     return Stage(spark, tmp_path)
@@ -128,14 +136,14 @@ JOBS = {
     "alerts": (
         price_alerts.raise_price_alerts, lambda *where: price_alerts.outbox(*where).read(), sql.STREAM_PRICE_ALERTS
     ),
-    "labels": (labels.keep_labels, lambda *where: labels.label_table(*where).read(), sql.STREAM_LABEL_TRADES),
+    "labels": (labels.keep_labels, lambda *where: labels.LiveLabels(*where).read(), sql.STREAM_LABEL_TRADES),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_and_crashes_do_not_change_the_result(spark, stage, messages, tiny_dir, name):
+def test_batches_their_order_and_crashes_do_not_change_the_result(spark, stage, messages, tiny_dir, name):
     job, read, expected = JOBS[name]
-    stage.deliver_with_crashes(job, messages)
+    stage.deliver_with_crashes(job, messages, shuffled=name != "alerts")
     assert_matches_sql(read(spark, stage.output), expected, tiny_dir)
 
 
@@ -180,7 +188,7 @@ def test_a_running_job_picks_up_a_new_model(spark, stage):
 
 
 def test_the_feed_becomes_a_log_that_the_tap_reads_at_its_own_pace(spark, stage, tiny_dir):
-    connections, location = read_table(spark, tiny_dir, "feed_connections"), f"{stage.folder}/log"
+    connections, location = table_path(tiny_dir, "feed_connections"), f"{stage.folder}/log"
     tap_run = StreamRun(f"{stage.folder}/tap-progress")
     for number, part in enumerate(in_arrival_order(read_table(spark, tiny_dir, "feed_frames"), "received_at")):
         stage.land(part, "frames")
@@ -191,7 +199,7 @@ def test_the_feed_becomes_a_log_that_the_tap_reads_at_its_own_pace(spark, stage,
     subscribed = f"WITH {shared_sql.FEED_TRADES} SELECT * FROM feed_trades WHERE {shared_sql.SUBSCRIBED}"
     trades = run_sql(f"{subscribed} ORDER BY frame_id, pos", tiny_dir).to_pylist()
     expected = [(trade["frame_id"], trade["pos"], json.loads(trade["message"])) for trade in trades]
-    log = spark.read.parquet(location)
+    log = read_log(spark, location, origin="frame_id bigint, pos int")
     assert [(*place, json.loads(payload)) for *place, payload in rows_of(log, "frame_id", "pos", "payload")] == expected
     assert rows_of(Table(spark, stage.output).read()) == rows_of(describe_messages(log))
 
@@ -217,16 +225,73 @@ def test_only_the_first_delivery_passes_even_after_a_restart(spark, stage):
         dedupe.dedupe_log, builders.log(spark, [message(p="3"), message(i="2")], [999 * DAY_MS] * 2, first_id=6)
     )
 
-    tables = dedupe.unique_trades(spark, stage.output)
-    assert rows_of(tables.accepted(), "message_id") == [(2,), (3,), (7,)]
-    assert rows_of(tables.quarantined(), "payload") == [(message(i=None).encode(),)] * 2
+    assert rows_of(dedupe.unique_trades(spark, stage.output).read(), "message_id") == [(2,), (3,), (7,)]
+    assert rows_of(dedupe.keyless_messages(spark, stage.output).read(), "payload") == [(message(i=None).encode(),)] * 2
+
+
+def test_an_earlier_delivery_in_a_later_batch_takes_over_and_the_state_holds_no_rows(spark, stage):
+    stage.deliver(dedupe.dedupe_log, builders.log(spark, [message(p="2"), message(i=None)], first_id=2))
+    stage.deliver(dedupe.dedupe_log, builders.log(spark, [message(p="1")]))
+    assert rows_of(dedupe.unique_trades(spark, stage.output).read(), "message_id", "price") == [(1, 1.0)]
+    provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": provider}):
+        state = spark.read.format("statestore").load(stage.run.checkpoint)
+        assert state.count() == 1 and "price" not in state.schema.simpleString()
+
+
+def test_the_state_has_as_many_partitions_as_asked_for(spark, stage):
+    stage.run = StreamRun(stage.run.checkpoint, state_partitions=3)
+    stage.deliver(aggregates.LATEST_PRICES.start, builders.log(spark, [message()]))
+    assert rows_of(spark.read.format("state-metadata").load(stage.run.checkpoint), "numPartitions") == [(3,)]
+
+
+@pytest.mark.parametrize("name", ["bursts", "leaderboard", "labels"])
+def test_a_batch_reads_as_much_beside_thirty_stored_days_as_beside_three(spark, tmp_path, name):
+    def folders_and_slots_read(days):
+        stage, read = Stage(spark, tmp_path / str(days)), []
+        stage.deliver(JOBS[name][0], builders.log(spark, [message(T=-day * DAY_MS) for day in range(1, days + 1)]))
+        with pytest.MonkeyPatch.context() as patch:
+            parquet = DataFrameReader.parquet
+            patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths))
+            stage.deliver(JOBS[name][0], builders.log(spark, [message(T=1 - DAY_MS)], first_id=100))
+        stored = [path for path in read if stage.output in path]
+        return len(stored), len({path.rsplit("=", 1)[1] for path in stored if SLOT in path})
+
+    few, many = map(folders_and_slots_read, (3, 30))
+    # At most the batch's own day and the one before, and an hour of each.
+    assert few == many and 1 <= many[1] <= 4
+
+
+def test_an_ingested_log_keeps_the_order_of_the_feed_and_takes_later_connections(spark, stage):
+    trades = [message(i=str(n), T=n, p=100 + 10 * (n % 2)) for n in range(200)]
+    for connection_id, sent in ((1, trades[:120]), (2, trades[120:])):
+        stage.land(builders.connections(spark, ["A"], ["A"]).where(f"connection_id = {connection_id}"), "connections")
+        bodies = [f'{{"topic":"A","data":[{",".join(sent[at : at + 4])}]}}' for at in range(0, len(sent), 4)]
+        stage.land(builders.frames(spark, bodies, connection_id, at_ms=connection_id), "frames")
+        folders = (f"{stage.folder}/connections", f"{stage.folder}/log", StreamRun(f"{stage.folder}/ingest"))
+        with dying_after(1):
+            ingest.ingest_feed(stage.frames(), *folders).awaitTermination()
+        ingest.ingest_feed(stage.frames(), *folders).awaitTermination()
+        price_alerts.raise_price_alerts(stage.log(), stage.output, stage.run).awaitTermination()
+
+    alerts = price_alerts.outbox(spark, stage.output).read()
+    assert rows_of(alerts, "message_id", "original_time") == [(n, n) for n in range(1, 200)]
+    assert price_alerts.disorder(spark, stage.output).read().isEmpty()
+
+
+def test_a_batch_that_breaks_the_arrival_order_is_reported(spark, stage, caplog):
+    stage.deliver(price_alerts.raise_price_alerts, builders.log(spark, [message(T=5), message(T=1)], [10, 30]))
+    stage.deliver(price_alerts.raise_price_alerts, builders.log(spark, [message(), message(s="B")], [20, 20], 3))
+    reported = price_alerts.disorder(spark, stage.output).read()
+    assert rows_of(reported, "symbol", "trade_count", "first_message_id") == [("A", 1, 3)]
+    assert "breaks the arrival order" in caplog.text
 
 
 @pytest.mark.parametrize("name", ["bars", "balance", "bursts", "labels"])
-def test_a_marker_in_place_of_a_time_does_not_stop_a_job(spark, stage, name):
+def test_a_marker_in_place_of_a_time_neither_stops_a_job_nor_is_dropped(spark, stage, name):
     job, read, _ = JOBS[name]
     stage.deliver(job, builders.log(spark, [message(T=-(2**63), s="B"), message(T=2**63 - 1, s="B"), *[message()] * 2]))
-    assert set(rows_of(read(spark, stage.output), "symbol")) == {("A",)}
+    assert set(rows_of(read(spark, stage.output), "symbol")) == {("A",), ("B",)}
 
 
 def test_live_medians_count_late_trades(spark, stage):
@@ -255,9 +320,9 @@ def test_a_late_trade_joins_two_bursts(spark, stage):
 
 def test_a_late_trade_corrects_the_label_of_a_predecessor_on_another_day(spark, stage):
     stage.deliver(labels.keep_labels, builders.log(spark, [message(T=0, p=5), message(T=9 * DAY_MS, p=6)]))
-    assert values_of(labels.label_table(spark, stage.output).read(), "target", by="message_id") == [1]
+    assert values_of(labels.LiveLabels(spark, stage.output).read(), "target", by="message_id") == [1]
     stage.deliver(labels.keep_labels, builders.log(spark, [message(T=4 * DAY_MS, p=4)], first_id=3))
-    assert rows_of(labels.label_table(spark, stage.output).read(), "message_id", "target") == [(1, 0), (3, 1)]
+    assert rows_of(labels.LiveLabels(spark, stage.output).read(), "message_id", "target") == [(1, 0), (3, 1)]
 
 
 def test_the_live_price_is_remembered_and_ignores_old_trades(spark, stage):
@@ -293,10 +358,9 @@ class TestClosedBuckets:
         assert buckets.open.read().isEmpty()
 
 
-@pytest.mark.parametrize("salts", [1, 3])
-def test_deliveries_are_matched_whichever_side_comes_first(spark, stage, salts):
+def test_deliveries_are_matched_whichever_side_comes_first(spark, stage):
     def catch_up():
-        latency.keep_latencies(stage.frames(), stage.log(), stage.output, stage.run, salts).awaitTermination()
+        latency.keep_latencies(stage.frames(), stage.log(), stage.output, stage.run).awaitTermination()
 
     now = parse_instant("2025-04-02")
     stage.land(builders.log(spark, [message()] * 2, [now - 600_001, now - 600_000]))
@@ -307,32 +371,53 @@ def test_deliveries_are_matched_whichever_side_comes_first(spark, stage, salts):
     with dying_after(1):
         catch_up()
     catch_up()
-    matched = rows_of(Table(spark, stage.output).read(), "pos", "message_id", "latency_ms")
+    matched = rows_of(latency.latency_table(spark, stage.output).read(), "pos", "message_id", "latency_ms")
     assert matched == [(1, 2, -600_000), (1, 3, 600_000)]
 
 
+@pytest.mark.usefixtures("tight_limits")
+def test_a_flood_that_comes_days_late_is_still_matched(spark, stage):
+    def catch_up(frames, log):
+        stage.land(frames, "frames")
+        stage.land(log)
+        latency.keep_latencies(stage.frames(), stage.log(), stage.output, stage.run).awaitTermination()
+
+    body = f'{{"data":[{message()}]}}'
+    catch_up(builders.frames(spark, [body], at_ms=9 * DAY_MS), builders.log(spark, [message()], [9 * DAY_MS]))
+    catch_up(builders.frames(spark, [body] * 20), builders.log(spark, [message()] * 30, first_id=2))
+    pairs = rows_of(latency.latency_table(spark, stage.output).read(), "frame_id", "message_id")
+    assert pairs == [(1, 1), *((frame_id, message_id) for frame_id in range(1, 21) for message_id in range(2, 32))]
+
+
 def test_online_scores_use_just_what_was_known_before_their_period(spark, stage, messages, tiny_dir):
     learner = OnlineLearner(spark, stage.output)
     stage.deliver_with_crashes(lambda log, output, run: learner.start(log, run), messages)
 
     usable = f"""WITH {shared_sql.LOG_TRADES}
-        SELECT message_id, symbol, price, ln(price) + ln(quantity) AS x, {shared_sql.IS_BUY} AS is_buy,
-            logged_ms // {learner.period_ms} AS period
-        FROM log_trades WHERE {shared_sql.SIZED} ORDER BY logged_at, message_id"""
-    last, lessons, chances, targets = {}, defaultdict(list), {}, {}
-    for trade in run_sql(usable, tiny_dir).to_pylist():
-        known = np.array([(x, y) for period, x, y in lessons[trade["is_buy"]] if period < trade["period"]])
-        chance = 0.5
-        if len(known):
-            x, y = known.T
-            slope = (x - x.mean()) @ y / (x.var() * len(x) + 2)
-            chance = np.clip((y.sum() + 1) / (len(y) + 2) + slope * (trade["x"] - x.mean()), 0, 1)
-        chances[trade["message_id"]] = (len(known), pytest.approx(chance, abs=1e-9))
-        if before := last.get(trade["symbol"]):
-            targets[before["message_id"]] = int(trade["price"] > before["price"])
-            lessons[before["is_buy"]].append((trade["period"], before["x"], targets[before["message_id"]]))
-        last[trade["symbol"]] = trade
-
+        SELECT message_id, symbol, price, {shared_sql.IS_BUY} AS is_buy, logged_ms // {learner.period_ms} AS period,
+            CASE WHEN {shared_sql.SIZED} THEN ln(price) + ln(quantity) END AS x
+        FROM log_trades WHERE symbol IS NOT NULL AND original_time IS NOT NULL AND {shared_sql.FINITE_FEATURES}
+        ORDER BY symbol, original_time, trade_id NULLS FIRST, message_id"""
+    trades, arrived, labelled, lessons, chances = run_sql(usable, tiny_dir).to_pylist(), set(), {}, [], {}
+    for batch in in_arrival_order(messages, "logged_at"):
+        new = {message_id for (message_id,) in rows_of(batch, "message_id")}
+        arrived |= new
+        for trade, after in pairwise(trade for trade in trades if trade["message_id"] in arrived):
+            is_changed = trade["symbol"] == after["symbol"] and new & {trade["message_id"], after["message_id"]}
+            if is_changed and trade["x"] is not None:
+                lesson = (trade["is_buy"], max(trade["period"], after["period"]), trade["x"])
+                lessons += [(*lesson, labelled[trade["message_id"]], -1)] if trade["message_id"] in labelled else []
+                labelled[trade["message_id"]] = int(after["price"] > trade["price"])
+                lessons.append((*lesson, labelled[trade["message_id"]], 1))
+        side, period, x, y, signs = np.array(lessons).T
+        for trade in (trade for trade in trades if trade["message_id"] in new and trade["x"] is not None):
+            weight = signs * ((side == trade["is_buy"]) & (period < trade["period"]))
+            mean = weight @ x / max(weight.sum(), 1)
+            slope = weight * (x - mean) @ y / (weight @ (x - mean) ** 2 + 2)
+            chance = np.clip((weight @ y + 1) / (weight.sum() + 2) + slope * (trade["x"] - mean), 0, 1)
+            chances[trade["message_id"]] = (weight.sum(), pytest.approx(chance, abs=1e-9))
+
+    targets = {row["message_id"]: row["target"] for row in run_sql(sql.STREAM_LABEL_TRADES, tiny_dir).to_pylist()}
     expected = [(message_id, *chances[message_id], targets.get(message_id)) for message_id in sorted(chances)]
     assert rows_of(learner.read(), "message_id", "learned_count", "probability", "target") == expected
     rises, hits = learner.read().agg(F.avg("target"), F.avg(F.expr("int(prediction = target)"))).first()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklane.functions.epoch import MINUTE_MS, bucket_start
+from ticklane.functions.epoch import DAY_MS, MINUTE_MS, bucket_number, bucket_start
 from ticklane.functions.trades import BUY, SELL
 from ticklane.operators.usable import placed, priced
 from ticklane.operators.wire import decode_trades
@@ -25,18 +25,22 @@ from ticklane.streaming.run import StreamRun
 
 @dataclass(frozen=True)
 class LiveAggregate:
-    """An aggregation of decoded trades, and the columns that identify a row of its result."""
+    """An aggregation of decoded trades, the columns that identify a row of its result, and which is a time."""
 
     aggregate: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    time_key: str | None = None
 
     def start(self, log: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
         """Keep the table at ``path`` current from a stream of log messages."""
-        return run.upsert_into(self.aggregate(decode_trades(log)), KeyedTable(log.sparkSession, path, self.keys))
+        return run.upsert_into(self.aggregate(decode_trades(log)), self._table(log.sparkSession, path))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """That table as it is now."""
-        return KeyedTable(spark, path, self.keys).read()
+        return self._table(spark, path).read()
+
+    def _table(self, spark: SparkSession, path: str) -> KeyedTable:
+        return KeyedTable(spark, path, self.keys, slot=bucket_number(self.time_key, DAY_MS) if self.time_key else None)
 
 
 def minute_bars(trades: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def sliding_side_balance(trades: DataFrame, minutes: int = 5) -> DataFrame:
     )
 
 
-MINUTE_BARS = LiveAggregate(minute_bars, ("symbol", "bucket_ms"))
+MINUTE_BARS = LiveAggregate(minute_bars, ("symbol", "bucket_ms"), "bucket_ms")
 LATEST_PRICES = LiveAggregate(latest_prices, ("symbol",))
-MEDIAN_PRICES = LiveAggregate(median_price_by_side, ("side", "bucket_ms"))
-SIDE_BALANCE = LiveAggregate(sliding_side_balance, ("symbol", "window_start_ms"))
+MEDIAN_PRICES = LiveAggregate(median_price_by_side, ("side", "bucket_ms"), "bucket_ms")
+SIDE_BALANCE = LiveAggregate(sliding_side_balance, ("symbol", "window_start_ms"), "window_start_ms")

@@ -8,32 +8,41 @@ from ticklane.functions.trades import is_present
 from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
 from ticklane.plans.history.copies import TRADE_KEY
 from ticklane.schemas import ARRIVAL_ORDER
-from ticklane.sources.quarantine import TableWithQuarantine
+from ticklane.sources.scratch import materialize
+from ticklane.sources.tables import KeyedTable, Table, union_present
 from ticklane.streaming.run import StreamRun
 
 
-def dedupe_log(log: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append the first delivery of each trade, however far apart its copies arrive.
+def unique_trades(spark: SparkSession, output: str) -> KeyedTable:
+    """The first delivery of each trade. A row is rarely corrected, so the stream leaves folding to the caller."""
+    return KeyedTable(spark, f"{output}/trades", TRADE_KEY, fold_after=None)
 
-    Of copies within one micro-batch, ``dropDuplicates`` would keep any. So an aggregation picks
-    the first, which also folds a flood of copies before the shuffle. Recognising a trade for ever
-    takes an entry for ever; the state lives on disk, spread over the cluster by trade.
 
-    Messages without a symbol or id cannot be recognised, and go to the quarantine with their payload.
+def keyless_messages(spark: SparkSession, output: str) -> Table:
+    """The messages without a symbol or id, which cannot be recognised, with their payloads."""
+    return Table(spark, f"{output}/keyless")
+
+
+def dedupe_log(log: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
+    """Keep the first delivery of each trade, however far apart and in whatever order its copies come.
+
+    The state holds only the log time and id of each trade's first message so far, on disk and spread
+    over the cluster. A batch writes a trade just if that message is one of its own.
     """
+    trades, keyless = unique_trades(log.sparkSession, output), keyless_messages(log.sparkSession, output)
     has_key = is_present(*TRADE_KEY)
-    fields = (name for name in TRADE_COLUMNS if name not in TRADE_KEY)
-    delivery = F.struct(*ARRIVAL_ORDER, *fields, F.when(~has_key, F.col("payload")).alias("payload"))
-    # In a stream this is the time of the micro-batch, and a replay of the batch gets the same again.
-    deliveries = decode_trades(log).withColumn("batch_time", F.current_timestamp())
-    firsts = deliveries.groupBy(*TRADE_KEY, F.when(~has_key, F.col("message_id")).alias("keyless_id")).agg(
-        F.min(delivery).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    tables = unique_trades(log.sparkSession, path)
-    rows = tables.route(firsts.where("is_new").select(*TRADE_KEY, "first.*"), has_key)
-    return run.append_to(rows, tables.both, "update")
-
-
-def unique_trades(spark: SparkSession, path: str) -> TableWithQuarantine:
-    """What ``dedupe_log`` has written so far."""
-    return TableWithQuarantine(spark, path, (*ARRIVAL_ORDER, *TRADE_COLUMNS), (*ARRIVAL_ORDER, "payload"))
+    fields = [name for name in TRADE_COLUMNS if name not in TRADE_KEY]
+
+    def update(batch: DataFrame, tag: str) -> None:
+        rows = materialize(batch)
+        keyless.append(rows.where(~has_key).select(*ARRIVAL_ORDER, "payload"), tag)
+        delivery = F.when(F.col("first_id").isNull(), F.struct(*ARRIVAL_ORDER, *fields))
+        by_trade = rows.where(has_key).groupBy(*TRADE_KEY)
+        earliest = by_trade.agg(F.min(delivery).alias("own"), F.max("first_id").alias("first_id"))
+        trades.upsert(earliest.where(F.col("own.message_id") == F.col("first_id")).select(*TRADE_KEY, "own.*"), tag)
+
+    kept_payload = F.when(~has_key, F.col("payload")).alias("payload")
+    deliveries = decode_trades(log).select(*ARRIVAL_ORDER, *TRADE_COLUMNS, kept_payload)
+    first_id = F.min(F.struct(*ARRIVAL_ORDER))["message_id"].alias("first_id")
+    firsts = deliveries.where(has_key).groupBy(*TRADE_KEY).agg(first_id)
+    return run.each_batch(union_present(deliveries, firsts), update, "update")

@@ -1,7 +1,7 @@
 """Scoring live trades and appending them to the history.
 
-These queries keep no state, shuffle nothing and run no Python on the executors. They have no
-watermark either: however late or broken a message is, it is stored, under the date of its trade.
+These queries keep no state, shuffle nothing, and with the forest run no Python on the executors. They
+have no watermark either: however late or broken a message is, it is stored, under the date of its trade.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklane.plans.catalog.universe import UniverseRule, latest_symbols
-from ticklane.plans.feed.frames import decode_frames, filter_universe, fresh_message_id, unnest_trades
+from ticklane.plans.feed.frames import decode_frames, filter_universe, unnest_trades
 from ticklane.plans.history.records import DISPLAY_COLUMNS, to_records
+from ticklane.plans.learning.external import BatchScorer, Scorer, score_with_fallback
 from ticklane.plans.learning.forest import ModelStore, with_prediction
 from ticklane.sources.history import history_table
 from ticklane.streaming.run import StreamRun
 
+# Where the forest is saved, or a scorer of the user's own.
+Model = str | Scorer | BatchScorer
+
 
 def store_records(
     records: DataFrame, history_path: str, run: StreamRun, on_stored: Callable[[], None] | None = None
@@ -37,21 +41,24 @@ def store_records(
     return run.each_batch(records, store)
 
 
-def scored_records(log: DataFrame, model_path: str) -> DataFrame:
-    """The log as records scored by the saved model, which is loaded now and must exist."""
-    return with_prediction(to_records(log), ModelStore(log.sparkSession, model_path).load())
+def scored_records(log: DataFrame, model: Model) -> DataFrame:
+    """The log as scored records. A saved model is loaded now and must exist."""
+    if isinstance(model, str):
+        return with_prediction(to_records(log), ModelStore(log.sparkSession, model).load())
+    scored = score_with_fallback(to_records(log), model)
+    return scored.withColumn("prediction_ok", F.col("outcome") == "scored").drop("outcome")
 
 
-def enrich_log(log: DataFrame, model_path: str, history_path: str, run: StreamRun) -> StreamingQuery:
+def enrich_log(log: DataFrame, model: Model, history_path: str, run: StreamRun) -> StreamingQuery:
     """The main job: decode and score every message of the log, and append it to the history."""
-    return store_records(scored_records(log, model_path), history_path, run)
+    return store_records(scored_records(log, model), history_path, run)
 
 
 def enrich_to_sink(
-    log: DataFrame, model_path: str, sink_format: str, options: Mapping[str, str], run: StreamRun
+    log: DataFrame, model: Model, sink_format: str, options: Mapping[str, str], run: StreamRun
 ) -> StreamingQuery:
     """The same into any streaming sink on the class path, such as a search index, in the display columns."""
-    writer = scored_records(log, model_path).select(*DISPLAY_COLUMNS).writeStream.format(sink_format)
+    writer = scored_records(log, model).select(*DISPLAY_COLUMNS).writeStream.format(sink_format)
     return run.start(log.sparkSession, writer.options(**options))
 
 
@@ -85,5 +92,7 @@ def enrich_feed(
     The universe of the newest catalog reply and the model are both fixed when it starts.
     """
     trades = unnest_trades(filter_universe(decode_frames(frames), latest_symbols(catalog_responses, rule)))
-    messages = trades.select(fresh_message_id(), "frame_id", "pos", "received_at", F.col("message").alias("payload"))
+    # A frame that landed twice is passed on twice, and its copies need ids of their own.
+    message_id = F.xxhash64(F.expr("uuid()")).alias("message_id")
+    messages = trades.select(message_id, "frame_id", "pos", "received_at", F.col("message").alias("payload"))
     return enrich_log(messages, model_path, history_path, run)

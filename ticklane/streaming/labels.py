@@ -1,74 +1,99 @@
 """A training set that is always current: trades are labelled as their successors stream in.
 
 A late trade changes two labels, its own and its predecessor's. To find its neighbours, all trades
-are kept by date along with a list of the minutes in which each symbol has any. A batch then reads
-back only the minutes that it touches and the occupied ones on either side.
+are kept by the hour, along with the days and the minutes in which each symbol has any. A batch then
+reads back only the minutes that it touches and the occupied ones on either side.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklane.functions.epoch import MINUTE_MS, utc_date
-from ticklane.operators.buckets import time_bucket
+from ticklane.functions.epoch import DAY_MS, HOUR_MS, MINUTE_MS, bucket_number
+from ticklane.operators.buckets import time_bucket, with_time_bucket
 from ticklane.operators.joins import lookup
 from ticklane.operators.series import Series, next_value, previous_value
 from ticklane.operators.wire import decode_trades
 from ticklane.plans.learning.labels import BY_SYMBOL, label_trades, labellable
 from ticklane.schemas import LOG_ORDER, TRAINING_COLUMNS
-from ticklane.sources.history import history_table, with_trade_date
 from ticklane.sources.scratch import materialize
-from ticklane.sources.tables import KeyedTable, union_present
+from ticklane.sources.tables import SLOT, KeyedTable, SlottedTable, slots_in, union_present
 from ticklane.streaming.run import StreamRun
 
-_MINUTE = ("symbol", "bucket_ms")
-# The labels are as many as the trades, so their upserts are folded far less often than usual.
-_FOLD_LABELS_AFTER = 1_000
+_BUCKET = ("symbol", "bucket_ms")
+_FOLD_TRADES_AFTER = 30
+# A stream has little need to read labels back, so their upserts are folded far less often than usual.
+_FOLD_LABELS_AFTER = 200
 
 
-def label_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The labelled trades, by message id."""
-    return KeyedTable(spark, f"{output}/labels", ["message_id"], _FOLD_LABELS_AFTER)
+class LiveLabels:
+    """The table ``labels``, and the state that keeps it current, under one location."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._hour, self._day = bucket_number("original_time", HOUR_MS), bucket_number("bucket_ms", DAY_MS)
+        self._labels = KeyedTable(spark, f"{output}/labels", ["message_id"], _FOLD_LABELS_AFTER, self._hour)
+        self._trades = SlottedTable(spark, f"{output}/trades")
+        self._minutes = KeyedTable(spark, f"{output}/minutes", _BUCKET, slot=self._day)
+        self._days = KeyedTable(spark, f"{output}/days", _BUCKET)
+
+    def read(self) -> DataFrame:
+        """The labelled trades, by message id."""
+        return self._labels.read().drop("original_time")
+
+    def update(self, arrived: DataFrame, tag: str) -> DataFrame:
+        """Take in a stored batch of ``usable_trades``, and return the labels that it makes or corrects.
+
+        Each has ``known_at``, the log time by which both the trade and its successor had arrived.
+        """
+        minutes, days = (arrived.select("symbol", time_bucket(width)).distinct() for width in (MINUTE_MS, DAY_MS))
+        trades = union_present(arrived.withColumn("is_new", F.lit(True)), self._neighbours(minutes, days, tag))
+        labelled = label_trades(trades, BY_SYMBOL, LOG_ORDER, successor=next_value(F.struct("is_new", "logged_at")))
+        known_at = F.greatest("logged_at", "successor.logged_at").alias("known_at")
+        changed = labelled.where(F.col("is_new") | F.col("successor.is_new"))
+        changed = materialize(changed.select("message_id", "symbol", *TRAINING_COLUMNS, "original_time", known_at))
+
+        self._labels.upsert(changed.drop("known_at"), tag)
+        self._trades.append(arrived.withColumn(SLOT, self._hour), tag)
+        self._trades.fold(_FOLD_TRADES_AFTER)
+        self._minutes.upsert(minutes, tag)
+        self._days.upsert(days, tag)
+        return changed
+
+    def replaced_by(self, changed: DataFrame, tag: str) -> DataFrame | None:
+        """The labels that the tagged update replaced with ``changed``, each with the time of its correction."""
+        stored = self._labels.read_slots(slots_in(changed, self._hour), before=tag)
+        return None if stored is None else stored.join(changed.select("message_id", "known_at"), "message_id")
+
+    def _neighbours(self, minutes: DataFrame, days: DataFrame, tag: str) -> DataFrame | None:
+        """The stored trades that may be next to a new one, found by day, then by minute."""
+        occupied_days = self._days.read_before(tag)
+        if occupied_days is None:
+            return None
+        near_days = _with_nearest(days, occupied_days, DAY_MS)
+        near = _with_nearest(minutes, self._minutes.read_slots(slots_in(near_days, self._day), tag), MINUTE_MS)
+        stored = self._trades.scan_slots(slots_in(near, bucket_number("bucket_ms", HOUR_MS)), self._trades.tagged(tag))
+        if stored is None:
+            return None
+        found = lookup(with_time_bucket(stored, MINUTE_MS), near, _BUCKET, "left_semi")
+        return materialize(found).withColumn("is_new", F.lit(False))
+
+
+def usable_trades(log: DataFrame) -> DataFrame:
+    """The trades of a log that can be labelled."""
+    return labellable(decode_trades(log)).select("symbol", *LOG_ORDER, "logged_at", "price", "quantity", "side")
 
 
 def keep_labels(log: DataFrame, output: str, run: StreamRun) -> StreamingQuery:
     """Upsert the label of every new trade that has a successor, and of every trade that got a new one."""
-    spark = log.sparkSession
-    labels = label_table(spark, output)
-    seen = history_table(spark, f"{output}/trades")
-    minutes = KeyedTable(spark, f"{output}/minutes", _MINUTE)
-
-    def update(batch: DataFrame, tag: str) -> None:
-        arrived = materialize(batch)
-        touched = arrived.select(*_MINUTE).distinct()
-        trades = arrived.withColumn("is_new", F.lit(True))
-        occupied = minutes.read_before(tag)
-        if occupied is not None:
-            neighbours = _in_minutes(seen.read_before(tag), _with_neighbours(touched, occupied))
-            trades = trades.unionByName(materialize(neighbours).withColumn("is_new", F.lit(False)))
-        labelled = label_trades(trades, BY_SYMBOL, LOG_ORDER, next_is_new=next_value("is_new"))
-        changed = labelled.where(F.col("is_new") | F.col("next_is_new"))
-        labels.upsert(changed.select("message_id", "symbol", *TRAINING_COLUMNS), tag)
-        seen.append(arrived, tag)
-        minutes.upsert(touched, tag)
-
-    usable = with_trade_date(labellable(decode_trades(log)))
-    return run.each_batch(
-        usable.select("symbol", time_bucket(MINUTE_MS), *LOG_ORDER, "price", "quantity", "side", "trade_date"), update
-    )
+    labels = LiveLabels(log.sparkSession, output)
+    return run.each_batch(usable_trades(log), lambda batch, tag: labels.update(materialize(batch), tag))
 
 
-def _with_neighbours(touched: DataFrame, occupied: DataFrame) -> DataFrame:
-    """The touched minutes, and each symbol's nearest occupied minute before and after each of them."""
+def _with_nearest(touched: DataFrame, occupied: DataFrame | None, width_ms: int) -> DataFrame:
+    """The touched buckets, and each symbol's nearest occupied bucket before and after each of them."""
     marked = union_present(touched.withColumn("is_touched", F.lit(True)), occupied)
-    minutes = materialize(marked.groupBy(*_MINUTE).agg((F.count("is_touched") > 0).alias("is_touched")))
-    beside = Series.of_buckets(minutes, BY_SYMBOL, MINUTE_MS).measure(
+    buckets = marked.groupBy(*_BUCKET).agg((F.count("is_touched") > 0).alias("is_touched"))
+    beside = Series.of_buckets(buckets, BY_SYMBOL, width_ms).measure(
         follows=previous_value("is_touched"), precedes=next_value("is_touched")
     )
-    return materialize(beside.where(F.col("is_touched") | F.col("follows") | F.col("precedes")).select(*_MINUTE))
-
-
-def _in_minutes(seen: DataFrame, minutes: DataFrame) -> DataFrame:
-    dates = [day for (day,) in minutes.select(utc_date("bucket_ms")).dropna().distinct().collect()]
-    on_those_dates = seen.where(F.col("trade_date").isin(dates) | F.col("trade_date").isNull())
-    return lookup(on_those_dates, minutes, _MINUTE, "left_semi")
+    return materialize(beside.where(F.col("is_touched") | F.col("follows") | F.col("precedes")).select(*_BUCKET))

@@ -1,54 +1,68 @@
-"""How long each trade takes to get from the feed into the log."""
+"""How long each trade takes to get from the feed into the log.
 
-from pyspark.sql import DataFrame
+A stream-to-stream join needs a watermark, and so loses the pairs of a batch that comes too late.
+Here both sides are kept in a table by the hour in which they were seen, and a batch is joined with
+just the hours that it can reach. Batches may come in any order, at any delay.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklane.functions.epoch import MINUTE_MS, bucket_number
+from ticklane.functions.epoch import HOUR_MS, MINUTE_MS, bucket_number
 from ticklane.functions.trades import is_present
+from ticklane.operators.joins import join_splitting_both_sides
 from ticklane.operators.wire import decode_trades
 from ticklane.plans.feed.audit import feed_trades
 from ticklane.plans.history.copies import TRADE_KEY
-from ticklane.sources.tables import Table
+from ticklane.sources.scratch import materialize
+from ticklane.sources.tables import SLOT, SlottedTable, Table, slots_in, union_present
 from ticklane.streaming.run import StreamRun
 
 MAX_LATENCY_MS = 10 * MINUTE_MS
-_LATENCIES_PER_SLOT = 12
-
-
-def match_deliveries(
-    frames: DataFrame, log: DataFrame, max_latency_ms: int = MAX_LATENCY_MS, disorder: str = "1 day", salts: int = 1
-) -> DataFrame:
-    """Every pair of a feed trade and a logged copy of it that lie at most ``max_latency_ms`` apart.
-
-    Both streams are watermarked on arrival times, not trade times, so a late trade is still matched.
-    ``disorder`` is how far out of arrival order a source may deliver; state older than that is
-    released. The join key includes a slot of time, which splits an id that recurs all day. If the log
-    may hold floods of one message, ``salts`` spreads them further, at that many times the feed's state.
-    """
-    slot_ms = max_latency_ms * _LATENCIES_PER_SLOT
-    received_ms, logged_ms = F.unix_millis("received_at"), F.unix_millis("logged_at")
-    slots = F.sequence(*(bucket_number(received_ms + shift, slot_ms) for shift in (-max_latency_ms, max_latency_ms)))
-    received = (
-        feed_trades(frames.withWatermark("received_at", disorder))
-        .where(is_present(*TRADE_KEY))
-        .select(*TRADE_KEY, "frame_id", "pos", "received_at", F.explode(slots).alias("slot"))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    logged = (
-        decode_trades(log.withWatermark("logged_at", disorder))
-        .where(is_present(*TRADE_KEY))
-        .select(*TRADE_KEY, "message_id", "logged_at", bucket_number(logged_ms, slot_ms).alias("slot"))
-        .withColumn("salt", F.pmod(F.hash("message_id"), F.lit(salts)))
-    )
-    # Spark derives what state to keep from this bound. Its extra millisecond covers cutting to whole ones.
-    reach = F.expr(f"INTERVAL {max_latency_ms + 1} MILLISECONDS")
-    in_reach = F.col("logged_at").between(F.col("received_at") - reach, F.col("received_at") + reach)
-    latency = (logged_ms - received_ms).alias("latency_ms")
-    pairs = received.join(logged, [*TRADE_KEY, "slot", "salt"]).where(in_reach & (F.abs(latency) <= max_latency_ms))
-    return pairs.select("frame_id", "pos", "message_id", "symbol", "trade_id", latency)
+_FOLD_AFTER = 30
+
+
+def latency_table(spark: SparkSession, output: str) -> Table:
+    """A row for each pair of a feed trade and a logged copy of it."""
+    return Table(spark, f"{output}/pairs")
+
 
+def keep_latencies(
+    frames: DataFrame, log: DataFrame, output: str, run: StreamRun, max_latency_ms: int = MAX_LATENCY_MS
+) -> StreamingQuery:
+    """Append each pair that lies at most ``max_latency_ms`` apart, as soon as both of its sides have arrived."""
+    pairs, seen = latency_table(log.sparkSession, output), SlottedTable(log.sparkSession, f"{output}/seen")
+    ends = (bucket_number(F.col("seen_ms") + shift, HOUR_MS) for shift in (-max_latency_ms, max_latency_ms))
+    hours_in_reach = F.explode(F.sequence(*ends))
 
-def keep_latencies(frames: DataFrame, log: DataFrame, path: str, run: StreamRun, salts: int = 1) -> StreamingQuery:
-    """Append each pair as soon as both of its sides have arrived."""
-    return run.append_to(match_deliveries(frames, log, salts=salts), Table(log.sparkSession, path))
+    def match(feed_side: DataFrame, log_side: DataFrame) -> DataFrame:
+        received = feed_side.where("is_received").withColumn(SLOT, hours_in_reach)
+        received = received.select(*TRADE_KEY, SLOT, "frame_id", "pos", F.col("seen_ms").alias("received_ms"), "row_no")
+        logged = log_side.where(~F.col("is_received")).select(*TRADE_KEY, SLOT, "message_id", "seen_ms", "row_no")
+        latency = (F.col("seen_ms") - F.col("received_ms")).alias("latency_ms")
+        joined = join_splitting_both_sides(received, logged, [*TRADE_KEY, SLOT], "row_no")
+        in_reach = joined.where(F.abs(latency) <= max_latency_ms)
+        return in_reach.select("frame_id", "pos", "message_id", "symbol", "trade_id", latency)
+
+    def update(batch: DataFrame, tag: str) -> None:
+        # The number tells apart the copies of a frame that landed many times, so that they can be dealt out.
+        arrived = materialize(batch.withColumn("row_no", F.monotonically_increasing_id()))
+        earlier = seen.scan_slots(slots_in(arrived, hours_in_reach), seen.tagged(tag))
+        completed = None if earlier is None else match(earlier, arrived)
+        pairs.append(union_present(match(arrived, union_present(arrived, earlier)), completed), tag)
+        seen.append(arrived, tag)
+        seen.fold(_FOLD_AFTER)
+
+    return run.each_batch(_sightings(frames, log), update)
+
+
+def _sightings(frames: DataFrame, log: DataFrame) -> DataFrame:
+    received = feed_trades(frames).select(
+        *TRADE_KEY, "frame_id", "pos", F.unix_millis("received_at").alias("seen_ms"), F.lit(True).alias("is_received")
+    )
+    logged = decode_trades(log).select(
+        *TRADE_KEY, "message_id", F.unix_millis("logged_at").alias("seen_ms"), F.lit(False).alias("is_received")
+    )
+    keyed = union_present(received, logged).where(is_present(*TRADE_KEY, "seen_ms"))
+    return keyed.withColumn(SLOT, bucket_number("seen_ms", HOUR_MS))

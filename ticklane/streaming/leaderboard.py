@@ -1,16 +1,16 @@
 """A live leaderboard of each hour's most active symbols."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklane.functions.epoch import HOUR_MS
+from ticklane.functions.epoch import DAY_MS, HOUR_MS, bucket_number
 from ticklane.operators.buckets import time_bucket
 from ticklane.operators.terms import OTHER, top_per_group
 from ticklane.operators.usable import placed
 from ticklane.operators.wire import decode_trades
 from ticklane.sources.scratch import materialize
-from ticklane.sources.tables import KeyedTable
+from ticklane.sources.tables import KeyedTable, slots_in
 from ticklane.streaming.run import StreamRun
 
 
@@ -19,13 +19,14 @@ def keep_leaderboard(log: DataFrame, output: str, run: StreamRun, size: int = 5)
 
     The board is keyed by hour and place, so a symbol that falls out is overwritten by its successor.
     """
-    counts = KeyedTable(log.sparkSession, f"{output}/counts", ["bucket_ms", "symbol"])
+    counts = KeyedTable(log.sparkSession, f"{output}/counts", ["bucket_ms", "symbol"], slot=_day())
     board = _board(log.sparkSession, output)
 
     def update(batch: DataFrame, tag: str) -> None:
         changed = materialize(batch)
         counts.upsert(changed, tag)
-        changed_hours = counts.read().join(changed.select("bucket_ms").distinct(), "bucket_ms", "left_semi")
+        days = counts.read_slots(slots_in(changed, _day())) or changed
+        changed_hours = days.join(changed.select("bucket_ms").distinct(), "bucket_ms", "left_semi")
         board.upsert(rank_hours(changed_hours, size), tag)
 
     return run.each_batch(placed(decode_trades(log)).groupBy(time_bucket(HOUR_MS), "symbol").count(), update, "update")
@@ -50,4 +51,8 @@ def rank_hours(counts: DataFrame, size: int) -> DataFrame:
 
 
 def _board(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/board", ["bucket_ms", "activity_rank"])
+    return KeyedTable(spark, f"{output}/board", ["bucket_ms", "activity_rank"], slot=_day())
+
+
+def _day() -> Column:
+    return bucket_number("bucket_ms", DAY_MS)

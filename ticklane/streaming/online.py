@@ -2,8 +2,9 @@
 
 Per side, the model is a least-squares line that gives the chance of a rise from the log of the trade's
 value. Such a line is fixed by five sums, so learning is an aggregation and is exact at any scale. A
-trade's outcome is known when its symbol's next trade arrives, and takes effect in the following period
-of log time. So nothing is scored with knowledge of its own or any later outcome.
+trade's outcome is its symbol's next price by trade time. It is known once both trades have arrived,
+and takes effect in the following period of log time, so nothing is scored with knowledge of its own or
+any later outcome. If a late trade comes between the two, the lesson is taken back and learnt anew.
 """
 
 from dataclasses import dataclass
@@ -13,17 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticklane.functions.epoch import MINUTE_MS, bucket_start
-from ticklane.functions.trades import buy_flag, direction
+from ticklane.functions.numbers import is_positive
+from ticklane.functions.trades import buy_flag
 from ticklane.operators.joins import lookup
-from ticklane.operators.series import Series, previous_value, running_sum
-from ticklane.operators.usable import sized
-from ticklane.operators.wire import decode_trades
-from ticklane.schemas import ARRIVAL_ORDER
+from ticklane.operators.series import Series, running_sum
 from ticklane.sources.scratch import materialize
 from ticklane.sources.tables import Table, union_present
+from ticklane.streaming.labels import LiveLabels, usable_trades
 from ticklane.streaming.run import StreamRun
 
-_TRADE = (*ARRIVAL_ORDER, "price", "is_buy", "log_value")
 _SUMS = ("n", "x", "y", "xx", "xy")
 # Imagined examples without a trend, which keep the first few real ones from tilting the line wildly.
 _PRIOR_WEIGHT = 2.0
@@ -31,7 +30,7 @@ _PRIOR_WEIGHT = 2.0
 
 @dataclass(frozen=True)
 class OnlineLearner:
-    """The tables ``scores`` and ``outcomes``, and the state ``sums`` and ``last_trades``, under one location."""
+    """The tables ``scores`` and ``outcomes/labels``, and the state behind them, under one location."""
 
     spark: SparkSession
     output: str
@@ -39,23 +38,30 @@ class OnlineLearner:
 
     def start(self, log: DataFrame, run: StreamRun) -> StreamingQuery:
         """Score the usable trades of a stream of log messages, and learn from them."""
-        features = {"is_buy": buy_flag(), "log_value": F.log("price") + F.log("quantity")}
-        return run.each_batch(sized(decode_trades(log)).withColumns(features).select("symbol", *_TRADE), self._update)
+        return run.each_batch(usable_trades(log), self._update)
 
     def read(self) -> DataFrame:
         """Each trade's score, the number of examples behind it and, once known, its ``target``."""
-        return self._table("scores").read().join(self._table("outcomes").read(), "message_id", "left")
+        targets = self._labels.read().select("message_id", "target")
+        return self._table("scores").read().join(targets, "message_id", "left")
+
+    @property
+    def _labels(self) -> LiveLabels:
+        return LiveLabels(self.spark, f"{self.output}/outcomes")
 
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}")
 
-    def _period(self) -> Column:
-        return bucket_start(F.unix_millis("logged_at"), self.period_ms)
+    def _period(self, time: str) -> Column:
+        return bucket_start(F.unix_millis(time), self.period_ms)
 
     def _update(self, batch: DataFrame, tag: str) -> None:
         arrived = materialize(batch)
-        sums = self._learn(arrived, self._resolve_outcomes(arrived, tag), tag)
-        informed = lookup(arrived.withColumn("bucket_ms", self._period()), sums, ["is_buy", "bucket_ms"])
+        new = self._labels.update(arrived, tag)
+        old = self._labels.replaced_by(new, tag)
+        learnt = union_present(self._terms(new, 1.0), None if old is None else self._terms(old, -1.0))
+        asked = _with_log_value(arrived).withColumns({"is_buy": buy_flag(), "bucket_ms": self._period("logged_at")})
+        informed = lookup(asked, self._learn(asked.select("is_buy", "bucket_ms"), learnt, tag), ["is_buy", "bucket_ms"])
         chance = _chance_of_rise()
         scores = informed.select(
             "message_id",
@@ -67,26 +73,15 @@ class OnlineLearner:
         )
         self._table("scores").append(scores, tag)
 
-    def _resolve_outcomes(self, arrived: DataFrame, tag: str) -> DataFrame:
-        """For each arrival, the trade ``before`` it in its symbol and that trade's ``target``."""
-        last_trades = self._table("last_trades")
-        chain = union_present(arrived.withColumn("is_new", F.lit(True)), last_trades.read_before(tag))
-        order = ("is_new", *ARRIVAL_ORDER)
-        linked = Series.of_events(chain, ["symbol"], order).measure(before=previous_value(F.struct(*_TRADE)))
-        target = direction("before.price", "price").alias("target")
-        lessons = materialize(linked.where(F.col("before").isNotNull()).select("logged_at", "before", target))
-        self._table("outcomes").append(lessons.select("before.message_id", "target"), tag)
-
-        newest = chain.groupBy("symbol").agg(F.max_by(F.struct(*_TRADE), F.struct(*order)).alias("trade"))
-        last_trades.replace(newest.select("symbol", "trade.*", F.lit(False).alias("is_new")), tag)
-        return lessons
-
-    def _learn(self, arrived: DataFrame, lessons: DataFrame, tag: str) -> DataFrame:
-        """Per side and period of the batch, the sums over all that was learnt before that period."""
-        x, y = F.col("before.log_value"), F.col("target").cast("double")
-        terms = (term.alias(name) for name, term in zip(_SUMS, (F.lit(1.0), x, y, x * x, x * y)))
-        learnt = lessons.select("before.is_buy", (self._period() + self.period_ms).alias("bucket_ms"), *terms)
-        asked = arrived.select("is_buy", self._period().alias("bucket_ms"))
+    def _terms(self, labels: DataFrame, weight: float) -> DataFrame:
+        """What labelled trades add to the sums, or take from them, from the period after they became known."""
+        x, y = F.col("log_value"), F.col("target")
+        terms = ((term * weight).alias(name) for name, term in zip(_SUMS, (F.lit(1), x, y, x * x, x * y)))
+        takes_effect = (self._period("known_at") + self.period_ms).alias("bucket_ms")
+        return _with_log_value(labels).select("is_buy", takes_effect, *terms)
+
+    def _learn(self, asked: DataFrame, learnt: DataFrame, tag: str) -> DataFrame:
+        """Per side and period that is ``asked`` for, the sums over all that was learnt before that period."""
         state = self._table("sums")
         steps = materialize(_total(union_present(learnt, asked, state.read_before(tag))))
 
@@ -99,6 +94,10 @@ class OnlineLearner:
         return running.select("is_buy", "bucket_ms", *(F.col(f"total_{name}").alias(name) for name in _SUMS))
 
 
+def _with_log_value(trades: DataFrame) -> DataFrame:
+    return trades.where(is_positive("price", "quantity")).withColumn("log_value", F.log("price") + F.log("quantity"))
+
+
 def _total(terms: DataFrame) -> DataFrame:
     sums = (F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in _SUMS)
     return terms.groupBy("is_buy", "bucket_ms").agg(*sums)

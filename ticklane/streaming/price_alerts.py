@@ -2,12 +2,18 @@
 
 State keyed by symbol would pass all of a busy symbol's trades through one task. But a symbol's live
 price is just the newest of its earlier arrivals, and a running maximum can be computed in parallel.
+
+Alerts are never withdrawn, so batches have to follow one another in arrival order. One that does not
+is judged as if it had arrived last, and is reported in the log and in the table ``disorder``.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticklane.operators.joins import lookup
 from ticklane.operators.series import Series, earlier_max
 from ticklane.operators.usable import priced
 from ticklane.operators.wire import decode_trades
@@ -16,6 +22,8 @@ from ticklane.sources.scratch import materialize
 from ticklane.sources.tables import Table, union_present
 from ticklane.streaming.run import StreamRun
 
+logger = logging.getLogger(__name__)
+
 # Compared field by field: the latest trade time wins, and among equals the last to arrive.
 _QUOTE = ("original_time", *ARRIVAL_ORDER, "price")
 
@@ -25,24 +33,41 @@ def outbox(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/outbox")
 
 
+def disorder(spark: SparkSession, output: str) -> Table:
+    """Per batch and symbol, the trades that came after a later arrival of that symbol had been judged."""
+    return Table(spark, f"{output}/disorder")
+
+
 def raise_price_alerts(log: DataFrame, output: str, run: StreamRun, min_move: float = 0.02) -> StreamingQuery:
     """Append an alert for each trade that moves its symbol's live price by more than ``min_move``.
 
     A trade that is older than one already seen does not set the live price, and raises nothing.
     """
-    alerts = outbox(log.sparkSession, output)
+    alerts, reports = outbox(log.sparkSession, output), disorder(log.sparkSession, output)
     live_prices = Table(log.sparkSession, f"{output}/live_prices")
 
     def update(batch: DataFrame, tag: str) -> None:
-        remembered = live_prices.read_before(tag)
-        trades = union_present(materialize(batch).withColumn("is_new", F.lit(True)), remembered)
-        alerts.append(_moves(trades, min_move), tag)
-        newest = trades.groupBy("symbol").agg(F.max(F.struct(*_QUOTE)).alias("quote"))
-        live_prices.replace(newest.select("symbol", "quote.*", F.lit(False).alias("is_new")), tag)
+        arrived = materialize(batch).withColumns({"is_new": F.lit(True), "arrival": F.struct(*ARRIVAL_ORDER)})
+        trades = union_present(arrived, live_prices.read_before(tag))
+        overtaken = materialize(_overtaken(arrived, trades.where(~F.col("is_new"))).withColumn("batch", F.lit(tag)))
+        if symbols := overtaken.count():
+            logger.warning("Batch %s breaks the arrival order of %d symbols; see %s", tag, symbols, reports.path)
+        if symbols or not reports.exists():
+            reports.append(overtaken, tag)
+        alerts.append(_moves(trades.drop("arrival"), min_move), tag)
+        quote, last_arrival = F.max(F.struct(*_QUOTE)).alias("quote"), F.max("arrival").alias("arrival")
+        newest = trades.groupBy("symbol").agg(quote, last_arrival)
+        live_prices.replace(newest.select("symbol", "quote.*", "arrival", F.lit(False).alias("is_new")), tag)
 
     return run.each_batch(priced(decode_trades(log)).select("symbol", *_QUOTE), update)
 
 
+def _overtaken(arrived: DataFrame, remembered: DataFrame) -> DataFrame:
+    placed = lookup(arrived, remembered.select("symbol", F.col("arrival").alias("judged_up_to")), ["symbol"])
+    behind = placed.where(F.col("arrival") < F.col("judged_up_to")).groupBy("symbol")
+    return behind.agg(F.count("*").alias("trade_count"), F.min("arrival")["message_id"].alias("first_message_id"))
+
+
 def _moves(trades: DataFrame, min_move: float) -> DataFrame:
     """A remembered price comes first in its series, so it is compared against but never judged."""
     arrivals = Series.of_events(trades, ["symbol"], ["is_new", *ARRIVAL_ORDER])

@@ -11,8 +11,9 @@ from ticklane.functions.epoch import utc_date
 from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
 from ticklane.plans.history.records import DISPLAY_COLUMNS, to_records
 from ticklane.plans.learning.queries import publish_model
-from ticklane.sources.dataset import read_table, stream_table
+from ticklane.sources.dataset import read_table, stream_table, table_path
 from ticklane.sources.history import history_table
+from ticklane.sources.log import follow_log, read_log
 from ticklane.sources.scratch import scratch_path
 from ticklane.sources.tables import Table
 from ticklane.streaming import aggregates, bursts, dedupe, enrich, ingest, labels, latency, leaderboard, price_alerts
@@ -24,9 +25,9 @@ from ticklane.streaming.run import StreamRun
 def ingest_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the feed into a log of the subscribed trades."""
     output, run = _new_run(spark)
-    connections = read_table(spark, data_dir, "feed_connections")
+    connections = table_path(data_dir, "feed_connections")
     ingest.ingest_feed(_frames(spark, data_dir), connections, output, run).awaitTermination()
-    published = decode_trades(spark.read.parquet(output))
+    published = decode_trades(read_log(spark, output, origin="frame_id bigint, pos int, topic string"))
     return published.select("frame_id", "pos", "topic", "trade_id", F.col("payload").cast("string").alias("message"))
 
 
@@ -57,7 +58,7 @@ def stream_dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of each trade."""
     output, run = _new_run(spark)
     dedupe.dedupe_log(_log(spark, data_dir), output, run).awaitTermination()
-    trades = dedupe.unique_trades(spark, output).accepted()
+    trades = dedupe.unique_trades(spark, output).read()
     return trades.select("symbol", "trade_id", "message_id", "original_time", "price", "quantity")
 
 
@@ -115,14 +116,14 @@ def stream_label_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged trades labelled by their symbol's next price, late trades in their proper place."""
     output, run = _new_run(spark)
     labels.keep_labels(_log(spark, data_dir), output, run).awaitTermination()
-    return labels.label_table(spark, output).read()
+    return labels.LiveLabels(spark, output).read()
 
 
 def stream_delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each trade took from the feed to the log."""
     output, run = _new_run(spark)
     latency.keep_latencies(_frames(spark, data_dir), _log(spark, data_dir), output, run).awaitTermination()
-    return Table(spark, output).read()
+    return latency.latency_table(spark, output).read()
 
 
 def stream_online_learning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,8 @@ def delivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The position and size of every message that a subscriber to the log is given."""
     output, run = _new_run(spark)
     size = F.octet_length("payload").alias("payload_bytes")
-    positions = _log(spark, data_dir).select("message_id", "log_shard", "log_offset", size)
+    log = follow_log(spark, table_path(data_dir, "trade_log"), run.checkpoint)
+    positions = log.select("message_id", "log_shard", "log_offset", size)
     run.append_to(positions, Table(spark, output)).awaitTermination()
     return Table(spark, output).read()
 
@@ -175,7 +177,8 @@ def _frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_run(spark: SparkSession) -> tuple[str, StreamRun]:
     folder = scratch_path(spark, "stream")
-    return f"{folder}/output", StreamRun(f"{folder}/progress")
+    # This checkpoint is never resumed, so its state need suit only the present cores.
+    return f"{folder}/output", StreamRun(f"{folder}/progress", state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _live(spark: SparkSession, data_dir: str, aggregate: aggregates.LiveAggregate) -> DataFrame:

@@ -14,7 +14,7 @@ from ticklane.sources.scratch import scratch_scope
 from ticklane.sources.tables import KeyedTable, Table
 
 # Takes a micro-batch and a tag that is the same each time that batch is replayed.
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, str], object]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,15 +28,20 @@ class StreamRun:
 
     With an ``interval`` such as ``"5 seconds"`` it runs until stopped. Without, it works off
     whatever has arrived and ends, which suits a scheduler.
+
+    A query with state keeps its first number of ``state_partitions`` for good, so size it for the
+    largest cluster to come. It defaults to the session's ``spark.sql.shuffle.partitions``.
     """
 
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query that writes to one of Spark's own sinks."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _starting, session_settings(spark, _state_settings(spark)):
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)} if self.state_partitions else {}
+        with _starting, session_settings(spark, _state_settings(spark) | partitions):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def each_batch(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
@@ -70,7 +75,7 @@ def _once(write: Callable[[DataFrame, str], bool]) -> BatchHandler:
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for what the session leaves unset: state on disk, in one partition per core."""
+    """Defaults for what the session leaves unset: state on disk, and no work that no job needs."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -78,6 +83,5 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # No job here emits rows on a watermark alone.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
