@@ -1,15 +1,20 @@
 """The command line, from landed files to a dashboard."""
 
+import json
+from types import SimpleNamespace
+
 import pytest
 
-from tests.builders import rows_of
+from tests import builders
+from tests.builders import message, rows_of, values_of
 from ticklane.cli import COMMANDS, build_parser, main
 from ticklane.plans.dashboard.refresh import read_dashboard
 from ticklane.sources.dataset import table_path
 from ticklane.sources.exports import write_json
 from ticklane.sources.history import read_history
 from ticklane.sources.log import read_log
-from ticklane.sources.tables import Table
+from ticklane.sources.tables import Table, read_result
+from ticklane.streaming.aggregates import latest_prices
 
 
 def run(command, **options):
@@ -45,12 +50,26 @@ def test_each_job_reads_what_the_one_before_wrote(spark, tiny_dir, tmp_path, cap
     run("show", table=tmp_path / "prices")
 
     assert "USDT" in capsys.readouterr().out
+    published = read_log(spark, log, origin="received_at timestamp, frame_id bigint, pos int")
+    in_feed_order = rows_of(published, "received_at", "frame_id", "pos", "message_id")
+    assert [row[-1] for row in in_feed_order] == list(range(len(in_feed_order)))
+    assert rows_of(read_result(spark, f"{tmp_path}/prices")) == rows_of(latest_prices(read_history(spark, history)))
     messages = read_log(spark, log).count()
     assert rows_of(Table(spark, f"{tmp_path}/quality").read(), "row_count", "unscored") == [(messages, 0)]
     shown = read_dashboard(spark, f"{tmp_path}/dashboard").where("panel = 4").groupBy().sum("metric").first()[0]
     assert 0 < shown == read_history(spark, history).where("symbol IS NOT NULL AND year(trade_date) = 2025").count()
 
 
+BUYS_GO_UP = SimpleNamespace(score=lambda price, quantity, is_buy: {"prediction": int(is_buy)})
+
+
+def test_the_live_job_takes_a_scorer_and_a_sink_of_the_users_own(spark, tmp_path):
+    builders.log(spark, [message(), message(S="Sell"), message(p="NaN")]).write.parquet(f"{tmp_path}/log")
+    sink = {"sink_format": "orc", "sink_options": json.dumps({"path": f"{tmp_path}/out"})}
+    run("enrich", log=tmp_path / "log", checkpoint=tmp_path / "progress", scorer=f"{__name__}:BUYS_GO_UP.score", **sink)
+    assert values_of(spark.read.orc(f"{tmp_path}/out"), "prediction", by="side") == [0, 1, 0]
+
+
 def test_old_exports_are_listed_but_left_in_place(spark, tmp_path, capsys):
     for _ in range(3):
         write_json(spark.range(1), str(tmp_path))

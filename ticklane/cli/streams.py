@@ -1,5 +1,7 @@
 """Commands that start streams. With ``--interval`` they run until stopped; without, until caught up."""
 
+import json
+from pkgutil import resolve_name
 from typing import Literal
 
 from pyspark.sql import SparkSession
@@ -11,11 +13,11 @@ from ticklane.sources.log import StartPosition, follow_log
 from ticklane.streaming import aggregates
 from ticklane.streaming.bursts import keep_bursts
 from ticklane.streaming.closed_buckets import ClosedBuckets
-from ticklane.streaming.dedupe import dedupe_log
-from ticklane.streaming.enrich import enrich_feed, enrich_log, enrich_with_newest_model
+from ticklane.streaming.dedupe import dedupe_log, unique_trades
+from ticklane.streaming.enrich import enrich_feed, enrich_log, enrich_to_sink, enrich_with_newest_model
 from ticklane.streaming.ingest import ingest_feed, tap_log
 from ticklane.streaming.labels import keep_labels
-from ticklane.streaming.latency import keep_latencies
+from ticklane.streaming.latency import MAX_LATENCY_MS, keep_latencies
 from ticklane.streaming.leaderboard import keep_leaderboard
 from ticklane.streaming.online import OnlineLearner
 from ticklane.streaming.price_alerts import raise_price_alerts
@@ -40,16 +42,18 @@ def ingest(
     spark: SparkSession, frames: str, connections: str, log: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Publish the subscribed trades of the raw feed to the trade log."""
-    subscriptions = inputs.connections(spark, connections)
-    return ingest_feed(inputs.frame_stream(spark, frames), subscriptions, log, StreamRun(checkpoint, interval))
+    return ingest_feed(inputs.frame_stream(spark, frames), connections, log, StreamRun(checkpoint, interval))
 
 
 def enrich(
     spark: SparkSession,
     log: str,
-    model: str,
-    history: str,
     checkpoint: str,
+    model: str | None = None,
+    scorer: str | None = None,
+    history: str | None = None,
+    sink_format: str | None = None,
+    sink_options: str = "{}",
     start: StartPosition = "earliest",
     interval: str | None = None,
     batch_size: int | None = None,
@@ -57,10 +61,19 @@ def enrich(
 ) -> StreamingQuery:
     """Decode and score the trade log, and append every message to the history.
 
-    The model is loaded once, unless --follow-model asks to switch to each newly published version.
+    Give the saved --model, or a function of your own as --scorer package.module:name. The model is
+    loaded once, unless --follow-model asks to switch to each newly published version. In place of
+    --history, --sink-format and --sink-options (a JSON object) name any streaming sink of Spark.
     """
-    job = enrich_with_newest_model if follow_model else enrich_log
-    return job(follow_log(spark, log, checkpoint, start, batch_size), model, history, StreamRun(checkpoint, interval))
+    if bool(model) == bool(scorer) or bool(history) == bool(sink_format):
+        raise ValueError("Give one of --model and --scorer, and one of --history and --sink-format")
+    if follow_model and not (model and history):
+        raise ValueError("--follow-model needs --model and --history")
+    messages, run = follow_log(spark, log, checkpoint, start, batch_size), StreamRun(checkpoint, interval)
+    scoring = model or resolve_name(scorer)
+    if sink_format:
+        return enrich_to_sink(messages, scoring, sink_format, json.loads(sink_options), run)
+    return (enrich_with_newest_model if follow_model else enrich_log)(messages, scoring, history, run)
 
 
 def collect(
@@ -99,10 +112,14 @@ def keep(
     start: StartPosition = "earliest",
     interval: str | None = None,
     batch_size: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep a result table current from the trade log."""
+    """Keep a result table current from the trade log.
+
+    The first run fixes --state-partitions for good; the default is spark.sql.shuffle.partitions.
+    """
     messages = follow_log(spark, log, checkpoint, start, batch_size)
-    return LIVE_TABLES[table](messages, output, StreamRun(checkpoint, interval))
+    return LIVE_TABLES[table](messages, output, StreamRun(checkpoint, interval, state_partitions))
 
 
 def close_buckets(spark: SparkSession, output: str) -> None:
@@ -110,12 +127,23 @@ def close_buckets(spark: SparkSession, output: str) -> None:
     ClosedBuckets(spark, output).finish()
 
 
+def fold_unique_trades(spark: SparkSession, output: str) -> None:
+    """Rewrite the many small commits of a unique-trades table as one. Its stream may keep running."""
+    unique_trades(spark, output).fold()
+
+
 def latency(
-    spark: SparkSession, frames: str, log: str, output: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession,
+    frames: str,
+    log: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+    max_latency_ms: int = MAX_LATENCY_MS,
 ) -> StreamingQuery:
     """Match the feed with the log, to see how long each trade takes to be forwarded."""
     received, logged = inputs.frame_stream(spark, frames), follow_log(spark, log, checkpoint)
-    return keep_latencies(received, logged, output, StreamRun(checkpoint, interval))
+    return keep_latencies(received, logged, output, StreamRun(checkpoint, interval), max_latency_ms)
 
 
-COMMANDS = (ingest, enrich, collect, tap, keep, close_buckets, latency)
+COMMANDS = (ingest, enrich, collect, tap, keep, close_buckets, fold_unique_trades, latency)
