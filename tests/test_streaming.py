@@ -251,8 +251,8 @@ def test_a_batch_reads_as_much_beside_thirty_stored_days_as_beside_three(spark,
         stage, read = Stage(spark, tmp_path / str(days)), []
         stage.deliver(JOBS[name][0], builders.log(spark, [message(T=-day * DAY_MS) for day in range(1, days + 1)]))
         with pytest.MonkeyPatch.context() as patch:
-            parquet = DataFrameReader.parquet
-            patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: read.extend(paths) or parquet(reader, *paths))
+            load = DataFrameReader.parquet
+            patch.setattr(DataFrameReader, "parquet", lambda reader, *paths: read.extend(paths) or load(reader, *paths))
             stage.deliver(JOBS[name][0], builders.log(spark, [message(T=1 - DAY_MS)], first_id=100))
         stored = [path for path in read if stage.output in path]
         return len(stored), len({path.rsplit("=", 1)[1] for path in stored if SLOT in path})

@@ -128,7 +128,8 @@ def is_one_json_object(text):
 
 def test_readability_agrees_with_a_strict_parser_on_cut_and_extended_messages(spark):
     draw = random.Random(0)
-    tails = [*'[]{},:" 1x\\', '],"x":[', '],"sealed":true}', ',"sealed":true}', ',"item":', '"p":1', "null", "NaN", "tru"]
+    envelope_parts = ['],"x":[', '],"sealed":true}', ',"sealed":true}', ',"item":']
+    tails = [*'[]{},:" 1x\\', *envelope_parts, '"p":1', "null", "NaN", "tru"]
 
     def altered(text):
         extra = "".join(draw.choices(tails, k=draw.randint(0, 3)))

@@ -1,3 +1,3 @@
 """Collect, score and analyse an exchange's public trades with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -17,11 +17,14 @@ from ticklane.session import build_session
 from ticklane.sources.scratch import scratch_scope
 
 COMMANDS = (*streams.COMMANDS, *batch.COMMANDS, *learning.COMMANDS)
+_DESCRIPTION = "Collect, score and analyse an exchange's public trades."
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, commands: Sequence[Callable] = COMMANDS, description: str = _DESCRIPTION
+) -> None:
     """Run one command, and wait for it if it is a stream."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(commands, description).parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ticklane").setLevel(logging.INFO)
@@ -32,11 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.awaitTermination()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Sequence[Callable] = COMMANDS, description: str = _DESCRIPTION) -> argparse.ArgumentParser:
     """The parser for all commands."""
-    parser = argparse.ArgumentParser("ticklane", description="Collect, score and analyse an exchange's public trades.")
+    parser = argparse.ArgumentParser("ticklane", description=description)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for command in COMMANDS:
+    for command in commands:
         text = inspect.getdoc(command)
         subparser = subparsers.add_parser(_dashed(command.__name__), help=text.splitlines()[0], description=text)
         subparser.set_defaults(command=command)
