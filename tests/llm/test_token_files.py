@@ -57,7 +57,7 @@ def test_a_round_trip_through_several_memory_mapped_parts(spark, tmp_path, encod
     expected = [(doc_id, [*encode(text), 1]) for doc_id, text in rows]
     assert stored(spark, path) == expected
 
-    manifest = read_manifest(spark, str(path)).orderBy("part").collect()
+    manifest = read_manifest(spark, str(path)).orderBy("name").collect()
     flat = [np.memmap(path / "parts" / f"{entry.name}.tokens", "<u2", "r") for entry in manifest]
     assert len(manifest) > 1 and np.concatenate(flat).tolist() == [token for _, ids in expected for token in ids]
     last = TokenPart.open(f"file:{path}", manifest[-1].name, 2)
@@ -71,6 +71,13 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path, encoder, encode):
     assert stored(spark, tmp_path) == [(1, [1]), twice, twice, (3, [1]), (None, [*encode("last"), 1])]
 
 
+def test_a_large_partition_is_written_as_several_parts(spark, tmp_path, encoder, encode):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        write_tokens(documents(spark, ["word" + " " * 9_000_000] * 3), str(tmp_path), encoder, end_id=1, part_tokens=2)
+    assert read_manifest(spark, str(tmp_path)).count() == 3
+    assert stored(spark, tmp_path) == [(doc_id, [*encode("word"), 1]) for doc_id in range(3)]
+
+
 def test_wide_ids_and_a_tokenizer_that_keeps_white_space(spark, tmp_path):
     file, text = tokenizer_file("byte_bpe_50k.json"), "two  spaces\n"
     write_tokens(documents(spark, [text]), str(tmp_path), Encoder(file), end_id=70_000)

@@ -1,6 +1,6 @@
 """Token ids as flat binary files that a trainer can memory-map.
 
-Each partition writes one part, as three arrays of little-endian integers::
+Each partition writes parts of bounded size, each as three arrays of little-endian integers::
 
     <path>/parts/<name>.tokens    ids of its documents, end to end; unsigned, 16 bits if they fit, else 32
     <path>/parts/<name>.offsets   where each document starts, and the last ends; unsigned, 64 bits
@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from ticklane.llm.binary_files import open_input, open_output, qualified
 from ticklane.llm.encoding import Encoder
 from ticklane.llm.texts import broadcast, chunks, offsets_of, run_starts
 
-_PART = "part int, name string, id_bytes int, n_docs long, n_tokens long"
+_PART = "name string, id_bytes long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _TEXT_BYTES_AT_ONCE = 8 << 20
 _TOKENS_AT_ONCE = 1 << 20
@@ -58,33 +59,44 @@ class TokenPart:
         return self.tokens[self.offsets[:-1][index] : self.offsets[1:][index]]
 
 
-def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int) -> None:
+class _Encoded(NamedTuple):
+    """Some consecutive documents: their non-null ids, their lengths, and their tokens end to end."""
+
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    tokens: np.ndarray
+
+
+def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, part_tokens: int = 1 << 26) -> None:
     """Encode every text, append ``end_id``, and write the ids in ascending ``doc_id`` order.
 
     Texts of any length are encoded whole, and a null or empty one is just the end id. Every row is
     written, repeats too. Rows that share an id are ordered by a hash of the text, and null ids come
     last. Other columns are ignored, and no rows give an empty manifest. A path that already holds
-    a manifest is an error.
+    a manifest is an error. A part is closed soon after it holds ``part_tokens``.
     """
     spark = docs.sparkSession
     folder, shipped = qualified(spark, path), broadcast(spark, encoder)
     id_bytes = 2 if max(encoder.highest_id, end_id) < 2**16 else 4
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is not None:
-            yield _write_part(chain([first], batches), folder, shipped.value, end_id, id_bytes)
+        encoded = _encode(batches, shipped.value, end_id)
+        for number, first in enumerate(encoded):
+            name = f"{TaskContext.get().partitionId():08d}-{number:05d}-{uuid.uuid4().hex}"
+            sizes = _write_part(chain([first], encoded), f"{folder}/parts/{name}", id_bytes, part_tokens)
+            yield pa.RecordBatch.from_pylist([{"name": name, "id_bytes": id_bytes, **sizes}])
 
     # The partition that a row comes from lets even a flood of equal rows spread over several parts.
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("origin"))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = ordered.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(write_partition, _PART)
-    base = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
+    base = F.sum("n_tokens").over(Window.orderBy("name")) - F.col("n_tokens")
     parts.withColumn("base", base).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A row per part: ``part`` (its order), ``name``, ``id_bytes``, ``n_docs``, ``n_tokens`` and ``base``."""
+    """A row per part: ``name``, which sorts them, ``id_bytes``, ``n_docs``, ``n_tokens`` and ``base``."""
     return spark.read.schema(f"{_PART}, base long").parquet(f"{path}/manifest")
 
 
@@ -103,26 +115,32 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return manifest.repartition(max(manifest.count(), 1)).mapInArrow(read_parts, _DOCUMENTS)
 
 
-def _write_part(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: Encoder, end_id: int, id_bytes: int
-) -> pa.RecordBatch:
-    part = TaskContext.get().partitionId()
-    name = f"{part:06d}-{uuid.uuid4().hex}"
-    stem, n_docs, n_tokens = f"{folder}/parts/{name}", 0, 0
-    with open_output(f"{stem}.tokens") as tokens, open_output(f"{stem}.offsets") as offsets:
-        with open_output(f"{stem}.docs") as doc_ids:
-            offsets.write(np.zeros(1, "<u8"))
-            for batch in batches:
-                doc_ids.write(batch["doc_id"].drop_null().to_numpy().astype("<i8"))
-                for texts in chunks(batch["text"], _TEXT_BYTES_AT_ONCE):
-                    encoded = encoder.encode(texts)
-                    lengths = encoded.value_lengths().to_numpy()
-                    ids = np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
-                    tokens.write(ids.astype(f"<u{id_bytes}"))
-                    offsets.write((n_tokens + offsets_of(lengths + 1)[1:]).astype("<u8"))
-                    n_docs, n_tokens = n_docs + len(texts), n_tokens + len(ids)
-    entry = {"part": np.int32(part), "name": name, "id_bytes": np.int32(id_bytes), "n_docs": n_docs, "n_tokens": n_tokens}
-    return pa.RecordBatch.from_pylist([entry])
+def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Encoded]:
+    for batch in batches:
+        doc_ids = batch["doc_id"]
+        for texts in chunks(batch["text"], _TEXT_BYTES_AT_ONCE):
+            own_ids, doc_ids, encoded = doc_ids[: len(texts)], doc_ids[len(texts) :], encoder.encode(texts)
+            lengths = encoded.value_lengths().to_numpy()
+            tokens = np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
+            yield _Encoded(own_ids.drop_null().to_numpy(), lengths + 1, tokens)
+
+
+def _write_part(encoded: Iterator[_Encoded], stem: str, id_bytes: int, part_tokens: int) -> dict[str, int]:
+    n_docs = n_tokens = 0
+    with (
+        open_output(f"{stem}.tokens") as tokens,
+        open_output(f"{stem}.offsets") as offsets,
+        open_output(f"{stem}.docs") as doc_ids,
+    ):
+        offsets.write(np.zeros(1, "<u8"))
+        for documents in encoded:
+            doc_ids.write(documents.doc_ids.astype("<i8"))
+            tokens.write(documents.tokens.astype(f"<u{id_bytes}"))
+            offsets.write((n_tokens + offsets_of(documents.lengths)[1:]).astype("<u8"))
+            n_docs, n_tokens = n_docs + len(documents.lengths), n_tokens + len(documents.tokens)
+            if n_tokens >= part_tokens:
+                break
+    return {"n_docs": n_docs, "n_tokens": n_tokens}
 
 
 def _documents(part: TokenPart, base: int) -> Iterator[pa.RecordBatch]:
