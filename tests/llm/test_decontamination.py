@@ -20,9 +20,10 @@ def benchmark(spark, rows):
 def holds(text, item):
     words, wanted = text.split(), item.split()
     window = min(len(wanted), 16)
+    needed = window - window * 3 // 16
     for shift in range(-len(wanted), len(words)):
         agrees = [0 <= shift + at < len(words) and words[shift + at] == word for at, word in enumerate(wanted)]
-        if len(wanted) >= 8 and any(sum(agrees[at : at + 16]) >= window - window * 3 // 16 for at in range(len(wanted))):
+        if len(wanted) >= 8 and any(sum(agrees[at : at + 16]) >= needed for at in range(len(wanted))):
             return True
     return False
 

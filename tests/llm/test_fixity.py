@@ -17,7 +17,8 @@ FAULT = ("replica", "file", "offset", "fault", "good_replica")
 
 def record(number, size=300, packed=False):
     block = random.Random(number).randbytes(size)
-    head = f"WARC/1.1\r\nWARC-Record-ID: <urn:{number}>\r\nWARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}"
+    digest = hashlib.sha256(block).hexdigest()
+    head = f"WARC/1.1\r\nWARC-Record-ID: <urn:{number}>\r\nWARC-Block-Digest: sha256:{digest}"
     plain = f"{head}\r\nContent-Length: {size}\r\n\r\n".encode() + block + b"\r\n\r\n"
     return gzip.compress(plain, mtime=0) if packed else plain
 

@@ -16,11 +16,11 @@ def brute_force(rows, similarity):
         starts = range(max(len(words) - similarity.ngram + 1, bool(words)))
         return {tuple(words[start : start + similarity.ngram]) for start in starts}
 
+    def are_similar(own, other):
+        return own and len(own & other) >= similarity.ratio * len(own | other)
+
     sets = [shingles(text) for _, text in rows]
-    links = [
-        {j for j, other in enumerate(sets) if i != j and own and len(own & other) >= similarity.ratio * len(own | other)}
-        for i, own in enumerate(sets)
-    ]
+    links = [{j for j, other in enumerate(sets) if i != j and are_similar(own, other)} for i, own in enumerate(sets)]
     expected = []
     for i, (doc_id, _) in enumerate(rows):
         reached = {i}
@@ -52,7 +52,8 @@ def test_equals_brute_force(spark, similarity):
 def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     long_text, text = prose("long", 30_000), prose("short")
     rows = [
-        *[(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one\x0bTWO "), (6, "É"), (7, "é"), (8, "one\xa0two")],
+        *[(1, None), (2, ""), (3, " \n\t")],
+        *[(4, "One two"), (5, "one\x0bTWO "), (6, "É"), (7, "é"), (8, "one\xa0two")],
         *[(9, long_text), (10, with_words_changed(long_text, [5, 20_000]))],
         *[(11, text), (11, text), (None, text), (11, "another text"), (None, "all alone")],
         *[(12, "a b c d e f g h i"), (13, "a b c d e f g h"), (14, "a b c d e f g")],

@@ -73,7 +73,8 @@ def test_a_disguised_insult_is_found_anywhere_in_a_long_text(spark, model):
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = with_clashes(documents(spark, [(1, None), (2, ""), (None, "idiot"), (None, "idiot")]), "score")
     scored = score_toxicity(docs, model).where(F.col("score").between(0, 1))
-    assert rows_of(scored, "doc_id", "predicted", "fields") == [(1, 0, "mine"), (2, 0, "mine"), *[(None, 1, "mine")] * 2]
+    expected = [(1, 0, "mine"), (2, 0, "mine"), (None, 1, "mine"), (None, 1, "mine")]
+    assert rows_of(scored, "doc_id", "predicted", "fields") == expected
     assert rows_of(drop_toxic(docs, model), "doc_id", "score") == [(1, "mine"), (2, "mine")]
 
 

@@ -33,7 +33,7 @@ class MerkleTrees:
 
 def build_trees(spark: SparkSession, folders: Mapping[str, str], range_bytes: int = 128 << 20) -> MerkleTrees:
     """Hash the replicas, given as a folder for each name. Each byte is read by a task of ``range_bytes``."""
-    scans = (scan_records(spark, path, range_bytes).withColumn("replica", F.lit(name)) for name, path in folders.items())
+    scans = (scan_records(spark, folders[name], range_bytes).withColumn("replica", F.lit(name)) for name in folders)
     levels = [materialize(reduce(DataFrame.union, scans).withColumn("node", _node(F.col("file"), F.col("offset"))))]
     children = F.to_json(F.sort_array(F.collect_list(F.struct("node", "digest"))))
     for parent in _parents():
