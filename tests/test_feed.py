@@ -5,9 +5,11 @@ import json
 import pytest
 
 from tests import builders
-from tests.builders import rows_of, values_of
+from tests.builders import instant, rows_of, table, values_of
 from ticklane.plans.feed.audit import audit_frames
+from ticklane.plans.feed.coverage import subscription_coverage
 from ticklane.plans.feed.frames import decode_frames, filter_subscribed, unnest_trades
+from ticklane.schemas import FEED_CONNECTIONS, FEED_FRAMES
 from ticklane.sources.landed import frames_from_lines
 
 BODIES = [
@@ -59,3 +61,13 @@ def test_elements_are_passed_on_as_they_are(spark, elements):
 def test_frames_can_be_read_from_text_files(spark, tmp_path):
     (tmp_path / "frames.jsonl").write_text("\n".join(BODIES[:-1]))
     assert unnest_trades(decode_frames(frames_from_lines(spark.read.text(str(tmp_path))))).count() == 4
+
+
+def test_a_subscription_is_dead_only_if_others_got_trades_while_it_was_open(spark):
+    periods = [(1, 10, 20, ["A", "B", "C", "A", None]), (2, 20, None, ["B"]), (3, 0, None, [])]
+    connections = ((n, instant(opened), closed and instant(closed), symbols) for n, opened, closed, symbols in periods)
+    sent = [(1, 1, 10, "A"), (1, 1, 10, "A"), (2, 9, 19, "B"), (3, 1, 20, "B"), (4, 1, 15, "XC"), (5, 2, 9, "C")]
+    frames = ((n, on, instant(at), f'{{"topic":"publicTrade.{symbol}","data":[1,2]}}') for n, on, at, symbol in sent)
+    found = subscription_coverage(table(spark, FEED_FRAMES, frames), table(spark, FEED_CONNECTIONS, connections))
+    expected = [(1, "A", 2, 0, "active"), (1, "B", 0, 2, "dead"), (1, "C", 0, 0, "quiet"), (2, "B", 0, 2, "dead")]
+    assert rows_of(found) == expected

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticklane.functions.trades import topic_ends_with_any, topic_names_any
 from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
-from ticklane.plans.feed import audit, frames
+from ticklane.plans.feed import audit, coverage, frames
 from ticklane.sources import log
 from ticklane.sources.dataset import read_table
 from ticklane.sources.scratch import scratch_path
@@ -21,6 +21,11 @@ def reconcile_feed_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile(read_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "trade_log"))
 
 
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each subscription was active, dead, or on a quiet market."""
+    return coverage.subscription_coverage(read_table(spark, data_dir, "feed_frames"), _connections(spark, data_dir))
+
+
 def decoded_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed frame with its topic and its number of trades."""
     return _with_trade_count(_frames(spark, data_dir))

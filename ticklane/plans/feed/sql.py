@@ -43,3 +43,14 @@ SUBSCRIBED_FRAMES = f"SELECT * FROM ({DECODED_FRAMES}) WHERE {SUBSCRIBED}"
 FRAME_TRADES = f"WITH {FEED_TRADES} SELECT frame_id, pos, {_TRADE} FROM feed_trades"
 
 PUBLISHED_TRADES = f"WITH {FEED_TRADES} SELECT {_TRADE} FROM feed_trades WHERE {SUBSCRIBED}"
+
+SUBSCRIPTION_COVERAGE = f"""WITH {FRAMES},
+subscriptions AS (SELECT *, unnest(list_distinct(symbols)) AS symbol FROM feed_connections),
+received AS (SELECT DISTINCT frame_id, connection_id, received_at, topic, len(data) AS trades FROM frames)
+SELECT s.connection_id, symbol,
+    coalesce(sum(trades) FILTER (r.connection_id = s.connection_id), 0)::BIGINT AS trade_count,
+    coalesce(sum(trades) FILTER (r.connection_id <> s.connection_id), 0)::BIGINT AS elsewhere_count,
+    CASE WHEN trade_count > 0 THEN 'active' WHEN elsewhere_count > 0 THEN 'dead' ELSE 'quiet' END AS outcome
+FROM subscriptions s LEFT JOIN received r
+    ON topic = 'publicTrade.' || symbol AND received_at >= opened_at AND received_at < coalesce(closed_at, 'infinity')
+GROUP BY s.connection_id, symbol"""
