@@ -1,4 +1,4 @@
-"""From feed frames to one JSON message per trade. Every step works on tables and on streams."""
+"""From feed frames to one JSON message per trade. The single steps work on tables and on streams."""
 
 from collections.abc import Iterable
 from typing import Literal
@@ -11,8 +11,8 @@ from ticklane.functions.trades import topic_ends_with_any, topic_ends_with_one_o
 from ticklane.operators.joins import lookup
 from ticklane.operators.json_text import STRICT_JSON, with_json
 
-# The order in which trades were received.
-FEED_ORDER = ("received_at", "frame_id", "pos")
+# The order in which trades were received. The number of its row keeps each copy of a repeated frame together.
+FEED_ORDER = ("received_at", "frame_id", "frame_row", "pos")
 
 _FRAME = "struct<topic: string, data: array<string>>"
 _TOPIC_TESTS = {"suffix": topic_ends_with_any, "exact": topic_names_any}
@@ -60,8 +60,9 @@ def unnest_trades(frames: DataFrame) -> DataFrame:
 
 
 def subscribed_messages(landed_frames: DataFrame, connections: DataFrame) -> DataFrame:
-    """The trades that the connections asked for, with their place in the feed."""
-    trades = unnest_trades(filter_subscribed(decode_frames(landed_frames), connections))
+    """From a table or one batch of frames, the trades that the connections asked for, with their place in the feed."""
+    subscribed = filter_subscribed(decode_frames(landed_frames), connections)
+    trades = unnest_trades(subscribed.withColumn("frame_row", F.monotonically_increasing_id()))
     return trades.select(*FEED_ORDER, "topic", "message")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ticklane.functions.epoch import event_time, iso_timestamp
 from ticklane.functions.trades import buy_flag
 from ticklane.operators.wire import decode_trades, encode_trade
-from ticklane.schemas import HISTORY_ORDER
 from ticklane.sources.history import history_table, with_trade_date
 from ticklane.sources.log import publish
 
@@ -46,5 +45,5 @@ def backfill_history(log: DataFrame, path: str) -> DataFrame:
 
 
 def replay_to_log(history: DataFrame, location: str) -> None:
-    """Publish every record as a wire message, in trade order, so that a log can be refilled and its readers rerun."""
-    publish(history.select(*HISTORY_ORDER, encode_trade().alias("message")), location, HISTORY_ORDER)
+    """Publish every record as a wire message, by record id, so that a log can be refilled and its readers rerun."""
+    publish(history.select("record_id", encode_trade().alias("message")), location, ["record_id"])

@@ -65,7 +65,8 @@ class FolderLog:
 
     def _commit(self, numbered: DataFrame, count: int, tag: str | None) -> None:
         with self._ledger.commit(Mode.APPEND, tag) as folder:
-            end = self._end()
+            last = next(self._ledger.newest_first(), None)
+            end = self._end_after(last)
             logged_ms = max(end.logged_ms, time.time_ns() // 1_000_000)
             records = self._records(numbered.orderBy("_place"), end.message_id, logged_ms)
             records.write.save(f"{folder}/messages", "text" if self.is_text else "parquet")
@@ -75,6 +76,8 @@ class FolderLog:
                 files.set_modified(self.spark, part, logged_ms + number)
             after = _End(end.message_id + count, logged_ms + len(parts))
             files.create_text(self.spark, f"{folder}/end.json", json.dumps(asdict(after)))
+            if next(self._ledger.newest_first(), None) != last:
+                raise ConcurrentWriteError(f"{self.path} was appended to while these messages were numbered")
         self._reveal(self._ledger.latest())
 
     def _records(self, numbered: DataFrame, first_id: int, logged_ms: int) -> DataFrame:
@@ -90,9 +93,8 @@ class FolderLog:
         }
         return numbered.withColumns(stamps).drop("message", "_place")
 
-    def _end(self) -> _End:
-        if self._ledger.exists():
-            last = self._ledger.latest()
+    def _end_after(self, last: Commit | None) -> _End:
+        if last:
             self._reveal(last)
             return _End(**json.loads(files.read_text(self.spark, f"{last.folder}/end.json")))
         if self.is_text or not files.glob(self.spark, self.path, "[!_.]*"):
