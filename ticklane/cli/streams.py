@@ -58,12 +58,14 @@ def enrich(
     interval: str | None = None,
     batch_size: int | None = None,
     follow_model: bool = False,
+    display_only: bool = False,
 ) -> StreamingQuery:
     """Decode and score the trade log, and append every message to the history.
 
     Give the saved --model, or a function of your own as --scorer package.module:name. The model is
     loaded once, unless --follow-model asks to switch to each newly published version. In place of
-    --history, --sink-format and --sink-options (a JSON object) name any streaming sink of Spark.
+    --history, --sink-format and --sink-options (a JSON object) name any streaming sink of Spark; with
+    --display-only it gets just the ten columns that a chart needs.
     """
     if bool(model) == bool(scorer) or bool(history) == bool(sink_format):
         raise ValueError("Give one of --model and --scorer, and one of --history and --sink-format")
@@ -72,7 +74,7 @@ def enrich(
     messages, run = follow_log(spark, log, checkpoint, start, batch_size), StreamRun(checkpoint, interval)
     scoring = model or resolve_name(scorer)
     if sink_format:
-        return enrich_to_sink(messages, scoring, sink_format, json.loads(sink_options), run)
+        return enrich_to_sink(messages, scoring, sink_format, json.loads(sink_options), run, whole=not display_only)
     return (enrich_with_newest_model if follow_model else enrich_log)(messages, scoring, history, run)
 
 

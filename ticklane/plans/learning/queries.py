@@ -113,13 +113,13 @@ def rescore_trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the history with an example scorer that, like a real service, does not always answer."""
-    scored = external.score_with_fallback(_flagged(spark, data_dir), _example_scorer())
+    scored = external.score_with_fallback(_flagged(spark, data_dir), example_scorer())
     return scored.select("record_id", "is_buy", "outcome", "prediction")
 
 
 def scorer_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the prediction requests to the example scorer instead of the forest."""
-    scored = external.score_with_fallback(validated_requests(spark, data_dir), _example_scorer())
+    scored = external.score_with_fallback(validated_requests(spark, data_dir), example_scorer())
     return scored.select("request_id", "outcome", "prediction")
 
 
@@ -206,7 +206,9 @@ def publish_model(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _example_scorer() -> external.Scorer:
+def example_scorer() -> external.Scorer:
+    """A scorer that, like a real service, sometimes fails and sometimes has no answer."""
+
     def large_buys_go_up(price: float, quantity: float, is_buy: float) -> dict[str, int]:
         if quantity > 100_000:
             raise ValueError("The quantity is out of range")

@@ -1,6 +1,15 @@
 """What the learning queries return, as DuckDB SQL. Models and random splits are tested by their properties."""
 
-from ticklane.plans.shared_sql import FINITE_FEATURES, HISTORY_ORDER, IS_BUY, PLACED, PRICED, TRADE_DATE, json_object
+from ticklane.plans.shared_sql import (
+    EXAMPLE_SCORER,
+    FINITE_FEATURES,
+    HISTORY_ORDER,
+    IS_BUY,
+    PLACED,
+    PRICED,
+    TRADE_DATE,
+    json_object,
+)
 
 _LINES = """
 fields AS (
@@ -91,12 +100,7 @@ SELECT symbol, prediction, count(*) AS trade_count, count(*) FILTER (later_price
     count(*) FILTER (later_price < price) AS down_count, avg(later_price / price) AS mean_price_ratio
 FROM judged WHERE prediction IN (0, 1) GROUP BY ALL"""
 
-_SCORER = f"""
-    CASE WHEN NOT {FINITE_FEATURES} THEN 'invalid' WHEN quantity > 100000 THEN 'failed'
-        WHEN price < 0.001 THEN 'no_answer' ELSE 'scored' END AS outcome,
-    (outcome = 'scored' AND is_buy = 1 AND price * quantity > 500)::INT AS prediction"""
-
-SCORE_WITH_FALLBACK = f"SELECT record_id, {IS_BUY} AS is_buy, {_SCORER} FROM trade_history"
+SCORE_WITH_FALLBACK = f"SELECT record_id, {IS_BUY} AS is_buy, {EXAMPLE_SCORER} FROM trade_history"
 
 SCORER_OUTCOMES = f"SELECT outcome, prediction, count(*) AS trade_count FROM ({SCORE_WITH_FALLBACK}) GROUP BY ALL"
 
@@ -111,7 +115,7 @@ SELECT request_id, coalesce(isfinite(p) AND isfinite(q) AND isfinite(b), false)
     if(is_valid, p, NULL) AS price, if(is_valid, q, NULL) AS quantity, if(is_valid, b, NULL) AS is_buy
 FROM given"""
 
-SCORER_ANSWERS = f"SELECT request_id, {_SCORER} FROM ({VALIDATED_REQUESTS})"
+SCORER_ANSWERS = f"SELECT request_id, {EXAMPLE_SCORER} FROM ({VALIDATED_REQUESTS})"
 
 NEXT_PRICES = f"WITH {_ACROSS_SYMBOLS} SELECT record_id, price, next_price FROM followed"
 

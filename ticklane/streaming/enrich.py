@@ -46,7 +46,7 @@ def scored_records(log: DataFrame, model: Model) -> DataFrame:
     if isinstance(model, str):
         return with_prediction(to_records(log), ModelStore(log.sparkSession, model).load())
     scored = score_with_fallback(to_records(log), model)
-    return scored.withColumn("prediction_ok", F.col("outcome") == "scored").drop("outcome")
+    return scored.withColumn("prediction_ok", F.col("outcome") == "scored")
 
 
 def enrich_log(log: DataFrame, model: Model, history_path: str, run: StreamRun) -> StreamingQuery:
@@ -55,10 +55,13 @@ def enrich_log(log: DataFrame, model: Model, history_path: str, run: StreamRun)
 
 
 def enrich_to_sink(
-    log: DataFrame, model: Model, sink_format: str, options: Mapping[str, str], run: StreamRun
+    log: DataFrame, model: Model, sink_format: str, options: Mapping[str, str], run: StreamRun, whole: bool = False
 ) -> StreamingQuery:
-    """The same into any streaming sink on the class path, such as a search index, in the display columns."""
-    writer = scored_records(log, model).select(*DISPLAY_COLUMNS).writeStream.format(sink_format)
+    """The same into any streaming sink on the class path, such as a search index.
+
+    The sink gets the display columns, or the ``whole`` records as a history would.
+    """
+    writer = scored_records(log, model).select("*" if whole else list(DISPLAY_COLUMNS)).writeStream.format(sink_format)
     return run.start(log.sparkSession, writer.options(**options))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticklane.functions.epoch import utc_date
 from ticklane.operators.wire import TRADE_COLUMNS, decode_trades
 from ticklane.plans.history.records import DISPLAY_COLUMNS, to_records
-from ticklane.plans.learning.queries import publish_model
+from ticklane.plans.learning.queries import example_scorer, publish_model
 from ticklane.sources.dataset import read_table, stream_table, table_path
 from ticklane.sources.history import history_table
 from ticklane.sources.log import follow_log, read_log
@@ -36,6 +36,16 @@ def enrich_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _enriched(spark, data_dir).select("message_id", *DISPLAY_COLUMNS, "prediction_ok")
 
 
+def stream_score_to_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every message with an example scorer of the user's own, into a sink of JSON lines."""
+    output, run = _new_run(spark)
+    log, scorer = _log(spark, data_dir), example_scorer()
+    enrich.enrich_to_sink(log, scorer, "json", {"path": output}, run, whole=True).awaitTermination()
+    written = spark.read.schema(enrich.scored_records(log, scorer).schema).json(output)
+    trade = ("trade_id", "symbol", "original_time", "price", "quantity", "is_buy")
+    return written.select("message_id", *trade, "outcome", "prediction")
+
+
 def tap_trade_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message without a schema."""
     output, run = _new_run(spark)

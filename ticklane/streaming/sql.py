@@ -1,6 +1,7 @@
 """What the streaming queries return once they have caught up, as DuckDB SQL over the whole tables."""
 
 from ticklane.plans.shared_sql import (
+    EXAMPLE_SCORER,
     FEED_TRADES,
     FINITE_FEATURES,
     IS_BUY,
@@ -93,3 +94,7 @@ LATE_RECORDS = f"""WITH {LOG_TRADES}
 SELECT {TRADE_DATE} AS trade_date, count(*) AS record_count,
     count(*) FILTER ({bucket(86400000, "logged_ms")} > original_time) AS late_count
 FROM log_trades GROUP BY ALL"""
+
+STREAM_SCORE_TO_SINK = f"""WITH {LOG_TRADES}
+SELECT message_id, trade_id, symbol, original_time, price, quantity, {IS_BUY} AS is_buy, {EXAMPLE_SCORER}
+FROM log_trades"""
