@@ -9,6 +9,7 @@ from tests import builders
 from tests.builders import message, rows_of, values_of
 from ticklane.cli import COMMANDS, build_parser, main
 from ticklane.plans.dashboard.refresh import read_dashboard
+from ticklane.plans.learning.examples import imported_tables
 from ticklane.sources.dataset import table_path
 from ticklane.sources.exports import write_json
 from ticklane.sources.history import read_history
@@ -70,6 +71,20 @@ def test_the_live_job_takes_a_scorer_and_a_sink_of_the_users_own(spark, tmp_path
     assert values_of(spark.read.orc(f"{tmp_path}/out"), "prediction", by="side") == [0, 1, 0]
 
 
+def test_a_users_own_csv_files_are_loaded_by_header_and_trained_on(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    lines = ["note,target,is_buy,quantity,price", *['"a,""b""",1,0,2,3'] * 9, "x,2,0,2,3"]
+    (tmp_path / "csv/own.csv").write_text("\n".join(lines))
+    (tmp_path / "csv/other.csv").write_text("line_id,Price,quantity,is_buy\n7,1,1,1\n")
+    run("load-csv", folder=tmp_path / "csv", output=tmp_path / "loaded")
+    run("train", examples=f"table:{tmp_path}/loaded", model=tmp_path / "model", trees=1, depth=1)
+
+    tables = imported_tables(spark, f"{tmp_path}/loaded")
+    assert rows_of(tables.accepted().distinct(), "price", "quantity", "is_buy", "target") == [(3.0, 2.0, 0.0, 1)] * 9
+    assert values_of(tables.quarantined(), "outcome", by="line_id") == ["bad_value", "missing_column"]
+    assert rows_of(read_result(spark, f"{tmp_path}/loaded/_refused"), "lacking") == [(["price", "target"],)]
+
+
 def test_old_exports_are_listed_but_left_in_place(spark, tmp_path, capsys):
     for _ in range(3):
         write_json(spark.range(1), str(tmp_path))

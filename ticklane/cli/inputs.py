@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticklane import schemas
 from ticklane.functions.epoch import parse_instant
+from ticklane.plans.learning.examples import imported_tables, read_examples
 from ticklane.sources import landed
 from ticklane.sources.exports import current_files
 from ticklane.sources.history import in_time_range, read_histories, read_history
 from ticklane.sources.log import TEXT_SCHEME
 
+TABLE_SCHEME = "table:"
+
 
 def catalog(spark: SparkSession, location: str) -> DataFrame:
     if location.startswith(TEXT_SCHEME):
@@ -38,6 +41,13 @@ def training_lines(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.TRAINING_LINES).parquet(location)
 
 
+def examples(spark: SparkSession, location: str) -> DataFrame:
+    """The examples among training lines, or with ``table:`` those that an import has typed."""
+    if location.startswith(TABLE_SCHEME):
+        return imported_tables(spark, location.removeprefix(TABLE_SCHEME)).accepted().drop("file_name")
+    return read_examples(training_lines(spark, location))
+
+
 def requests(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(schemas.SCORE_REQUESTS).parquet(location)
 

@@ -1,4 +1,7 @@
-"""Commands that make, judge and apply the direction model. Name CSV files as ``text:<folder>``."""
+"""Commands that make, judge and apply the direction model.
+
+Name CSV files as ``text:<folder>``, and examples that were imported as ``table:<folder>``.
+"""
 
 import logging
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from ticklane.cli import inputs
 from ticklane.plans.learning import evaluation, labels, scoring, training
 from ticklane.plans.learning.drift import feature_drift
-from ticklane.plans.learning.examples import import_lines, read_examples
+from ticklane.plans.learning.examples import import_lines, load_csv_folder
 from ticklane.plans.learning.forest import Forest
 from ticklane.plans.learning.walk_forward import walk_forward
 from ticklane.sources.tables import Table
@@ -27,9 +30,17 @@ def import_examples(spark: SparkSession, examples: str, output: str) -> None:
     import_lines(inputs.training_lines(spark, examples), output)
 
 
+def load_csv(spark: SparkSession, folder: str, output: str) -> None:
+    """Load CSV files of any column order into a typed table, and report those that lack a column."""
+    load_csv_folder(spark, folder, output)
+
+
 def train(spark: SparkSession, examples: str, model: str, trees: int = Forest.trees, depth: int = Forest.depth) -> None:
     """Train the forest on four fifths of the labelled CSV files, and publish it."""
-    _report(training.train_from_csv(inputs.training_lines(spark, examples), model, Forest(trees, depth)))
+    if examples.startswith(inputs.TABLE_SCHEME):
+        _report(training.train(inputs.examples(spark, examples), "line_id", model, Forest(trees, depth)))
+    else:
+        _report(training.train_from_csv(inputs.training_lines(spark, examples), model, Forest(trees, depth)))
 
 
 def train_on_history(
@@ -47,7 +58,7 @@ def train_on_history(
 
 def tune(spark: SparkSession, examples: str, model: str, trees: int = Forest.trees) -> None:
     """Choose the forest's depth by cross-validation, and publish the best."""
-    training.tune_depth(read_examples(inputs.training_lines(spark, examples)), model, forest=Forest(trees)).show()
+    training.tune_depth(inputs.examples(spark, examples), model, forest=Forest(trees)).show()
 
 
 def retrain_daily(spark: SparkSession, history: str, output: str, end: str | None = None, days: int = 3) -> None:
@@ -57,7 +68,7 @@ def retrain_daily(spark: SparkSession, history: str, output: str, end: str | Non
 
 def evaluate(spark: SparkSession, examples: str, output: str, trees: int = Forest.trees) -> None:
     """Write the forest's held-out figures and feature importances, and the logistic baseline."""
-    known = read_examples(inputs.training_lines(spark, examples))
+    known = inputs.examples(spark, examples)
     Table(spark, f"{output}/holdout").replace(evaluation.holdout_evaluation(known, Forest(trees)))
     Table(spark, f"{output}/importance").replace(evaluation.feature_importance(known, Forest(trees)))
     Table(spark, f"{output}/baseline").replace(evaluation.logistic_baseline(known))
@@ -65,7 +76,7 @@ def evaluate(spark: SparkSession, examples: str, output: str, trees: int = Fores
 
 def drift(spark: SparkSession, examples: str, history: str, output: str) -> None:
     """Measure daily how far live features have moved from the training data."""
-    known = read_examples(inputs.training_lines(spark, examples))
+    known = inputs.examples(spark, examples)
     Table(spark, output).replace(feature_drift(known, inputs.history(spark, history)))
 
 
@@ -84,4 +95,16 @@ def _report(run: training.Training) -> None:
     evaluation.class_report(run.predictions.where(F.col("split_name") == "test")).show()
 
 
-COMMANDS = (label, import_examples, train, train_on_history, tune, retrain_daily, evaluate, drift, score, rescore)
+COMMANDS = (
+    label,
+    import_examples,
+    load_csv,
+    train,
+    train_on_history,
+    tune,
+    retrain_daily,
+    evaluate,
+    drift,
+    score,
+    rescore,
+)

@@ -1,14 +1,21 @@
 """Reading labelled examples from the lines of training CSV files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticklane.functions.csv_text import csv_fields
 from ticklane.functions.numbers import is_finite, parse_number
 from ticklane.operators.barrier import with_column_once
 from ticklane.schemas import FEATURES, TRAINING_COLUMNS, TRAINING_CSV
+from ticklane.sources.landed import read_csv_files
 from ticklane.sources.quarantine import TableWithQuarantine
 from ticklane.sources.scratch import materialize
+from ticklane.sources.tables import Table
+
+logger = logging.getLogger(__name__)
 
 OK = "ok"
 HEADER = ",".join(TRAINING_COLUMNS)
@@ -17,19 +24,18 @@ HEADER = ",".join(TRAINING_COLUMNS)
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``outcome`` and, if that is ``ok``, its values under the declared schema.
 
-    Spark's CSV reader can tell only that a line is malformed. This says why. Fields are found by
-    the names in the column ``header`` where there is one, and else by their usual places.
+    Spark's CSV reader can tell only that a line is malformed. This says why. Lines that come with
+    their file's ``header`` may have quoted fields, which are found by name; others go by the usual places.
     """
     line, fields = F.col("csv_line"), F.col("fields")
-    names, is_header = F.lit(list(TRAINING_COLUMNS)), line == HEADER
+    names, split = F.lit(list(TRAINING_COLUMNS)), F.split(line, ",")
     if "header" in lines.columns:
-        names = F.coalesce("header", names)
-        is_header = F.transform(fields, lambda field: F.btrim(field, F.lit(' "'))) == names
+        names, split = F.coalesce("header", names), csv_fields(line)
     places = {name: F.array_position(names, name).cast("int") - 1 for name in TRAINING_COLUMNS}
     numbers = {name: parse_number(F.get(fields, place)) for name, place in places.items()}
     outcome = (
         F.when(F.coalesce(line, F.lit("")) == "", "blank")
-        .when(is_header, "header")
+        .when(fields == names, "header")
         .when(F.size(fields) != F.size(names), "bad_shape")
         .when(~is_finite(*FEATURES), "bad_feature")
         .when(F.col("target").isin(0, 1), OK)
@@ -39,7 +45,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("outcome") == OK, F.col(field.name)).cast(field.dataType).alias(field.name)
         for field in StructType.fromDDL(TRAINING_CSV)
     )
-    judged = lines.withColumn("fields", F.split(line, ",")).withColumns(numbers).withColumn("outcome", outcome)
+    judged = lines.withColumn("fields", split).withColumns(numbers).withColumn("outcome", outcome)
     return with_column_once(judged, "parsed", F.struct("outcome", *typed)).select(*lines.columns, "parsed.*")
 
 
@@ -63,7 +69,26 @@ def import_lines(lines: DataFrame, output: str) -> None:
     imported_tables(lines.sparkSession, output).replace(parse_lines(lines), F.col("outcome") == OK)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, output: str) -> None:
+    """The same for CSV files of any layout, whose columns are known only from each file's own header.
+
+    A line is set aside as ``missing_column`` or ``bad_value``, and the table ``_refused`` lists what
+    each refused file is ``lacking``. A line keeps the file's ``line_id`` if it has one, and else gets
+    a negative one.
+    """
+    lines, refused = read_csv_files(spark, folder)
+    Table(spark, f"{output}/_refused").replace(refused)
+    if count := refused.count():
+        logger.warning("%d files lack a training column; see %s/_refused", count, output)
+    own_id = F.get(csv_fields("csv_line"), F.array_position("header", "line_id").cast("int") - 1).try_cast("bigint")
+    is_complete = F.size(F.array_except(F.lit(list(TRAINING_COLUMNS)), "header")) == 0
+    outcome = F.when(~is_complete, "missing_column").when(F.col("outcome") == OK, OK).otherwise("bad_value")
+    parsed = parse_lines(lines.where(~F.col("is_first")))
+    judged = parsed.withColumns({"line_id": F.coalesce(own_id, -1 - F.col("line_id")), "outcome": outcome})
+    imported_tables(spark, output).replace(judged, F.col("outcome") == OK)
+
+
 def imported_tables(spark: SparkSession, output: str) -> TableWithQuarantine:
-    """What ``import_lines`` wrote."""
+    """What ``import_lines`` or ``load_csv_folder`` wrote."""
     origin = ("line_id", "file_name")
     return TableWithQuarantine(spark, output, (*origin, *TRAINING_COLUMNS), (*origin, "csv_line", "outcome"))

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ticklane.functions.csv_text import csv_fields
 from ticklane.operators.joins import lookup, pin
 from ticklane.schemas import TRAINING_COLUMNS
 from ticklane.sources import files
+from ticklane.sources.scratch import materialize
 
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -54,26 +56,37 @@ def frames_from_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of training CSV files, unparsed, each with the ``header`` names of its file.
+def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of training CSV files, unparsed; and the files whose header is ``lacking`` a training column.
 
-    A file that starts with a number has no header. One whose header lacks a training column is an
-    error. The ids are stable while the files and split sizes are.
+    Each line has the names in its file's first line as ``header``, and whether it ``is_first`` itself.
+    The ids are stable while the files and split sizes are. A field cannot span lines.
     """
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         "_metadata.file_name",
-        F.col("value").alias("csv_line"),
         "_metadata.file_path",
         "_metadata.file_block_start",
+        F.col("value").alias("csv_line"),
+    )
+    lines, place = materialize(lines), F.struct("file_block_start", "line_id")
+    header = csv_fields(F.min_by("csv_line", place)).alias("header")
+    headers = pin(lines.groupBy("file_path").agg(header, F.min_by("line_id", place).alias("first_id")))
+    lacking = F.array_except(F.lit(list(TRAINING_COLUMNS)), "header").alias("lacking")
+    is_first = (F.col("line_id") == F.col("first_id")).alias("is_first")
+    return (
+        lookup(lines, headers, ["file_path"]).select("line_id", "file_name", "csv_line", "header", is_first),
+        headers.select("file_path", "header", lacking).where(F.size("lacking") > 0),
     )
-    first = F.min_by("csv_line", F.struct("file_block_start", "line_id"))
-    names = F.transform(F.split("first", ","), lambda name: F.btrim(name, F.lit(' "')))
-    headed = lines.groupBy("file_path").agg(first.alias("first")).where(F.col("first").rlike(r'^[ ",]*\p{L}'))
-    headers = pin(headed.select("file_path", names.alias("header")))
-    if lacking := headers.where(F.size(F.array_except(F.lit(list(TRAINING_COLUMNS)), "header")) > 0).first():
-        raise ValueError(f"{lacking.file_path} has the columns {lacking.header}, but needs {TRAINING_COLUMNS}")
-    return lookup(lines, headers, ["file_path"], "left").select("line_id", "file_name", "csv_line", "header")
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Those lines for training. A file that starts with a number has no header, and a lacking one is an error."""
+    lines, incomplete = read_csv_files(spark, path)
+    has_header = F.array_join("header", "").rlike(r"^\s*\p{L}")
+    if refused := incomplete.where(has_header).first():
+        raise ValueError(f"The header of {refused.file_path} lacks {refused.lacking}")
+    return lines.withColumn("header", F.when(has_header, F.col("header"))).drop("is_first")
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
