@@ -51,7 +51,7 @@ def score_with_fallback(
     ``outcome`` is ``scored``, ``invalid`` (no finite features, so the scorer was not asked),
     ``failed`` (the call raised or took longer than ``timeout`` seconds) or ``no_answer``. The
     ``prediction`` is 0 unless the row was scored. Each task has up to ``calls_at_once`` calls under
-    way, in as many threads; pass 1 for a scorer that cannot share them.
+    way, in as many threads; pass 1 for a scorer that is not thread-safe, or computes rather than waits.
     """
     batched = scorer if isinstance(scorer, BatchScorer) else BatchScorer(lambda asked: [scorer(*asked[0])], rows=1)
 

@@ -29,7 +29,8 @@ def walk_forward(history: DataFrame, output: str, training_days: int = 3, forest
     spark = history.sparkSession
     labelled = _labelled_by_day(history)
     predictions = Table(spark, f"{output}/predictions", partition="day_no")
-    due = [day for day in _days_to_predict(labelled, training_days) if not predictions.tagged(day.state)]
+    stored_states = {commit.tag.partition("_")[0]: commit.tag for commit in predictions.commits()}
+    due = [day for day in _days_to_predict(labelled, training_days) if stored_states.get(day.date) != day.state]
 
     def predict(day: Row) -> DataFrame:
         store = ModelStore(spark, f"{output}/models/{day.date}")

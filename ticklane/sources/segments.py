@@ -97,6 +97,8 @@ class FolderLog:
         if last:
             self._reveal(last)
             return _End(**json.loads(files.read_text(self.spark, f"{last.folder}/end.json")))
+        if files.glob(self.spark, self.path, "_spark_metadata"):
+            raise ValueError(f"{self.path} belongs to a file sink, whose readers would not see an append")
         if self.is_text or not files.glob(self.spark, self.path, "[!_.]*"):
             return _End(0, 0)
         # The folder was filled by another tool, so its end has to be read from the messages.
