@@ -6,8 +6,9 @@ Null and blank texts pass the three filters and, having no words, are left out o
 and sources are carried along. Texts of any length are handled whole, and no rows give no rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticklane.llm.decontamination import drop_contaminated
 from ticklane.llm.frames import labelled_texts
@@ -17,6 +18,8 @@ from ticklane.llm.queries import read_corpus_table, source_weights, write_and_in
 from ticklane.llm.toxicity import drop_toxic, fit_toxicity
 from ticklane.sources.scratch import materialize, scratch_path
 
+logger = logging.getLogger(__name__)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that score 0.7 or more."""
@@ -39,10 +42,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return mixed_documents(docs, source_weights(docs))
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and return each document's place and checksum in them."""
-    path = scratch_path(spark, "tokens")
-    return write_and_index_tokens(docs, path).withColumn("path", F.lit(path))
+def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write token files, by default to the shared folder, and return each row's place and checksum in them."""
+    output = output or scratch_path(spark, "tokens")
+    logger.info("Writing token files to %s", output)
+    return write_and_index_tokens(docs, output)
 
 
 STAGES = [
@@ -54,9 +58,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    for _, stage in STAGES:
+    *selecting, (_, write) = STAGES
+    for _, stage in selecting:
         docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    return write(spark, docs, data_dir, output)
