@@ -2,6 +2,7 @@
 
 A text is first restored by ``deobfuscation`` and then scored by a noisy-OR over its terms, which
 are its words and their stems. Any one term can make a text toxic, however long the rest of it is.
+A word or stem that recurs densely is a further term, since some are harmless once but not throughout.
 """
 
 from dataclasses import dataclass
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 
 from ticklane.llm.deobfuscation import CharModel, fit_char_model, restored_text
 from ticklane.llm.frames import with_fields
-from ticklane.llm.texts import Words, lists_of, offsets_of, run_starts, text_function
+from ticklane.llm.texts import Words, lists_of, offsets_of, text_function
 from ticklane.sources.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_PENALTY = 4.0
+_RECURS = "+"
+_RECURS_PER_WORDS = 250
+# The penalty on a term seen in this many toxic examples equals one clean example. It falls steeply with more.
+_DOUBTFUL_SUPPORT = 3
 _FIT_ROUNDS = 400
 
 
@@ -56,7 +60,7 @@ def fit_toxicity(
         known_terms = text_function(lambda texts: _find_terms(texts, terms)[1], "array<int>")("text").alias("terms")
         holdings = materialize(sample.where(F.col("label") == 1).select(known_terms)).orderBy("terms").toArrow()
     # The leak is one more term, which every text has.
-    resistance = leaning["clean"].to_numpy() + _PENALTY / leaning["toxic"].to_numpy()
+    resistance = leaning["clean"].to_numpy() + (_DOUBTFUL_SUPPORT / leaning["toxic"].to_numpy()) ** 3
     weights = _fit_noisy_or(holdings["terms"].combine_chunks(), np.append(resistance, total - toxic + 1))
     return ToxicityModel(chars, terms, weights[:-1], float(weights[-1]))
 
@@ -100,21 +104,36 @@ def _leaning_terms(sample: DataFrame, toxic_share: float) -> DataFrame:
 
 def _find_terms(texts: pa.Array, known: tuple[str, ...] | None = None) -> tuple[pa.Array, pa.ListArray]:
     """A list of terms, all that occur or the ``known`` ones, and for each text the positions of its own in it."""
-    stretches = Words.of(texts)
+    stretches, known = Words.of(texts), None if known is None else pa.array(known, pa.string())
+    forms, pairs, uses = _count_forms(stretches, None if known is None else pc.utf8_rtrim(known, _RECURS).unique())
+    recurs = (uses > 1) & (uses * _RECURS_PER_WORDS > stretches.counts[pairs >> 32])
+    pairs = np.sort(np.concatenate([pairs, pairs[recurs] + len(forms)]))
+    terms = pa.concat_arrays([forms, pc.binary_join_element_wise(forms, _RECURS, "")])
+    positions = pairs.astype(np.int32)
+    if known is not None:
+        terms, positions = known, _positions(terms, known)[positions]
+    per_text = np.bincount(pairs[positions >= 0] >> 32, minlength=len(texts))
+    return terms, lists_of(positions[positions >= 0], offsets_of(per_text))
+
+
+def _count_forms(stretches: Words, wanted: pa.Array | None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words and stems, or the ``wanted`` ones; each pair of a text and a form in one integer; and its uses."""
     words = Words.from_lists(pc.split_pattern_regex(stretches.vocabulary, r"[^\pL\pM]+"))
     spelled, lengths = words.vocabulary, pc.utf8_length(words.vocabulary)
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, n), "-", "") for n in _STEM_LENGTHS]
     stems = [pc.if_else(pc.greater_equal(lengths, n), stem, None) for n, stem in zip(_STEM_LENGTHS, stems)]
     forms = pa.concat_arrays([spelled, *stems])
-    terms = forms.drop_null().unique() if known is None else pa.array(known, pa.string())
-    by_word = pc.fill_null(pc.index_in(forms, value_set=terms), -1).to_numpy().reshape(len(stems) + 1, len(spelled)).T
+    wanted = forms.drop_null().unique() if wanted is None else wanted
 
-    by_use = by_word[words.codes]
+    by_use = _positions(forms, wanted).reshape(len(stems) + 1, len(spelled)).T[words.codes]
     by_stretch = lists_of(by_use[by_use >= 0], offsets_of((by_use >= 0).sum(axis=1))[words.offsets])
-    uses = by_stretch.take(stretches.codes)
-    pairs = np.sort((np.repeat(stretches.owners, uses.value_lengths().to_numpy()) << 32) + uses.flatten().to_numpy())
-    pairs = pairs[run_starts(pairs)]
-    return terms, lists_of(pairs.astype(np.int32), offsets_of(np.bincount(pairs >> 32, minlength=len(texts))))
+    found = by_stretch.take(stretches.codes)
+    pairs = (np.repeat(stretches.owners, found.value_lengths().to_numpy()) << 32) + found.flatten().to_numpy()
+    return wanted, *np.unique(pairs, return_counts=True)
+
+
+def _positions(values: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.index_in(values, value_set=among), -1).to_numpy()
 
 
 def _fit_noisy_or(toxic_terms: pa.ListArray, resistance: np.ndarray) -> np.ndarray:
