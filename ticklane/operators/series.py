@@ -136,6 +136,13 @@ class Series:
         }
         return self._own_rows(rows, values)
 
+    def numbered_in_order(self, name: str) -> DataFrame:
+        """The rows with their ``position``, sorted within and across partitions by that same single shuffle."""
+        place = position()
+        ranged = lookup(self._rows, self._carries({name: place}), self._block_keys).repartitionByRange(_BLOCK)
+        in_order = ranged.sortWithinPartitions(*self._block_keys, *self._order)
+        return in_order.select(*self._columns, place.finish(F.col(name), self._within_block).alias(name))
+
     def look_back(self, reach: int, columns: Callable[[WindowSpec], dict[str, Column]]) -> DataFrame:
         """Add window columns whose frames go back at most ``reach`` rows.
 

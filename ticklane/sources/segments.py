@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticklane import schemas
-from ticklane.operators.series import Series, position
+from ticklane.operators.series import Series
 from ticklane.sources import files, landed
 from ticklane.sources.commits import Commit, ConcurrentWriteError, Mode, Output
 from ticklane.sources.scratch import materialize, scratch_scope
@@ -53,11 +53,11 @@ class FolderLog:
             return self._reveal(done)
         with scratch_scope(self.spark):
             stored = materialize(messages)
-            numbered = Series.of_events(stored, [], order).measure(_place=position())
+            numbered, count = Series.of_events(stored, [], order).numbered_in_order("_place"), stored.count()
             for _ in range(_ATTEMPTS - 1):
                 with suppress(ConcurrentWriteError):
-                    return self._commit(numbered, stored.count(), tag)
-            return self._commit(numbered, stored.count(), tag)
+                    return self._commit(numbered, count, tag)
+            return self._commit(numbered, count, tag)
 
     @property
     def _ledger(self) -> Output:
@@ -68,7 +68,7 @@ class FolderLog:
             last = next(self._ledger.newest_first(), None)
             end = self._end_after(last)
             logged_ms = max(end.logged_ms, time.time_ns() // 1_000_000)
-            records = self._records(numbered.orderBy("_place"), end.message_id, logged_ms)
+            records = self._records(numbered, end.message_id, logged_ms)
             records.write.save(f"{folder}/messages", "text" if self.is_text else "parquet")
             # A stream takes files by their times, and a text log's messages have no other.
             parts = files.glob(self.spark, folder, "messages/part-*")
