@@ -137,7 +137,8 @@ def test_the_tap_sees_every_message(spark, folder):
 
 def test_an_untrained_online_model_gives_even_odds(spark, folder):
     scores = rows_of(streaming.stream_online_learning(spark, folder), "message_id", "probability", "target")
-    assert scores == [(1, 0.5, 0), (2, 0.5, None)]
+    # Outcomes follow trade time, and the second message was traded first.
+    assert scores == [(1, 0.5, None), (2, 0.5, 0)]
 
 
 def test_estimates_of_small_groups_are_exact(spark, folder):
