@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticklane.functions.epoch import DAY_MS, MINUTE_MS, bucket_number, bucket_start
+from ticklane.functions.epoch import DAY_MS, MINUTE_MS, bucket_number, bucket_start, minus
 from ticklane.functions.trades import BUY, SELL
 from ticklane.operators.usable import placed, priced
 from ticklane.operators.wire import decode_trades
@@ -65,7 +65,7 @@ def median_price_by_side(trades: DataFrame) -> DataFrame:
 def sliding_side_balance(trades: DataFrame, minutes: int = 5) -> DataFrame:
     """Buys and sells per symbol in windows of several minutes, one starting every minute."""
     own_minute = bucket_start("original_time", MINUTE_MS)
-    starts = F.explode(F.array(*(own_minute - back * MINUTE_MS for back in range(minutes))))
+    starts = F.explode(F.array_distinct(F.array(*(minus(own_minute, back * MINUTE_MS) for back in range(minutes)))))
     windows = placed(trades).where(F.col("side").isin(BUY, SELL)).withColumn("window_start_ms", starts)
     buys = F.count_if(F.col("side") == BUY)
     return windows.groupBy("symbol", "window_start_ms").agg(
