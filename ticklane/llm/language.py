@@ -90,13 +90,14 @@ def fit_languages(examples: DataFrame, sample_bytes: int = 65_536, max_languages
     documents, chosen by a hash of the text. Rows with a null ``lang`` or without a letter are
     ignored. More than ``max_languages`` languages are an error.
     """
-    pieces_needed = 2 * math.ceil(sample_bytes / _PIECE_CHARS)
+    # Short documents fill less than a piece each, so more are drawn than full pieces would take.
+    wanted = 6 * math.ceil(sample_bytes / _PIECE_CHARS)
     usable = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", F.make_valid_utf8("text").alias("text"), F.xxhash64("lang", "text").alias("draw"))
-    # Short documents fill less than a piece each, so more documents are drawn than pieces are needed.
-    drawn = _first_per_language(usable.select("lang", "draw").distinct(), 3 * pieces_needed, "draw")
-    texts = attach(usable, F.col("draw"), drawn.select("draw"), "draw", "left_semi")
-    last_piece = F.least(F.ceil(F.length("text") / _PIECE_CHARS), F.lit(pieces_needed)).cast("int") - 1
+    shares = usable.groupBy("lang").agg((wanted / F.approx_count_distinct("draw")).alias("share"))
+    is_drawn = F.col("draw") / 2.0**64 + 0.5 <= F.col("share")
+    texts = attach(usable, F.col("lang"), shares, "lang", "inner").where(is_drawn)
+    last_piece = F.least(F.ceil(F.length("text") / _PIECE_CHARS), F.lit(wanted)).cast("int") - 1
     numbered = texts.withColumn("number", F.explode(F.sequence(F.lit(0), last_piece)))
     piece = F.substr("text", F.col("number") * _PIECE_CHARS + 1, F.lit(_PIECE_CHARS)).alias("piece")
     pieces = numbered.groupBy("lang", piece).agg(F.min(F.struct("number", "draw")).alias("turn"))
@@ -106,7 +107,8 @@ def fit_languages(examples: DataFrame, sample_bytes: int = 65_536, max_languages
         data = _normalised(pa.array([joined]))[0][:sample_bytes].tobytes()
         return pa.table({"lang": sample["lang"][:1], "size": [len(data)], "edges": [_suffix_automaton(data).tobytes()]})
 
-    samples = _first_per_language(pieces, 3 * pieces_needed, "turn").groupBy("lang")
+    placed = pieces.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("turn")))
+    samples = placed.where(F.col("place") <= wanted).groupBy("lang")
     built = samples.applyInArrow(build, "lang string, size long, edges binary").orderBy("lang").take(max_languages + 1)
     if len(built) > max_languages:
         raise ValueError(f"The examples hold more than {max_languages} languages.")
@@ -127,11 +129,6 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, identify("text"))
 
 
-def _first_per_language(rows: DataFrame, count: int, order: str) -> DataFrame:
-    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(order)))
-    return placed.where(F.col("place") <= count)
-
-
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes in lower case, with one space for each run of ASCII non-letters, and their offsets."""
     data, offsets = utf8_bytes(pc.utf8_lower(texts))
