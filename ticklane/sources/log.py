@@ -132,6 +132,6 @@ def _past_backlog(rows: DataFrame, log: LogLocation, checkpoint: str, start: Sta
     if not skipped.exists():
         present = spark.read.format("binaryFile").load(log.name, recursiveFileLookup=True)
         skipped.replace(present.where(F.lit(start == "latest")).select(F.expr(file_key).alias("file_key")))
-    # One number per file, of which the file source keeps a list on the driver anyway.
+    # One number per file, of which the file source holds a list in memory anyway.
     keys = ", ".join(f"{key}L" for (key,) in skipped.read().collect())
     return rows.where(f"{file_key} NOT IN ({keys})") if keys else rows
