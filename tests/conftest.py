@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the folders that hold the sample tables."""
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 from ticklane import settings
 from ticklane.session import build_session
 
+# Thousands of tiny jobs gain nothing from the optimising compiler, and start a process for each file that they write.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=600m"
+if sys.platform == "linux":
+    SHORT_JOBS += " -Djdk.lang.Process.launchMechanism=vfork"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -17,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Clocks here change on 30 March 2025, inside the sample data. No result may notice.
