@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticklane.operators.joins import join_splitting_hot_keys
 from ticklane.sources.scratch import materialize
 
 
@@ -10,7 +11,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """For every linked ``node``, the smallest node that it can reach, as ``root``.
 
     Links are rewired towards smaller nodes until each component is a star. The number of passes
-    grows with the logarithm of a chain's length, and the number of links never grows.
+    grows with the logarithm of a chain's length, and the number of links never grows. The links
+    of a component's root, which may be most of all, are spread over many tasks.
     """
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
@@ -27,17 +29,19 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    # Stored, because adaptive execution cannot split a join whose one side is an aggregate.
+    return materialize(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _rewire_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Move the smaller end of each link on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    joined = join_splitting_hot_keys(edges, onward, ["root"], "node", "left")
+    return joined.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _rewire_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = join_splitting_hot_keys(edges, _lowest_neighbours(edges), ["node"], "root")
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()

@@ -37,8 +37,10 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
-def join_splitting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: str) -> DataFrame:
-    """Inner join to a large ``table`` that has one row per key.
+def join_splitting_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], id_column: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join to a large ``table`` that has one row per key.
 
     A sample of the rows tells which keys are hot. Only those are salted, so the other entries of the
     table are not copied. The sample affects the balance, never the result.
@@ -50,14 +52,14 @@ def join_splitting_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[st
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     hot = pin(sampled.select(*keys, shares.cast("int").alias("_shares")).where(F.col("_shares") > 1))
     if hot.isEmpty():
-        return rows.join(table, list(keys))
+        return rows.join(table, list(keys), how)
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         return lookup(side, hot, keys, "left").withColumn(_SALT, salt).drop("_shares")
 
     salts = F.coalesce("_shares", F.lit(1))
     copies = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return with_salt(rows, F.pmod(F.hash(id_column), salts)).join(copies, [*keys, _SALT]).drop(_SALT)
+    return with_salt(rows, F.pmod(F.hash(id_column), salts)).join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def join_splitting_both_sides(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -96,7 +98,7 @@ def pin(table: DataFrame) -> DataFrame:
 def _pin_and_measure(table: DataFrame) -> tuple[DataFrame, int]:
     # Unlike the size of compressed files, that of the rows as JSON does not understate them.
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    # A wide row is fetched as nulls, so what reaches the driver is bounded before its size is known.
+    # A wide row is fetched as nulls, so what is collected is bounded before its size is known.
     measured = table.limit(_INLINE_ROWS + 1).withColumn("_is_narrow", row_bytes <= _INLINE_ROW_BYTES)
     head = measured.withColumns({name: F.when(F.col("_is_narrow"), F.col(name)) for name in measured.columns}).toArrow()
     if head.num_rows <= _INLINE_ROWS and not head["_is_narrow"].null_count:
