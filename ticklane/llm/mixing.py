@@ -86,7 +86,9 @@ def mix_sources(
     # The plan has a row per source, and so at most MAX_SOURCES.
     plan = F.broadcast(docs.sparkSession.createDataFrame(_plan(sizes, targets, quotas, seed), _PLAN))
     seats = _seats(plan, shard_blocks)
-    pieces = _pieces(sized, plan, block_tokens, max_epochs, seed).join(seats.drop("source"), ["place", "block"])
+    # Seats compress so well that Spark would take them for a small table, but they grow with the mix.
+    selected = seats.drop("source").hint("merge")
+    pieces = _pieces(sized, plan, block_tokens, max_epochs, seed).join(selected, ["place", "block"])
     per_row = pieces.groupBy(F.col("row").alias(row)).agg(F.sum("tokens").alias("taken"))
     taken = rows.drop("taken").join(per_row, row, "left").drop(row)
     return Mix(
