@@ -51,8 +51,8 @@ def test_each_job_reads_what_the_one_before_wrote(spark, tiny_dir, tmp_path, cap
     run("show", table=tmp_path / "prices")
 
     assert "USDT" in capsys.readouterr().out
-    published = read_log(spark, log, origin="received_at timestamp, frame_id bigint, pos int")
-    in_feed_order = rows_of(published, "received_at", "frame_id", "pos", "message_id")
+    published = read_log(spark, log, origin="received_at timestamp, frame_id bigint, frame_row bigint, pos int")
+    in_feed_order = rows_of(published, "received_at", "frame_id", "frame_row", "pos", "message_id")
     assert [row[-1] for row in in_feed_order] == list(range(len(in_feed_order)))
     assert rows_of(read_result(spark, f"{tmp_path}/prices")) == rows_of(latest_prices(read_history(spark, history)))
     messages = read_log(spark, log).count()
