@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tests.llm.corpus import documents, prose, rows_of, run_sql, with_clashes, with_words_changed
-from ticklane.llm import queries, sql
+from ticklane.llm import jaccard, queries, sql
 from ticklane.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 
 
@@ -49,6 +49,32 @@ def test_equals_brute_force(spark, similarity):
     assert rows_of(jaccard_join(documents(spark, rows), similarity)) == brute_force(rows, similarity)
 
 
+def test_crowds_that_are_partly_proven_and_partly_verified(spark):
+    rows, similarity = tangled_corpus(), Similarity(3, 0.85, block_sets=7, crowd_sets=2)
+    docs, expected = documents(spark, rows), brute_force(rows, similarity)
+    assert rows_of(jaccard_join(docs, similarity)) == expected
+    firsts = sorted({(component_id,) for _, _, component_id, _ in expected}, key=repr)
+    assert rows_of(drop_near_duplicates(docs, similarity), "doc_id") == firsts
+
+
+def test_no_pair_of_filled_in_templates_is_verified(spark, monkeypatch):
+    """One field changes too little of the long template to part its pages, and too much of the short one."""
+    visits, find_visits = [], jaccard._visits
+
+    def counted(*arguments):
+        found = find_visits(*arguments)
+        visits.append(found.count())
+        return found
+
+    monkeypatch.setattr(jaccard, "_visits", counted)
+    templates = (prose("long form", 50), prose("short form", 34))
+    texts = [with_words_changed(template, [15], f"field{page}-") for template in templates for page in range(2_000)]
+    found = jaccard_join(documents(spark, texts))
+    expected = [(page, 0, 1_999) if page < 2_000 else (page, page, 0) for page in range(4_000)]
+    assert rows_of(found, "doc_id", "component_id", "n_links") == sorted(expected, key=repr)
+    assert visits == [0]
+
+
 def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     long_text, text = prose("long", 30_000), prose("short")
     rows = [

@@ -5,9 +5,11 @@ tokens. Asking that under several orders at once leaves few pairs to verify (Ron
 
 1. Documents with equal sets become one set.
 2. Every order puts rare tokens first, so a set with a whole prefix of its own tokens is done.
-3. The other sets get a prefix per order, and are gathered in blocks of likely partners.
-4. A set is sent to meet a block only if their prefixes overlap under every order.
-5. One task per pair of blocks intersects the filters pair by pair, and verifies what is left.
+3. The other sets get a prefix per order, and are gathered in groups of likely partners.
+4. A crowd of near copies is measured against its most typical set. That one comparison per set
+   proves most of its pairs linked or unlinked, and those pairs are never looked at.
+5. A set is sent to the blocks of a group only if their prefixes overlap under every order.
+6. One task per pair of blocks intersects the filters pair by pair, and verifies what is left.
    It returns a count and one spanning link per set, so pairs never become rows.
 """
 
@@ -36,8 +38,8 @@ _TOKENS_AT_ONCE = 4_096
 class Similarity:
     """Documents link when the Jaccard similarity of their ``ngram``-word shingles is ``threshold`` or more.
 
-    The other fields change only the work: how many token ``orders`` filter, and the sets and
-    tokens that a block is meant to hold at most.
+    The other fields change only the work: how many token ``orders`` filter, the sets and tokens
+    that a block is meant to hold at most, and how many likely partners make a crowd.
     """
 
     ngram: int = 5
@@ -45,6 +47,7 @@ class Similarity:
     orders: int = 3
     block_sets: int = 2_048
     block_tokens: int = 1_000_000
+    crowd_sets: int = 128
 
     def __post_init__(self) -> None:
         if self.ngram < 1 or self.orders < 1 or not 0 < self.ratio <= 1:
@@ -65,22 +68,25 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     others. A row with a null id takes part but never names a component, so a component of only
     such rows has a null id. Other columns are ignored. Shingles and sets are compared by 64-bit hashes.
     """
-    grouped = _grouped_rows(docs, similarity)
+    grouped = _grouped_rows(docs, similarity, count_links=True)
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each component, the one with the smallest id. Rows without links all stay."""
     is_first, key = unused_name(docs, "is_first"), unused_name(docs, "row_key")
-    linked = _grouped_rows(docs, similarity).where(F.col("n_links") > 0)
+    linked = _grouped_rows(docs, similarity, count_links=False).where(F.col("n_links") > 0)
     verdicts = linked.select("row_key", (F.col("row_key") == F.col("first.row_key")).alias(is_first)).distinct()
     judged = attach(docs, row_key(), verdicts, "row_key")
     firsts = judged.where(F.col(is_first)).withColumn(key, row_key()).dropDuplicates([key]).drop(key)
     return judged.where(F.col(is_first).isNull()).union(firsts).drop(is_first)
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with its number of links and the ``first`` row of its component."""
+def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row with ``n_links`` and the ``first`` row of its component.
+
+    Without ``count_links`` fewer pairs are verified, and ``n_links`` tells only whether there is any link.
+    """
     docs = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("row_key"))
     rows = materialize(with_fields(docs, shingle_summary("text", similarity.ngram)).drop("text"))
     itself = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "row_key")
@@ -90,7 +96,8 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def find_links() -> DataFrame:
         prefixed = _with_prefixes(_with_tokens(_open_sets(sets, docs, similarity), docs, similarity), similarity)
-        return _verified_links(_in_blocks(prefixed, similarity), similarity)
+        placed = _in_blocks(prefixed, _in_groups(prefixed, similarity, count_links), similarity)
+        return _verified_links(placed, similarity).unionByName(_proven_links(placed))
 
     links = keep_only_result(docs.sparkSession, find_links)
     grouped = join_hot(worded, _components(sets, links), ["set_id"], "row_key")
@@ -104,6 +111,12 @@ def _least_overlap(similarity: Similarity) -> Column:
     return F.expr(f"(size * {above} + {below - 1}) div {below}")
 
 
+def _is_link(common: Column, both_sizes: Column, similarity: Similarity) -> Column:
+    """Whether so many common tokens link two sets, whose sizes add up to ``both_sizes``. Also takes arrays."""
+    above, below = similarity.ratio.as_integer_ratio()
+    return common * (above + below) >= both_sizes * above
+
+
 def _open_sets(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out the sets that are proven to have too many tokens of their own to reach any partner.
 
@@ -127,16 +140,26 @@ def _with_tokens(sets: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
 
 
 def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Keep the ``tokens`` that other sets have too, and add that part of the set's prefix under each order."""
+    """Keep the ``tokens`` that other sets have too, and add that part of the set's prefix under each order.
+
+    A set ``is_aloof`` if its shared tokens would not link it with another of its size. Two aloof
+    sets never link. ``typicality`` grows with the cosine between the set and the sum of all sets.
+    """
     holdings = sets.select("set_id", F.explode("tokens").alias("token"))
     frequencies = holdings.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
     counted = join_hot(holdings, frequencies, ["token"], "set_id")
-    shared = counted.groupBy("set_id").agg(F.collect_list(F.struct("token", "holders")).alias("shared"))
+    entries = F.collect_list(F.struct("token", "holders")).alias("shared")
+    shared = counted.groupBy("set_id").agg(entries, F.sum("holders").alias("holders"))
     length = (F.size("shared") - _least_overlap(similarity) + 1).cast("int")
     prefixes = [F.slice(_in_order(order, similarity), 1, length) for order in range(similarity.orders)]
     hopeful = sets.drop("tokens").join(shared, "set_id").where(length > 0)
-    columns = {"tokens": F.col("shared.token"), "prefixes": F.array(*prefixes)}
-    return materialize(hopeful.withColumns(columns).drop("shared"))
+    columns = {
+        "tokens": F.col("shared.token"),
+        "prefixes": F.array(*prefixes),
+        "is_aloof": ~_is_link(F.size("shared").cast("long"), 2 * F.col("size"), similarity),
+        "typicality": F.col("holders") / F.sqrt("size"),
+    }
+    return materialize(hopeful.withColumns(columns).drop("shared", "holders"))
 
 
 def _in_order(order: int, similarity: Similarity) -> Column:
@@ -154,38 +177,94 @@ def _in_order(order: int, similarity: Similarity) -> Column:
     return F.sort_array(F.transform("shared", key))
 
 
-def _in_blocks(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add a ``block``. Sets gather around the least set that they meet, and a crowd is split."""
-    postings = sets.select("set_id", "size", F.explode(F.col("prefixes")[0]).alias("key"))
+def _in_groups(sets: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each set's ``group``, and whether that is a clique, whose inner links need no verifying.
+
+    Sets gather around the least set that they meet. A crowd is divided into its clique, its aloof
+    sets and the rest.
+    """
+    traits = ("set_id", "size", "copies", "is_aloof", "typicality")
+    postings = sets.select("set_id", F.explode(F.col("prefixes")[0]).alias("key"))
     least = postings.groupBy("key").agg(F.min("set_id").alias("home"))
-    met = join_hot(postings, least, ["key"], "set_id")
-    homes = materialize(met.groupBy("set_id", "size").agg(F.min("home").alias("home")))
+    met = join_hot(postings, least, ["key"], "set_id").groupBy("set_id").agg(F.min("home").alias("home"))
+    homes = materialize(sets.select(*traits).join(met, "set_id"))
+
+    most_typical = F.max_by("set_id", F.struct("typicality", "set_id")).alias("pivot")
+    gathered = homes.groupBy("home").agg(F.count("*").alias("sets"), most_typical)
+    crowds = materialize(gathered.where(F.col("sets") >= similarity.crowd_sets).drop("sets"))
+    if crowds.isEmpty():
+        return homes.select("set_id", "size", "copies", F.col("home").alias("group"), F.lit(False).alias("in_clique"))
+
+    members = materialize(join_hot(homes.select("set_id", "home"), crowds, ["home"], "set_id"))
+    pivots = sets.select(F.col("set_id").alias("pivot"), F.struct("size", "tokens").alias("centre"))
+    compared = join_hot(members.join(sets, "set_id"), pivots.join(crowds, "pivot", "left_semi"), ["pivot"], "set_id")
+    judged = homes.join(compared.select("set_id", _in_clique(similarity, count_links)), "set_id", "left")
+    part = F.when(F.col("in_clique"), "clique").when(~F.col("in_clique") & F.col("is_aloof"), "aloof").otherwise("rest")
+    groups = judged.select("set_id", "size", "copies", F.xxhash64("home", part).alias("group"), "in_clique")
+    return materialize(groups.fillna(False, "in_clique"))
+
+
+def _in_clique(similarity: Similarity, count_links: bool) -> Column:
+    """Whether a set is so near the ``centre`` of its crowd that it links with all others that are.
+
+    Sets with ``a`` and ``b`` of the centre's ``c`` tokens share at least ``a + b - c``, so it is
+    enough that each passes with ``2a - c``. If links are not counted, being connected will do, and
+    every set that links with the centre is taken in.
+    """
+    common = F.size(F.array_intersect("tokens", "centre.tokens")).cast("long")
+    if count_links:
+        return _is_link(2 * common - F.size("centre.tokens"), 2 * F.col("size"), similarity).alias("in_clique")
+    is_linked = _is_link(common, F.col("size") + F.col("centre.size"), similarity)
+    return (is_linked | (F.col("set_id") == F.col("pivot"))).alias("in_clique")
 
+
+def _in_blocks(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each set's ``group`` and ``block``, and the group's ``blocks``, ``group_rows`` and ``least_set``."""
     to_fit = F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_tokens)
-    # The pairs of a crowd's blocks should keep all tasks busy, as long as each is worth a task.
+    # The pairs of a group's blocks should keep all tasks busy, as long as each is worth a task.
     to_spread = F.least(F.count("*") / 64, F.lit(2 * math.sqrt(shuffle_partitions(sets.sparkSession))))
-    crowds = homes.groupBy("home").agg(F.ceil(F.greatest(to_fit, to_spread)).alias("blocks"))
-    block = F.xxhash64("home", F.pmod("set_id", "blocks")).alias("block")
-    return materialize(sets.join(join_hot(homes, crowds, ["home"], "set_id").select("set_id", block), "set_id"))
+    totals = groups.groupBy("group").agg(
+        F.ceil(F.greatest(to_fit, to_spread)).alias("blocks"),
+        F.sum("copies").alias("group_rows"),
+        F.min("set_id").alias("least_set"),
+    )
+    placed = join_hot(groups.drop("size", "copies"), totals, ["group"], "set_id")
+    return materialize(sets.join(placed, "set_id").withColumn("block", F.xxhash64("group", F.pmod("set_id", "blocks"))))
 
 
-def _verified_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per set and pair of blocks: the ``linked_rows`` found there, and a set that these links lead to."""
-    prefixes = sets.select("set_id", "size", "block", F.posexplode("prefixes").alias("ordering", "prefix"))
+def _proven_links(sets: DataFrame) -> DataFrame:
+    """The links within cliques, counted without looking at a pair."""
+    others = (F.col("group_rows") - F.col("copies")).alias("linked_rows")
+    return sets.where(F.col("in_clique") & (others > 0)).select("set_id", F.col("least_set").alias("leads_to"), others)
+
+
+def _visits(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with every ``other`` block, its own included, that may hold a partner not yet proven."""
+    traits = ("set_id", "size", "is_aloof", "group", "in_clique", "blocks")
+    prefixes = sets.select(*traits, F.posexplode("prefixes").alias("ordering", "prefix"))
     postings = prefixes.withColumn("key", F.explode("prefix")).drop("prefix")
-    sizes = (F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    present = postings.groupBy("ordering", "key", F.col("block").alias("other")).agg(*sizes)
+    present = postings.groupBy("ordering", "key", F.col("group").alias("host"), "blocks").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.every("is_aloof").alias("all_aloof")
+    )
     above, below = similarity.ratio.as_integer_ratio()
     sizes_fit = (F.col("largest") >= _least_overlap(similarity)) & (F.col("smallest") * above <= F.col("size") * below)
-    met = join_hot(postings, present, ["ordering", "key"], "set_id").where(sizes_fit)
+    is_settled = (F.col("in_clique") & (F.col("group") == F.col("host"))) | (F.col("is_aloof") & F.col("all_aloof"))
+    met = join_hot(postings.drop("blocks"), present, ["ordering", "key"], "set_id").where(sizes_fit & ~is_settled)
     orders_met = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ordering)"))).alias("orders")
-    passed = met.groupBy("set_id", "other").agg(orders_met)
-    visits = sets.join(materialize(passed.where(F.col("orders") == similarity.orders)), "set_id")
+    passed = met.groupBy("set_id", "host", "blocks").agg(orders_met).where(F.col("orders") == similarity.orders)
+    numbered = passed.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return materialize(numbered.select("set_id", F.xxhash64("host", "number").alias("other")))
+
+
+def _verified_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per set and pair of blocks: the ``linked_rows`` found there, and a set that these links lead to."""
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity)
 
-    tiles = visits.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    sides = (F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    visits = sets.join(_visits(sets, similarity), "set_id")
+    tiles = visits.select("set_id", "size", "copies", "block", "tokens", "prefixes", *sides)
     return tiles.groupBy("low", "high").applyInArrow(verify, "set_id long, leads_to long, linked_rows long")
 
 
@@ -211,9 +290,7 @@ def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             is_link &= _overlaps(pc.list_element(tile["prefixes"], order), left, right) > 0
     has_left, has_right = is_link.any(axis=1), is_link.any(axis=0)
     left, right, is_link = left[has_left], right[has_right], is_link[has_left][:, has_right]
-    above, below = similarity.ratio.as_integer_ratio()
-    common = _overlaps(tile["tokens"], left, right)
-    is_link &= common * (above + below) >= (sizes[left, None] + sizes[right]) * above
+    is_link &= _is_link(_overlaps(tile["tokens"], left, right), sizes[left, None] + sizes[right], similarity)
 
     linked_rows = np.zeros(len(ids), np.int64)
     linked_rows[left], linked_rows[right] = is_link @ copies[right], copies[left] @ is_link
