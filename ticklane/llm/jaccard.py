@@ -7,7 +7,7 @@ tokens. Asking that under several orders at once leaves few pairs to verify (Ron
 2. Every order puts rare tokens first, so a set with a whole prefix of its own tokens is done.
 3. The other sets get a prefix per order, and are gathered in groups of likely partners.
 4. A crowd of near copies is measured against its most typical set. That one comparison per set
-   proves most of its pairs linked or unlinked, and those pairs are never looked at.
+   proves many of its pairs linked or unlinked, and those pairs are never looked at.
 5. A set is sent to the blocks of a group only if their prefixes overlap under every order.
 6. One task per pair of blocks intersects the filters pair by pair, and verifies what is left.
    It returns a count and one spanning link per set, so pairs never become rows.
@@ -190,14 +190,16 @@ def _in_groups(sets: DataFrame, similarity: Similarity, count_links: bool) -> Da
     homes = materialize(sets.select(*traits).join(met, "set_id"))
 
     most_typical = F.max_by("set_id", F.struct("typicality", "set_id")).alias("pivot")
-    gathered = homes.groupBy("home").agg(F.count("*").alias("sets"), most_typical)
+    gathered = homes.groupBy("home").agg(F.count("*").alias("sets"), most_typical, _blocks_needed(homes, similarity))
     crowds = materialize(gathered.where(F.col("sets") >= similarity.crowd_sets).drop("sets"))
     if crowds.isEmpty():
         return homes.select("set_id", "size", "copies", F.col("home").alias("group"), F.lit(False).alias("in_clique"))
 
-    members = materialize(join_hot(homes.select("set_id", "home"), crowds, ["home"], "set_id"))
+    members = join_hot(homes.select("set_id", "home"), crowds, ["home"], "set_id")
+    dealt = members.select("set_id", "pivot", F.pmod("set_id", "blocks").alias("number")).join(sets, "set_id")
     pivots = sets.select(F.col("set_id").alias("pivot"), F.struct("size", "tokens").alias("centre"))
-    compared = join_hot(members.join(sets, "set_id"), pivots.join(crowds, "pivot", "left_semi"), ["pivot"], "set_id")
+    centres = crowds.join(pivots, "pivot").select("pivot", "centre", _block_numbers())
+    compared = dealt.join(centres.hint("merge"), ["pivot", "number"])
     judged = homes.join(compared.select("set_id", _in_clique(similarity, count_links)), "set_id", "left")
     part = F.when(F.col("in_clique"), "clique").when(~F.col("in_clique") & F.col("is_aloof"), "aloof").otherwise("rest")
     groups = judged.select("set_id", "size", "copies", F.xxhash64("home", part).alias("group"), "in_clique")
@@ -220,18 +222,25 @@ def _in_clique(similarity: Similarity, count_links: bool) -> Column:
 
 def _in_blocks(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each set's ``group`` and ``block``, and the group's ``blocks``, ``group_rows`` and ``least_set``."""
-    to_fit = F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_tokens)
-    # The pairs of a group's blocks should keep all tasks busy, as long as each is worth a task.
-    to_spread = F.least(F.count("*") / 64, F.lit(2 * math.sqrt(shuffle_partitions(sets.sparkSession))))
     totals = groups.groupBy("group").agg(
-        F.ceil(F.greatest(to_fit, to_spread)).alias("blocks"),
-        F.sum("copies").alias("group_rows"),
-        F.min("set_id").alias("least_set"),
+        _blocks_needed(groups, similarity), F.sum("copies").alias("group_rows"), F.min("set_id").alias("least_set")
     )
     placed = join_hot(groups.drop("size", "copies"), totals, ["group"], "set_id")
     return materialize(sets.join(placed, "set_id").withColumn("block", F.xxhash64("group", F.pmod("set_id", "blocks"))))
 
 
+def _blocks_needed(sets: DataFrame, similarity: Similarity) -> Column:
+    """An aggregate: into how many ``blocks`` some sets are dealt."""
+    to_fit = F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_tokens)
+    # The pairs of a group's blocks should keep all tasks busy, as long as each is worth a task.
+    to_spread = F.least(F.count("*") / 64, F.lit(2 * math.sqrt(shuffle_partitions(sets.sparkSession))))
+    return F.ceil(F.greatest(to_fit, to_spread)).alias("blocks")
+
+
+def _block_numbers() -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("number")
+
+
 def _proven_links(sets: DataFrame) -> DataFrame:
     """The links within cliques, counted without looking at a pair."""
     others = (F.col("group_rows") - F.col("copies")).alias("linked_rows")
@@ -252,7 +261,7 @@ def _visits(sets: DataFrame, similarity: Similarity) -> DataFrame:
     met = join_hot(postings.drop("blocks"), present, ["ordering", "key"], "set_id").where(sizes_fit & ~is_settled)
     orders_met = F.bit_count(F.bit_or(F.expr("shiftleft(1L, ordering)"))).alias("orders")
     passed = met.groupBy("set_id", "host", "blocks").agg(orders_met).where(F.col("orders") == similarity.orders)
-    numbered = passed.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    numbered = passed.select("set_id", "host", _block_numbers())
     return materialize(numbered.select("set_id", F.xxhash64("host", "number").alias("other")))
 
 
