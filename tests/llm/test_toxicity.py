@@ -70,6 +70,20 @@ def test_a_disguised_insult_is_found_anywhere_in_a_long_text(spark, model):
     assert column_by_id(score_toxicity(documents(spark, texts), model), "predicted") == [0, 1, 1, 1]
 
 
+def test_an_insult_seen_only_beside_others_is_learned(spark):
+    """Every toxic example says the first insult, which alone would explain them all."""
+    others = ("stupid", "worthless", "pathetic", "loser")
+
+    def text(number):
+        insults = f"idiot {others[number % 4]} {others[(number + 1) % 4]}" if number < 40 else ""
+        return f"{prose(number)} {insults}"
+
+    docs = documents(spark, [text(number) for number in range(200)])
+    fitted = fit_toxicity(docs, docs.withColumn("label", (F.col("doc_id") < 40).cast("int")))
+    unseen = [f"{prose('unseen')} {' '.join(others[:3])}", *(prose(("clean", number)) for number in range(100))]
+    assert (fitted.scores(pa.array(unseen)).to_numpy() >= 0.7).tolist() == [True] + [False] * 100
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     docs = with_clashes(documents(spark, [(1, None), (2, ""), (None, "idiot"), (None, "idiot")]), "score")
     scored = score_toxicity(docs, model).where(F.col("score").between(0, 1))

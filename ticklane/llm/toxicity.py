@@ -19,11 +19,15 @@ from ticklane.llm.texts import Words, lists_of, offsets_of, text_function
 from ticklane.sources.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-_RECURS = "+"
+_STEM, _RECURS = "-", "+"
 _RECURS_PER_WORDS = 250
 # The penalty on a term seen in this many toxic examples equals one clean example. It falls steeply with more.
 _DOUBTFUL_SUPPORT = 3
 _FIT_ROUNDS = 400
+# Word families are dealt into this many hands, this many times over. Each hand is hidden from one fit.
+_HANDS, _DEALS = 3, 3
+# A term is well attested with this many toxic examples, and as many again for each clean one.
+_ATTESTED_ODDS = 6
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ def fit_toxicity(
         holdings = materialize(sample.where(F.col("label") == 1).select(known_terms)).orderBy("terms").toArrow()
     # The leak is one more term, which every text has.
     resistance = leaning["clean"].to_numpy() + (_DOUBTFUL_SUPPORT / leaning["toxic"].to_numpy()) ** 3
-    weights = _fit_noisy_or(holdings["terms"].combine_chunks(), np.append(resistance, total - toxic + 1))
+    weights = _averaged_weights(holdings["terms"].combine_chunks(), terms, np.append(resistance, total - toxic + 1))
     return ToxicityModel(chars, terms, weights[:-1], float(weights[-1]))
 
 
@@ -120,7 +124,7 @@ def _count_forms(stretches: Words, wanted: pa.Array | None) -> tuple[pa.Array, n
     """All words and stems, or the ``wanted`` ones; each pair of a text and a form in one integer; and its uses."""
     words = Words.from_lists(pc.split_pattern_regex(stretches.vocabulary, r"[^\pL\pM]+"))
     spelled, lengths = words.vocabulary, pc.utf8_length(words.vocabulary)
-    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, n), "-", "") for n in _STEM_LENGTHS]
+    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(spelled, 0, n), _STEM, "") for n in _STEM_LENGTHS]
     stems = [pc.if_else(pc.greater_equal(lengths, n), stem, None) for n, stem in zip(_STEM_LENGTHS, stems)]
     forms = pa.concat_arrays([spelled, *stems])
     wanted = forms.drop_null().unique() if wanted is None else wanted
@@ -136,18 +140,40 @@ def _positions(values: pa.Array, among: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.index_in(values, value_set=among), -1).to_numpy()
 
 
-def _fit_noisy_or(toxic_terms: pa.ListArray, resistance: np.ndarray) -> np.ndarray:
-    """Penalised maximum likelihood, by multiplicative steps that keep every weight positive.
+def _averaged_weights(toxic_terms: pa.ListArray, names: tuple[str, ...], resistance: np.ndarray) -> np.ndarray:
+    """Fit the weights, and raise well-attested ones to their mean in fits without some other words (Ho, 1998).
 
-    A weight grows while the toxic examples that need it outweigh its ``resistance``: the clean
-    examples that have the term, plus a penalty. A term that merely accompanies others fades away.
+    One fit explains the examples with as few terms as it can, and so misses an insult that it has
+    only seen beside others. A word is hidden with its whole family, all terms of the same shortest stem.
     """
     examples = np.arange(len(toxic_terms))
     owners = np.concatenate([np.repeat(examples, toxic_terms.value_lengths().to_numpy()), examples])
-    terms = np.concatenate([toxic_terms.flatten().to_numpy(), np.full(len(examples), len(resistance) - 1)])
+    terms = np.concatenate([toxic_terms.flatten().to_numpy(), np.full(len(examples), len(names))])
+    stems = [name.rstrip(_RECURS + _STEM)[: min(_STEM_LENGTHS)] for name in names]
+    families, family_of = np.unique(stems, return_inverse=True)
+    with_all = _fit_noisy_or(owners, terms, resistance)
+    random, sums = np.random.default_rng(0), np.zeros(len(resistance))
+    for _ in range(_DEALS):
+        hand_of = random.permutation(len(families))[family_of] % _HANDS
+        for hidden in range(_HANDS):
+            is_seen = np.append(hand_of != hidden, True)
+            sums += is_seen * _fit_noisy_or(owners[is_seen[terms]], terms[is_seen[terms]], resistance)
+    # Where an example's only insult is hidden, chance terms and the leak stand in. They must not gain by it.
+    is_attested = np.bincount(terms, minlength=len(resistance)) >= _ATTESTED_ODDS * (resistance + 1)
+    is_attested[-1] = False
+    return np.maximum(with_all, is_attested * sums / (_DEALS * (_HANDS - 1)))
+
+
+def _fit_noisy_or(owners: np.ndarray, terms: np.ndarray, resistance: np.ndarray) -> np.ndarray:
+    """Penalised maximum likelihood, by multiplicative steps that keep every weight positive.
+
+    Toxic example ``owners[i]`` has ``terms[i]``. A weight grows while the examples that need it outweigh
+    its ``resistance``: the clean examples that have the term, plus a penalty. A term that merely
+    accompanies others fades away.
+    """
     weights = np.full(len(resistance), 0.1)
     for _ in range(_FIT_ROUNDS):
-        need = 1 / np.expm1(np.bincount(owners, weights[terms], len(examples)).clip(1e-12, 50))
+        need = 1 / np.expm1(np.bincount(owners, weights[terms]).clip(1e-12, 50))
         pull = np.bincount(terms, need[owners], len(weights)) / resistance
         weights *= pull.clip(0.1, 10) ** 0.125
     return weights
