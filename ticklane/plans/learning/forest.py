@@ -2,7 +2,8 @@
 
 MLlib's trees split each feature at a few dozen thresholds at most, which cut the space of three
 features into a few thousand cells. Scoring asks the trees once per cell and then looks each row's
-cell up, which gives their exact answer at a fraction of the cost of walking them.
+cell up, which gives their exact answer at a fraction of the cost of walking them. Fitting uses
+the same cells: many examples are counted per cell, and the trees are grown from those counts.
 """
 
 import json
@@ -21,11 +22,14 @@ from ticklane.functions.numbers import is_finite
 from ticklane.functions.trades import predicted_class
 from ticklane.operators.partitioning import in_stable_partitions
 from ticklane.operators.sampling import SEED
+from ticklane.plans.learning.trees import Cuts, even_cuts, grow_forest
 from ticklane.schemas import FEATURES, TRAINING_COLUMNS
 from ticklane.sources.commits import Commit, Output
 
 # The values per feature among which MLlib looks for splits. Its cube bounds the number of cells.
 _BINS = 32
+# MLlib places the cuts between the bins by looking at about this many examples.
+_EXAMPLES_FOR_CUTS = 10_000
 # Declaring both classes saves MLlib a pass, and lets it fit examples that all have one target.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -56,8 +60,7 @@ class DirectionModel:
         }
         cells = self.pipeline.transform(self.spark.range(math.prod(sizes), numPartitions=1).withColumns(corners))
         classes = [int(found) for _, found in sorted(cells.select("id", "prediction").collect())]
-        cell = sum(F.expr(_cuts_below(name, own)) * stride for name, own, stride in zip(FEATURES, cuts, strides))
-        return _constant(classes, "int")[cell]
+        return _constant(classes, "int")[_cell(cuts)]
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,17 @@ class Forest:
 
     ``max_examples`` bounds the labelled rows that it is fitted to. Of more than that, a seeded random
     sample of about that size is used; None uses all, however many.
+
+    MLlib keeps two numbers per example and tree, and reads them again for every level. More than
+    ``count_above`` examples are therefore counted per cell first. That leaves none of them out and
+    gives the same kind of forest, with other random draws.
     """
 
     trees: int = 100
     depth: int = 8
     seed: int = SEED
     max_examples: int | None = 50_000_000
+    count_above: int = 250_000
 
     def fit(self, examples: DataFrame, id_column: str = "line_id") -> DirectionModel:
         """Grow each tree on a bootstrap sample of the examples. Their order and partitioning do not matter."""
@@ -81,10 +89,15 @@ class Forest:
         used = min(count, self.max_examples or count)
         drawn = rows.where(F.pmod(F.xxhash64(F.lit(f"forest {self.seed}"), id_column), F.lit(count)) < used)
         assembler = feature_assembler()
-        vectors = assembler.transform(in_stable_partitions(drawn, id_column, used)).withMetadata("target", _TWO_CLASSES)
         shape = {"numTrees": self.trees, "maxDepth": self.depth, "maxBins": _BINS}
         classifier = RandomForestClassifier(labelCol="target", seed=self.seed, cacheNodeIds=True, **shape)
-        return DirectionModel(examples.sparkSession, PipelineModel([assembler, classifier.fit(vectors)]))
+        if used > self.count_above:
+            cuts = _find_cuts(drawn, used, self.seed)
+            forest = grow_forest(_count_cells(drawn, cuts), cuts, classifier)
+        else:
+            vectors = assembler.transform(in_stable_partitions(drawn, id_column, used))
+            forest = classifier.fit(vectors.withMetadata("target", _TWO_CLASSES))
+        return DirectionModel(examples.sparkSession, PipelineModel([assembler, forest]))
 
 
 class ModelStore(Output):
@@ -116,6 +129,30 @@ def with_prediction(rows: DataFrame, model: DirectionModel) -> DataFrame:
     return rows.drop(*scores).withColumns(scores)
 
 
+def _find_cuts(examples: DataFrame, count: int, seed: int) -> Cuts:
+    """Where the trees may split. The examples that decide it are chosen by a hash, whatever their order."""
+    draw = F.pmod(F.xxhash64(F.lit(f"cuts {seed}"), *examples.columns), F.lit(count))
+    chosen = examples.where((draw < _EXAMPLES_FOR_CUTS) & is_finite(*FEATURES))
+    found = chosen.groupBy(*(F.col(name).cast("double").alias(name) for name in FEATURES)).count().toArrow()
+    return [even_cuts(found[name].to_numpy(), found["count"].to_numpy(), _BINS) for name in FEATURES]
+
+
+def _count_cells(examples: DataFrame, cuts: Cuts) -> DataFrame:
+    """The ``count`` of examples per ``cell`` and ``target``."""
+    is_usable = is_finite(*FEATURES) & F.col("target").isin(0, 1)
+    refusal = F.raise_error("Examples need finite features and a target of 0 or 1")
+    target = F.when(is_usable, F.col("target").cast("int")).otherwise(refusal)
+    return examples.groupBy(_cell(cuts).alias("cell"), target.alias("target")).count()
+
+
+def _cell(cuts: Cuts) -> Column:
+    """The number of a row's cell, in which the last feature changes fastest."""
+    cell = F.lit(0)
+    for name, own in zip(FEATURES, cuts):
+        cell = cell * (len(own) + 1) + F.expr(_cuts_below(name, own))
+    return cell
+
+
 def _constant(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
