@@ -38,6 +38,8 @@ _SMOOTHING = 4.0
 _WORD_EDGE, _NOTHING = 0, -1
 _MIN_SPACED_LETTERS = 3
 _LATTICE_CHARS = 256
+# A lattice takes over a hundred bytes per character, so only this much text is decoded at once.
+_DECODED_BYTES = 256 << 10
 _PLAIN_WORD = r"""^["(]?([\p{L}\p{M}]{1,64})[.,;:!?")]*$"""
 
 
@@ -75,7 +77,8 @@ class CharModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest plain form of each text, in lower case and with single spaces."""
         stretches = _stretches(pc.utf8_lower(texts))
-        decoded = _decode(pc.utf8_normalize(stretches.vocabulary, "NFKC"), self)
+        parts = chunks(pc.utf8_normalize(stretches.vocabulary, "NFKC"), _DECODED_BYTES)
+        decoded = pa.chunked_array([_decode(part, self) for part in parts], pa.string()).combine_chunks()
         return pc.binary_join(lists_of(decoded.take(stretches.codes), stretches.offsets), " ")
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ticklane.llm.frames import attach, join_hot, keep_only_result, row_key, unused_name, with_fields
 from ticklane.llm.shingles import shingle_set, shingle_summary
+from ticklane.llm.texts import release_memory, small_batches
 from ticklane.operators.components import connected_components
 from ticklane.settings import shuffle_partitions
 from ticklane.sources.scratch import materialize
@@ -32,6 +33,7 @@ from ticklane.sources.scratch import materialize
 # How much more than a prefix's share of the tokens is searched for tokens that only one set has.
 _PRIVATE_MARGIN = 0.15
 _TOKENS_AT_ONCE = 4_096
+_LARGE_TILE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -88,14 +90,17 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, count_links: bool) ->
     Without ``count_links`` fewer pairs are verified, and ``n_links`` tells only whether there is any link.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("row_key"))
-    rows = materialize(with_fields(docs, shingle_summary("text", similarity.ngram)).drop("text"))
+    with small_batches(docs.sparkSession):
+        rows = materialize(with_fields(docs, shingle_summary("text", similarity.ngram)).drop("text"))
     itself = F.struct(F.col("doc_id").isNull().alias("is_unnamed"), "doc_id", "row_key")
     worded = rows.where(F.col("size") > 0)
     members = (F.count("*").alias("copies"), F.min("row_key").alias("least_row"), F.min(itself).alias("first"))
     sets = materialize(worded.groupBy("set_id", "size").agg(*members))
 
     def find_links() -> DataFrame:
-        prefixed = _with_prefixes(_with_tokens(_open_sets(sets, docs, similarity), docs, similarity), similarity)
+        with small_batches(docs.sparkSession):
+            shingled = _with_tokens(_open_sets(sets, docs, similarity), docs, similarity)
+        prefixed = _with_prefixes(shingled, similarity)
         placed = _in_blocks(prefixed, _in_groups(prefixed, similarity, count_links), similarity)
         return _verified_links(placed, similarity).unionByName(_proven_links(placed))
 
@@ -269,7 +274,10 @@ def _verified_links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Per set and pair of blocks: the ``linked_rows`` found there, and a set that these links lead to."""
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, similarity)
+        links = _verify_tile(tile, similarity)
+        if tile.nbytes > _LARGE_TILE_BYTES:
+            release_memory()
+        return links
 
     sides = (F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     visits = sets.join(_visits(sets, similarity), "set_id")

@@ -11,6 +11,9 @@ from pyspark.sql import Column
 
 from ticklane.llm.texts import Words, lists_of, offsets_of, ranges, run_starts, text_function
 
+# Hashing keeps several 64-bit numbers per word, and gains no speed from seeing more text at once.
+_SHINGLED_BYTES = 512 << 10
+
 
 def shingle_set(text: Column | str, n: int, share: float = 1.0) -> Column:
     """The distinct shingles as 64-bit hashes, or those of them that fall in a ``share`` of all hashes."""
@@ -21,7 +24,7 @@ def shingle_set(text: Column | str, n: int, share: float = 1.0) -> Column:
         is_kept = hashes <= highest
         return lists_of(hashes[is_kept].view(np.int64), offsets_of(is_kept)[offsets])
 
-    return text_function(compute, "array<long>")(text)
+    return text_function(compute, "array<long>", _SHINGLED_BYTES)(text)
 
 
 def shingle_summary(text: Column | str, n: int) -> Column:
@@ -32,7 +35,7 @@ def shingle_summary(text: Column | str, n: int) -> Column:
         digests = np.diff(offsets_of(_scramble(hashes).view(np.int64))[offsets])
         return pa.StructArray.from_arrays([pa.array(digests), pa.array(np.diff(offsets))], ["set_id", "size"])
 
-    return text_function(compute, "struct<set_id: long, size: long>")(text)
+    return text_function(compute, "struct<set_id: long, size: long>", _SHINGLED_BYTES)(text)
 
 
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:

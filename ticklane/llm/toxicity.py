@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticklane.llm.deobfuscation import CharModel, fit_char_model, restored_text
 from ticklane.llm.frames import with_fields
-from ticklane.llm.texts import Words, lists_of, offsets_of, text_function
+from ticklane.llm.texts import Words, lists_of, offsets_of, small_batches, text_function
 from ticklane.sources.scratch import materialize, scratch_scope
 
 _STEM_LENGTHS = (4, 5, 6, 7)
@@ -55,8 +55,8 @@ def fit_toxicity(
     text, and weighs the ``max_terms`` terms that lean most to label 1. Examples without a 0 or 1
     label are ignored. Without any toxic example, every score is close to 0.
     """
-    chars = fit_char_model(docs)
-    with scratch_scope(docs.sparkSession):
+    with scratch_scope(docs.sparkSession), small_batches(docs.sparkSession):
+        chars = fit_char_model(docs)
         sample = materialize(_sample(examples, max_examples).withColumn("text", restored_text("text", chars)))
         total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         leaning = _leaning_terms(sample, toxic / max(total, 1)).limit(max_terms).toArrow()
