@@ -102,3 +102,8 @@ def test_a_busy_day_trains_the_next_from_counts(spark, folder):
     predicted = learning.walk_forward_retraining(spark, folder)
     outcomes = predicted.groupBy("train_count", F.col("prediction") == F.col("target")).count()
     assert rows_of(outcomes) == [(FIRST_DAY_TRADES - 1, True, EXAMPLES - FIRST_DAY_TRADES)]
+
+
+def test_large_folds_are_validated_from_counts(spark, folder):
+    expected = [(depth, EXAMPLES, EXAMPLES, 1.0, depth == 4) for depth in (4, 6, 8)]
+    assert rows_of(learning.tune_direction_forest(spark, folder)) == expected
