@@ -107,3 +107,15 @@ def test_a_busy_day_trains_the_next_from_counts(spark, folder):
 def test_large_folds_are_validated_from_counts(spark, folder):
     expected = [(depth, EXAMPLES, EXAMPLES, 1.0, depth == 4) for depth in (4, 6, 8)]
     assert rows_of(learning.tune_direction_forest(spark, folder)) == expected
+
+
+def test_a_long_history_is_learnt_from_counts(spark, folder):
+    outcomes = learning.train_from_history(spark, folder).groupBy("split_name", F.col("prediction") == F.col("target"))
+    assert rows_of(outcomes.count()) == [("test", True, EXAMPLES // 5), ("train", True, EXAMPLES * 4 // 5)]
+
+
+def test_no_example_is_left_out_by_default(spark, folder, tmp_path):
+    values = ("id AS line_id", "1D AS price", "1D AS quantity", "1D AS is_buy", "int(id % 2) AS target")
+    Forest(trees=1, depth=0).fit(spark.range(52_000_000).selectExpr(*values)).forest.save(f"{tmp_path}/m")
+    drawn = values_of(spark.read.parquet(f"{tmp_path}/m/data"), "nodeData.rawCount", by="treeID")
+    assert drawn == [pytest.approx(52_000_000, rel=0.001)]

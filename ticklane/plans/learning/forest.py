@@ -78,7 +78,7 @@ class Forest:
     trees: int = 100
     depth: int = 8
     seed: int = SEED
-    max_examples: int | None = 50_000_000
+    max_examples: int | None = None
     count_above: int = 250_000
 
     def fit(self, examples: DataFrame, id_column: str = "line_id") -> DirectionModel:
