@@ -119,3 +119,9 @@ def test_no_example_is_left_out_by_default(spark, folder, tmp_path):
     Forest(trees=1, depth=0).fit(spark.range(52_000_000).selectExpr(*values)).forest.save(f"{tmp_path}/m")
     drawn = values_of(spark.read.parquet(f"{tmp_path}/m/data"), "nodeData.rawCount", by="treeID")
     assert drawn == [pytest.approx(52_000_000, rel=0.001)]
+
+
+def test_importances_are_found_from_counts(spark, folder):
+    ranked = learning.forest_feature_importance(spark, folder)
+    assert rows_of(ranked, "feature", "importance") == [("is_buy", 1.0), ("price", 0.0), ("quantity", 0.0)]
+    assert values_of(ranked, "accuracy_drop", by="feature") == pytest.approx([0.5, 0, 0], abs=0.02)
