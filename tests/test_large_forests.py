@@ -125,3 +125,8 @@ def test_importances_are_found_from_counts(spark, folder):
     ranked = learning.forest_feature_importance(spark, folder)
     assert rows_of(ranked, "feature", "importance") == [("is_buy", 1.0), ("price", 0.0), ("quantity", 0.0)]
     assert values_of(ranked, "accuracy_drop", by="feature") == pytest.approx([0.5, 0, 0], abs=0.02)
+
+
+def test_a_large_holdout_is_judged_by_a_counted_forest(spark, folder):
+    report = rows_of(learning.holdout_evaluation(spark, folder), "target", "actual_count", "accuracy")
+    assert report == [(0, EXAMPLES // 10, 1.0), (1, EXAMPLES // 10, 1.0)]
