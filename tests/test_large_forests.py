@@ -130,3 +130,7 @@ def test_importances_are_found_from_counts(spark, folder):
 def test_a_large_holdout_is_judged_by_a_counted_forest(spark, folder):
     report = rows_of(learning.holdout_evaluation(spark, folder), "target", "actual_count", "accuracy")
     assert report == [(0, EXAMPLES // 10, 1.0), (1, EXAMPLES // 10, 1.0)]
+
+
+def test_many_csv_lines_are_learnt_from_counts(spark, folder):
+    assert learning.train_direction_model(spark, folder).where("prediction = target").count() == EXAMPLES
