@@ -134,3 +134,8 @@ def test_a_large_holdout_is_judged_by_a_counted_forest(spark, folder):
 
 def test_many_csv_lines_are_learnt_from_counts(spark, folder):
     assert learning.train_direction_model(spark, folder).where("prediction = target").count() == EXAMPLES
+
+
+def test_every_stored_trade_is_scored_by_a_counted_forest(spark, folder):
+    scored = learning.predicted_directions(spark, folder)
+    assert scored.where("prediction_ok AND prediction = 1 - record_id % 2").count() == EXAMPLES + 1
