@@ -18,6 +18,7 @@ from ticklane.plans.learning import queries as learning
 from ticklane.plans.learning.forest import Forest, ModelStore, feature_assembler, with_prediction
 from ticklane.plans.learning.trees import grow_tree
 from ticklane.sources.dataset import table_path
+from ticklane.streaming import queries as streaming
 
 EXAMPLES = 390_000
 FIRST_DAY_TRADES = 300_000
@@ -139,3 +140,7 @@ def test_many_csv_lines_are_learnt_from_counts(spark, folder):
 def test_every_stored_trade_is_scored_by_a_counted_forest(spark, folder):
     scored = learning.predicted_directions(spark, folder)
     assert scored.where("prediction_ok AND prediction = 1 - record_id % 2").count() == EXAMPLES + 1
+
+
+def test_logged_trades_are_scored_by_a_counted_forest(spark, folder):
+    assert values_of(streaming.enrich_trade_stream(spark, folder), "prediction", by="message_id") == [1, 0]
