@@ -144,3 +144,7 @@ def test_every_stored_trade_is_scored_by_a_counted_forest(spark, folder):
 
 def test_logged_trades_are_scored_by_a_counted_forest(spark, folder):
     assert values_of(streaming.enrich_trade_stream(spark, folder), "prediction", by="message_id") == [1, 0]
+
+
+def test_the_feed_is_scored_by_a_counted_forest(spark, folder):
+    assert values_of(streaming.feed_to_history_stream(spark, folder), "prediction", by="pos") == [1, 0]
