@@ -148,3 +148,8 @@ def test_logged_trades_are_scored_by_a_counted_forest(spark, folder):
 
 def test_the_feed_is_scored_by_a_counted_forest(spark, folder):
     assert values_of(streaming.feed_to_history_stream(spark, folder), "prediction", by="pos") == [1, 0]
+
+
+def test_a_counted_forest_predicts_alike_when_reloaded(spark, folder):
+    both = learning.reloaded_predictions(spark, folder).groupBy("fitted_prediction", "prediction").count()
+    assert rows_of(both) == [(0, 0, EXAMPLES // 2), (1, 1, EXAMPLES // 2)]
