@@ -153,3 +153,8 @@ def test_the_feed_is_scored_by_a_counted_forest(spark, folder):
 def test_a_counted_forest_predicts_alike_when_reloaded(spark, folder):
     both = learning.reloaded_predictions(spark, folder).groupBy("fitted_prediction", "prediction").count()
     assert rows_of(both) == [(0, 0, EXAMPLES // 2), (1, 1, EXAMPLES // 2)]
+
+
+def test_the_history_is_rescored_by_a_counted_forest(spark, folder):
+    rescored = learning.rescore_trade_history(spark, folder)
+    assert rescored.where("changed AND prediction = 1 - record_id % 2").count() == EXAMPLES + 1
