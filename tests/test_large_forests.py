@@ -158,3 +158,8 @@ def test_a_counted_forest_predicts_alike_when_reloaded(spark, folder):
 def test_the_history_is_rescored_by_a_counted_forest(spark, folder):
     rescored = learning.rescore_trade_history(spark, folder)
     assert rescored.where("changed AND prediction = 1 - record_id % 2").count() == EXAMPLES + 1
+
+
+def test_a_counted_forest_is_saved_as_a_hundred_binary_trees(spark, folder):
+    trees = rows_of(learning.saved_trees(spark, folder))
+    assert len(trees) == 100 and all(nodes == 2 * leaves - 1 for _, nodes, leaves in trees)
