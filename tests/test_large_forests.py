@@ -163,3 +163,7 @@ def test_the_history_is_rescored_by_a_counted_forest(spark, folder):
 def test_a_counted_forest_is_saved_as_a_hundred_binary_trees(spark, folder):
     trees = rows_of(learning.saved_trees(spark, folder))
     assert len(trees) == 100 and all(nodes == 2 * leaves - 1 for _, nodes, leaves in trees)
+
+
+def test_requests_are_answered_by_a_counted_forest(spark, folder):
+    assert values_of(learning.score_request_batch(spark, folder), "prediction", by="request_id") == [0, 1]
