@@ -167,3 +167,7 @@ def test_a_counted_forest_is_saved_as_a_hundred_binary_trees(spark, folder):
 
 def test_requests_are_answered_by_a_counted_forest(spark, folder):
     assert values_of(learning.score_request_batch(spark, folder), "prediction", by="request_id") == [0, 1]
+
+
+def test_enrichment_totals_follow_a_counted_forest(spark, folder):
+    assert [row[1:] for row in rows_of(streaming.enrichment_totals(spark, folder))] == [(True, 0, 1), (True, 1, 1)]
