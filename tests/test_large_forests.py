@@ -14,6 +14,7 @@ from tests import builders
 from tests.builders import instant, message, rows_of, table, values_of
 from ticklane import schemas
 from ticklane.functions.epoch import DAY_MS
+from ticklane.operators.concurrency import side_by_side
 from ticklane.plans.learning import queries as learning
 from ticklane.plans.learning.forest import Forest, ModelStore, feature_assembler, with_prediction
 from ticklane.plans.learning.trees import grow_tree
@@ -171,3 +172,13 @@ def test_requests_are_answered_by_a_counted_forest(spark, folder):
 
 def test_enrichment_totals_follow_a_counted_forest(spark, folder):
     assert [row[1:] for row in rows_of(streaming.enrichment_totals(spark, folder))] == [(True, 0, 1), (True, 1, 1)]
+
+
+def test_counted_forests_fitted_side_by_side_become_versions_of_their_own(spark, folder, tmp_path):
+    examples, store = learning.training_examples(spark, folder), ModelStore(spark, str(tmp_path))
+    opposites = examples.withColumn("target", 1 - F.col("target"))
+    found = [
+        (store.publish(model), with_prediction(examples, store.load()).where("prediction = target").count())
+        for model in side_by_side(spark, Forest().fit, [opposites, examples])
+    ]
+    assert found == [(1, 0), (2, EXAMPLES)]
