@@ -182,3 +182,8 @@ def test_counted_forests_fitted_side_by_side_become_versions_of_their_own(spark,
         for model in side_by_side(spark, Forest().fit, [opposites, examples])
     ]
     assert found == [(1, 0), (2, EXAMPLES)]
+
+
+def test_a_counted_forest_follows_all_its_examples(spark, folder):
+    report = rows_of(learning.training_fit(spark, folder), "target", "correct_count")
+    assert report == [(0, EXAMPLES // 2), (1, EXAMPLES // 2)]
