@@ -4,9 +4,14 @@ Each stage takes ``(spark, docs, data_dir)``, where the folder holds ``labels``
 All but the last return rows of ``docs`` with their columns unchanged, whatever those are called.
 Null and blank texts pass the three filters and, having no words, are left out of the mix. Null ids
 and sources are carried along. Texts of any length are handled whole, and no rows give no rows.
+
+A stage's rows are computed only when its caller writes them, so a stage that is called by itself
+leaves the buffer sizes of ``SMALL_BATCHES`` set in the session. ``run`` restores the caller's own.
 """
 
 import logging
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,33 +20,51 @@ from ticklane.llm.frames import labelled_texts
 from ticklane.llm.jaccard import drop_near_duplicates
 from ticklane.llm.mixing import mixed_documents
 from ticklane.llm.queries import read_corpus_table, source_weights, write_and_index_tokens
+from ticklane.llm.texts import SMALL_BATCHES, small_batches
 from ticklane.llm.toxicity import drop_toxic, fit_toxicity
 from ticklane.sources.scratch import materialize, scratch_path
 
 logger = logging.getLogger(__name__)
 
 
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """An executor keeps the buffers that it once needed, so one stage with large ones would burden all later ones."""
+
+    @wraps(stage)
+    def configured(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        for key, value in SMALL_BATCHES.items():
+            spark.conf.set(key, value)
+        return stage(spark, *args, **options)
+
+    return configured
+
+
+@_in_small_batches
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that score 0.7 or more."""
     examples = labelled_texts(docs, read_corpus_table(spark, data_dir, "labels"), "toxic")
     return drop_toxic(docs, fit_toxicity(docs, examples))
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group linked by 80% of their five-word shingles, repeats included."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark, also with some words changed."""
     return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
 
 
+@_in_small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document is left out, kept, or given up to three times."""
     return mixed_documents(docs, source_weights(docs))
 
 
+@_in_small_batches
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str, output: str | None = None) -> DataFrame:
     """Write token files, by default to the shared folder, and return each row's place and checksum in them."""
     output = output or scratch_path(spark, "tokens")
@@ -62,6 +85,7 @@ def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFr
     """Apply the stages to the folder's ``documents``. Each one's result is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, data_dir, "documents")
     *selecting, (_, write) = STAGES
-    for _, stage in selecting:
-        docs = materialize(stage(spark, docs, data_dir))
-    return write(spark, docs, data_dir, output)
+    with small_batches(spark):
+        for _, stage in selecting:
+            docs = materialize(stage(spark, docs, data_dir))
+        return write(spark, docs, data_dir, output)

@@ -1,6 +1,7 @@
 """What the text steps cost a Python worker in memory. The words and their disguises are made up for the test."""
 
 import itertools
+import os
 import string
 import tracemalloc
 from unittest.mock import Mock
@@ -9,8 +10,11 @@ import numpy as np
 import pyarrow as pa
 
 from ticklane.llm import deobfuscation, texts
+from ticklane.llm.encoding import Encoder
 
 MODEL = deobfuscation.CharModel.from_counts(["    i", "   id", "  idi", " idio", "idiot", "diot "], np.full(6, 100))
+# A pool must outlive every array that was made from it.
+COUNTED_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
 
 
 def test_restoring_many_distinct_words_takes_little_memory():
@@ -37,3 +41,20 @@ def test_freed_memory_is_given_back_after_each_batch(monkeypatch):
         monkeypatch.setattr(pa, name, pool)
     assert [part.to_pylist() for part in texts.chunks(pa.array(["ab", "cd"]), 2)] == [["ab"], ["cd"]]
     assert [pool.return_value.release_unused.call_count for pool in pools.values()] == [1, 1]
+
+
+def test_encoding_a_new_word_does_not_copy_all_remembered_ones():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, words = Encoder(file, by_words=True), map("".join, itertools.permutations(string.ascii_lowercase))
+    seen = [" ".join(itertools.islice(words, 10_000)) for _ in range(8)]
+    for text in seen:
+        encoder.encode(pa.array([text]))
+    probe = pa.array([f"{text[:26]} unseen" for text in seen])
+    pool = pa.default_memory_pool()
+    pa.set_memory_pool(COUNTED_POOL)
+    try:
+        ids = encoder.encode(probe).to_pylist()
+    finally:
+        pa.set_memory_pool(pool)
+    assert ids == Encoder(file).encode(probe).to_pylist()
+    assert COUNTED_POOL.max_memory() < 2 << 20

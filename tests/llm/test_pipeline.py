@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import documents, prose, with_clashes, with_words_changed
+from ticklane.settings import session_settings
 from ticklane.sources.scratch import materialize
 
 ITEM = prose("item", 30)
@@ -15,6 +17,17 @@ BLANK = [(70, None), (71, "")]
 TOXIC = [(doc_id, f"{prose(doc_id)} idiot") for doc_id in range(100, 112)] + [(150, f"{prose('sly')} 1 d 1 0 t")]
 COPIES = [CLEAN[0], (200, CLEAN[1][1]), (201, with_words_changed(CLEAN[2][1], [50]))]
 LEAKED = [(300, f"{prose('leak')} {with_words_changed(ITEM, [7, 15, 23])}")]
+LARGE_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "4096",
+    "parquet.hadoop.vectored.io.enabled": "true",
+}
+
+
+@pytest.fixture(autouse=True)
+def large_batches(spark):
+    with session_settings(spark, LARGE_BATCHES):
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -45,11 +58,22 @@ def test_each_stage_removes_what_was_planted_for_it(spark, folder):
     assert written == mixed
 
 
+def test_the_rows_of_a_stage_are_computed_in_small_batches_after_it_returns(spark, folder):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes], "rows": [batch.num_rows]}) for batch in batches)
+
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", "repeat('balomi ', 10000) AS text")
+    batches = corpus_pipeline.remove_toxic(spark, docs, folder).mapInArrow(sizes, "size long, rows long").collect()
+    assert sum(batch.rows for batch in batches) == 200
+    assert max(batch.size for batch in batches) < 5 << 20
+
+
 def test_no_documents(spark, folder):
     assert not any(ids_after_each_stage(spark, [], folder))
 
 
 def test_a_run_writes_one_unbroken_stream_of_tokens(spark, tiny_dir):
     index = corpus_pipeline.run(spark, tiny_dir).orderBy("start").collect()
+    assert {key: spark.conf.get(key) for key in LARGE_BATCHES} == LARGE_BATCHES
     assert index[0].start == 0
     assert all(a.start + a.n_tokens == b.start and a.doc_id <= b.doc_id for a, b in zip(index, index[1:]))

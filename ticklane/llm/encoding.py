@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 from ticklane.llm.texts import Words, lists_of, offsets_of
 
 _IDS = pa.list_(pa.uint32())
+_KNOWN = pa.schema({"word": pa.string(), "ids": _IDS})
 _REMEMBERED_BYTES = 64 << 20
+_PAGE_BYTES = 1 << 20
 
 
 class Encoder:
@@ -24,7 +26,7 @@ class Encoder:
     def __init__(self, tokenizer_file: str, by_words: bool = False):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._by_words = by_words
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._pages: list[pa.RecordBatch] = []
         self.highest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -47,15 +49,24 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from memory where possible."""
-        wanted_as = pc.index_in(self._known_words, value_set=words)
+        known = pa.Table.from_batches(self._pages, _KNOWN)
+        wanted_as = pc.index_in(known["word"], value_set=words)
+        found = known["ids"].filter(wanted_as.is_valid())
         places = np.full(len(words), -1)
-        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
+        places[wanted_as.drop_null().to_numpy()] = np.arange(len(found))
         new = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, pa.array(self._encode_words(new), _IDS)])
-        if ids.nbytes + self._known_words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(places)
+        places[places < 0] = len(found) + np.arange(len(new))
+        new_ids = pa.array(self._encode_words(new), _IDS)
+        self._remember(pa.record_batch([new, new_ids], schema=_KNOWN))
+        return pa.concat_arrays([*found.chunks, new_ids]).take(places)
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        """Keep words and their ids while there is room. They lie in pages, so that adding some never copies all."""
+        if sum(page.nbytes for page in self._pages) + entries.nbytes > _REMEMBERED_BYTES:
+            return
+        if self._pages and self._pages[-1].nbytes < _PAGE_BYTES:
+            entries = pa.concat_batches([self._pages.pop(), entries])
+        self._pages.append(entries)
 
     def _encode_words(self, words: pa.Array) -> list[list[int]]:
         """Call the tokenizer's three stages directly, which spares a word the bookkeeping of a full encoding."""

@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from ticklane.llm.binary_files import open_input, open_output, qualified
 from ticklane.llm.encoding import Encoder
-from ticklane.llm.texts import broadcast, chunks, offsets_of, run_starts
+from ticklane.llm.texts import broadcast, chunks, offsets_of, run_starts, small_batches
 
 _PART = "name string, id_bytes long, n_docs long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
-_TEXT_BYTES_AT_ONCE = 8 << 20
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _TOKENS_AT_ONCE = 1 << 20
 
 
@@ -92,7 +92,8 @@ def write_tokens(docs: DataFrame, path: str, encoder: Encoder, end_id: int, part
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     parts = ordered.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(write_partition, _PART)
     base = F.sum("n_tokens").over(Window.orderBy("name")) - F.col("n_tokens")
-    parts.withColumn("base", base).write.parquet(f"{folder}/manifest")
+    with small_batches(spark):
+        parts.withColumn("base", base).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
